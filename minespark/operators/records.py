@@ -18,7 +18,11 @@ OK = "ok"
 _CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _PLAIN_DECIMAL = r"\A[0-9]++(?:\.[0-9]++)?\z"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
 # The user fields, and the JSON types each may have.
 _USER_FIELDS = {
     "review_count": ("bigint", "VOID|BIGINT"),
@@ -79,10 +83,11 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
     # Spark's parser stops after the first value. Reading the line as the head of a two-element array whose
     # end cannot be forged proves that nothing follows the object.
     seal = F.md5("line")
-    sealed = F.concat(F.lit("["), "line", F.lit(',{"user_id":"'), seal, F.lit('"}]'))
+    sealed = F.concat(F.lit('{"values":['), "line", F.lit(',{"user_id":"'), seal, F.lit('"}]}'))
     members = ", ".join(f"{name}: variant" for name in ("user_id", *_USER_FIELDS))
-    parsed = lines.withColumn("_json", F.from_json(sealed, f"array<struct<{members}>>", _STRICT_JSON))
-    record, end = F.get("_json", 0), F.get("_json", 1)
+    schema = f"values array<struct<{members}>>, unreadable string"
+    parsed = lines.withColumn("_json", F.from_json(sealed, schema, _STRICT_JSON))
+    record, end = F.get("_json.values", 0), F.get("_json.values", 1)
 
     def has_type(name: str, types: str) -> Column:
         return F.coalesce(F.schema_of_variant(record[name]), F.lit("VOID")).rlike(f"^(?:{types})")
@@ -91,7 +96,7 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
     status = _status(
         malformed=record.isNull() | ~end["user_id"].try_cast("string").eqNullSafe(seal),
         no_id=~has_type("user_id", "STRING"),
-        bad_value=~F.least(*well_typed),
+        bad_value=~F.least(*well_typed) | F.isnotnull("_json.unreadable"),
     )
     values = (record[name].try_cast(target).alias(name) for name, (target, _) in _USER_FIELDS.items())
     user_id = record["user_id"].try_cast("string").alias("user_id")

@@ -19,6 +19,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, location = locate(spark, path)
+    return files.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     files, location = locate(spark, path)
     return files.getFileStatus(location).isDirectory()

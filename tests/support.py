@@ -1,7 +1,8 @@
 """Comparing results, and building small tables."""
 
 import math
-from datetime import datetime
+import random
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -57,6 +58,41 @@ def add_file(data_dir, table: str, rows: pa.Table) -> None:
     pq.write_table(rows, folder / f"part-{len(list(folder.iterdir())):05d}.parquet")
 
 
+def moment(hours: float) -> datetime:
+    return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(hours=hours)
+
+
+def write_odd_ratings(data_dir) -> str:
+    """Made-up rating files and a feed with a hot business, a heavy user, repeats, ties and invalid rows."""
+    draw = random.Random(1)
+    users = ["heavy"] * 8 + [f"u{n}" for n in range(20)] + ["U1", " u1", "", None]
+    businesses = ["hot"] * 9 + [f"b{n}" for n in range(14)] + ["B1", "\uff5e", "\U0001f36a", None]
+    stars = [1.0, 2.0, 3.0, 3.5, 4.0, 5.0] * 4 + [0.5, 45.0, math.nan, None]
+
+    def lines(count: int, *strangers: str) -> list[tuple]:
+        choices = [*users, *strangers], [*businesses, *strangers], stars
+        return [(2**40 + number, *map(draw.choice, choices)) for number in range(count)]
+
+    events = [(*line, moment(draw.randrange(12) * 6)) for line in lines(90, "new")]
+    write_rows(data_dir, "ratings_train", lines(220)[::-1])
+    write_rows(data_dir, "ratings_test", lines(80, *["cold"] * 8))
+    profiles = [(f"u{n}", count, 0, 3.0) for n, count in enumerate([None, 0, 9, 10, 99, 100])]
+    write_rows(data_dir, "user_profiles", profiles)
+    write_rows(data_dir, "rating_feed", [*events, *events[::7], (1, "u1", "b1", 3.0, None)])
+    return str(data_dir)
+
+
+def write_odd_texts(data_dir) -> str:
+    """Made-up reviews on three topics, with copies, blank texts, odd white space and a very long text."""
+    draw = random.Random(2)
+    topics = [["tea", "Tea", "pot", "caf\u00e9"], ["car", "wash\t", "tyre", "cafe\u0301"], ["a\u00a0b", "x\ny", "\U0001f36a"]]
+    texts = [" ".join(["the", *draw.choices(draw.choice(topics), k=draw.randint(1, 9))]) for _ in range(60)]
+    texts += [None, "", "   ", "the", f"  {texts[0].replace(' ', '  ')} ", "the " + "long tea " * 200, *[texts[1]] * 30]
+    rows = [(2**40 - number, draw.choice(["p", "P", "q", None]), text) for number, text in enumerate(texts)]
+    write_rows(data_dir, "review_texts", rows)
+    return str(data_dir)
+
+
 def part_files(folder) -> list[Path]:
     return sorted(Path(folder).glob("part-*"))
 
