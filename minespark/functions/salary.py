@@ -19,6 +19,11 @@ def is_answered(answer: Column) -> Column:
     return answer.isNotNull() & ~answer.isin("", UNANSWERED)
 
 
+def ticked_options(answer: Column) -> Column:
+    """The distinct options of a tick-all-that-apply answer."""
+    return F.array_except(F.split(answer, ";"), F.lit(["", UNANSWERED]))
+
+
 def gives_salary(salary: Column) -> Column:
     """Whether anything was entered as a salary, readable or not."""
     return salary.isNotNull() & ~salary.isin(*NO_SALARY)

@@ -4,14 +4,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def tokenize(text: Column, separator: str = " ") -> Column:
-    """The non-empty pieces between separators. Case, punctuation and other white space stay in them."""
-    return F.array_remove(F.split(text, separator), "")
+def tokenize(text: Column) -> Column:
+    """The non-empty pieces between spaces. Case, punctuation and other white space stay in them."""
+    return F.array_remove(F.split(text, " "), "")
 
 
 def single_spaced(text: Column) -> Column:
     """The tokens joined by one space: equal for texts that differ only in spacing."""
-    return F.array_join(tokenize(text), " ")
+    return F.when(text.contains("  "), F.array_join(tokenize(text), " ")).otherwise(F.trim(text))
+
+
+def has_token(text: Column) -> Column:
+    """False for null too."""
+    return text.isNotNull() & (F.trim(text) != "")
 
 
 def inverse_frequency(containing: Column, total: int) -> Column:

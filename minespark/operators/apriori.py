@@ -30,10 +30,11 @@ def mine(baskets: Baskets, min_support: int, max_size: int | None) -> DataFrame:
     members = materialize(coded.select("basket", "code").distinct(), "members")
     pairs = frequent_pairs(Groups.of(members, ["basket"], "code"), min_support)
     levels = [materialize(pairs.select(F.array("code_a", "code_b").alias("codes"), "support"), "level")]
-    holders = _extended(members.select("basket", F.array("code").alias("codes")), levels[0], members)
-    size = 2
+    holders, size = members.select("basket", F.array("code").alias("codes")), 2
     while size != max_size and not (candidates := _candidates(levels[-1], size)).isEmpty():
-        holders = materialize(_extended(holders, candidates, members), "holders")
+        if size == 2:
+            holders = _extended(holders, candidates.select(F.slice("codes", 1, 2).alias("codes")).distinct(), members)
+        holders = _extended(holders, candidates, members)
         counts = holders.groupBy("codes").agg(F.count("*").alias("support"))
         levels.append(materialize(counts.where(is_frequent), "level"))
         size += 1
@@ -71,4 +72,4 @@ def _extended(holders: DataFrame, sets: DataFrame, members: DataFrame) -> DataFr
     """(basket, codes) for ``sets``, given the same for the sets without their last code."""
     steps = sets.select(F.slice("codes", 1, F.size("codes") - 1), F.element_at("codes", -1)).toDF("codes", "code")
     hits = lookup(holders, steps, "codes").join(members, ["basket", "code"], "left_semi")
-    return hits.select("basket", F.array_append("codes", F.col("code")).alias("codes"))
+    return materialize(hits.select("basket", F.array_append("codes", F.col("code")).alias("codes")), "holders")

@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minespark import limits
-from minespark.operators.skew import lookup, lookup_each
-from minespark.session import full_width
+from minespark.operators.skew import fan_out, lookup, lookup_each
 from minespark.sources.scratch import materialize
 
+# Size, in 64-bit words, of the filter in which a member notes the partners that are wanted for it.
+FILTER_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Groups:
@@ -70,19 +72,18 @@ def pairs_within(groups: Groups) -> DataFrame:
     first = groups.side("a", _row=groups.own_tile(), _column=_every_tile())
     second = groups.side("b", _row=_every_tile(), _column=groups.own_tile())
     a, b = map(F.col, groups.pair)
-    return _spread_join(first, second, [*groups.keys, "_row", "_column"]).where(a < b).drop("_row", "_column")
+    tiled = fan_out(first, second, [*groups.keys, "_row", "_column"], may_be_hot=False)
+    return tiled.where(a < b).drop("_row", "_column")
 
 
 def with_members(rows: DataFrame, groups: Groups) -> DataFrame:
     """Join ``rows`` to every member (side ``_b``) of the group that each names, a tile at a time."""
     if not groups.has_long:
-        return lookup(rows.repartition(full_width(rows)), groups.side("b"), groups.keys)
+        return fan_out(rows, groups.side("b"), groups.keys)
     tiles = groups.long.rows.select(*groups.keys, "_tiles").distinct()
     copies = lookup(rows, tiles, groups.keys, "left").fillna(1, "_tiles")
-    copies = copies.select(*rows.columns, _every_tile().alias("_tile"))
-    members = groups.side("b", _tile=groups.own_tile())
-    copies = materialize(copies, "tile-requests").repartition(full_width(rows))
-    return lookup(copies, members, [*groups.keys, "_tile"]).drop("_tile")
+    copies = materialize(copies.select(*rows.columns, _every_tile().alias("_tile")), "tile-requests")
+    return fan_out(copies, groups.side("b", _tile=groups.own_tile()), [*groups.keys, "_tile"]).drop("_tile")
 
 
 def groups_holding(pairs: DataFrame, groups: Groups, rarer_below: int | None = None) -> DataFrame:
@@ -98,19 +99,28 @@ def groups_holding(pairs: DataFrame, groups: Groups, rarer_below: int | None = N
     if rarer_below is not None:
         sized = sized.where(F.least(f"_{a}", f"_{b}") < rarer_below)
     marked = sized.select(a, b, (F.col(f"_{b}") < F.col(f"_{a}")).alias("_turned"))
-    walked = _spread_join(swap_sides(marked, F.col("_turned")), groups.side("a"), [a])
+    walked = fan_out(groups.side("a"), swap_sides(marked, F.col("_turned")), a)
     return swap_sides(walked.join(groups.side("b"), [*groups.keys, b]), F.col("_turned")).drop("_turned")
 
 
 def groups_covering(pairs: DataFrame, groups: Groups) -> DataFrame:
     """The rows of ``groups_holding`` for ``pairs``, which may repeat, among incomplete rows of other pairs.
 
-    In short groups, pairing each first member with the rest is much cheaper than a probe per wanted pair.
-    The caller aggregates per pair and then picks the wanted ones, so a hot pair is never joined row by row.
+    In a short group it is cheaper to walk the members than to probe for each wanted pair. Every first member
+    brings a small hash filter of its wanted partners, so that few other pairs leave the join. The caller
+    aggregates per pair and only then picks the wanted ones, so a hot pair is never joined row by row.
     """
-    a, _ = groups.pair
-    first = lookup(groups.short.side("a"), pairs.select(a).distinct(), a, "left_semi")
-    found = _spread_join(first, groups.short.side("b"), groups.keys)
+    a, b = groups.pair
+
+    def place(member: str) -> dict[str, Column]:
+        bit = F.expr(f"shiftleft(1L, hash({member}) & 63)")
+        return {"_word": F.pmod(F.shiftright(F.hash(member), 6), F.lit(FILTER_WORDS)), "_bit": bit}
+
+    words = ", ".join(f"bit_or(if(_word = {word}, _bit, 0L))" for word in range(FILTER_WORDS))
+    filters = pairs.withColumns(place(b)).groupBy(a).agg(F.expr(f"array({words})").alias("_filter"))
+    first, second = lookup(groups.short.side("a"), filters, a), groups.short.side("b", **place(groups.member))
+    found = fan_out(first, second, groups.keys, may_be_hot=False)
+    found = found.where("(_filter[_word] & _bit) != 0").drop("_filter", "_word", "_bit")
     if not groups.has_long:
         return found
     return found.unionByName(groups_holding(pairs.select(*groups.pair).distinct(), groups.long))
@@ -149,9 +159,3 @@ def swap_sides(pairs: DataFrame, where: Column) -> DataFrame:
 
 def _every_tile() -> Column:
     return F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
-
-
-def _spread_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """A join whose output dwarfs its input: it gets the whole cluster and is never broadcast."""
-    width = full_width(left)
-    return left.repartition(width, *keys).join(right.repartition(width, *keys).hint("merge"), keys)

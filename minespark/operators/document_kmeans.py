@@ -1,32 +1,31 @@
 """Lloyd's k-means on sparse document vectors, from a start that is the same on any cluster.
 
 Spark ML's k-means takes no given start and keeps dense centroids as wide as the vocabulary on every machine.
-Here centroids are a sparse table, (cluster, term, weight). An iteration is one pass: each task assigns the
-documents of its blocks and sums them per cluster and term, and Spark adds the sums up. While the table is
-within ``limits.BROADCAST_COORDINATES`` it is broadcast; beyond that it stays distributed and each block is
-joined to the rows of its own terms. Several clusterings can share the passes.
+Here an iteration is one pass: each task assigns the documents of its blocks and reports, per cluster and term,
+what the documents that changed cluster add or take away, so the shuffle shrinks as the clustering settles.
+Small centroids are broadcast. Large ones stay a table, and each block is joined to the rows of its own terms.
+Several clusterings can share the passes.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minespark import limits
 from minespark.functions.numbers import zero_below
+from minespark.operators.centroids import Centroids
 from minespark.operators.document_blocks import Block, block_terms, pack_documents, with_term_rows
 from minespark.operators.ranking import top_n
 from minespark.session import cached, full_width
 from minespark.sources.scratch import materialize
-from minespark.sources.store import Replace, TableStore
 
 # 'tf' is raw counts, 'tfidf' weighs them by IDF, and 'unit' scales the latter to length 1.
 FEATURES = ("tf", "tfidf", "unit")
@@ -36,60 +35,8 @@ TIE = 1e-9
 # Squared distances below this are reported as 0.
 NEGLIGIBLE = 1e-6
 
-# A row with a null term describes its cluster as a whole, and its total is the cluster's size.
-_SUMS = "cluster int, term string, total double, error double, moved long"
-
-
-@dataclass(frozen=True)
-class Centroids:
-    """The centroids of one or more clusterings, of ``ks`` clusters each, numbered through from 0."""
-
-    spark: SparkSession
-    coordinates: pa.Table | DataFrame
-    ks: tuple[int, ...]
-
-    @classmethod
-    def of_table(cls, table: DataFrame, k: int) -> "Centroids":
-        small = table.count() <= limits.BROADCAST_COORDINATES.of(table)
-        return cls(table.sparkSession, table.toArrow() if small else table, (k,))
-
-    @classmethod
-    def load(cls, store: TableStore) -> "Centroids":
-        return cls.of_table(store.read("centroids"), store.properties["clusters"])
-
-    def save(self, store: TableStore, **properties) -> None:
-        store.commit(centroids=Replace(self.table), clusters=sum(self.ks), **properties)
-
-    @property
-    def is_small(self) -> bool:
-        return isinstance(self.coordinates, pa.Table)
-
-    @property
-    def table(self) -> DataFrame:
-        """(cluster, term, weight) for the non-zero coordinates."""
-        return self.spark.createDataFrame(self.coordinates) if self.is_small else self.coordinates
-
-    @property
-    def spans(self) -> list[slice]:
-        """The cluster numbers of each clustering."""
-        return [slice(int(end) - k, int(end)) for k, end in zip(self.ks, np.cumsum(self.ks), strict=True)]
-
-    @cached_property
-    def squared_lengths(self) -> np.ndarray:
-        if self.is_small:
-            clusters, squares = self.coordinates["cluster"], self.coordinates["weight"].to_numpy() ** 2
-        else:
-            clusters, squares = self.table.groupBy("cluster").agg(F.sum(F.col("weight") ** 2)).toArrow().columns
-        return np.bincount(np.asarray(clusters), np.asarray(squares), sum(self.ks))
-
-    @cached_property
-    def shared(self) -> Broadcast | None:
-        return self.spark.sparkContext.broadcast(self.coordinates) if self.is_small else None
-
-    def renumbered(self, clusters: Sequence[int]) -> "Centroids":
-        """One clustering made of the given clusters, numbered in that order."""
-        number = F.array_position(F.lit(list(clusters)).cast("array<int>"), F.col("cluster")).cast("int") - 1
-        return Centroids.of_table(self.table.withColumn("cluster", number).where("cluster >= 0"), len(clusters))
+# A row with a null term describes its whole cluster: its squared error, its size and its new arrivals.
+_SUMS = "cluster int, term string, total double, documents long, moved long"
 
 
 @dataclass(frozen=True)
@@ -126,12 +73,11 @@ class DocumentVectors:
 
         def found(block: Block, _: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
             for cluster, founder in enumerate(founders):
-                yield _cluster_sums(block, block.values, cluster, block.ids == founder)
+                yield _term_sums(block, block.values, cluster, (block.ids == founder).astype(np.int8))
 
         vocabulary_size = block_terms(self._blocks).select("term").distinct().count()
         small = vocabulary_size * len(founders) <= limits.BROADCAST_COORDINATES.of(self.documents)
-        sums = self._scan([], found, _SUMS).where("term IS NOT NULL")
-        table = sums.select("cluster", "term", F.col("total").alias("weight"))
+        table = self._scan([], found, _SUMS).select("cluster", "term", F.col("total").alias("weight"))
         return Centroids(self.spark, table.toArrow() if small else materialize(table), tuple(map(len, chosen)))
 
     @contextmanager
@@ -159,7 +105,7 @@ class DocumentVectors:
 
     def measure(self, centroids: Centroids) -> Iteration:
         """Assign the documents once, for the sizes and errors."""
-        return self._iterate(centroids, None)
+        return self._iterate(replace(centroids, sums=None), None)
 
     def assign(self, centroids: Centroids) -> DataFrame:
         """(review_id, cluster, sq_distance) under one clustering."""
@@ -173,15 +119,15 @@ class DocumentVectors:
 
     def report(self, centroids: Centroids, terms: int) -> DataFrame:
         """(cluster, size, error, terms, wsse) under one clustering; ``terms`` are the most frequent tokens."""
-        sums = materialize(self._sums(centroids, None, raw_counts=True), "cluster-terms")
+        sums = materialize(self._sums(replace(centroids, sums=None), None, raw_counts=True), "cluster-terms")
         best = top_n(sums.where("term IS NOT NULL"), ["cluster"], [F.desc("total"), "term"], terms)
         listed = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"].alias("terms")
         clusters = sums.where("term IS NULL").join(best.groupBy("cluster").agg(listed), "cluster", "left")
-        error = zero_below(F.col("error"), NEGLIGIBLE)
+        error = zero_below(F.col("total"), NEGLIGIBLE)
         wsse = sums.where("term IS NULL").agg(F.sum(error)).first()[0]
         return clusters.select(
             "cluster",
-            F.col("total").cast("long").alias("size"),
+            F.col("documents").alias("size"),
             error.alias("error"),
             F.coalesce("terms", F.array()).alias("terms"),
             F.lit(wsse).cast("double").alias("wsse"),
@@ -192,38 +138,38 @@ class DocumentVectors:
         return [row.review_id for row in first.select("review_id").collect()]
 
     def _iterate(self, centroids: Centroids, previous: Centroids | None) -> Iteration:
-        sums, count = self._sums(centroids, previous), sum(centroids.ks)
+        rows = self._sums(centroids, previous)
         if centroids.is_small:
-            sums = sums.toArrow()
-            totals = sums.filter(pc.field("term").is_null())
+            rows = rows.toArrow()
+            clusters, changes = rows.filter(pc.field("term").is_null()), rows.drop_null().drop_columns("moved")
         else:
-            sums = materialize(sums, "cluster-sums")
-            totals = sums.where("term IS NULL").toArrow()
-        sizes, errors, moved = (
-            np.bincount(totals["cluster"].to_numpy(), totals[name].to_numpy(), count)
-            for name in ("total", "error", "moved")
-        )
-        means = _means(sums, sizes, centroids.coordinates)
-        return Iteration(sizes.astype(int), errors, moved.astype(int), Centroids(self.spark, means, centroids.ks))
+            rows = materialize(rows, "cluster-changes")
+            clusters, changes = rows.where("term IS NULL").toArrow(), rows.dropna().drop("moved")
+        sizes, errors, moved = (clusters.sort_by("cluster")[name].to_numpy() for name in ("documents", "total", "moved"))
+        return Iteration(sizes, errors, moved, centroids.moved(changes, sizes))
 
     def _sums(self, centroids: Centroids, previous: Centroids | None, raw_counts: bool = False) -> DataFrame:
-        """Per cluster and term, the sum of its documents. Labels are never stored: ``previous`` gives the last."""
-        spans = centroids.spans
+        """What an assignment adds to the centroids' sums, or the sums in full if the centroids carry none.
+
+        Labels are never stored: those of the iteration before follow from the ``previous`` centroids.
+        """
+        spans, in_full = centroids.spans, centroids.sums is None
 
         def add(block: Block, distances: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            amounts = block.counts if raw_counts else block.values
-            pieces = []
+            amounts, pieces = block.counts if raw_counts else block.values, []
             for span in spans:
-                (clusters, errors), *earlier = (_nearest(matrix[:, span]) for matrix in distances)
-                moved = clusters != (earlier[0][0] if earlier else -1)
-                for cluster in range(span.start, span.stop):
-                    members = clusters == cluster - span.start
-                    figures = errors[members].sum(), moved[members].sum()
-                    pieces.append(_cluster_sums(block, amounts, cluster, members, *figures))
+                (labels, errors), *earlier = (_nearest(matrix[:, span]) for matrix in distances)
+                labels_before = earlier[0][0] if earlier else np.full(len(labels), -1)
+                for label, cluster in enumerate(range(span.start, span.stop)):
+                    now, before = labels == label, labels_before == label
+                    signs = now.astype(np.int8) - (0 if in_full else before)
+                    pieces.append(_term_sums(block, amounts, cluster, signs))
+                    figures = cluster, None, errors[now].sum(), now.sum(), (now & ~before).sum()
+                    pieces.append(pa.record_batch([[figure] for figure in figures], schema=pieces[0].schema))
             yield pa.concat_batches(pieces)
 
         partial = self._scan([centroids, previous] if previous else [centroids], add, _SUMS)
-        return partial.groupBy("cluster", "term").sum("total", "error", "moved").toDF(*partial.columns)
+        return partial.groupBy("cluster", "term").sum("total", "documents", "moved").toDF(*partial.columns)
 
     def _scan(self, models: list[Centroids], work: Callable, schema: str) -> DataFrame:
         """Call ``work(block, distances)`` on every block, with a documents-by-clusters matrix per model."""
@@ -246,19 +192,6 @@ class DocumentVectors:
         return blocks.mapInArrow(run, schema)
 
 
-def _means(sums: pa.Table | DataFrame, sizes: np.ndarray, earlier: pa.Table | DataFrame) -> pa.Table | DataFrame:
-    """The new coordinates: sums over sizes, and the ``earlier`` ones for clusters without a document."""
-    empty = np.flatnonzero(sizes == 0).tolist()
-    if isinstance(sums, DataFrame):
-        weight = (F.col("total") / F.lit(sizes.tolist())[F.col("cluster")]).alias("weight")
-        means = sums.where("term IS NOT NULL").select("cluster", "term", weight)
-        return means.union(materialize(earlier.where(F.col("cluster").isin(empty)))) if empty else means
-    sums = sums.filter(pc.field("term").is_valid())
-    weights = sums["total"].to_numpy() / sizes[sums["cluster"].to_numpy()]
-    means = pa.table([sums["cluster"], sums["term"], weights], schema=earlier.schema)
-    return pa.concat_tables([means, earlier.filter(pa.array(np.isin(earlier["cluster"], empty)))]).combine_chunks()
-
-
 def _coordinates_for(block: Block, shared: Broadcast | None, name: str) -> dict[str, np.ndarray]:
     """The centroids' (slot, cluster, weight) for the block's terms, from the broadcast or the block's row."""
     if shared is None:
@@ -271,8 +204,8 @@ def _coordinates_for(block: Block, shared: Broadcast | None, name: str) -> dict[
 def _distances(block: Block, coordinates: dict[str, np.ndarray], squared_lengths: np.ndarray) -> np.ndarray:
     weights = np.zeros((len(squared_lengths), len(block.terms)))
     weights[coordinates["cluster"], coordinates["slot"]] = coordinates["weight"]
-    own = np.column_stack([block.per_document(block.values * (block.values - 2 * row[block.slots])) for row in weights])
-    return own + squared_lengths
+    products = np.column_stack([block.per_document(block.values * row[block.slots]) for row in weights])
+    return block.per_document(block.values**2)[:, None] - 2 * products + squared_lengths
 
 
 def _nearest(distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -280,19 +213,18 @@ def _nearest(distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return clusters.astype(np.int32), np.maximum(distances[np.arange(len(distances)), clusters], 0.0)
 
 
-def _cluster_sums(
-    block: Block, amounts: np.ndarray, cluster: int, members: np.ndarray, error: float = 0.0, moved: int = 0
-) -> pa.RecordBatch:
-    """The rows of ``_SUMS`` for one cluster of one block."""
-    entries = members[block.rows]
-    totals = np.bincount(block.slots[entries], amounts[entries])
-    used = np.flatnonzero(totals)
+def _term_sums(block: Block, amounts: np.ndarray, cluster: int, signs: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``_SUMS`` for the terms of the documents that join (sign 1) or leave (-1) a cluster."""
+    entries = np.flatnonzero(signs[block.rows])
+    entries = entries[amounts[entries] != 0]
+    slots, place = np.unique_inverse(block.slots[entries])
+    sign = signs[block.rows[entries]]
     return pa.record_batch(
         {
-            "cluster": np.full(len(used) + 1, cluster, dtype=np.int32),
-            "term": pa.concat_arrays([block.terms.take(used), pa.nulls(1, block.terms.type)]),
-            "total": np.append(totals[used], float(members.sum())),
-            "error": np.append(np.zeros(len(used)), error),
-            "moved": np.append(np.zeros(len(used), dtype=np.int64), moved),
+            "cluster": np.full(len(slots), cluster, dtype=np.int32),
+            "term": block.terms.take(slots),
+            "total": np.bincount(place, amounts[entries] * sign).astype(np.float64),
+            "documents": np.bincount(place, sign).astype(np.int64),
+            "moved": np.zeros(len(slots), dtype=np.int64),
         }
     )

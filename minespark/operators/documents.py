@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minespark.functions.numbers import nine_decimals
-from minespark.functions.text import inverse_frequency, single_spaced, tokenize
+from minespark.functions.text import has_token, inverse_frequency, single_spaced, tokenize
 from minespark.operators.cooccurrence import Groups, frequent_pairs
 from minespark.operators.ranking import top_n
-from minespark.operators.skew import lookup
+from minespark.operators.skew import lookup, spread
 from minespark.sources.scratch import materialize
 
 HASH_SLOTS = 1 << 20
@@ -19,9 +19,9 @@ HASH_SLOTS = 1 << 20
 
 def distinct_documents(texts: DataFrame) -> DataFrame:
     """One document per distinct token sequence, under its smallest id. Texts without a token are dropped."""
-    cleaned = texts.select("review_id", single_spaced(F.col("text")).alias("text"))
+    cleaned = texts.where(has_token(F.col("text"))).withColumn("text", single_spaced(F.col("text")))
     copies = cleaned.groupBy("text").agg(F.min("review_id").alias("review_id"), F.count("*").alias("copies"))
-    return copies.where(F.col("text") != "").select("review_id", "text", "copies")
+    return copies.select("review_id", "text", "copies")
 
 
 def tokens() -> Column:
@@ -70,7 +70,7 @@ def hashed_counts(documents: DataFrame, slots: int = HASH_SLOTS) -> DataFrame:
 
 def distinctive_terms(texts: DataFrame, key: str, n: int) -> DataFrame:
     """The ``n`` terms of highest TF-IDF for each ``key``, whose texts are pooled as one document."""
-    terms = texts.where(F.col(key).isNotNull()).select(key, F.explode(tokenize(F.col("text"))).alias("term"))
+    terms = spread(texts.where(F.col(key).isNotNull())).select(key, F.explode(tokenize(F.col("text"))).alias("term"))
     pooled = materialize(terms.groupBy(key, "term").agg(F.count("*").alias("tf")), "pooled-terms")
     pools = pooled.select(key).distinct().count()
     weights = pooled.groupBy("term").agg(inverse_frequency(F.count("*"), pools).alias("idf"))

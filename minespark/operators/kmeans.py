@@ -4,7 +4,6 @@ Equal vectors are first folded into one weighted point. A value that a third of
 same as any other, and iterating over counts such as reviews per user touches a few thousand points.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,14 +13,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minespark.session import concurrently
+from minespark.session import balanced_partitions, concurrently
 from minespark.sources.scratch import materialize
 
 ITERATIONS = 20
 SEEDS = (1, 2, 3)
-# The layout of the points follows their number rather than the cluster, because a random start depends on it.
-VALUES_PER_PARTITION = 2_000_000
-MIN_PARTITIONS = 2
+# Values per partition of points, for little and for much data.
+SMALL_PARTITION = 10_000
+LARGE_PARTITION = 4_000_000
 # Wider vectors are compared by numpy: written out, their distances would outgrow what the JVM compiles.
 MAX_INLINE_WIDTH = 8
 
@@ -43,11 +42,10 @@ class Points:
         count, width = table.agg(F.count("*"), F.max(F.size("vector"))).first()
         return cls(table, count, width or 1)
 
-    def training_set(self, table: DataFrame | None = None) -> DataFrame:
-        """(features, weight) for Spark ML in a repeatable order, from the points or a table derived from them."""
-        partitions = max(MIN_PARTITIONS, math.ceil(self.count * self.width / VALUES_PER_PARTITION))
-        ordered = (table or self.table).repartition(partitions, "vector").sortWithinPartitions("vector")
-        return ordered.select(array_to_vector(F.col("vector")).alias("features"), "weight")
+    def laid_out(self) -> DataFrame:
+        """The table in a repeatable layout: it follows the points, not the cluster, as random starts need."""
+        partitions = balanced_partitions(self.count * self.width, SMALL_PARTITION, LARGE_PARTITION)
+        return self.table.repartition(partitions, "vector").sortWithinPartitions("vector")
 
 
 @dataclass(frozen=True)
@@ -110,12 +108,14 @@ def fit_kmeans(points: Points, k: int, iterations: int = ITERATIONS, seeds: tupl
         mean = points.table.agg(*(F.sum(weight * vector[axis]) / F.sum(weight) for axis in range(points.width)))
         return Centres(np.array([mean.first()]))
 
+    training = points.laid_out().select(array_to_vector(F.col("vector")).alias("features"), "weight")
+
     def run(seed: int) -> tuple[float, list[list[float]]]:
         estimator = KMeans(k=k, maxIter=iterations, seed=seed, weightCol="weight")
-        model = estimator.fit(points.training_set())
+        model = estimator.fit(training)
         # Among few points, two rounds of seeding can come up short of k centres.
         while len(centres := model.clusterCenters()) < k and estimator.getInitSteps() < 4 * k:
-            model = estimator.setInitSteps(2 * estimator.getInitSteps()).fit(points.training_set())
+            model = estimator.setInitSteps(2 * estimator.getInitSteps()).fit(training)
         return model.summary.trainingCost, sorted({tuple(centre) for centre in centres})
 
     _, best = min(concurrently(points.table.sparkSession, run, seeds))

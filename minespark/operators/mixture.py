@@ -1,34 +1,34 @@
-"""Gaussian mixtures: fitted by Spark ML on weighted distinct points, scored by column expressions.
+"""Gaussian mixtures with full covariances, fitted by expectation-maximisation on weighted distinct points.
 
-Scoring works with logarithms throughout, so a user far out in the tail still gets the right component and a
-finite density.
+An iteration is one pass: tasks reduce their points to a few sums per component, and Spark adds those up. Spark
+ML's estimator is not used because it has no floor under the variances, which collapse on a much repeated count,
+and works with plain densities, which underflow in a long tail. Everything here works with logarithms.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import GaussianMixture
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minespark.operators.kmeans import SEEDS, Points
-from minespark.operators.scaling import Scaling
-from minespark.session import concurrently
+from minespark.operators.kmeans import Points
+from minespark.session import cached
 from minespark.sources.tables import small_table
 
 MAX_ITERATIONS = 100
 # Fitting stops once the mean log-likelihood rises by less than this.
-TOLERANCE = 1e-4
-# In standard deviations: how far each point is spread to either side, so that no component can shrink onto a
-# much repeated value and end with a singular covariance.
-BLUR = 1e-3
+TOLERANCE = 1e-3
+# Added to each variance, as a share of the variance of all points on that axis.
+VARIANCE_FLOOR = 1e-9
 
 _TABLE = "component int, weight double, mean array<double>, covariance array<double>"
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Components in the order of their means."""
+    """Per component: a weight, a mean vector and a covariance matrix."""
 
     weights: np.ndarray
     means: np.ndarray
@@ -37,12 +37,17 @@ class Mixture:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Mixture":
         rows = sorted(spark.read.schema(_TABLE).parquet(path).collect())
-        covariances = [np.reshape(row.covariance, (len(row.mean), -1)) for row in rows]
-        return cls(np.array([row.weight for row in rows]), np.array([row.mean for row in rows]), np.array(covariances))
+        covariances = np.array([np.reshape(row.covariance, (len(row.mean), -1)) for row in rows])
+        return cls(np.array([row.weight for row in rows]), np.array([row.mean for row in rows]), covariances)
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.table(spark).write.parquet(path)
 
+    @property
+    def free_parameters(self) -> int:
+        k, width = self.means.shape
+        return k - 1 + k * width + k * width * (width + 1) // 2
+
     def table(self, spark: SparkSession) -> DataFrame:
         """(component, weight, mean, covariance), the covariance row by row."""
         flat = [covariance.ravel().tolist() for covariance in self.covariances]
@@ -51,7 +56,11 @@ class Mixture:
 
     def score(self, rows: DataFrame, vector: Column) -> DataFrame:
         """Add the likeliest ``component`` (ties to the lower), its ``probability`` and the ``log_density``."""
-        terms = [self._log_term(component, vector) for component in range(len(self.weights))]
+        terms = []
+        for scale, mean, whitening in self.factored():
+            offsets = [vector[axis] - centre for axis, centre in enumerate(mean.tolist())]
+            whitened = (sum(offsets[axis] * row[axis] for axis in np.flatnonzero(row)) for row in whitening.tolist())
+            terms.append(scale - sum(value**2 for value in whitened) / 2)
         scored = rows.withColumn("_terms", F.array(*terms).cast("array<double>"))
         scored = scored.withColumn("_top", F.array_max("_terms"))
         total = F.lit(sum(F.exp(F.col("_terms")[component] - F.col("_top")) for component in range(len(terms))))
@@ -77,41 +86,99 @@ class Mixture:
             F.lit(sum(row.fit for row in found) / max(total, 1)).alias("log_likelihood"),
         )
 
-    def _log_term(self, component: int, vector: Column) -> Column:
-        """log(weight * density), with the covariance factored so that the exponent is a sum of squares."""
-        mean = self.means[component].tolist()
-        whitening = np.linalg.inv(np.linalg.cholesky(self.covariances[component]))
-        scale = np.log(self.weights[component]) + np.log(np.diag(whitening) / np.sqrt(2 * np.pi)).sum()
-        offsets = [vector[axis] - centre for axis, centre in enumerate(mean)]
-        whitened = (
-            sum(offsets[axis] * row[axis] for axis in range(last + 1)) for last, row in enumerate(whitening.tolist())
-        )
-        return float(scale) - sum(value**2 for value in whitened) / 2
+    def factored(self) -> list[tuple[float, np.ndarray, np.ndarray]]:
+        """Per component (c, mean, W), such that log(weight * density) is ``c - |W (x - mean)|^2 / 2``."""
+        whitenings = (np.tril(np.linalg.inv(np.linalg.cholesky(covariance))) for covariance in self.covariances)
+        return [
+            (float(np.log(weight) + np.log(np.diag(whitening) / np.sqrt(2 * np.pi)).sum()), mean, whitening)
+            for weight, mean, whitening in zip(self.weights, self.means, whitenings, strict=True)
+        ]
+
+
+def fit_mixture(points: Points, k: int) -> Mixture:
+    """A mixture of ``k`` components, numbered by their mean on the first axis."""
+    return fit_mixtures(points, [k])[0]
 
 
-def fit_mixture(points: Points, k: int, seeds: tuple[int, ...] = SEEDS) -> Mixture:
-    """The likeliest of one expectation-maximisation run per seed, with full covariances."""
+def fit_mixtures(points: Points, ks: Sequence[int]) -> list[Mixture]:
+    """One mixture per number of components, each the likelier of two fixed starts; all share the passes."""
     if points.count == 0:
-        return Mixture(np.empty(0), np.empty(0), np.empty(0))
-    scaling = Scaling.fit(points.table, F.col("vector"), points.width, F.col("weight"))
-    training = points.training_set(_blurred(points, scaling))
-
-    def run(seed: int):
-        return GaussianMixture(k=k, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=seed, weightCol="weight").fit(training)
-
-    best = max(concurrently(training.sparkSession, run, seeds), key=lambda model: model.summary.logLikelihood)
-    unit = np.array([deviation or 1.0 for deviation in scaling.deviations])
-    means = np.array([gaussian.mean.toArray() for gaussian in best.gaussians]) * unit + scaling.means
-    standard = np.array([gaussian.cov.toArray() for gaussian in best.gaussians]) + BLUR**2 * np.eye(points.width)
-    order = np.argsort(means[:, 0], kind="stable")
-    return Mixture(np.array(best.weights)[order], means[order], (standard * np.outer(unit, unit))[order])
-
-
-def _blurred(points: Points, scaling: Scaling) -> DataFrame:
-    """Each standardised point as two halves on opposite sides of it, the weights summing to 1."""
-    total = points.table.agg(F.sum("weight")).first()[0]
-    halves = points.table.select(
-        scaling.apply(F.col("vector")).alias("vector"), "weight", F.explode(F.lit([-BLUR, BLUR])).alias("side")
-    )
-    moved = F.transform("vector", lambda value, axis: value + F.col("side") * F.signum(F.hash("vector", axis) + 0.5))
-    return halves.select(moved.alias("vector"), (F.col("weight") / (2.0 * total)).alias("weight"))
+        return [Mixture(np.empty(0), np.empty(0), np.empty(0)) for _ in ks]
+    with cached(points.laid_out()) as table:
+        # One component about the origin gives the mean, and a second step about that mean the covariance.
+        whole = Mixture(np.ones(1), np.zeros((1, points.width)), np.eye(points.width)[None])
+        whole = Mixture(whole.weights, _step(table, [whole], 0.0)[0][1].means, whole.covariances)
+        ((_, whole),) = _step(table, [whole], 0.0)
+        variances = np.diag(whole.covariances[0])
+        floor = VARIANCE_FLOOR * np.diag(np.where(variances > 0, variances, 1.0))
+
+        runs = [(-np.inf, start) for k in ks for start in _starts(whole.means[0], whole.covariances[0] + floor, k)]
+        rising = list(range(len(runs)))
+        for _ in range(MAX_ITERATIONS):
+            stepped = dict(zip(rising, _step(table, [runs[run][1] for run in rising], floor), strict=True))
+            rising = [run for run in rising if stepped[run][0] - runs[run][0] >= TOLERANCE]
+            runs = [stepped.get(run, earlier) for run, earlier in enumerate(runs)]
+            if not rising:
+                break
+    best = (max(pair, key=lambda run: run[0])[1] for pair in zip(runs[::2], runs[1::2], strict=True))
+    return [_by_rising_mean(mixture) for mixture in best]
+
+
+def log_likelihoods(points: Points, mixtures: list[Mixture]) -> list[float]:
+    """Each mixture's mean log-likelihood over the points, in one pass."""
+    return [float(likelihood) for likelihood, _ in _step(points.table, mixtures, 0.0)]
+
+
+def _starts(mean: np.ndarray, covariance: np.ndarray, k: int) -> list[Mixture]:
+    """Narrow components side by side, which suits separate groups, and nested ones, which suits a long tail."""
+    weights, steps = np.full(k, 1 / k), np.linspace(-1, 1, k)
+    along_first_axis = covariance[0] / np.sqrt(covariance[0, 0])
+    side_by_side = Mixture(weights, mean + np.outer(steps, along_first_axis), np.tile(covariance / k**2, (k, 1, 1)))
+    nested = Mixture(weights, np.tile(mean, (k, 1)), covariance * 16.0 ** steps[:, None, None])
+    return [side_by_side, nested]
+
+
+def _step(table: DataFrame, mixtures: list[Mixture], floor: np.ndarray | float) -> list[tuple[float, Mixture]]:
+    """Per mixture: its mean log-likelihood, and the mixture after one iteration."""
+    factored = [mixture.factored() for mixture in mixtures]
+
+    def reduce_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+            for number, components in enumerate(factored):
+                sums = _moments(components, vectors, batch["weight"].to_numpy())
+                yield pa.record_batch({"mixture": np.full(len(sums), number), "place": np.arange(len(sums)), "sum": sums})
+
+    partial = table.mapInArrow(reduce_points, "mixture long, place long, sum double")
+    totals = sorted(partial.groupBy("mixture", "place").sum("sum").collect())
+    return [
+        _maximised(mixture, np.array([total for owner, _, total in totals if owner == number]), floor)
+        for number, mixture in enumerate(mixtures)
+    ]
+
+
+def _moments(components: list[tuple], vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The log-likelihood, then per component the weighted products of (1, x - mean) with itself."""
+    terms = np.array([scale - (((vectors - mean) @ rows.T) ** 2).sum(axis=1) / 2 for scale, mean, rows in components])
+    log_density = np.logaddexp.reduce(terms)
+    sums = [[log_density @ weights]]
+    for (_, mean, _), shares in zip(components, np.exp(terms - log_density) * weights, strict=True):
+        offsets = np.column_stack([np.ones(len(vectors)), vectors - mean])
+        sums.append(((offsets.T * shares) @ offsets).ravel())
+    return np.concatenate(sums)
+
+
+def _maximised(mixture: Mixture, sums: np.ndarray, floor: np.ndarray | float) -> tuple[float, Mixture]:
+    k, width = mixture.means.shape
+    moments = sums[1:].reshape(k, width + 1, width + 1)
+    # A component that has lost all its points keeps a trace of weight, and with it a finite logarithm.
+    masses = np.maximum(moments[:, 0, 0], 1e-100)
+    moments = (moments + moments.transpose(0, 2, 1)) / (2 * masses[:, None, None])
+    shifts = moments[:, 0, 1:]
+    covariances = moments[:, 1:, 1:] - shifts[:, :, None] * shifts[:, None, :] + floor
+    return sums[0] / masses.sum(), Mixture(masses / masses.sum(), mixture.means + shifts, covariances)
+
+
+def _by_rising_mean(mixture: Mixture) -> Mixture:
+    order = np.argsort(mixture.means[:, 0], kind="stable")
+    return Mixture(mixture.weights[order], mixture.means[order], mixture.covariances[order])

@@ -20,28 +20,37 @@ def top_n(rows: DataFrame, keys: Sequence[str], order: Order, n: int) -> DataFra
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
-def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, **amounts: Column) -> DataFrame:
-    """Add, per named amount, its sum over the group's rows up to and including each row.
+def with_position(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Add each row's position in its group, counted from 0 without gaps. Keys must not be null.
 
-    Rows are cut into ranges of about equal size, a hot group into many. Each range is summed on its own and
-    then shifted by the totals of the group's earlier ranges. Keys must not be null.
+    Rows are sorted into ranges of about equal size, a hot group into many. A row's position is its place in its
+    range plus the group's rows in earlier ranges.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    # Range boundaries come from a sample, so they are pinned before two plans depend on them.
-    ranged = materialize(ranged, "ranges")
-    piece = [*keys, "_range"]
+    ranged, piece = _in_ranges(rows, keys, order), [*keys, "_range"]
+    sizes = ranged.groupBy(*piece).agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+    shifts = sizes.select(*piece, (_in_earlier_ranges("_rows", keys) - F.col("_first")).alias("_shift"))
+    return ranged.join(shifts, piece).select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
-    sums = ranged.groupBy(*piece).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(
-        *piece, *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}") for name in amounts)
-    )
 
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, **amounts: Column) -> DataFrame:
+    """Add, per named amount, its sum over the group up to and including each row, in the same way."""
+    ranged, piece = _in_ranges(rows, keys, order), [*keys, "_range"]
+    sums = ranged.groupBy(*piece).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    shifts = sums.select(*piece, *(_in_earlier_ranges(name, keys).alias(f"_{name}") for name in amounts))
+    so_far = Window.partitionBy(*piece).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     totals = ((F.col(f"_{name}") + F.sum(value).over(so_far)).alias(name) for name, value in amounts.items())
-    return ranged.join(offsets, piece).select(*rows.columns, *totals)
+    return ranged.join(shifts, piece).select(*rows.columns, *totals)
 
 
-def with_position(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Add each row's position in its group, counted from 0 without gaps."""
-    return running_totals(rows, keys, order, **{name: F.lit(1)}).withColumn(name, F.col(name) - 1)
+def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The sorted rows with their ``_range`` and a ``_place`` that counts up within it."""
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    numbered = ranged.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    # Range boundaries come from a sample, so they are pinned before two plans depend on them.
+    return materialize(numbered, "ranges")
+
+
+def _in_earlier_ranges(amount: str, keys: Sequence[str]) -> Column:
+    """Over one row per group and range, so never more rows than there are partitions."""
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))

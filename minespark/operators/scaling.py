@@ -18,22 +18,12 @@ class Scaling:
     deviations: list[float]
 
     @classmethod
-    def fit(cls, rows: DataFrame, vector: Column, width: int, weight: Column | int = 1) -> "Scaling":
-        """Two passes, because the one-pass formula for a weighted variance cancels badly."""
-        rows = rows.where(vector.isNotNull())
-        weight = F.lit(weight)
-
-        def averages(values: list[Column]) -> list[Column]:
-            return [F.coalesce(F.sum(weight * value) / F.sum(weight), F.lit(0.0)) for value in values]
-
+    def fit(cls, rows: DataFrame, vector: Column, width: int) -> "Scaling":
+        """Null vectors are ignored."""
         axes = [vector[axis] for axis in range(width)]
-        # Held within the extremes, the mean of a constant axis is that constant and its deviation exactly 0.
-        bounded = (
-            F.least(F.greatest(mean, F.min(axis)), F.max(axis)) for mean, axis in zip(averages(axes), axes, strict=True)
-        )
-        means = list(rows.agg(*bounded).first())
-        variances = rows.agg(*averages([(axis - mean) ** 2 for axis, mean in zip(axes, means, strict=True)])).first()
-        return cls(means, [variance**0.5 for variance in variances])
+        figures = rows.agg(*map(F.avg, axes), *map(F.stddev_pop, axes)).first()
+        figures = [figure or 0.0 for figure in figures]
+        return cls(figures[:width], figures[width:])
 
     def apply(self, vector: Column) -> Column:
         """The standardised vector, with 0 on a constant axis; null for a null vector."""

@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when a few keys hold much of the data."""
+"""Keeping tasks evenly loaded: joins that salt their hot keys, and spreading of small inputs."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,48 +6,72 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minespark import limits
+from minespark.session import full_width
 
 MAX_HOT_KEYS = 10_000
 MAX_SHARDS = 100_000
 # Rows that a key right at the limit is expected to leave in the sample that finds hot keys.
 SAMPLED_ROWS_PER_SHARD = 100
+# Spark cuts files into pieces of at least this size, so an input with less per core leaves cores idle.
+SMALLEST_SPLIT_BYTES = 4 << 20
 
+Keys = str | Sequence[str]
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+
+def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key; ``how`` is inner or one of the left joins.
 
-    Rows of a hot key are spread over shards by a hash of their content, which a retried task repeats
-    exactly, and the table's rows for that key are copied to every shard. Other keys join as usual. A large
-    ``rows`` is evaluated twice, once to find its hot keys, so it should be a scan or a materialized table.
+    The rows of a hot key are salted over as many shards as its size calls for, and the table's rows for that key
+    are copied to each. Other keys join as usual. A large ``rows`` is evaluated twice, once to find its hot keys,
+    so it should be a scan or a materialized table.
     """
-    return lookup_each(rows, {on if isinstance(on, str) else tuple(on): table}, how)
+    return lookup_each(rows, {tuple(_listed(on)): table}, how)
 
 
-def lookup_each(
-    rows: DataFrame, tables: Mapping[str | tuple[str, ...], DataFrame], how: str = "inner"
-) -> DataFrame:
+def lookup_each(rows: DataFrame, tables: Mapping[Keys, DataFrame], how: str = "inner") -> DataFrame:
     """Several lookups in a row, each on columns of ``rows``, whose hot keys are found before any join."""
     joined = rows
     for on, table in tables.items():
-        keys = [on] if isinstance(on, str) else list(on)
-        hot = _hot_keys(rows, keys)
-        if hot is None:
-            joined = joined.join(table, keys, how)
-            continue
-        shards = F.coalesce("_shards", F.lit(1))
-        spread = _with_shard(joined, hot, keys, F.pmod(F.xxhash64(*rows.columns), shards))
-        copied = _with_shard(table, hot, keys, F.explode(F.sequence(F.lit(0), shards - 1)))
-        joined = spread.join(copied, [*keys, "_shard"], how).drop("_shard")
+        left, right, keys = _salted(joined, table, _listed(on), _hot_keys(rows, _listed(on)))
+        joined = left.join(right, keys, how).drop("_shard")
     return joined
 
 
-def _with_shard(side: DataFrame, hot: DataFrame, keys: list[str], shard: Column) -> DataFrame:
-    return side.join(F.broadcast(hot), keys, "left").withColumn("_shard", shard).drop("_shards")
+def fan_out(rows: DataFrame, table: DataFrame, on: Keys, may_be_hot: bool = True) -> DataFrame:
+    """An inner ``lookup`` whose output dwarfs its input.
+
+    Spark sizes tasks and broadcasts by input, so this join is pinned to the whole cluster and never broadcast.
+    """
+    left, right, keys = _salted(rows, table, _listed(on), _hot_keys(rows, _listed(on)) if may_be_hot else None)
+    left, right = (side.repartition(full_width(rows), *keys) for side in (left, right))
+    return left.join(right.hint("merge"), keys).drop("_shard")
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out an input too small for its scan to occupy every core, ahead of costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _estimated_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: list[str], hot: DataFrame | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join and its keys, with a ``_shard`` added if there are hot keys."""
+    if hot is None:
+        return rows, table, keys
+
+    def with_shard(side: DataFrame, shard: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), keys, "left").withColumn("_shard", shard).drop("_shards")
+
+    shards = F.coalesce("_shards", F.lit(1))
+    # Unlike a random salt, this one is the same when a task is retried. The partition parts copies of a row.
+    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), shards)
+    return with_shard(rows, salt), with_shard(table, F.explode(F.sequence(F.lit(0), shards - 1))), [*keys, "_shard"]
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The largest keys with the number of shards each needs. A key that is missed is only slower to join."""
-    if estimated_bytes(rows) < limits.SKEW_CHECK_BYTES.of(rows):
+    if _estimated_bytes(rows) < limits.SKEW_CHECK_BYTES.of(rows):
         return None
     shard_rows = limits.HOT_KEY_ROWS.of(rows)
     fraction = min(1.0, SAMPLED_ROWS_PER_SHARD / shard_rows)
@@ -57,6 +81,10 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
-def estimated_bytes(rows: DataFrame) -> int:
+def _estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate of the size of ``rows``, the one it bases broadcasts on."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _listed(keys: Keys) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)

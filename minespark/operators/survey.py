@@ -12,9 +12,10 @@ from minespark.functions.salary import (
     is_answered,
     mean_to_cents,
     parse_amount,
+    ticked_options,
 )
 from minespark.operators.ranking import running_totals
-from minespark.operators.skew import lookup
+from minespark.operators.skew import lookup, spread
 from minespark.session import cached
 from minespark.sources.scratch import materialize
 from minespark.sources.tables import small_table
@@ -68,6 +69,12 @@ def salary_rollup(survey: DataFrame) -> DataFrame:
     return stats.select("is_subtotal", *(name for name in stats.columns if name != "is_subtotal"))
 
 
+def salary_stats_by_option(survey: DataFrame, question: str, option: str) -> DataFrame:
+    """The salary statistics per currency and ticked option of ``question``, in a column named ``option``."""
+    ticks = annual_salaries(survey).withColumn(option, F.explode(ticked_options(F.col(question))))
+    return ticks.groupBy("currency", option).agg(*_salary_measures())
+
+
 def robust_salary_stats(survey: DataFrame) -> DataFrame:
     """Exact quartiles per country, the values beyond 1.5 interquartile ranges, and the mean of the rest."""
     value, times = F.col("annual_salary"), F.col("times")
@@ -107,7 +114,8 @@ def approximate_salary_percentiles(survey: DataFrame, percents: tuple[int, ...]
 
 def question_coverage(survey: DataFrame, questions: DataFrame) -> DataFrame:
     """Per entry of the data dictionary: how often it is answered, in how many ways, and its top answer."""
-    cells = without_headers(survey).select(F.posexplode(F.array(*survey.columns)).alias("col_pos", "answer"))
+    records = spread(without_headers(survey).select(F.array(*survey.columns).alias("answers")))
+    cells = records.select(F.posexplode("answers").alias("col_pos", "answer"))
     answer, times = F.col("answer"), F.col("count")
     tallies = cells.groupBy("col_pos", F.when(is_answered(answer), answer).alias("answer")).count()
     given = answer.isNotNull()

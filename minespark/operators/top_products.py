@@ -6,14 +6,14 @@ the cells of a grid, and within a cell every business's score has a lower and an
 by step, each cell looking only at what survived in its parent, and users then score their cell's survivors.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minespark.functions.ratings import PAIR
 from minespark.functions.vectors import dot
 from minespark.operators.als import FactorModel
-from minespark.operators.ranking import running_totals, top_n, with_position
-from minespark.operators.skew import lookup
+from minespark.operators.ranking import top_n, with_position
+from minespark.operators.skew import lookup, spread
 from minespark.sources.scratch import materialize
 
 # Times a cell is halved per step, shared among the free axes of a direction.
@@ -21,6 +21,8 @@ HALVINGS = 4
 # Refinement stops when the average cell has fewer users than this.
 USERS_PER_CELL = 2000
 MAX_STEPS = 5
+# Bounds are compared in this many steps per unit of score and per step of the grid.
+SCORE_STEPS = 8
 # Survivors are joined in tiers of this many, so that only users with long histories look far down the list.
 TIER = 8
 
@@ -52,7 +54,7 @@ def _shortlists(users: DataFrame, businesses: DataFrame, rank: int) -> tuple[Dat
     """(cell, business_id, factors, beaten_by) on the finest grid, and that grid's steps per axis."""
     # Bounds cannot part equal vectors, so those are lined up by id once and for all.
     survivors = with_position(businesses.drop("ratings"), ["factors"], ["business_id"], "twins_ahead")
-    survivors = survivors.withColumn("cell", F.array_repeat(F.lit(0).cast("long"), rank))
+    survivors = materialize(survivors.withColumn("cell", F.array_repeat(F.lit(0).cast("long"), rank)))
     user_count, resolution = users.count(), 0
     split = 2 ** max(1, HALVINGS // max(1, rank - 1))
     for _ in range(MAX_STEPS):
@@ -70,14 +72,22 @@ def _narrowed(survivors: DataFrame, cells: DataFrame, resolution: int, rank: int
     # A direction is the cell's lowest corner plus some slack, all of which at worst or best falls on one axis.
     at_corner = dot(F.col("child"), F.col("factors"), rank)
     slack = resolution - sum(F.col("child")[axis] for axis in range(rank))
-    bounds = (
-        F.struct((at_corner + slack * extreme("factors")).alias("bound"), F.lit(is_lower).alias("is_lower"))
-        for extreme, is_lower in ((F.array_max, 0), (F.array_min, 1))
-    )
-    events = lookup(survivors.drop("beaten_by"), cells, "cell").select("*", F.inline(F.array(*bounds)))
-    ranked = running_totals(events, ["child"], [F.desc("bound"), "is_lower"], above=F.col("is_lower"))
+    steps = {
+        name: F.floor((at_corner + slack * extreme("factors")) * SCORE_STEPS)
+        for name, extreme in (("lower", F.array_min), ("upper", F.array_max))
+    }
+    bounded = lookup(spread(survivors.drop("beaten_by")), cells, "cell").withColumns(steps)
+
+    # Per cell, a histogram of the lower bounds tells how many of them lie above each step.
+    events = bounded.unpivot("child", list(steps), "bound", "step")
+    histogram = events.groupBy("child", "step").agg(F.count_if(F.col("bound") == "lower").alias("lowers"))
+    higher = Window.partitionBy("child").orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
+    above = histogram.select("child", "step", F.sum("lowers").over(higher)).toDF("child", "upper", "above")
+    within_depth = above.fillna(0, "above").join(cells, "child").where("above < depth")
+    above = materialize(within_depth.select(*above.columns), "score-steps")
+
     beaten_by = F.col("above") + F.col("twins_ahead")
-    return ranked.where((F.col("is_lower") == 0) & (beaten_by < F.col("depth"))).select(
+    return lookup(bounded, above, ["child", "upper"]).where(beaten_by < F.col("depth")).select(
         F.col("child").alias("cell"), "business_id", "factors", "twins_ahead", beaten_by.alias("beaten_by")
     )
 

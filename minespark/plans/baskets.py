@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minespark.functions.salary import UNANSWERED
+from minespark.functions.salary import ticked_options
 from minespark.functions.text import tokenize
 from minespark.operators import itemsets, records
 from minespark.operators.baskets import Baskets, Support, heavy_items, inverted_index, item_support
@@ -44,7 +44,7 @@ def run_frequent_itemsets(
 def itemset_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The word sets in a tenth of all reviews, written as the text report and returned section by section."""
     found = itemsets.frequent_itemsets(_reviews(spark, data_dir), REPORT_SUPPORT)
-    write_itemset_report(found, output or new_folder(spark, "itemset-report"))
+    write_itemset_report(found, output or new_folder(spark, "itemset-report"), one_file=True)
     return itemsets.report_sections(found)
 
 
@@ -116,8 +116,7 @@ def review_text_itemsets(spark: SparkSession, data_dir: str, support: Support =
 def survey_tool_itemsets(spark: SparkSession, data_dir: str, support: Support = TOOL_SUPPORT) -> DataFrame:
     """The combinations of tools that respondents often tick together."""
     responses = without_headers(read_table(spark, data_dir, "survey_responses"))
-    tool = F.explode(F.array_remove(tokenize(F.col("tools"), ";"), UNANSWERED))
-    baskets = Baskets.of(responses, "respondent", tool)
+    baskets = Baskets.of(responses, "respondent", F.explode(ticked_options(F.col("tools"))))
     found = itemsets.frequent_itemsets(baskets, support).withColumnRenamed("items", "tools")
     return found.withColumn("share", F.col("support") / F.lit(baskets.count))
 
@@ -129,11 +128,19 @@ def business_covisit_itemsets(
 
     The support is absolute, so the frequent businesses grow in number with the data: this is mined by joins.
     """
-    histories = Baskets.of(valid_lines(read_table(spark, data_dir, "ratings_train")), "user_id", "business_id")
-    found = itemsets.frequent_itemsets(histories, support, method="apriori")
+    found = itemsets.frequent_itemsets(_histories(spark, data_dir), support, method="apriori")
     return found.where("size > 1").withColumnRenamed("items", "businesses")
 
 
+def business_covisit_rules(
+    spark: SparkSession, data_dir: str, support: Support = COVISIT_SUPPORT, min_confidence: float = 0.5
+) -> DataFrame:
+    """Rules of the kind "most who rated these businesses also rated that one", with confidence and lift."""
+    histories = _histories(spark, data_dir)
+    found = itemsets.frequent_itemsets(histories, support, method="apriori")
+    return itemsets.association_rules(found, histories.count, min_confidence)
+
+
 def approx_heavy_words(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """The words that hold ``share`` of all rows, in memory that does not grow with the vocabulary."""
     return heavy_items(_reviews(spark, data_dir), share, error=share / 5).withColumnRenamed("item", "word")
@@ -150,3 +157,7 @@ def approx_frequent_itemsets(
 
 def _reviews(spark: SparkSession, data_dir: str) -> Baskets:
     return word_baskets(read_table(spark, data_dir, "review_words"))
+
+
+def _histories(spark: SparkSession, data_dir: str) -> Baskets:
+    return Baskets.of(valid_lines(read_table(spark, data_dir, "ratings_train")), "user_id", "business_id")

@@ -75,8 +75,7 @@ FROM sets own LEFT JOIN sets larger ON larger.size = own.size + 1 AND list_has_a
 GROUP BY own.items, own.size, own.support HAVING max(larger.support) IS DISTINCT FROM own.support
 """
 
-ASSOCIATION_RULES = f"""
-WITH RECURSIVE {mined(WORD_ROWS, "0.02", 5)},
+_RULES = """
 members AS (SELECT items, support, unnest(items) AS consequent FROM sets)
 SELECT body.items AS antecedent, consequent, members.support, members.support / body.support AS confidence,
        confidence / (head.support / (SELECT baskets FROM sets_total)) AS lift
@@ -86,6 +85,8 @@ JOIN sets head ON head.items = [consequent]
 WHERE members.support * 2 >= body.support
 """
 
+ASSOCIATION_RULES = f"WITH RECURSIVE {mined(WORD_ROWS, '0.02', 5)}, {_RULES}"
+
 _DELIVERED_ROWS = f"{WORD_ROWS} UNION ALL SELECT review_id, word FROM ({BASKET_LINE_STATUS})"
 
 ITEMSET_CHANGES = f"""
@@ -128,3 +129,5 @@ COVISITED_BUSINESSES = f"""
 WITH RECURSIVE {mined(_HISTORY_ROWS, "0", 20)}
 SELECT items AS businesses, size, support FROM sets WHERE size > 1
 """
+
+COVISIT_RULES = f"WITH RECURSIVE {mined(_HISTORY_ROWS, '0', 20)}, {_RULES}"

@@ -11,6 +11,7 @@ from minespark.functions.ratings import PAIR
 from minespark.functions.salary import is_answered
 from minespark.operators import records
 from minespark.operators.ratings import current_ratings, revised_ratings, undated
+from minespark.operators.skew import spread
 from minespark.session import cached
 from minespark.sources.schemas import SURVEY_COLUMNS, SURVEY_WIDTH
 from minespark.sources.scratch import materialize, new_folder
@@ -42,7 +43,7 @@ def survey_column_names(questions: DataFrame) -> list[str]:
 def survey_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load raw survey records under the data dictionary's names; headers and broken records are set aside."""
     names = survey_column_names(read_table(spark, data_dir, "survey_questions"))
-    lines = read_table(spark, data_dir, "survey_lines")
+    lines = spread(read_table(spark, data_dir, "survey_lines"))
     loaded = load_delivery(records.parse_survey_lines(lines, names), output)
     given = F.size(F.filter(F.array(*SURVEY_COLUMNS), is_answered))
     answered = F.when(F.col("status") == records.OK, given).alias("answered")

@@ -59,6 +59,11 @@ def survey_salary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return survey.salary_rollup(_responses(spark, data_dir))
 
 
+def survey_tool_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the users of each tool earn, per currency. A response counts once for every tool it ticks."""
+    return survey.salary_stats_by_option(_responses(spark, data_dir), "tools", "tool")
+
+
 def survey_salary_robust_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact salary quartiles per country, and a mean that joke answers cannot distort."""
     return survey.robust_salary_stats(_responses(spark, data_dir))

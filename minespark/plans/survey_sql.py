@@ -3,7 +3,8 @@
 SALARY_ROWS = r"""
 responses AS (SELECT * FROM survey_responses WHERE country IS DISTINCT FROM 'Country'),
 cleaned AS (
-    SELECT respondent, country, currency, salary, salary_type, trim(replace(salary, ',', ''), ' ') AS text
+    SELECT respondent, country, currency, tools, salary, salary_type,
+           trim(replace(salary, ',', ''), ' ') AS text
     FROM responses WHERE salary NOT IN ('NA', '0')),
 salaries AS (
     SELECT * EXCLUDE (text), CAST(trunc(
@@ -40,6 +41,12 @@ UNION ALL
 SELECT true, currency, NULL, {SALARY_MEASURES} FROM salaries GROUP BY currency
 """
 
+TOOL_SALARIES = f"""
+WITH {SALARY_ROWS},
+ticks AS (SELECT *, unnest(list_distinct(string_split(tools, ';'))) AS tool FROM salaries)
+SELECT currency, tool, {SALARY_MEASURES} FROM ticks WHERE tool NOT IN ('', 'NA') GROUP BY currency, tool
+"""
+
 ROBUST_SALARY_STATS = f"""
 WITH {SALARY_ROWS},
 sorted AS (

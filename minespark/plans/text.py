@@ -11,8 +11,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minespark.functions.numbers import nine_decimals
 from minespark.operators import documents
-from minespark.operators.document_kmeans import DEFAULT_SEED, Centroids, DocumentVectors
+from minespark.operators.centroids import Centroids
+from minespark.operators.document_kmeans import DEFAULT_SEED, DocumentVectors
+from minespark.operators.ranking import top_n
 from minespark.sources.files import read_documents
 from minespark.sources.reports import write_json_report
 from minespark.sources.scratch import materialize, new_folder
@@ -22,6 +25,7 @@ from minespark.sources.tables import read_table, small_table, table_path, write_
 CLUSTERS = 5
 ITERATIONS = 20
 TOP_TERMS = 10
+TOPIC_STARTS = 3
 INPUT_FORMATS = ("text", "parquet")
 
 
@@ -145,21 +149,27 @@ def text_kmeans_k_sweep(spark: SparkSession, data_dir: str, ks: Sequence[int] =
     return small_table(spark, rows, "k int, sizes array<bigint>, wsse double")
 
 
-def text_topics(spark: SparkSession, data_dir: str, output: str | None = None, starts: int = 3) -> DataFrame:
+def text_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cluster by topic rather than length, on unit-length TF-IDF vectors; the best of several starts wins.
 
     Returns each document's cluster, numbered by falling size, and writes each cluster's size and top tokens.
     """
     vectors = DocumentVectors(_documents(spark, data_dir), "unit")
-    tries = vectors.fit([CLUSTERS] * starts, ITERATIONS, [f"{DEFAULT_SEED}-{start}" for start in range(starts)])
-    final = vectors.measure(tries)
-    best = min(tries.spans, key=lambda span: ((final.sizes[span] == 0).sum(), final.errors[span].sum()))
-    centroids = tries.renumbered((best.start + np.argsort(-final.sizes[best], kind="stable")).tolist())
+    centroids = _topics(vectors)
     topics = vectors.report(centroids, TOP_TERMS).select("cluster", "size", "terms")
     write_table(topics, output or new_folder(spark, "topics"))
     return vectors.assign(centroids).select("review_id", "cluster")
 
 
+def text_cluster_exemplars(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The reviews nearest to each topic's centroid, on unit-length TF-IDF vectors: what to read to name it."""
+    vectors = DocumentVectors(_documents(spark, data_dir), "unit")
+    assigned = vectors.assign(_topics(vectors)).withColumn("sq_distance", nine_decimals(F.col("sq_distance")))
+    # At most n rows per topic.
+    nearest = F.broadcast(top_n(assigned, ["cluster"], ["sq_distance", "review_id"], n))
+    return vectors.documents.join(nearest, "review_id").select("cluster", "rank", "review_id", "sq_distance", "text")
+
+
 def text_cluster_word_pairs(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Characterise each word-count cluster by the word pairs that most of its documents share."""
     vectors = DocumentVectors(_documents(spark, data_dir))
@@ -168,6 +178,15 @@ def text_cluster_word_pairs(spark: SparkSession, data_dir: str, n: int = 10) ->
     return documents.top_word_pairs(labelled, n, min_support=2)
 
 
+def _topics(vectors: DocumentVectors) -> Centroids:
+    """Of several starts, the one with the fewest empty clusters and the least error, largest cluster first."""
+    seeds = [f"{DEFAULT_SEED}-{start}" for start in range(TOPIC_STARTS)]
+    tries = vectors.fit([CLUSTERS] * TOPIC_STARTS, ITERATIONS, seeds)
+    final = vectors.measure(tries)
+    best = min(tries.spans, key=lambda span: ((final.sizes[span] == 0).sum(), final.errors[span].sum()))
+    return tries.renumbered((best.start + np.argsort(-final.sizes[best], kind="stable")).tolist())
+
+
 def _cluster_reviews(spark: SparkSession, data_dir: str, feature: str, output: str | None) -> DataFrame:
     reviews, output = table_path(data_dir, "review_texts"), output or new_folder(spark, "cluster-report")
     return run_text_kmeans(spark, reviews, feature, CLUSTERS, ITERATIONS, output, input_format="parquet")

@@ -1,6 +1,7 @@
 """Jobs that cluster users, by review count alone or by all three profile fields, and dense embeddings."""
 
 import logging
+import math
 from dataclasses import astuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -10,7 +11,7 @@ from minespark.functions.vectors import is_finite
 from minespark.operators import cluster_quality
 from minespark.operators.bisecting import bisect
 from minespark.operators.kmeans import ITERATIONS, Points, fit_kmeans
-from minespark.operators.mixture import Mixture, fit_mixture
+from minespark.operators.mixture import Mixture, fit_mixture, fit_mixtures, log_likelihoods
 from minespark.operators.ratings import current_ratings
 from minespark.operators.scaling import Scaling, Segmenter
 from minespark.session import concurrently
@@ -77,6 +78,22 @@ def user_gmm_three_features(spark: SparkSession, data_dir: str, k: int = MIXTURE
     return fit_mixture(points, k).report(points)
 
 
+def user_gmm_selection(spark: SparkSession, data_dir: str, max_k: int = 6) -> DataFrame:
+    """Choose the number of Gaussians for the review counts by the Bayesian information criterion, least best."""
+    schema = "components int, log_likelihood double, bic double, is_best boolean"
+    points = _activity(_profiles(spark, data_dir))
+    if points.count == 0:
+        return small_table(spark, [], schema)
+    users = points.table.agg(F.sum("weight")).first()[0]
+    mixtures = fit_mixtures(points, range(1, max_k + 1))
+    trials = [
+        (len(mixture.weights), likelihood, mixture.free_parameters * math.log(users) - 2 * users * likelihood)
+        for mixture, likelihood in zip(mixtures, log_likelihoods(points, mixtures), strict=True)
+    ]
+    best = min(trials, key=lambda trial: trial[-1])
+    return small_table(spark, [(*trial, trial is best) for trial in trials], schema)
+
+
 def user_feature_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The three fields as raw and standardised vectors. Users who lack one are counted in a JSON report."""
     users = _profiles(spark, data_dir).select("user_id", _features().alias("features"))

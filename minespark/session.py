@@ -1,5 +1,6 @@
 """Session set-up for the command line, and small helpers around a running session."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -23,6 +24,14 @@ def full_width(frame: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def balanced_partitions(size: int, small: int, large: int) -> int:
+    """Partitions for an iterative job, from the size of its data alone, so that any cluster gets the same.
+
+    They grow in number and in size together, from ``small`` each, until they reach ``large`` each.
+    """
+    return max(2, math.ceil(math.sqrt(size / small)), math.ceil(size / large))
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the length of a block. Lineage is kept, so lost executors only cost time."""

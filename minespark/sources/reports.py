@@ -27,13 +27,14 @@ def write_predictions(predictions: DataFrame, path: str) -> None:
     predictions.orderBy("user_id", "business_id", "line_id").select(line).write.text(path)
 
 
-def write_itemset_report(itemsets: DataFrame, path: str) -> None:
-    """Write one text file with a line like ``(a, b), (a, c)`` per itemset size, parted by empty lines.
+def write_itemset_report(itemsets: DataFrame, path: str, one_file: bool = False) -> None:
+    """Write a line like ``(a, b), (a, c)`` per itemset size, parted by empty lines.
 
-    Each set is a row of its own, ended by its closing bracket, so no section is ever held in memory.
+    Each set is a row of its own, ended by its closing bracket, so no section is ever held in memory. Unless
+    ``one_file`` is asked for, a large report is sorted in parallel into files to be read in name order.
     """
     # One row per itemset size.
     openers = F.broadcast(itemsets.groupBy("size").agg(F.min("items").alias("opener")))
     lead = F.when(F.col("items") != F.col("opener"), ", (").when(F.col("size") > 1, "\n\n(").otherwise("(")
-    ordered = itemsets.join(openers, "size").repartition(1).sortWithinPartitions("size", "items")
-    ordered.select(F.concat(lead, F.array_join("items", ", "))).write.text(path, lineSep=")")
+    text = itemsets.join(openers, "size").orderBy("size", "items").select(F.concat(lead, F.array_join("items", ", ")))
+    (text.coalesce(1) if one_file else text).write.text(path, lineSep=")")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from minespark.functions.text import single_spaced
-from minespark.operators.document_kmeans import Centroids, DocumentVectors
+from minespark.functions.text import has_token, single_spaced
+from minespark.operators.centroids import Centroids
+from minespark.operators.document_kmeans import DocumentVectors
 from minespark.operators.kmeans import Points, fit_kmeans
 from minespark.plans.text import text_kmeans_centroids
 from minespark.plans.users import KMEANS_CLUSTERS
@@ -21,9 +22,10 @@ def maintain_review_clusters(
     """Append each review's nearest word-count centroid to ``assignments``; null for a text without tokens."""
 
     def update(batch: DataFrame) -> dict:
-        texts = batch.select("review_id", F.coalesce(single_spaced(F.col("text")), F.lit("")).alias("text"))
-        assigned = DocumentVectors(texts.where("text != ''")).assign(centroids)
-        unassigned = texts.where("text = ''").select("review_id")
+        text = F.col("text")
+        documents = batch.where(has_token(text)).withColumn("text", single_spaced(text))
+        assigned = DocumentVectors(documents).assign(centroids)
+        unassigned = batch.where(~has_token(text)).select("review_id")
         return {"assignments": Append(assigned.unionByName(unassigned, allowMissingColumns=True))}
 
     return maintain(reviews, store, update, every=every)

@@ -24,6 +24,7 @@ JOBS = [
     (baskets.review_text_itemsets, baskets_sql.TOKEN_ITEMSETS),
     (baskets.survey_tool_itemsets, baskets_sql.TOOL_ITEMSETS),
     (baskets.business_covisit_itemsets, baskets_sql.COVISITED_BUSINESSES),
+    (baskets.business_covisit_rules, baskets_sql.COVISIT_RULES),
 ]
 
 # Words that differ only in case, spacing or accent form, and two that UTF-16 would sort the other way round.

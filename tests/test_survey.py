@@ -16,6 +16,7 @@ JOBS = [
     (survey.survey_salary_pair_counts, survey_sql.SALARY_PAIR_COUNTS),
     (survey.survey_question_coverage, survey_sql.QUESTION_COVERAGE),
     (survey.survey_salary_rollup, survey_sql.SALARY_ROLLUP),
+    (survey.survey_tool_salaries, survey_sql.TOOL_SALARIES),
     (survey.survey_salary_robust_stats, survey_sql.ROBUST_SALARY_STATS),
     (survey.survey_country_export, survey_sql.COUNTRY_EXPORT_COUNTS),
 ]

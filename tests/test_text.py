@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from minespark import limits
-from minespark.operators.document_kmeans import Centroids, DocumentVectors
+from minespark.operators.centroids import Centroids
+from minespark.operators.document_kmeans import DocumentVectors
 from minespark.operators.documents import distinct_documents
 from minespark.plans import text, text_sql
 from minespark.sources import filesystem
@@ -164,6 +165,18 @@ def test_topics_are_settled_and_numbered_by_size(spark, data_dir, tmp_path):
     assert own.sum() <= 0.985 * distances[:, 5].sum()
 
 
+def test_exemplars_are_the_documents_nearest_to_their_topic(spark, odd_dir):
+    corpus = corpus_of(odd_dir, "unit")
+    topic_of = dict(text.text_topics(spark, odd_dir).collect())
+    expected = []
+    for topic in range(5):
+        members = [member for member, review_id in enumerate(corpus.ids) if topic_of[review_id] == topic]
+        distances = corpus.distances(corpus.mean(members)[None])[:, 0].round(9).tolist()
+        nearest = sorted((distances[member], corpus.ids[member], " ".join(corpus.documents[member])) for member in members)
+        expected += [(topic, rank, own_id, distance, words) for rank, (distance, own_id, words) in enumerate(nearest[:3], 1)]
+    assert_same_rows(text.text_cluster_exemplars(spark, odd_dir), expected, tolerance=1e-8)
+
+
 def test_the_best_word_pairs_of_each_cluster_equal_brute_force(spark, data_dir, corpus, clustering):
     expected = []
     for cluster in range(5):

@@ -123,6 +123,16 @@ def test_the_mixture_of_three_features_has_positive_definite_covariances(spark,
         assert np.array_equal(covariance, covariance.T) and np.linalg.eigvalsh(covariance).min() > 0
 
 
+def test_the_information_criterion_finds_the_true_number_of_components(spark, tmp_path):
+    draw = np.random.default_rng(0)
+    values = np.concatenate([draw.normal(100, 10, 3000), draw.normal(400, 30, 1000)]).astype(int)
+    write_rows(tmp_path, "user_profiles", [{"user_id": "u", "review_count": value} for value in values])
+    trials = users.user_gmm_selection(spark, str(tmp_path)).collect()
+    assert [(trial.components, trial.is_best) for trial in trials] == [(k, k == 2) for k in range(1, 7)]
+    single = gaussian_log_density(values[:, None], values.mean(), values.var()).mean()
+    assert trials[0][1:3] == pytest.approx((single, 2 * np.log(4000) - 8000 * single))
+
+
 def test_the_mixture_survives_a_hot_value_and_a_far_outlier(spark, tmp_path):
     draw = np.random.default_rng(0)
     values = np.concatenate([np.full(1000, 1), draw.poisson(30, 1500), draw.poisson(400, 499), [10**7]])
