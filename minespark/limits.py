@@ -23,7 +23,7 @@ SKEW_CHECK_BYTES = Limit("spark.minespark.skewCheckBytes", 64 << 20)
 # Rows of one key that a single task may be given.
 HOT_KEY_ROWS = Limit("spark.minespark.hotKeyRows", 1_000_000)
 # Members of one history or basket that are paired up in one place; longer groups are cut into tiles.
-TILE_ROWS = Limit("spark.minespark.tileRows", 1024)
+SHORT_GROUP_ROWS = Limit("spark.minespark.shortGroupRows", 1024)
 # Frequent items and candidate itemsets that two-pass mining may broadcast.
 BROADCAST_ITEMS = Limit("spark.minespark.broadcastItems", 4096)
 BROADCAST_ITEMSETS = Limit("spark.minespark.broadcastItemsets", 1_000_000)

@@ -1,6 +1,6 @@
 """Members that share a group: businesses in a user's history, items in a basket.
 
-Pairing up a group is quadratic in its length. Short groups, up to ``limits.TILE_ROWS`` members, cost a
+Pairing up a group is quadratic in its length. Short groups, up to ``limits.SHORT_GROUP_ROWS`` members, cost a
 bounded amount per row and are paired directly. Long groups are only probed for pairs that are already known
 to matter; where the result needs every pair, they are cut into tiles that spread over the cluster.
 
@@ -17,6 +17,8 @@ from minespark import limits
 from minespark.operators.skew import fan_out, lookup, lookup_each
 from minespark.sources.scratch import materialize
 
+# Members per tile of a long group.
+TILE_ROWS = 128
 # Size, in 64-bit words, of the filter in which a member notes the partners that are wanted for it.
 FILTER_WORDS = 16
 
@@ -33,8 +35,10 @@ class Groups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], member: str) -> "Groups":
         """Measure the groups of ``rows``, which are read several times and should be materialized."""
-        tiles = F.ceil(F.count("*") / limits.TILE_ROWS.of(rows)).cast("int").alias("_tiles")
-        long = materialize(rows.groupBy(*keys).agg(tiles).where("_tiles > 1"), "long-groups")
+        longest_short = limits.SHORT_GROUP_ROWS.of(rows)
+        tiles = F.ceil(F.col("count") / min(longest_short, TILE_ROWS)).cast("int").alias("_tiles")
+        long = rows.groupBy(*keys).count().where(F.col("count") > longest_short)
+        long = materialize(long.select(*keys, tiles), "long-groups")
         if long.isEmpty():
             return cls.unmeasured(rows, keys, member)
         measured = materialize(lookup(rows, long, keys, "left").fillna(1, "_tiles"), "groups")
@@ -72,18 +76,19 @@ def pairs_within(groups: Groups) -> DataFrame:
     first = groups.side("a", _row=groups.own_tile(), _column=_every_tile())
     second = groups.side("b", _row=_every_tile(), _column=groups.own_tile())
     a, b = map(F.col, groups.pair)
-    tiled = fan_out(first, second, [*groups.keys, "_row", "_column"], may_be_hot=False)
+    tiled = fan_out(first, second, [*groups.keys, "_row", "_column"])
     return tiled.where(a < b).drop("_row", "_column")
 
 
 def with_members(rows: DataFrame, groups: Groups) -> DataFrame:
     """Join ``rows`` to every member (side ``_b``) of the group that each names, a tile at a time."""
+    fan = limits.SHORT_GROUP_ROWS.of(rows)
     if not groups.has_long:
-        return fan_out(rows, groups.side("b"), groups.keys)
+        return fan_out(rows, groups.side("b"), groups.keys, fan)
     tiles = groups.long.rows.select(*groups.keys, "_tiles").distinct()
     copies = lookup(rows, tiles, groups.keys, "left").fillna(1, "_tiles")
     copies = materialize(copies.select(*rows.columns, _every_tile().alias("_tile")), "tile-requests")
-    return fan_out(copies, groups.side("b", _tile=groups.own_tile()), [*groups.keys, "_tile"]).drop("_tile")
+    return fan_out(copies, groups.side("b", _tile=groups.own_tile()), [*groups.keys, "_tile"], fan).drop("_tile")
 
 
 def groups_holding(pairs: DataFrame, groups: Groups, rarer_below: int | None = None) -> DataFrame:
@@ -99,7 +104,7 @@ def groups_holding(pairs: DataFrame, groups: Groups, rarer_below: int | None = N
     if rarer_below is not None:
         sized = sized.where(F.least(f"_{a}", f"_{b}") < rarer_below)
     marked = sized.select(a, b, (F.col(f"_{b}") < F.col(f"_{a}")).alias("_turned"))
-    walked = fan_out(groups.side("a"), swap_sides(marked, F.col("_turned")), a)
+    walked = fan_out(groups.side("a"), swap_sides(marked, F.col("_turned")), a, fan=TILE_ROWS)
     return swap_sides(walked.join(groups.side("b"), [*groups.keys, b]), F.col("_turned")).drop("_turned")
 
 
@@ -119,7 +124,7 @@ def groups_covering(pairs: DataFrame, groups: Groups) -> DataFrame:
     words = ", ".join(f"bit_or(if(_word = {word}, _bit, 0L))" for word in range(FILTER_WORDS))
     filters = pairs.withColumns(place(b)).groupBy(a).agg(F.expr(f"array({words})").alias("_filter"))
     first, second = lookup(groups.short.side("a"), filters, a), groups.short.side("b", **place(groups.member))
-    found = fan_out(first, second, groups.keys, may_be_hot=False)
+    found = fan_out(first, second, groups.keys)
     found = found.where("(_filter[_word] & _bit) != 0").drop("_filter", "_word", "_bit")
     if not groups.has_long:
         return found

@@ -37,12 +37,14 @@ def lookup_each(rows: DataFrame, tables: Mapping[Keys, DataFrame], how: str = "i
     return joined
 
 
-def fan_out(rows: DataFrame, table: DataFrame, on: Keys, may_be_hot: bool = True) -> DataFrame:
-    """An inner ``lookup`` whose output dwarfs its input.
+def fan_out(rows: DataFrame, table: DataFrame, on: Keys, fan: int | None = None) -> DataFrame:
+    """An inner join whose output dwarfs its input.
 
     Spark sizes tasks and broadcasts by input, so this join is pinned to the whole cluster and never broadcast.
+    Unless the keys are known to be bounded, give ``fan``, the matches to expect per row: keys are then salted as
+    in ``lookup``, by the output they stand for.
     """
-    left, right, keys = _salted(rows, table, _listed(on), _hot_keys(rows, _listed(on)) if may_be_hot else None)
+    left, right, keys = _salted(rows, table, _listed(on), _hot_keys(rows, _listed(on), fan) if fan else None)
     left, right = (side.repartition(full_width(rows), *keys) for side in (left, right))
     return left.join(right.hint("merge"), keys).drop("_shard")
 
@@ -69,11 +71,11 @@ def _salted(
     return with_shard(rows, salt), with_shard(table, F.explode(F.sequence(F.lit(0), shards - 1))), [*keys, "_shard"]
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+def _hot_keys(rows: DataFrame, keys: list[str], fan: int = 1) -> DataFrame | None:
     """The largest keys with the number of shards each needs. A key that is missed is only slower to join."""
-    if _estimated_bytes(rows) < limits.SKEW_CHECK_BYTES.of(rows):
+    if _estimated_bytes(rows) * fan < limits.SKEW_CHECK_BYTES.of(rows):
         return None
-    shard_rows = limits.HOT_KEY_ROWS.of(rows)
+    shard_rows = max(1, limits.HOT_KEY_ROWS.of(rows) // fan)
     fraction = min(1.0, SAMPLED_ROWS_PER_SHARD / shard_rows)
     shards = F.least(F.ceil(F.count("*") / (fraction * shard_rows)), F.lit(MAX_SHARDS))
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(shards.alias("_shards"))

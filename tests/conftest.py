@@ -53,7 +53,7 @@ def as_large_data(configure):
     """Salt every key with more than a few rows, and tile all but the shortest groups."""
     configure(limits.SKEW_CHECK_BYTES, 0)
     configure(limits.HOT_KEY_ROWS, 4)
-    configure(limits.TILE_ROWS, 3)
+    configure(limits.SHORT_GROUP_ROWS, 3)
 
 
 @pytest.fixture(params=["as small data", "as large data"])

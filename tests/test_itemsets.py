@@ -72,7 +72,7 @@ def test_mining_equals_brute_force(spark, method, min_support, max_size):
 @pytest.mark.parametrize("limit", [limits.BROADCAST_ITEMS, limits.BROADCAST_ITEMSETS, limits.CHUNK_BYTES])
 def test_beyond_a_size_bound_two_pass_mining_hands_over_to_joins(spark, configure, limit):
     configure(limit, 5)
-    configure(limits.TILE_ROWS, 3)
+    configure(limits.SHORT_GROUP_ROWS, 3)
     rows = random_rows(1, range(300))
     assert son.mine(as_baskets(spark, rows), 30, None) is None
     found = frequent_itemsets(as_baskets(spark, rows), Support(at_least=30))
@@ -81,7 +81,7 @@ def test_beyond_a_size_bound_two_pass_mining_hands_over_to_joins(spark, configur
 
 @pytest.mark.parametrize("method", ["auto", "apriori"])
 def test_a_basket_with_most_of_the_rows_is_not_expanded(spark, configure, method):
-    configure(limits.TILE_ROWS, 10)
+    configure(limits.SHORT_GROUP_ROWS, 10)
     ordinary = [(review, f"w{review % 200}") for review in range(1, 5001)]
     rows = ordinary + [(0, f"w{n % 4000}") for n in range(8000)]
     found = frequent_itemsets(as_baskets(spark, rows), Support(at_least=26), method=method)

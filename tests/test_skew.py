@@ -91,7 +91,7 @@ def test_each_pair_of_a_group_comes_once(spark, memberships, either_route):
 
 
 def test_the_pairs_of_one_long_group_are_spread(spark, configure, shuffled):
-    configure(limits.TILE_ROWS, 40)
+    configure(limits.SHORT_GROUP_ROWS, 40)
     pairs = cooccurrence.pairs_within(grouped(spark, [(0, member) for member in range(600)]))
     assert pairs.count() == 600 * 599 // 2
     assert busiest_share(pairs) < 0.1
@@ -108,7 +108,7 @@ def test_probing_finds_the_groups_of_given_pairs_whichever_member_is_rarer(spark
 
 @pytest.mark.parametrize("min_support", [1, 3, 6])
 def test_frequent_pairs_are_exact_though_long_groups_are_only_probed(spark, memberships, configure, min_support):
-    configure(limits.TILE_ROWS, 4)
+    configure(limits.SHORT_GROUP_ROWS, 4)
     counts = Counter((a, b) for _, a, b in all_pairs(memberships))
     expected = [(*pair, count) for pair, count in counts.items() if count >= min_support]
     assert_same_rows(cooccurrence.frequent_pairs(grouped(spark, memberships), min_support), expected)
