@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from minespark.operators.als import AlsSettings
 from minespark.operators.document_kmeans import FEATURES
-from minespark.plans import als, baskets, itemcf, survey, text, users
+from minespark.plans import als, baskets, ingest, itemcf, survey, text, users
 from minespark.session import build_session
 from minespark.sources.filesystem import exists
 from minespark.sources.scratch import scratch_scope
@@ -20,6 +20,8 @@ _ARGUMENTS = {
     "input_path": {"help": "a file, a folder or a glob pattern"},
     "train_path": {"help": "CSV with a header: user, business, stars"},
     "test_path": {"help": "CSV with a header: user, business, stars"},
+    "dictionary_path": {"help": "CSV with a header: column, question"},
+    "kind": {"choices": list(ingest.LINE_PARSERS)},
     "output": {"help": "a folder that does not exist yet"},
     "support": {"type": int, "help": "the number of baskets that must contain a set"},
     "feature": {"choices": FEATURES},
@@ -49,6 +51,8 @@ _COMMANDS: dict[str, tuple[Callable[..., DataFrame], str]] = {
     "response-counts": (survey.run_response_counts, "input_path output"),
     "partition-comparison": (survey.run_partition_comparison, "input_path output --partitions"),
     "salary-stats": (survey.run_salary_stats, "input_path output --weeks"),
+    "question-coverage": (survey.run_question_coverage, "input_path dictionary_path output"),
+    "load": (ingest.run_load, "kind input_path output"),
     "itemsets": (baskets.run_frequent_itemsets, "input_path support output"),
     "item-based": (itemcf.run_item_based, "train_path test_path output --neighbours --least-similar"),
     "factorization": (

@@ -1,4 +1,4 @@
-"""Judging a clustering of weighted one-dimensional points."""
+"""The quality of a clustering of weighted one-dimensional points."""
 
 from dataclasses import dataclass
 
@@ -13,7 +13,7 @@ class Quality:
     silhouette: float | None
 
 
-def judge(labelled: DataFrame) -> Quality:
+def assess(labelled: DataFrame) -> Quality:
     """Sizes, squared error about the cluster means, and mean silhouette of (value, weight, cluster) rows.
 
     With squared distances, a point's mean distance to a cluster is its distance to the cluster's mean plus the

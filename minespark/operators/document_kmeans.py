@@ -145,7 +145,8 @@ class DocumentVectors:
         else:
             rows = materialize(rows, "cluster-changes")
             clusters, changes = rows.where("term IS NULL").toArrow(), rows.dropna().drop("moved")
-        sizes, errors, moved = (clusters.sort_by("cluster")[name].to_numpy() for name in ("documents", "total", "moved"))
+        clusters = clusters.sort_by("cluster")
+        sizes, errors, moved = (clusters[name].to_numpy() for name in ("documents", "total", "moved"))
         return Iteration(sizes, errors, moved, centroids.moved(changes, sizes))
 
     def _sums(self, centroids: Centroids, previous: Centroids | None, raw_counts: bool = False) -> DataFrame:

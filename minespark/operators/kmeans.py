@@ -113,7 +113,7 @@ def fit_kmeans(points: Points, k: int, iterations: int = ITERATIONS, seeds: tupl
     def run(seed: int) -> tuple[float, list[list[float]]]:
         estimator = KMeans(k=k, maxIter=iterations, seed=seed, weightCol="weight")
         model = estimator.fit(training)
-        # Among few points, two rounds of seeding can come up short of k centres.
+        # Among few points, two steps of seeding can come up short of k centres.
         while len(centres := model.clusterCenters()) < k and estimator.getInitSteps() < 4 * k:
             model = estimator.setInitSteps(2 * estimator.getInitSteps()).fit(training)
         return model.summary.trainingCost, sorted({tuple(centre) for centre in centres})

@@ -147,7 +147,8 @@ def _step(table: DataFrame, mixtures: list[Mixture], floor: np.ndarray | float)
             vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
             for number, components in enumerate(factored):
                 sums = _moments(components, vectors, batch["weight"].to_numpy())
-                yield pa.record_batch({"mixture": np.full(len(sums), number), "place": np.arange(len(sums)), "sum": sums})
+                places = np.arange(len(sums))
+                yield pa.record_batch({"mixture": np.full_like(places, number), "place": places, "sum": sums})
 
     partial = table.mapInArrow(reduce_points, "mixture long, place long, sum double")
     totals = sorted(partial.groupBy("mixture", "place").sum("sum").collect())

@@ -32,7 +32,9 @@ def lookup_each(rows: DataFrame, tables: Mapping[Keys, DataFrame], how: str = "i
     """Several lookups in a row, each on columns of ``rows``, whose hot keys are found before any join."""
     joined = rows
     for on, table in tables.items():
-        left, right, keys = _salted(joined, table, _listed(on), _hot_keys(rows, _listed(on)))
+        # A table that Spark broadcasts on its own leaves the rows where they are.
+        is_small = _estimated_bytes(table) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+        left, right, keys = _salted(joined, table, _listed(on), None if is_small else _hot_keys(rows, _listed(on)))
         joined = left.join(right, keys, how).drop("_shard")
     return joined
 

@@ -87,7 +87,8 @@ def _narrowed(survivors: DataFrame, cells: DataFrame, resolution: int, rank: int
     above = materialize(within_depth.select(*above.columns), "score-steps")
 
     beaten_by = F.col("above") + F.col("twins_ahead")
-    return lookup(bounded, above, ["child", "upper"]).where(beaten_by < F.col("depth")).select(
+    kept = lookup(bounded, above, ["child", "upper"]).where(beaten_by < F.col("depth"))
+    return kept.select(
         F.col("child").alias("cell"), "business_id", "factors", "twins_ahead", beaten_by.alias("beaten_by")
     )
 

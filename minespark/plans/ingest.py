@@ -10,15 +10,28 @@ from pyspark.sql import functions as F
 from minespark.functions.ratings import PAIR
 from minespark.functions.salary import is_answered
 from minespark.operators import records
-from minespark.operators.ratings import current_ratings, revised_ratings, undated
+from minespark.operators.rating_updates import Revision, initial_ratings
+from minespark.operators.ratings import current_ratings
 from minespark.operators.skew import spread
 from minespark.session import cached
+from minespark.sources.files import read_lines
 from minespark.sources.schemas import SURVEY_COLUMNS, SURVEY_WIDTH
 from minespark.sources.scratch import materialize, new_folder
 from minespark.sources.store import TableStore, Upsert
 from minespark.sources.tables import read_table, write_table
 
 SURVEY_SUMMARY = ["respondent", "country", "salary", "salary_type", "remarks"]
+LINE_PARSERS = {
+    "ratings": records.parse_rating_lines,
+    "baskets": records.parse_basket_lines,
+    "users": records.parse_user_lines,
+}
+
+
+def run_load(spark: SparkSession, kind: str, input_path: str, output: str) -> DataFrame:
+    """Load raw rating, basket or user files into a table and a quarantine; count the lines by status."""
+    loaded = load_delivery(LINE_PARSERS[kind](read_lines(spark, input_path)), output)
+    return loaded.groupBy("status").agg(F.count("*").alias("lines"))
 
 
 def load_delivery(parsed: DataFrame, output: str | None) -> DataFrame:
@@ -66,12 +79,6 @@ def users_json_ingest(spark: SparkSession, data_dir: str, output: str | None = N
     return load_delivery(records.parse_user_lines(read_table(spark, data_dir, "user_lines")), output)
 
 
-def merge_rating_feed(store: TableStore, feed: DataFrame) -> None:
-    """Merge events into the store's ``ratings``. Stale and redelivered events change nothing."""
-    revised = revised_ratings(store.read("ratings"), feed)
-    store.commit(ratings=Upsert(revised.drop("previous_stars"), PAIR))
-
-
 def ratings_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the rating feed into the stored ratings, which a first run fills from the training file.
 
@@ -80,9 +87,9 @@ def ratings_upsert(spark: SparkSession, data_dir: str, output: str | None = None
     store = TableStore(spark, output or new_folder(spark, "ratings"))
     if "ratings" not in store:
         training = current_ratings(read_table(spark, data_dir, "ratings_train"))
-        store.commit(ratings=Upsert(undated(training), PAIR))
+        store.commit(ratings=initial_ratings(training))
     before = store.read("ratings").select(*PAIR, F.col("stars").alias("previous_stars"))
-    merge_rating_feed(store, read_table(spark, data_dir, "rating_feed"))
+    store.commit(ratings=Revision(store, read_table(spark, data_dir, "rating_feed")).change)
 
     stars, previous = F.col("stars"), F.col("previous_stars")
     change = F.when(previous.isNull(), "inserted").when(stars != previous, "updated").otherwise("unchanged")

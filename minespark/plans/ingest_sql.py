@@ -10,7 +10,7 @@ WITH split AS (
            list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",][^,]*|),', 1), lambda field:
                nullif(if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field), '')) AS fields
     FROM survey_lines),
-judged AS (
+marked AS (
     SELECT line_id, CASE WHEN coalesce(line, '') = '' THEN 'blank'
                          WHEN NOT closed OR len(fields) <> 129 THEN 'malformed'
                          WHEN fields[1] = 'Respondent' THEN 'header' ELSE 'ok' END AS status,
@@ -19,7 +19,7 @@ judged AS (
 SELECT line_id, status, kept[1] AS respondent, kept[4] AS country, kept[53] AS salary,
        kept[54] AS salary_type, kept[129] AS remarks,
        CAST(len(list_filter(kept, lambda field: field <> 'NA')) AS INT) AS answered
-FROM judged
+FROM marked
 """
 
 RATING_LINE_STATUS = rf"""
@@ -27,7 +27,7 @@ WITH split AS (
     SELECT line_id, line, {_TRIMMED_FIELDS} AS fields,
            first_value(line) OVER (PARTITION BY file_name ORDER BY line_id) AS header
     FROM rating_lines),
-judged AS (
+marked AS (
     SELECT *, CASE WHEN coalesce(line, '') = '' THEN 'blank' WHEN line = header THEN 'header'
                    WHEN len(fields) < 3 THEN 'short' WHEN '' IN (fields[1], fields[2]) THEN 'no_id'
                    WHEN regexp_full_match(fields[3], '[0-9]+(\.[0-9]+)?')
@@ -37,12 +37,12 @@ judged AS (
 SELECT line_id, status, if(status = 'ok', fields[1], NULL) AS user_id,
        if(status = 'ok', fields[2], NULL) AS business_id,
        if(status = 'ok', TRY_CAST(fields[3] AS DOUBLE), NULL) AS stars
-FROM judged
+FROM marked
 """
 
 BASKET_LINE_STATUS = f"""
 WITH split AS (SELECT line_id, line, {_TRIMMED_FIELDS} AS fields FROM basket_lines),
-judged AS (
+marked AS (
     SELECT *, CASE WHEN coalesce(line, '') = '' THEN 'blank' WHEN len(fields) < 2 THEN 'short'
                    WHEN NOT regexp_full_match(fields[1], '[+-]?[0-9]+')
                         OR TRY_CAST(fields[1] AS BIGINT) IS NULL THEN 'bad_id'
@@ -50,13 +50,13 @@ judged AS (
     FROM split)
 SELECT line_id, status, if(status = 'ok', TRY_CAST(fields[1] AS BIGINT), NULL) AS review_id,
        if(status = 'ok', fields[2], NULL) AS word
-FROM judged
+FROM marked
 """
 
 # DuckDB takes the first of a repeated key rather than the last, so this holds for records without repeats.
 USER_LINE_STATUS = """
 WITH parsed AS (SELECT line_id, CASE WHEN json_valid(line) THEN line END AS record FROM user_lines),
-judged AS (
+marked AS (
     SELECT line_id, CASE
         WHEN json_type(record) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
         WHEN json_type(record, '$.user_id') IS DISTINCT FROM 'VARCHAR' THEN 'no_id'
@@ -70,7 +70,7 @@ SELECT line_id, status, kept ->> '$.user_id' AS user_id,
        CAST(kept ->> '$.review_count' AS BIGINT) AS review_count,
        CAST(kept ->> '$.useful' AS BIGINT) AS useful,
        CAST(kept ->> '$.average_stars' AS DOUBLE) AS average_stars
-FROM judged
+FROM marked
 """
 
 RATINGS_AFTER_MERGE = f"""

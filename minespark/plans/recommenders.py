@@ -31,17 +31,17 @@ def recommender_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "als": lambda: Factorizer(ratings).fit().predict(lines),
     }
 
-    def judge(method: str) -> list:
+    def measure(method: str) -> list:
         return [method, *methods[method]().agg(evaluation.scored(), evaluation.rmse(), evaluation.mae()).first()]
 
     schema = "method string, scored bigint, rmse double, mae double"
-    return small_table(spark, concurrently(spark, judge, methods), schema)
+    return small_table(spark, concurrently(spark, measure, methods), schema)
 
 
 def recommendation_hit_rates(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """How often each method's top ``n`` holds a business that the user goes on to like in the test file.
 
-    A low rating error does not make a useful list, so lists are judged too, beside simply naming the most-rated
+    A low rating error does not make a useful list, so lists are measured too, beside simply naming the most-rated
     businesses. Only users with training ratings count, and only businesses they had not rated.
     """
     ratings = training_ratings(spark, data_dir)
@@ -63,8 +63,8 @@ def recommendation_hit_rates(spark: SparkSession, data_dir: str, n: int = 10) ->
 
     methods = {"popular": by_popularity, "itemcf": by_neighbours, "als": by_factors}
 
-    def judge(method: str) -> list:
+    def measure(method: str) -> list:
         return [method, *evaluation.list_quality(materialize(methods[method](), "recommendations"), liked)]
 
     schema = "method string, users bigint, hit_rate double, recall double, businesses_listed bigint"
-    return small_table(spark, concurrently(spark, judge, methods), schema)
+    return small_table(spark, concurrently(spark, measure, methods), schema)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from minespark.functions.salary import WEEKS_PER_YEAR, gives_salary
 from minespark.operators import survey
-from minespark.sources.files import read_survey
+from minespark.sources.files import read_data_dictionary, read_survey
 from minespark.sources.reports import write_csv_report
 from minespark.sources.scratch import materialize, new_folder
 from minespark.sources.store import Replace, TableStore
@@ -37,6 +37,14 @@ def run_salary_stats(
     return stats
 
 
+def run_question_coverage(spark: SparkSession, input_path: str, dictionary_path: str, output: str) -> DataFrame:
+    """Profile the survey against its data dictionary; write a line per question as one CSV file."""
+    coverage = survey.question_coverage(read_survey(spark, input_path), read_data_dictionary(spark, dictionary_path))
+    coverage = materialize(coverage, "coverage")
+    write_csv_report(coverage, output, ["col_pos"])
+    return coverage
+
+
 def survey_annual_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each salary answer beside the annual amount read from it, so that unreadable answers stay visible."""
     salaries = survey.annual_salaries(_responses(spark, data_dir))

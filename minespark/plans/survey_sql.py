@@ -56,10 +56,10 @@ quartiles AS (
     SELECT country, n, amounts[(n + 3) // 4] AS q1, amounts[(n + 1) // 2] AS median,
            amounts[(3 * n + 3) // 4] AS q3, unnest(amounts) AS amount
     FROM sorted),
-judged AS (SELECT *, amount < q1 - 1.5 * (q3 - q1) OR amount > q3 + 1.5 * (q3 - q1) AS outlier FROM quartiles)
+marked AS (SELECT *, amount < q1 - 1.5 * (q3 - q1) OR amount > q3 + 1.5 * (q3 - q1) AS outlier FROM quartiles)
 SELECT country, n AS salaries, q1, median, q3, count(*) FILTER (outlier) AS outliers,
        avg(amount) FILTER (NOT outlier) AS trimmed_mean
-FROM judged GROUP BY ALL
+FROM marked GROUP BY ALL
 """
 
 QUESTION_COVERAGE = """

@@ -159,12 +159,12 @@ def user_clustering_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
     methods = {"kmeans": by_kmeans, "gmm": by_mixture, "bisecting": by_bisecting}
 
-    def judged(method: str) -> tuple:
-        quality = cluster_quality.judge(methods[method]())
+    def measure(method: str) -> tuple:
+        quality = cluster_quality.assess(methods[method]())
         return method, sum(quality.sizes), *astuple(quality)
 
     schema = "method string, users bigint, sizes array<bigint>, wssse double, silhouette double"
-    return small_table(spark, concurrently(spark, judged, methods), schema)
+    return small_table(spark, concurrently(spark, measure, methods), schema)
 
 
 def user_segment_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,12 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("review_id", F.col("value").alias("text"))
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as unparsed (line_id, file_name, line), the form in which deliveries are loaded."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    return number_lines(lines, "line_id").select("line_id", "file_name", "line")
+
+
 def read_users(spark: SparkSession, path: str) -> DataFrame:
     """JSON lines as the id and the three clustering fields. Other fields are skipped unparsed."""
     return spark.read.json(path, schema=TABLES["user_profiles"]).dropna(how="all")

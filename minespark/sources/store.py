@@ -66,12 +66,9 @@ class TableStore:
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """The table's current rows, or those that agree with a row of ``matching`` in its (key) columns."""
         table = self._tables[name]
-        rows = self._combine(table, table["parts"])
-        if matching is None:
-            return rows
-        return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+        return self._combine(table, table["parts"], matching)
 
-    def commit(self, **updates: Change | int | float | str) -> None:
+    def commit(self, **updates: Change | int | float | str | list) -> None:
         """Change the named tables and set the named properties: all of them or, on failure, none."""
         tables, properties = dict(self._tables), dict(self.properties)
         changed = [name for name, update in updates.items() if isinstance(update, Change)]
@@ -116,12 +113,17 @@ class TableStore:
         rows.write.parquet(f"{self.path}/{part}", partitionBy=list(partition_by) or None)
         return part
 
-    def _combine(self, table: dict, parts: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        folders, keys = [f"{self.path}/{part}" for part in parts], table["keys"]
-        if not keys or len(folders) == 1:
-            return reader.parquet(*folders)
-        base, *later = (reader.parquet(folder) for folder in folders)
+    def _combine(self, table: dict, parts: list[str], matching: DataFrame | None = None) -> DataFrame:
+        schema, keys = StructType.fromJson(table["schema"]), table["keys"]
+
+        def scan(*chosen: str) -> DataFrame:
+            """Narrowed at the scan, so that looking up a few keys never shuffles the table."""
+            rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{part}" for part in chosen))
+            return rows if matching is None else rows.join(matching, matching.columns, "semi").select(*rows.columns)
+
+        if not keys or len(parts) == 1:
+            return scan(*parts)
+        base, *later = map(scan, parts)
         updates = _newest_rows(later, keys)
         return base.join(updates, keys, "left_anti").select(*base.columns).unionByName(updates)
 

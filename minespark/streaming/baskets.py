@@ -1,7 +1,6 @@
 """Frequent itemsets that stay current while basket rows arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from minespark.operators.baskets import Baskets, Support
@@ -36,5 +35,4 @@ def stream_frequent_pairs(
     store = TableStore(spark, output or new_folder(spark, "frequent-pairs"))
     arriving = word_baskets(stream_table(spark, data_dir, "review_words"))
     maintain_itemsets(arriving, store, support, max_size=2).awaitTermination()
-    words = F.col("items")
-    return store.read("itemsets").where("size = 2").select(words[0].alias("word_a"), words[1].alias("word_b"), "support")
+    return store.read("itemsets").where("size = 2").selectExpr("items[0] AS word_a", "items[1] AS word_b", "support")

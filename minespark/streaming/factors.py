@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from minespark.functions.ratings import PAIR
 from minespark.operators.als import AlsSettings, Factorizer, FactorModel, normal_equations
 from minespark.operators.least_squares import add_up, equation_terms, solve
-from minespark.operators.ratings import ID_COLUMNS, revised_histories, revised_ratings, undated
+from minespark.operators.rating_updates import Revision, initial_ratings
+from minespark.operators.ratings import ID_COLUMNS
 from minespark.operators.skew import lookup
 from minespark.plans.ratings import training_ratings
 from minespark.sources.scratch import materialize, new_folder
@@ -30,7 +31,7 @@ def seed_factors(ratings: DataFrame, store: TableStore, settings: AlsSettings =
     equations = normal_equations(ratings, model.side("user"), "business_id", settings.rank)
     store.commit(
         **_versioned(store, {kind: model.side(kind) for kind in ID_COLUMNS}, equations),
-        ratings=Upsert(undated(ratings), PAIR),
+        ratings=initial_ratings(ratings),
         regularisation=settings.regularisation,
         typical_business=list(model.side("business").agg(*typical).first()),
     )
@@ -42,10 +43,10 @@ def maintain_factors(feed: DataFrame, store: TableStore, every: str | None = Non
     rank = len(typical)
 
     def update(batch: DataFrame) -> dict:
-        revised = revised_ratings(store.read("ratings"), batch).drop("previous_stars")
-        histories = revised_histories(store.read("ratings"), revised)
+        revision = Revision(store, batch)
+        histories = revision.histories()
         before, after = (histories.select(*PAIR, F.col(stars).alias("stars")).dropna() for stars in ("old", "new"))
-        rated = histories.select("business_id").distinct()
+        rated = materialize(histories.select("business_id").distinct(), "touched-businesses")
 
         vectors = rated.join(store.read("business", matching=rated), "business_id", "left")
         vectors = vectors.withColumn("factors", F.coalesce("factors", F.lit(typical)))
@@ -61,7 +62,7 @@ def maintain_factors(feed: DataFrame, store: TableStore, every: str | None = Non
         equations = materialize(add_up(amounts, "business_id"), "business-equations")
         businesses = solve(equations, "business_id", rank, regularisation)
         sides = {"user": users, "business": businesses}
-        return {**_versioned(store, sides, equations), "ratings": Upsert(revised, PAIR)}
+        return {**_versioned(store, sides, equations), "ratings": revision.change}
 
     return maintain(feed, store, update, every=every)
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from minespark.functions.ratings import PAIR, is_valid_event, utc_day
-from minespark.operators.ratings import newest_events, revised_ratings, undated
+from minespark.operators.rating_updates import Revision, initial_ratings
+from minespark.operators.ratings import newest_events
 from minespark.plans.ratings import training_ratings
-from minespark.sources.scratch import materialize, new_folder
+from minespark.sources.scratch import new_folder
 from minespark.sources.store import TableStore, Upsert
 from minespark.sources.tables import stream_table
 from minespark.streaming.runner import maintain, triggered
@@ -44,20 +45,18 @@ def maintain_business_means(feed: DataFrame, store: TableStore, every: str | Non
     """
 
     def update(batch: DataFrame) -> dict:
-        revised = revised_ratings(store.read("ratings"), batch)
-        changes = materialize(_star_sums(_signed(revised, "stars", 1).union(_signed(revised, "previous_stars", -1))))
-        stored = store.read("means", matching=changes.select("business_id"))
-        return {
-            "ratings": Upsert(revised.drop("previous_stars"), PAIR),
-            "means": Upsert(_star_sums(changes.unionByName(stored)), ["business_id"]),
-        }
+        revision = Revision(store, batch)
+        amounts = _signed(revision.ratings, "stars", 1).union(_signed(revision.ratings, "previous_stars", -1))
+        stored = store.read("means", matching=revision.ratings.select("business_id").distinct())
+        means = _star_sums(amounts.union(stored.select(*amounts.columns)))
+        return {"ratings": revision.change, "means": Upsert(means, ["business_id"])}
 
     return maintain(feed, store, update, every=every)
 
 
 def seed_business_means(ratings: DataFrame, store: TableStore) -> None:
     means = _star_sums(_signed(ratings, "stars", 1))
-    store.commit(ratings=Upsert(undated(ratings), PAIR), means=Upsert(means, ["business_id"]))
+    store.commit(ratings=initial_ratings(ratings), means=Upsert(means, ["business_id"]))
 
 
 def maintain_daily_ratings(feed: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:

@@ -85,7 +85,11 @@ def write_odd_ratings(data_dir) -> str:
 def write_odd_texts(data_dir) -> str:
     """Made-up reviews on three topics, with copies, blank texts, odd white space and a very long text."""
     draw = random.Random(2)
-    topics = [["tea", "Tea", "pot", "caf\u00e9"], ["car", "wash\t", "tyre", "cafe\u0301"], ["a\u00a0b", "x\ny", "\U0001f36a"]]
+    topics = [
+        ["tea", "Tea", "pot", "café"],
+        ["car", "wash\t", "tyre", "café"],
+        ["a b", "x\ny", "\U0001f36a"],
+    ]
     texts = [" ".join(["the", *draw.choices(draw.choice(topics), k=draw.randint(1, 9))]) for _ in range(60)]
     texts += [None, "", "   ", "the", f"  {texts[0].replace(' ', '  ')} ", "the " + "long tea " * 200, *[texts[1]] * 30]
     rows = [(2**40 - number, draw.choice(["p", "P", "q", None]), text) for number, text in enumerate(texts)]

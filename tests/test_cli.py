@@ -10,6 +10,8 @@ COMMANDS = [
     "response-counts in out",
     "partition-comparison in out --partitions 4",
     "salary-stats in out --weeks 50",
+    "question-coverage in dictionary out",
+    "load ratings in out",
     "itemsets in 10 out",
     "item-based train test out --neighbours 5 --least-similar",
     "factorization train test out --rank 3 --iterations 5 --regularisation 0.1 --seed 1",

@@ -82,6 +82,16 @@ def test_rating_lines_get_the_first_status_that_applies(spark, tmp_path, either_
     assert_same_rows(ingest.ratings_csv_ingest(spark, str(tmp_path)), expected(cases, 4) + more)
 
 
+def test_raw_files_are_loaded_each_with_its_own_header(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw/a.csv").write_text("user,business,stars\r\nu,b,4\r\nu,b\r\n")
+    (tmp_path / "raw/b.csv").write_text("who,what,how\nv,b,5\n\n")
+    counts = ingest.run_load(spark, "ratings", f"{tmp_path}/raw", f"{tmp_path}/out")
+    assert dict(counts.collect()) == {"header": 2, "ok": 2, "short": 1, "blank": 1}
+    loaded = spark.read.parquet(f"{tmp_path}/out/table").orderBy("line_id").drop("line_id")
+    assert loaded.collect() == [("u", "b", 4.0), ("v", "b", 5.0)]
+
+
 def test_basket_lines_need_a_64_bit_id_and_a_word(spark, tmp_path):
     cases = [
         (" +7 , Café\t\r,extra", "ok", 7, "Café\t"),
@@ -114,7 +124,8 @@ def test_user_lines_must_be_one_well_typed_object(spark, tmp_path):
 
 @pytest.fixture
 def rating_dir(spark, tmp_path):
-    write_rows(tmp_path, "ratings_train", [(1, "u", "a", 2.0), (2, "u", "a", 3.0), (3, "u", "a", 9.0), (4, "u", "b", 4.0)])
+    lines = [(1, "u", "a", 2.0), (2, "u", "a", 3.0), (3, "u", "a", 9.0), (4, "u", "b", 4.0)]
+    write_rows(tmp_path, "ratings_train", lines)
     events = [(1, "u", "a", 5.0, moment(2)), (2, "u", "a", 1.0, moment(1)), (3, "v", "a", 2.0, moment(1))]
     write_rows(tmp_path, "rating_feed", [*events, events[1], (4, "v", "a", 4.0, moment(1)), (5, "u", "b", 1.0, None)])
     return str(tmp_path)

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.ml.fpm import FPGrowth
 
 from minespark import limits
 from minespark.operators import apriori, son
@@ -27,7 +28,7 @@ JOBS = [
     (baskets.business_covisit_rules, baskets_sql.COVISIT_RULES),
 ]
 
-# Words that differ only in case, spacing or accent form, and two that UTF-16 would sort the other way round.
+# Words that differ only in case, spacing or accent form, and two that UTF-16 would sort in the opposite order.
 WORDS = ["a", "A", "a ", "é", "é", "～", "\U0001f36a", "x, y", "", None]
 
 
@@ -69,6 +70,13 @@ def test_mining_equals_brute_force(spark, method, min_support, max_size):
     assert_same_rows(found, as_rows(frequent_sets(baskets_of(rows), min_support, max_size or len(WORDS))))
 
 
+def test_mining_agrees_with_the_fp_growth_of_spark_ml(spark):
+    rows = random_rows(6, range(400))
+    whole = small_table(spark, [[sorted(basket)] for basket in baskets_of(rows)], "items array<string>")
+    expected = FPGrowth(minSupport=0.07).fit(whole).freqItemsets.selectExpr("sort_array(items)", "size(items)", "freq")
+    assert_same_rows(frequent_itemsets(as_baskets(spark, rows), Support(0.07)), expected)
+
+
 @pytest.mark.parametrize("limit", [limits.BROADCAST_ITEMS, limits.BROADCAST_ITEMSETS, limits.CHUNK_BYTES])
 def test_beyond_a_size_bound_two_pass_mining_hands_over_to_joins(spark, configure, limit):
     configure(limit, 5)
@@ -164,6 +172,7 @@ def test_a_preview_from_a_sample_keeps_its_error_bounds(spark, tmp_path):
     write_rows(tmp_path, "review_words", rows)
     everything = baskets_of(rows)
     shares = {items: n / len(everything) for items, n in frequent_sets(everything, len(everything) * 0.04).items()}
-    preview = {tuple(row["items"]): row.share for row in baskets.approx_frequent_itemsets(spark, str(tmp_path)).collect()}
+    found = baskets.approx_frequent_itemsets(spark, str(tmp_path)).collect()
+    preview = {tuple(items): share for items, _, share in found}
     assert {items for items, share in shares.items() if share >= 0.06} <= set(preview) <= set(shares)
     assert all(0 < abs(share - shares[items]) <= max(0.01, 0.05 * shares[items]) for items, share in preview.items())

@@ -8,14 +8,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from minespark.plans.ratings_sql import EVENTS, IS_VALID, MERGED_RATINGS
+from minespark.plans.ratings_sql import EVENTS, MERGED_RATINGS
 from minespark.plans.text import text_kmeans_centroids
 from minespark.sources import filesystem
 from minespark.sources.store import TableStore
 from minespark.sources.tables import read_table
 from minespark.streaming import baskets, clusters, factors, predictions, ratings, results_sql, survey
 from tests.brute_force import Corpus, assert_best_fit, tokens_of, vectors_of
-from tests.support import add_file, assert_matches_sql, assert_same_rows, select, write_odd_ratings, write_odd_texts, write_rows
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    select,
+    write_odd_ratings,
+    write_odd_texts,
+    write_rows,
+)
 
 STREAMS = [
     (survey.stream_salary_stats, "survey_responses", results_sql.SALARY_STATS),
@@ -70,7 +78,7 @@ def test_odd_events_in_one_batch(spark, tmp_path, job, table, sql):
 def test_invalid_events_are_quarantined_once(spark, tmp_path, rough_ride):
     data_dir = write_odd_ratings(tmp_path / "data")
     rough_ride(ratings.stream_latest_ratings, data_dir, "rating_feed")
-    invalid = select(data_dir, f"SELECT event_id FROM rating_feed WHERE ({IS_VALID} AND rated_at IS NOT NULL) IS NOT TRUE")
+    invalid = select(data_dir, f"WITH {EVENTS} SELECT event_id FROM rating_feed ANTI JOIN counted USING (event_id)")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/store/quarantine").select("event_id"), invalid)
 
 

@@ -124,6 +124,19 @@ def test_salary_report_counts_unreadable_answers_but_does_not_average_them(spark
     assert len(lines) == 8
 
 
+def test_coverage_is_reported_by_the_names_of_the_dictionary_file(spark, survey_csv, tmp_path):
+    (tmp_path / "dictionary").write_text("Column,Question\nRespondent,Who?\nHobby,Fun?\n")
+    survey.run_question_coverage(spark, survey_csv, f"{tmp_path}/dictionary", f"{tmp_path}/report")
+    assert written_text(tmp_path / "report") == "0,Respondent,Who?,14,0,14,1,1\n1,Hobby,Fun?,0,14,0,,0\n"
+
+
+def test_only_the_columns_in_use_are_read_and_the_filter_reaches_the_scan(spark, data_dir, capsys):
+    survey.survey_salary_pair_counts(spark, data_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<country:string,salary:string>" in plan
+    assert "Not(In(salary, [0,NA]))" in plan
+
+
 def test_a_report_never_overwrites(spark, survey_csv, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         survey.run_salary_stats(spark, survey_csv, str(tmp_path))

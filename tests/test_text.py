@@ -172,8 +172,9 @@ def test_exemplars_are_the_documents_nearest_to_their_topic(spark, odd_dir):
     for topic in range(5):
         members = [member for member, review_id in enumerate(corpus.ids) if topic_of[review_id] == topic]
         distances = corpus.distances(corpus.mean(members)[None])[:, 0].round(9).tolist()
-        nearest = sorted((distances[member], corpus.ids[member], " ".join(corpus.documents[member])) for member in members)
-        expected += [(topic, rank, own_id, distance, words) for rank, (distance, own_id, words) in enumerate(nearest[:3], 1)]
+        nearest = sorted((distances[member], corpus.ids[member], corpus.documents[member]) for member in members)
+        for rank, (distance, review_id, tokens) in enumerate(nearest[:3], 1):
+            expected.append((topic, rank, review_id, distance, " ".join(tokens)))
     assert_same_rows(text.text_cluster_exemplars(spark, odd_dir), expected, tolerance=1e-8)
 
 

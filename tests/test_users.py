@@ -160,11 +160,11 @@ def test_the_silhouette_equals_its_definition(spark):
         a, b = own.sum() / max(len(own) - 1, 1), min(other.mean() for other in distances.values())
         scores.append((b - a) / max(a, b) if len(own) > 1 else 0.0)
     table = small_table(spark, rows, "value double, weight long, cluster int")
-    assert cluster_quality.judge(table) == cluster_quality.Quality([4, 4, 1], 20.0, pytest.approx(np.mean(scores)))
-    assert cluster_quality.judge(table.where("cluster = 0")).silhouette is None
+    assert cluster_quality.assess(table) == cluster_quality.Quality([4, 4, 1], 20.0, pytest.approx(np.mean(scores)))
+    assert cluster_quality.assess(table.where("cluster = 0")).silhouette is None
 
 
-def test_the_comparison_judges_the_clusters_of_the_whole_jobs(spark, data_dir, reports, counts):
+def test_the_comparison_measures_the_clusters_of_the_whole_jobs(spark, data_dir, reports, counts):
     compared = {row.method: row for row in users.user_clustering_comparison(spark, data_dir).collect()}
     for method, clusters in reports.items():
         assert compared[method][1:3] == (len(counts), [row.users for row in clusters if row.users])
@@ -209,7 +209,8 @@ def test_segments_are_settled_and_numbered_by_activity(spark, data_dir):
 
 def test_embedding_clusters_are_settled_and_reported(spark, data_dir, tmp_path):
     cluster_of = dict(users.embedding_kmeans(spark, data_dir, f"{tmp_path}/report").collect())
-    ids, vectors = zip(*select(data_dir, "SELECT vec_id, embedding FROM embeddings WHERE len(embedding) = 64"), strict=True)
+    usable = select(data_dir, "SELECT vec_id, embedding FROM embeddings WHERE len(embedding) = 64")
+    ids, vectors = zip(*usable, strict=True)
     labels = [cluster_of[vec_id] for vec_id in ids]
     sizes = np.bincount(labels).tolist()
     assert len(sizes) == 10 and sizes == sorted(sizes, reverse=True)
