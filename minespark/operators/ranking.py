@@ -52,5 +52,7 @@ def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
 
 def _in_earlier_ranges(amount: str, keys: Sequence[str]) -> Column:
     """Over one row per group and range, so never more rows than there are partitions."""
-    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # With no keys, a term that is always true keeps Spark from warning about this small window.
+    group = Window.partitionBy(*(keys or [F.col("_range") >= 0]))
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
