@@ -10,6 +10,7 @@ Several clusterings can share the passes.
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import islice, repeat
 
 import numpy as np
@@ -66,6 +67,8 @@ class DocumentVectors:
 
     def start(self, ks: Sequence[int], seeds: Sequence[str] | None = None) -> Centroids:
         """Per clustering, the ``k`` documents with the smallest SHA-256 of its seed followed by their text."""
+        if min(ks) < 1:
+            raise ValueError("a clustering needs at least one cluster")
         seeds = seeds or [DEFAULT_SEED] * len(ks)
         drawn = {seed: self._draw(seed, max(ks)) for seed in set(seeds)}
         chosen = [drawn[seed][:k] for k, seed in zip(ks, seeds, strict=True)]
@@ -75,10 +78,9 @@ class DocumentVectors:
             for cluster, founder in enumerate(founders):
                 yield _term_sums(block, block.values, cluster, (block.ids == founder).astype(np.int8))
 
-        vocabulary_size = block_terms(self._blocks).select("term").distinct().count()
-        small = vocabulary_size * len(founders) <= limits.BROADCAST_COORDINATES.of(self.documents)
         table = self._scan([], found, _SUMS).select("cluster", "term", F.col("total").alias("weight"))
-        return Centroids(self.spark, table.toArrow() if small else materialize(table), tuple(map(len, chosen)))
+        coordinates = table.toArrow() if self._means_stay_small(len(founders)) else materialize(table, "centroids")
+        return Centroids(self.spark, coordinates, tuple(map(len, chosen)))
 
     @contextmanager
     def iterations(self, centroids: Centroids, previous: Centroids | None = None) -> Iterator[Iterator[Iteration]]:
@@ -90,6 +92,7 @@ class DocumentVectors:
                 current, before = iteration.centroids, current
             yield from repeat(iteration)
 
+        centroids = self._ready_to_move(centroids)
         with ExitStack() as caches:
             for frame in [self._blocks] if centroids.is_small else [self._blocks_by_id, self._terms]:
                 caches.enter_context(cached(frame))
@@ -105,7 +108,7 @@ class DocumentVectors:
 
     def measure(self, centroids: Centroids) -> Iteration:
         """Assign the documents once, for the sizes and errors."""
-        return self._iterate(replace(centroids, sums=None), None)
+        return self._iterate(self._ready_to_move(centroids), None)
 
     def assign(self, centroids: Centroids) -> DataFrame:
         """(review_id, cluster, sq_distance) under one clustering."""
@@ -133,6 +136,18 @@ class DocumentVectors:
             F.lit(wsse).cast("double").alias("wsse"),
         )
 
+    @cached_property
+    def _vocabulary_size(self) -> int:
+        return block_terms(self._blocks).select("term").distinct().count()
+
+    def _means_stay_small(self, clusters: int) -> bool:
+        return self._vocabulary_size * clusters <= limits.BROADCAST_COORDINATES.of(self.documents)
+
+    def _ready_to_move(self, centroids: Centroids) -> Centroids:
+        """Without sums of an earlier run, and as a table if they might outgrow memory, however small now."""
+        stays = self._means_stay_small(sum(centroids.ks))
+        return replace(centroids, coordinates=centroids.coordinates if stays else centroids.table, sums=None)
+
     def _draw(self, seed: str, count: int) -> list[int]:
         first = self.documents.orderBy(F.sha2(F.concat(F.lit(seed), "text"), 256)).limit(count)
         return [row.review_id for row in first.select("review_id").collect()]

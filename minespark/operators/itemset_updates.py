@@ -1,6 +1,7 @@
 """Keeping stored frequent itemsets current as basket rows arrive (after Cheung et al., ICDE 1996).
 
-The store holds the distinct ``baskets`` rows, their frequent ``itemsets`` and the property ``basket_count``.
+The store holds the distinct ``baskets`` rows and their frequent ``itemsets``, and as properties the
+``basket_count`` and the ``settings`` they were mined with.
 """
 
 from dataclasses import dataclass
@@ -34,8 +35,12 @@ def absorb_delivery(
     Only the baskets that the delivery touches can change a support, so those are counted before and after.
     The other baskets are read just for the sets that were not frequent until now.
     """
+    settings = [support.share, support.at_least, max_size]
     if "baskets" not in store:
-        return _first_delivery(delivery, support, max_size)
+        first = _first_delivery(delivery, support, max_size)
+        return ItemsetUpdate(first.changes | {"settings": settings}, first.comparison)
+    if settings != store.properties["settings"]:
+        raise ValueError(f"the itemsets in {store.path} were mined with another support or size limit")
     stored = Baskets(store.read("baskets"), store.properties["basket_count"])
     known = store.read("itemsets").select("items", "support")
 

@@ -7,6 +7,7 @@ and works with plain densities, which underflow in a long tail. Everything here
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -95,6 +96,13 @@ class Mixture:
         ]
 
 
+class _Fit(NamedTuple):
+    """A mixture after an iteration, and the mean log-likelihood before it."""
+
+    likelihood: float
+    mixture: Mixture
+
+
 def fit_mixture(points: Points, k: int) -> Mixture:
     """A mixture of ``k`` components, numbered by their mean on the first axis."""
     return fit_mixtures(points, [k])[0]
@@ -105,28 +113,26 @@ def fit_mixtures(points: Points, ks: Sequence[int]) -> list[Mixture]:
     if points.count == 0:
         return [Mixture(np.empty(0), np.empty(0), np.empty(0)) for _ in ks]
     with cached(points.laid_out()) as table:
-        # One component about the origin gives the mean, and a second step about that mean the covariance.
-        whole = Mixture(np.ones(1), np.zeros((1, points.width)), np.eye(points.width)[None])
-        whole = Mixture(whole.weights, _step(table, [whole], 0.0)[0][1].means, whole.covariances)
-        ((_, whole),) = _step(table, [whole], 0.0)
-        variances = np.diag(whole.covariances[0])
+        mean, covariance = _mean_and_covariance(table, points.width)
+        variances = np.diag(covariance)
         floor = VARIANCE_FLOOR * np.diag(np.where(variances > 0, variances, 1.0))
-
-        runs = [(-np.inf, start) for k in ks for start in _starts(whole.means[0], whole.covariances[0] + floor, k)]
-        rising = list(range(len(runs)))
-        for _ in range(MAX_ITERATIONS):
-            stepped = dict(zip(rising, _step(table, [runs[run][1] for run in rising], floor), strict=True))
-            rising = [run for run in rising if stepped[run][0] - runs[run][0] >= TOLERANCE]
-            runs = [stepped.get(run, earlier) for run, earlier in enumerate(runs)]
-            if not rising:
-                break
-    best = (max(pair, key=lambda run: run[0])[1] for pair in zip(runs[::2], runs[1::2], strict=True))
-    return [_by_rising_mean(mixture) for mixture in best]
+        fits = _climb(table, [start for k in ks for start in _starts(mean, covariance + floor, k)], floor)
+    by_likelihood = sorted(fits, key=lambda fit: -fit.likelihood)
+    return [_by_rising_mean(next(fit.mixture for fit in by_likelihood if len(fit.mixture.weights) == k)) for k in ks]
 
 
 def log_likelihoods(points: Points, mixtures: list[Mixture]) -> list[float]:
     """Each mixture's mean log-likelihood over the points, in one pass."""
-    return [float(likelihood) for likelihood, _ in _step(points.table, mixtures, 0.0)]
+    return [fit.likelihood for fit in _step(points.table, mixtures)]
+
+
+def _mean_and_covariance(table: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two steps of a single component. The second works about the mean, so the covariance does not cancel."""
+    mean = np.zeros(width)
+    for _ in range(2):
+        (fit,) = _step(table, [Mixture(np.ones(1), mean[None], np.eye(width)[None])])
+        mean = fit.mixture.means[0]
+    return mean, fit.mixture.covariances[0]
 
 
 def _starts(mean: np.ndarray, covariance: np.ndarray, k: int) -> list[Mixture]:
@@ -138,8 +144,22 @@ def _starts(mean: np.ndarray, covariance: np.ndarray, k: int) -> list[Mixture]:
     return [side_by_side, nested]
 
 
-def _step(table: DataFrame, mixtures: list[Mixture], floor: np.ndarray | float) -> list[tuple[float, Mixture]]:
-    """Per mixture: its mean log-likelihood, and the mixture after one iteration."""
+def _climb(table: DataFrame, starts: list[Mixture], floor: np.ndarray) -> list[_Fit]:
+    """Iterate all starts together, each until its likelihood stops rising."""
+    fits = [_Fit(-np.inf, start) for start in starts]
+    rising = set(range(len(fits)))
+    for _ in range(MAX_ITERATIONS):
+        if not (numbers := sorted(rising)):
+            break
+        for number, fit in zip(numbers, _step(table, [fits[number].mixture for number in numbers], floor), strict=True):
+            if fit.likelihood - fits[number].likelihood < TOLERANCE:
+                rising.remove(number)
+            fits[number] = fit
+    return fits
+
+
+def _step(table: DataFrame, mixtures: list[Mixture], floor: np.ndarray | float = 0.0) -> list[_Fit]:
+    """One iteration of each mixture, in one pass."""
     factored = [mixture.factored() for mixture in mixtures]
 
     def reduce_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +189,7 @@ def _moments(components: list[tuple], vectors: np.ndarray, weights: np.ndarray)
     return np.concatenate(sums)
 
 
-def _maximised(mixture: Mixture, sums: np.ndarray, floor: np.ndarray | float) -> tuple[float, Mixture]:
+def _maximised(mixture: Mixture, sums: np.ndarray, floor: np.ndarray | float) -> _Fit:
     k, width = mixture.means.shape
     moments = sums[1:].reshape(k, width + 1, width + 1)
     # A component that has lost all its points keeps a trace of weight, and with it a finite logarithm.
@@ -177,7 +197,7 @@ def _maximised(mixture: Mixture, sums: np.ndarray, floor: np.ndarray | float) ->
     moments = (moments + moments.transpose(0, 2, 1)) / (2 * masses[:, None, None])
     shifts = moments[:, 0, 1:]
     covariances = moments[:, 1:, 1:] - shifts[:, :, None] * shifts[:, None, :] + floor
-    return sums[0] / masses.sum(), Mixture(masses / masses.sum(), mixture.means + shifts, covariances)
+    return _Fit(float(sums[0] / masses.sum()), Mixture(masses / masses.sum(), mixture.means + shifts, covariances))
 
 
 def _by_rising_mean(mixture: Mixture) -> Mixture:

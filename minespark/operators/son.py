@@ -139,7 +139,9 @@ def _frequent_sets(
         grown = (*prefix, code)
         yield grown
         if index and len(grown) != max_size:
-            narrowed = holders[:index] & holders[index]
+            # Words without a basket of the grown set are left behind, which for a rare set is nearly all.
+            words = np.flatnonzero(holders[index])
+            narrowed = holders[:index].take(words, axis=1) & holders[index, words]
             yield from _frequent_sets(grown, codes[:index], narrowed, min_support, max_size)
 
 

@@ -56,7 +56,7 @@ def recommendation_hit_rates(spark: SparkSession, data_dir: str, n: int = 10) ->
 
     def by_neighbours() -> DataFrame:
         histories = itemcf.user_histories(ratings)
-        return neighbour_votes.recommend(histories, itemcf.top_neighbours(itemcf.similarity(histories)), n)
+        return neighbour_votes.recommend(histories, itemcf.top_neighbours(histories), n)
 
     def by_factors() -> DataFrame:
         return top_products.recommend(factorizer.fit(), ratings, n)

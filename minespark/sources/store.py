@@ -65,6 +65,8 @@ class TableStore:
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """The table's current rows, or those that agree with a row of ``matching`` in its (key) columns."""
+        if name not in self:
+            raise LookupError(f"nothing has been committed to the table {name!r} in {self.path}")
         table = self._tables[name]
         return self._combine(table, table["parts"], matching)
 

@@ -70,9 +70,11 @@ def stream_latest_ratings(spark: SparkSession, data_dir: str, output: str | None
     """Each user's current rating of each business in the feed. Invalid events go to ``<output>/quarantine``."""
     store = TableStore(spark, output or new_folder(spark, "latest-ratings"))
     feed = stream_table(spark, data_dir, "rating_feed")
-    queries = maintain_latest_ratings(feed, store), quarantine_invalid_events(feed, f"{store.path}/quarantine")
-    for query in queries:
-        query.awaitTermination()
+    quarantine = quarantine_invalid_events(feed, f"{store.path}/quarantine")
+    try:
+        maintain_latest_ratings(feed, store).awaitTermination()
+    finally:
+        quarantine.awaitTermination()
     return store.read("ratings")
 
 

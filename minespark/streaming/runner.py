@@ -28,7 +28,10 @@ def maintain(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.properties.get("batch_id", -1):
+        last_applied = store.properties.get("batch_id", -1)
+        if batch_id < last_applied:
+            raise RuntimeError(f"{store.path} is ahead of its stream, whose progress has been lost or replaced")
+        if batch_id == last_applied:
             # The batch must still run, for Spark to rebuild the streaming state that goes with it.
             batch.write.format("noop").mode("append").save()
             return

@@ -155,6 +155,8 @@ def test_a_delivery_gives_the_itemsets_of_all_rows_and_applies_once(spark, tmp_p
     assert_same_rows(update.comparison, expected)
     assert_same_rows(store.read("itemsets"), as_rows(after))
     assert absorb_delivery(store, as_baskets(spark, new), support).changes == {}
+    with pytest.raises(ValueError, match="another support"):
+        absorb_delivery(store, as_baskets(spark, new), Support(0.05))
 
 
 def test_heavy_words_are_found_among_more_words_than_the_sketch_holds(spark, tmp_path):

@@ -12,7 +12,7 @@ from minespark.plans.ratings_sql import EVENTS, MERGED_RATINGS
 from minespark.plans.text import text_kmeans_centroids
 from minespark.sources import filesystem
 from minespark.sources.store import TableStore
-from minespark.sources.tables import read_table
+from minespark.sources.tables import read_table, stream_table
 from minespark.streaming import baskets, clusters, factors, predictions, ratings, results_sql, survey
 from tests.brute_force import Corpus, assert_best_fit, tokens_of, vectors_of
 from tests.support import (
@@ -75,6 +75,28 @@ def test_odd_events_in_one_batch(spark, tmp_path, job, table, sql):
     assert_matches_sql(job(spark, write_odd_ratings(tmp_path)), tmp_path, sql)
 
 
+def test_a_running_stream_absorbs_files_one_batch_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("minespark.sources.store.MAX_PARTS", 2)
+    data_dir, store = write_odd_ratings(tmp_path / "data"), TableStore(spark, tmp_path / "store")
+    events = pq.read_table(Path(data_dir, "rating_feed.parquet"))
+    for start in range(0, events.num_rows, 25):
+        add_file(tmp_path, "rating_feed", events.slice(start, 25))
+    feed = stream_table(spark, tmp_path, "rating_feed", files_per_batch=1)
+    query = ratings.maintain_daily_ratings(feed, store, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert store.version == 5
+    assert_matches_sql(store.read("days"), data_dir, results_sql.DAILY_RATINGS)
+
+
+def test_a_store_that_is_ahead_of_its_stream_is_refused(spark, data_dir, tmp_path):
+    TableStore(spark, tmp_path).commit(batch_id=3)
+    with pytest.raises(StreamingQueryException, match="ahead of its stream"):
+        survey.stream_salary_stats(spark, data_dir, str(tmp_path))
+
+
 def test_invalid_events_are_quarantined_once(spark, tmp_path, rough_ride):
     data_dir = write_odd_ratings(tmp_path / "data")
     rough_ride(ratings.stream_latest_ratings, data_dir, "rating_feed")

@@ -144,6 +144,20 @@ def test_a_stopped_run_resumes_after_its_last_finished_iteration(spark, data_dir
     assert len(published) == 22
 
 
+def test_a_small_saved_start_does_not_pull_a_large_vocabulary_into_memory(spark, odd_dir, tmp_path, configure):
+    vectors = DocumentVectors(distinct_documents(read_table(spark, odd_dir, "review_texts")))
+    store = TableStore(spark, tmp_path)
+    vectors.start([5]).save(store)
+    configure(limits.BROADCAST_COORDINATES, store.read("centroids").count())
+    start = Centroids.load(store)
+    with vectors.iterations(start) as run:
+        assert start.is_small and not next(run).centroids.is_small
+
+    for iterations in (1, 3):
+        trace = text.text_kmeans_resume(spark, odd_dir, f"{tmp_path}/run", iterations)
+        assert_same_rows(trace, corpus_of(odd_dir).cluster(5, iterations).trace)
+
+
 def test_cluster_counts_fitted_together_equal_separate_runs(spark, data_dir, corpus):
     runs = {k: corpus.cluster(k) for k in (2, 5, 8)}
     expected = [(k, np.bincount(run.labels, minlength=k).tolist(), run.distances.sum()) for k, run in runs.items()]
