@@ -45,7 +45,8 @@ class Points:
     def laid_out(self) -> DataFrame:
         """The table in a repeatable layout: it follows the points, not the cluster, as random starts need."""
         partitions = balanced_partitions(self.count * self.width, SMALL_PARTITION, LARGE_PARTITION)
-        return self.table.repartition(partitions, "vector").sortWithinPartitions("vector")
+        # Hashed in single precision, which hides last-bit differences in vectors that were computed from sums.
+        return self.table.repartition(partitions, F.col("vector").cast("array<float>")).sortWithinPartitions("vector")
 
 
 @dataclass(frozen=True)

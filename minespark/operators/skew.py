@@ -1,12 +1,15 @@
 """Keeping tasks evenly loaded: joins that salt their hot keys, and spreading of small inputs."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minespark import limits
-from minespark.session import full_width
+from minespark.session import cached, full_width
 
 MAX_HOT_KEYS = 10_000
 MAX_SHARDS = 100_000
@@ -34,11 +37,20 @@ def lookup_each(rows: DataFrame, tables: Mapping[Keys, DataFrame], how: str = "i
     for on, table in tables.items():
         # A table that Spark broadcasts on its own leaves the rows where they are.
         is_small = _estimated_bytes(table) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-        left, right, keys = _salted(joined, table, _listed(on), None if is_small else _hot_keys(rows, _listed(on)))
-        joined = left.join(right, keys, how).drop("_shard")
+        salt = _Salt(_listed(on)) if is_small else _Salt.for_hot_keys(rows, _listed(on))
+        joined = salt.join(salt.scatter(joined), table, how)
     return joined
 
 
+@contextmanager
+def repeated_lookup(rows: DataFrame, on: Keys) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For a loop: an inner ``lookup`` of ``rows`` in any table, with the rows salted and shuffled only once."""
+    salt = _Salt.for_hot_keys(rows, _listed(on))
+    laid_out = salt.scatter(rows).repartition(full_width(rows), *salt.join_keys).sortWithinPartitions(*salt.join_keys)
+    with cached(laid_out):
+        yield partial(salt.join, laid_out)
+
+
 def fan_out(rows: DataFrame, table: DataFrame, on: Keys, fan: int | None = None) -> DataFrame:
     """An inner join whose output dwarfs its input.
 
@@ -46,9 +58,10 @@ def fan_out(rows: DataFrame, table: DataFrame, on: Keys, fan: int | None = None)
     Unless the keys are known to be bounded, give ``fan``, the matches to expect per row: keys are then salted as
     in ``lookup``, by the output they stand for.
     """
-    left, right, keys = _salted(rows, table, _listed(on), _hot_keys(rows, _listed(on), fan) if fan else None)
-    left, right = (side.repartition(full_width(rows), *keys) for side in (left, right))
-    return left.join(right.hint("merge"), keys).drop("_shard")
+    salt = _Salt.for_hot_keys(rows, _listed(on), fan) if fan else _Salt(_listed(on))
+    sides = salt.scatter(rows), salt.copy(table)
+    left, right = (side.repartition(full_width(rows), *salt.join_keys) for side in sides)
+    return left.join(right.hint("merge"), salt.join_keys).drop("_shard")
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -57,32 +70,46 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if _estimated_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
 
 
-def _salted(
-    rows: DataFrame, table: DataFrame, keys: list[str], hot: DataFrame | None
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides of a join and its keys, with a ``_shard`` added if there are hot keys."""
-    if hot is None:
-        return rows, table, keys
-
-    def with_shard(side: DataFrame, shard: Column) -> DataFrame:
-        return side.join(F.broadcast(hot), keys, "left").withColumn("_shard", shard).drop("_shards")
-
-    shards = F.coalesce("_shards", F.lit(1))
-    # Unlike a random salt, this one is the same when a task is retried. The partition parts copies of a row.
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), shards)
-    return with_shard(rows, salt), with_shard(table, F.explode(F.sequence(F.lit(0), shards - 1))), [*keys, "_shard"]
-
-
-def _hot_keys(rows: DataFrame, keys: list[str], fan: int = 1) -> DataFrame | None:
-    """The largest keys with the number of shards each needs. A key that is missed is only slower to join."""
-    if _estimated_bytes(rows) * fan < limits.SKEW_CHECK_BYTES.of(rows):
-        return None
-    shard_rows = max(1, limits.HOT_KEY_ROWS.of(rows) // fan)
-    fraction = min(1.0, SAMPLED_ROWS_PER_SHARD / shard_rows)
-    shards = F.least(F.ceil(F.count("*") / (fraction * shard_rows)), F.lit(MAX_SHARDS))
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(shards.alias("_shards"))
-    hot = sizes.where("_shards > 1").orderBy(F.desc("_shards")).limit(MAX_HOT_KEYS).toArrow()
-    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
+@dataclass(frozen=True)
+class _Salt:
+    """Join keys, and for at most ``MAX_HOT_KEYS`` of their values the number of ``_shards`` to split them into."""
+
+    keys: list[str]
+    hot: DataFrame | None = None
+
+    @classmethod
+    def for_hot_keys(cls, rows: DataFrame, keys: list[str], fan: int = 1) -> "_Salt":
+        """Sizes come from a sample. That only steers the layout: a key that is missed is slower to join."""
+        if _estimated_bytes(rows) * fan < limits.SKEW_CHECK_BYTES.of(rows):
+            return cls(keys)
+        shard_rows = max(1, limits.HOT_KEY_ROWS.of(rows) // fan)
+        fraction = min(1.0, SAMPLED_ROWS_PER_SHARD / shard_rows)
+        shards = F.least(F.ceil(F.count("*") / (fraction * shard_rows)), F.lit(MAX_SHARDS))
+        sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(shards.alias("_shards"))
+        hot = sizes.where("_shards > 1").orderBy(F.desc("_shards")).limit(MAX_HOT_KEYS).toArrow()
+        return cls(keys, rows.sparkSession.createDataFrame(hot) if hot.num_rows else None)
+
+    @property
+    def join_keys(self) -> list[str]:
+        return self.keys if self.hot is None else [*self.keys, "_shard"]
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Each row in one shard. Unlike a random choice, this one is the same when a task is retried."""
+        # The partition number parts copies of one row.
+        return self._with_shard(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col("_shards")))
+
+    def copy(self, table: DataFrame) -> DataFrame:
+        """Each row in every shard of its key."""
+        return self._with_shard(table, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
+
+    def join(self, scattered: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        return scattered.join(self.copy(table), self.join_keys, how).drop("_shard")
+
+    def _with_shard(self, side: DataFrame, shard: Column) -> DataFrame:
+        if self.hot is None:
+            return side
+        counted = side.join(F.broadcast(self.hot), self.keys, "left").fillna(1, "_shards")
+        return counted.withColumn("_shard", shard).drop("_shards")
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

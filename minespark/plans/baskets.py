@@ -34,7 +34,7 @@ def word_baskets(review_words: DataFrame) -> Baskets:
 def run_frequent_itemsets(
     spark: SparkSession, input_path: str, support: int, output: str, **csv_options
 ) -> DataFrame:
-    """Find the word sets of every size that ``support`` reviews share; write one sorted section per size."""
+    """Find the word sets of every size that enough reviews share; write one sorted section per size."""
     baskets = word_baskets(read_baskets(spark, input_path, **csv_options)).materialized()
     found = itemsets.frequent_itemsets(baskets, Support(at_least=support))
     write_itemset_report(found, output)

@@ -1,6 +1,7 @@
 """Session set-up for the command line, and small helpers around a running session."""
 
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,11 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
+# Jobs here run many short stages, so it pays to compile generated code once and to skip per-call bookkeeping.
+_DEFAULT_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(name: str = "minespark", settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the given settings; master, memory and the rest are left to ``spark-submit``."""
-    defaults = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
-    return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=_DEFAULT_SETTINGS | (settings or {})).getOrCreate()
+    if is_single_machine(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def full_width(frame: DataFrame) -> int:

@@ -1,6 +1,5 @@
 """Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from minespark.session import is_single_machine
 from minespark.sources.filesystem import locate
 from minespark.sources.tables import write_table
 
@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not configured and not is_single_machine(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="minespark-"))
     return configured or context.getCheckpointDir()

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from minespark.functions.ratings import PAIR
-from minespark.operators.als import AlsSettings, Factorizer, FactorModel, normal_equations
-from minespark.operators.least_squares import add_up, equation_terms, solve
+from minespark.operators.als import AlsSettings, Factorizer, FactorModel
+from minespark.operators.least_squares import add_up, equation_terms, normal_equations, solve
 from minespark.operators.rating_updates import Revision, initial_ratings
 from minespark.operators.ratings import ID_COLUMNS
 from minespark.operators.skew import lookup
@@ -28,7 +28,7 @@ def seed_factors(ratings: DataFrame, store: TableStore, settings: AlsSettings =
     model = Factorizer(ratings).fit(settings)
     # A business that is new starts from the average one; with none to average, from a vector of ones.
     typical = (F.coalesce(F.avg(F.col("factors")[axis]), F.lit(1.0)) for axis in range(settings.rank))
-    equations = normal_equations(ratings, model.side("user"), "business_id", settings.rank)
+    equations = normal_equations(lookup(ratings, model.side("user"), "user_id"), "business_id", settings.rank)
     store.commit(
         **_versioned(store, {kind: model.side(kind) for kind in ID_COLUMNS}, equations),
         ratings=initial_ratings(ratings),
@@ -50,8 +50,8 @@ def maintain_factors(feed: DataFrame, store: TableStore, every: str | None = Non
 
         vectors = rated.join(store.read("business", matching=rated), "business_id", "left")
         vectors = vectors.withColumn("factors", F.coalesce("factors", F.lit(typical)))
-        users = solve(normal_equations(after, vectors, "user_id", rank), "user_id", rank, regularisation)
-        users = materialize(users, "user-factors")
+        tastes = normal_equations(lookup(after, vectors, "business_id"), "user_id", rank)
+        users = materialize(solve(tastes, "user_id", rank, regularisation), "user-factors")
 
         def terms(ratings: DataFrame, raters: DataFrame, sign: int) -> DataFrame:
             joined = lookup(ratings, raters.select("user_id", "factors"), "user_id")

@@ -11,7 +11,7 @@ from minespark import limits
 from minespark.operators import cooccurrence
 from minespark.operators.cooccurrence import Groups
 from minespark.operators.ranking import running_totals, top_n, with_position
-from minespark.operators.skew import lookup
+from minespark.operators.skew import lookup, repeated_lookup
 from minespark.sources.tables import small_table
 from tests.support import assert_same_rows
 
@@ -55,6 +55,14 @@ def test_a_salted_lookup_equals_a_plain_join(spark, configure, shuffled, how):
     assert_same_rows(lookup(rows, table, "key", how), rows.join(table, "key", how))
 
 
+def test_a_repeated_lookup_serves_any_table(spark, configure, shuffled):
+    configure(limits.HOT_KEY_ROWS, 20)
+    rows = spark.range(600).selectExpr("if(id % 3 = 0, 0, id % 50) AS key", "id")
+    with repeated_lookup(rows, "key") as look_up:
+        for table in (spark.range(size).selectExpr("id AS key", f"{size} AS value") for size in (1, 40)):
+            assert_same_rows(look_up(table), rows.join(table, "key"))
+
+
 def test_a_key_with_a_third_of_the_rows_is_spread(spark, configure, shuffled):
     configure(limits.HOT_KEY_ROWS, 500)
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
