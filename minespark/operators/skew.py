@@ -36,7 +36,7 @@ def lookup_each(rows: DataFrame, tables: Mapping[Keys, DataFrame], how: str = "i
     joined = rows
     for on, table in tables.items():
         # A table that Spark broadcasts on its own leaves the rows where they are.
-        is_small = _estimated_bytes(table) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+        is_small = _estimated_bytes(table) <= _broadcast_bytes(rows)
         salt = _Salt(_listed(on)) if is_small else _Salt.for_hot_keys(rows, _listed(on))
         joined = salt.join(salt.scatter(joined), table, how)
     return joined
@@ -95,8 +95,10 @@ class _Salt:
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Each row in one shard. Unlike a random choice, this one is the same when a task is retried."""
+        hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+        quoted = ("`" + name.replace("`", "``") + "`" for name in hashable)
         # The partition number parts copies of one row.
-        return self._with_shard(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col("_shards")))
+        return self._with_shard(rows, F.pmod(F.xxhash64(*quoted, F.spark_partition_id()), F.col("_shards")))
 
     def copy(self, table: DataFrame) -> DataFrame:
         """Each row in every shard of its key."""
@@ -112,6 +114,12 @@ class _Salt:
         return counted.withColumn("_shard", shard).drop("_shards")
 
 
+def _broadcast_bytes(rows: DataFrame) -> int:
+    """The session's limit for automatic broadcasts, which is set in forms such as ``-1``, ``256k`` or ``10MB``."""
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().removesuffix("b")
+    return int(setting.rstrip("kmgtp")) << 10 * ("kmgtp".find(setting[-1]) + 1)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate of the size of ``rows``, the one it bases broadcasts on."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
