@@ -22,9 +22,13 @@ from minespark.sources.scratch import materialize
 
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 4096
+COMMON_TERMS = 16
 
 _STEPS = 1500
 _PENALTY = 40.0
+_DECAY_OF_STRONG, _DECAY_OF_COMMON = 0.1, 2.0
+# A score that about one unrelated term in two million reaches.
+_STRONG_EVIDENCE = 25.0
 
 
 @dataclass(frozen=True)
@@ -58,7 +62,7 @@ def fit(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
-    rank: int = 4,
+    rank: int = 8,
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_TERMS,
     seed: int = 0,
@@ -67,8 +71,9 @@ def fit(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` labelled documents; a label above 0 means toxic.
 
-    The model has parameters for the ``max_terms`` hashed terms that tell most about the label, and ``rank``
-    factors for each. Null labels and ids are ignored, and copies count once. Without examples every score is 0.5.
+    The model has parameters for the ``max_terms`` hashed terms that tell most about the label and for the
+    ``COMMON_TERMS``, which may matter only in pairs. Null labels and ids are ignored, and copies count once.
+    Without examples every score is 0.5.
     """
     sample = labelled_sample(docs, labels, label, max_examples, id, text)
     hashed = annotate(sample, F.col("text"), "terms array<int>", _term_lists, ["id", "label"])
@@ -97,27 +102,33 @@ def train(
 ) -> ToxicityModel:
     """Minimise the logistic loss under an adaptive lasso, which is the harsher the less ``evidence`` a term has.
 
-    Most terms end at zero, so a long text gathers no noise.
+    Most weights end at zero, so a long text gathers no noise. Pairs are so many that they would memorise the
+    examples, so only the terms with strong evidence and the commonest ones get factors. The others join after a
+    third of the steps, lest they explain away what a pair would.
     """
-    random = np.random.default_rng(seed)
-    model = ToxicityModel(terms, np.zeros(1), np.zeros(len(terms)), random.normal(0, 0.05, (rank, len(terms))))
-    penalty = _PENALTY / np.maximum(evidence, 1) ** 2 / max(1, len(is_toxic))
-    bias, weights = Adagrad(model.bias, 1.0), Adagrad(model.weights, 1.0, penalty)
-    factors = Adagrad(model.factors, 0.1, 10 * penalty + 1e-3)
-    for chosen in minibatches(len(is_toxic), _STEPS, random):
+    random, examples = np.random.default_rng(seed), max(1, len(is_toxic))
+    texts = rows.transposed_times(np.ones(len(is_toxic)), len(terms))
+    is_strong = evidence >= _STRONG_EVIDENCE
+    pairs_up = is_strong | np.isin(np.arange(len(terms)), np.argsort(-texts, kind="stable")[:COMMON_TERMS])
+    decay = np.where(is_strong, _DECAY_OF_STRONG, _DECAY_OF_COMMON) * np.sqrt(texts) / examples
+    start = random.normal(0, 0.05, (rank, len(terms))) * pairs_up
+    model = ToxicityModel(terms, np.zeros(1), np.zeros(len(terms)), start)
+    weights = Adagrad(model.weights, 1.0, l1=_PENALTY / np.maximum(evidence, 1) ** 2 / examples)
+    bias, factors = Adagrad(model.bias, 1.0), Adagrad(model.factors, 0.3)
+    for step, chosen in enumerate(minibatches(len(is_toxic), _STEPS, random)):
         batch = rows.take(chosen)
         margins, sums = model.margins(batch)
         error = (sigmoid(margins) - is_toxic[chosen]) / len(chosen)
         by_term = batch.transposed_times(error, len(terms))
         by_factor = np.array([batch.transposed_times(error * of_factor, len(terms)) for of_factor in sums])
-        factors.step(by_factor.reshape(model.factors.shape) - by_term * model.factors)
-        weights.step(by_term)
+        factors.step(by_factor.reshape(start.shape) * pairs_up + (decay - by_term) * model.factors)
+        weights.step(by_term if step >= _STEPS // 3 else by_term * pairs_up)
         bias.step(error.sum())
     return model
 
 
 def _telling_terms(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms of two or more examples that score highest in a G-test against the label, and their scores."""
+    """The terms that score highest in a G-test against the label and the commonest ones, with their scores."""
     total, toxic = map(F.lit, examples.agg(F.count("*"), F.count_if("toxic")).first())
     counts = examples.select(F.explode("terms").alias("term"), "toxic").groupBy("term")
     counts = counts.agg(F.count("*").alias("texts"), F.count_if("toxic").alias("hits")).where("texts > 1")
@@ -127,8 +138,10 @@ def _telling_terms(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarr
 
     texts, hits = F.col("texts"), F.col("hits")
     gain = log_likelihood(hits, texts) + log_likelihood(toxic - hits, total - texts) - log_likelihood(toxic, total)
-    best = counts.select("term", (2 * gain).alias("evidence")).orderBy(F.desc("evidence"), "term").limit(most)
-    return tuple(column.to_numpy() for column in best.toArrow().sort_by("term").columns)
+    scored = counts.withColumn("evidence", 2 * gain)
+    best = scored.orderBy(F.desc("evidence"), "term").limit(most)
+    chosen = best.union(scored.orderBy(F.desc("texts"), "term").limit(COMMON_TERMS)).select("term", "evidence")
+    return tuple(column.to_numpy() for column in chosen.distinct().toArrow().sort_by("term").columns)
 
 
 def _known(terms: np.ndarray, rows: SparseRows) -> SparseRows:
