@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from minespark.llm.batches import offsets_of
+from minespark.llm.batches import named, offsets_of
 from minespark.operators.skew import lookup
 from minespark.sources.scratch import materialize
 from minespark.sources.tables import small_table
@@ -23,7 +23,7 @@ from minespark.sources.tables import small_table
 RUN_CAPTURES = 100_000
 RANGE_CAPTURES = 200_000
 
-_ORDER = ["url_key", "_moment", "file", "offset"]
+_ORDER = ["url_key", "moment", "file", "offset"]
 _KEYS_PER_READ = 1024
 
 
@@ -52,9 +52,13 @@ def capture_histories(
     by file and offset, and repeated rows each get a place. Columns of the new names are replaced.
     """
     spark = captures.sparkSession
-    given = captures.drop("url_key", "position", "capture", "_moment", "_run", "_range", "_place", "_start")
-    moment = F.coalesce(F.unix_micros("captured_at"), F.lit(-(1 << 63)))
-    keyed = given.withColumns({"url_key": url_key(F.col("url")), "_moment": moment})
+    keyed = captures.select(
+        url_key(F.col("url")),
+        F.coalesce(F.unix_micros("captured_at"), F.lit(-(1 << 63))),
+        F.coalesce("file", F.lit("")),
+        F.coalesce("offset", F.lit(-1)),
+        F.struct(*map(named, captures.drop("url_key", "position", "capture").columns)),
+    ).toDF(*_ORDER, "row")
     runs = keyed.mapInArrow(partial(_sorted_runs, run_captures), _with_numbers(keyed, "_run", "_place"))
     runs = materialize(runs, "runs")
     ranges = max(spark.sparkContext.defaultParallelism, math.ceil(runs.count() / range_captures))
@@ -64,9 +68,9 @@ def capture_histories(
     sizes = dict(sorted(merged.groupBy("_range").count().collect()))
     starts = small_table(spark, zip(sizes, offsets_of(list(sizes.values())).tolist()), "_range bigint, _start bigint")
     placed = merged.join(F.broadcast(starts), "_range").withColumn("position", F.col("_start") + F.col("_place"))
-    placed = placed.drop("_moment", "_range", "_place", "_start")
-    firsts = placed.groupBy("url_key").agg(F.min("position").alias("capture"))
-    return lookup(placed, firsts, "url_key").withColumn("capture", F.col("position") - F.col("capture"))
+    firsts = placed.groupBy("url_key").agg(F.min("position").alias("first"))
+    capture = (F.col("position") - F.col("first")).alias("capture")
+    return lookup(placed, firsts, "url_key").select("row.*", "url_key", "position", capture)
 
 
 def merge_runs(runs: Sequence[Iterable]) -> Iterator:
@@ -105,15 +109,9 @@ def _numbered(table: pa.Table, name: str, number: int) -> list[pa.RecordBatch]:
     return table.append_column("_place", pa.array(np.arange(len(table)))).to_batches(10_000)
 
 
-def _keys(table: pa.Table) -> pa.Table:
-    filled = table["url_key"], table["_moment"], table["file"].fill_null(""), table["offset"].fill_null(-1)
-    return pa.table(list(filled), names=_ORDER)
-
-
 def _sorted_runs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for run, table in enumerate(_portions(batches, length), TaskContext.get().partitionId() << 32):
-        order = _keys(table).append_column("row", pa.array(np.arange(len(table))))
-        yield from _numbered(table.take(order.sort_by([(key, "ascending") for key in _ORDER])["row"]), "_run", run)
+        yield from _numbered(table.sort_by([(key, "ascending") for key in _ORDER]), "_run", run)
 
 
 def _portions(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Table]:
@@ -132,7 +130,7 @@ def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not (held := list(batches)):
         return
     table = pa.Table.from_batches(held)
-    keys = _keys(table)
+    keys = table.select(_ORDER)
 
     def stretch(first: int, end: int) -> Iterator[tuple]:
         for start in range(first, end, _KEYS_PER_READ):
