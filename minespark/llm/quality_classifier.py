@@ -97,8 +97,9 @@ def text_features(texts: pa.Array) -> SparseRows:
         (words.row, np.repeat(np.frexp(used.value)[1], used.value.astype(np.int64))),
         (words.row, np.frexp(lengths)[1][words.row]),
     ]
-    buckets = [mix(mix(keys) + np.uint64(family)) >> np.uint64(64 - _BUCKET_BITS) for family, (_, keys) in enumerate(families)]
-    counts = SparseRows.counting(np.concatenate([rows for rows, _ in families]), np.concatenate(buckets), len(texts))
+    hashes = np.concatenate([mix(mix(keys) + np.uint64(family)) for family, (_, keys) in enumerate(families)])
+    buckets = hashes >> np.uint64(64 - _BUCKET_BITS)
+    counts = SparseRows.counting(np.concatenate([rows for rows, _ in families]), buckets, len(texts))
     return replace(counts, value=np.sqrt(counts.value / counts.per_entry(lengths), dtype=np.float32))
 
 
