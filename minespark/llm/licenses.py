@@ -7,6 +7,7 @@ diagonal; each inserted or missing word moves the rest to the next, so neighbour
 
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from minespark.llm.batches import named, text_of
 from minespark.sources.tables import small_table
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+# Listed one by one, which Java looks up in a table. It tests ranges in turn, several times slower.
+_WORD = "[^" + "".join(f"\\x{ord(separator):02x}" for separator in _SEPARATORS) + "]+"
 # The index of the templates is broadcast. The full texts of all common licenses take a fraction of this.
 MAX_TEMPLATE_CHARACTERS = 8 << 20
 
@@ -81,7 +82,8 @@ DEFAULT_TEMPLATES = (
 
 def words_of(text: Column) -> Column:
     """Runs of digits, ASCII letters and characters beyond ASCII, with only A to Z in lower case."""
-    return F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(WORD), 0)
+    spaced = F.translate(text, ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def scan(
@@ -105,7 +107,7 @@ def scan(
     spans = _verified_spans(_diagonals(keyed, _index(docs, templates, k)))
     span = F.struct("first_word", "last_word", "template", "label", "coverage")
     listed = spans.groupBy("doc").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    counted = keyed.select("doc", F.regexp_count("text", F.lit(_WORD_IN_ANY_CASE)).cast("bigint").alias("n_words"))
+    counted = keyed.select("doc", F.regexp_count("text", F.lit(_WORD)).cast("bigint").alias("n_words"))
     return counted.join(listed, "doc", "left").select(
         F.col("doc.id").alias(id), "n_words", F.coalesce("spans", F.array()).alias("spans")
     )

@@ -6,11 +6,12 @@ from minespark.llm import jobs, licenses
 from tests.llm import samples
 from tests.support import assert_same_rows
 
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BSD = next(template.text for template in licenses.DEFAULT_TEMPLATES if template.label == "bsd")
 
 
 def searched(doc_id, text: str) -> tuple:
-    words = re.findall(licenses.WORD, re.sub("[A-Z]", lambda letter: letter.group().lower(), text))
+    words = re.findall(WORD, re.sub("[A-Z]", lambda letter: letter.group().lower(), text))
     phrases = [(phrase.label, phrase.text.split()) for phrase in licenses.BASE_PHRASES]
     found = [(at, label) for at in range(len(words)) for label, run in phrases if words[at : at + len(run)] == run]
     places, labels = [at for at, _ in found], ",".join(sorted({label for _, label in found}))
