@@ -29,8 +29,10 @@ BROADCAST_ITEMS = Limit("spark.minespark.broadcastItems", 4096)
 BROADCAST_ITEMSETS = Limit("spark.minespark.broadcastItemsets", 1_000_000)
 # Size of the item bitmaps of one chunk of baskets.
 CHUNK_BYTES = Limit("spark.minespark.chunkBytes", 32 << 20)
-# Ratings of one user or business that Spark ML's ALS may hold in a single task.
-FACTOR_RATINGS = Limit("spark.minespark.factorRatings", 5_000_000)
+# Sums in the normal equations of all users and businesses, up to which their factors are broadcast.
+BROADCAST_FACTOR_SUMS = Limit("spark.minespark.broadcastFactorSums", 3_000_000)
+# Size of one hash bucket of a stored table; a lookup reads only the buckets of its keys.
+BUCKET_BYTES = Limit("spark.minespark.bucketBytes", 64 << 20)
 # Tokens packed into one block of document vectors.
 BLOCK_TOKENS = Limit("spark.minespark.blockTokens", 2_000_000)
 # Non-zero centroid coordinates that document k-means may broadcast.
