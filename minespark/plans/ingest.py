@@ -16,7 +16,7 @@ from minespark.operators.skew import spread
 from minespark.session import cached
 from minespark.sources.files import read_lines
 from minespark.sources.schemas import SURVEY_COLUMNS, SURVEY_WIDTH
-from minespark.sources.scratch import materialize, new_folder
+from minespark.sources.scratch import frees_scratch, materialize, new_folder
 from minespark.sources.store import TableStore, Upsert
 from minespark.sources.tables import read_table, write_table
 
@@ -28,6 +28,7 @@ LINE_PARSERS = {
 }
 
 
+@frees_scratch
 def run_load(spark: SparkSession, kind: str, input_path: str, output: str) -> DataFrame:
     """Load raw rating, basket or user files into a table and a quarantine; count the lines by status."""
     loaded = load_delivery(LINE_PARSERS[kind](read_lines(spark, input_path)), output)

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from minespark.functions.ratings import is_valid_rating
@@ -13,7 +13,7 @@ from minespark.operators.skew import lookup_each
 from minespark.session import concurrently
 from minespark.sources.files import read_ratings
 from minespark.sources.reports import write_json_report, write_predictions
-from minespark.sources.scratch import materialize, new_folder
+from minespark.sources.scratch import frees_scratch, materialize, new_folder
 from minespark.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -32,6 +32,7 @@ def held_out_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.valid_lines(read_table(spark, data_dir, "ratings_test"))
 
 
+@frees_scratch
 def run_predictor(
     spark: SparkSession, predictor: Predictor, train_path: str, test_path: str, output: str, **csv_options
 ) -> DataFrame:
@@ -41,14 +42,17 @@ def run_predictor(
     invalid and unscored rows to ``<output>/report``.
     """
 
-    def load(path: str) -> tuple[DataFrame, int]:
-        lines = materialize(read_ratings(spark, path, **csv_options), "rating-lines")
-        return lines, lines.where(~is_valid_rating()).count()
+    def load(source: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[DataFrame, int]:
+        (path, clean), seen = source, Observation()
+        lines = read_ratings(spark, path, **csv_options)
+        stored = materialize(clean(lines.observe(seen, F.count_if(~is_valid_rating()).alias("invalid"))), "ratings")
+        # Spark drops the count along with a plan that turns out empty.
+        return stored, lines.count() if stored.isEmpty() else seen.get["invalid"]
 
-    (train, invalid_train), (test, invalid_test) = concurrently(spark, load, [train_path, test_path])
+    sources = [(train_path, ratings.current_ratings), (test_path, ratings.valid_lines)]
+    (known, invalid_train), (test, invalid_test) = concurrently(spark, load, sources)
     log.info("dropped %d invalid training rows and %d invalid test rows", invalid_train, invalid_test)
-    known = materialize(ratings.current_ratings(train), "ratings")
-    attempted = materialize(predictor(known, ratings.valid_lines(test)), "predictions")
+    attempted = materialize(predictor(known, test), "predictions")
     predictions = attempted.where(F.col("prediction").isNotNull())
     write_predictions(predictions, f"{output}/predictions")
 

@@ -1,9 +1,11 @@
 """Readers for the raw files that whole jobs start from. Schemas are fixed, so nothing is read twice."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from minespark.sources.schemas import TABLES
+from minespark.sources.schemas import TABLES, USER_FIELDS
 from minespark.sources.scratch import materialize
 
 # RFC 4180 quoting. With NUL as the null marker, an empty field reads as null and a quoted "" as empty text.
@@ -43,9 +45,14 @@ def read_ratings(spark: SparkSession, path: str, **csv_options) -> DataFrame:
     return ratings.select("line_id", "user_id", "business_id", "stars")
 
 
-def read_baskets(spark: SparkSession, path: str, **csv_options) -> DataFrame:
-    """Headerless ``review_id,word`` lines. An id that is not an integer becomes null."""
-    return spark.read.csv(path, schema=TABLES["review_words"], **CSV_DIALECT | csv_options)
+def read_baskets(spark: SparkSession, path: str, quoted: bool = False, **csv_options) -> DataFrame:
+    """Headerless ``review_id,word`` lines. An id may be padded; one that is not an integer becomes null.
+
+    A word is whatever stands between the first comma and the next, quotes included, unless the file is ``quoted``.
+    """
+    dialect = CSV_DIALECT if quoted else {"quote": ""}
+    lines = spark.read.csv(path, schema="review_id string, word string", **dialect | csv_options)
+    return lines.withColumn("review_id", F.col("review_id").try_cast("bigint"))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -60,9 +67,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(lines, "line_id").select("line_id", "file_name", "line")
 
 
-def read_users(spark: SparkSession, path: str) -> DataFrame:
-    """JSON lines as the id and the three clustering fields. Other fields are skipped unparsed."""
-    return spark.read.json(path, schema=TABLES["user_profiles"]).dropna(how="all")
+def read_users(spark: SparkSession, path: str, fields: Sequence[str] = USER_FIELDS) -> DataFrame:
+    """JSON lines as the id and the named fields as doubles, so ``4``, ``4.0`` and ``"4"`` are the same.
+
+    A value that is no number is null, and a broken line is a row of nulls. Other fields are skipped unparsed.
+    """
+    users = spark.read.json(path, schema=", ".join(f"{name} string" for name in ("user_id", *fields)))
+    return users.withColumns({name: F.col(name).try_cast("double") for name in fields})
 
 
 def number_lines(scan: DataFrame, name: str) -> DataFrame:

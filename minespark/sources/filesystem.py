@@ -54,3 +54,12 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if files.exists(location) or not files.rename(draft, location):
         raise FileExistsError(f"{path} was written by another job")
+
+
+def take_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished folder the name ``path``. One that had the name stays, as ``_superseded-...`` beside it."""
+    files, location = locate(spark, path)
+    earlier = location.getParent().suffix(f"/_superseded-{uuid4().hex}")
+    is_free = not files.exists(location) or files.rename(location, earlier)
+    if not (is_free and files.rename(locate(spark, draft)[1], location)):
+        raise OSError(f"{draft} could not be renamed to {path}")

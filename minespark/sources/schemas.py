@@ -14,6 +14,9 @@ SURVEY_POSITIONS = {
 }
 SURVEY_COLUMNS = [SURVEY_POSITIONS.get(position, f"q{position:03d}") for position in range(SURVEY_WIDTH)]
 
+# The numeric fields by which users are clustered.
+USER_FIELDS = ("review_count", "useful", "average_stars")
+
 _RATINGS = "line_id bigint, user_id string, business_id string, stars double"
 _LINES = "line_id bigint, line string"
 _LINES_OF_FILES = "line_id bigint, file_name string, line string"

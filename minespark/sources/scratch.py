@@ -1,9 +1,10 @@
 """Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,14 +49,31 @@ def materialize(frame: DataFrame, label: str = "step") -> DataFrame:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
     """Remove, when the block ends, the scratch folders that were made inside it and nothing else."""
     made: list[str] = []
     token = _open_scope.set(made)
     try:
-        yield
+        yield made
     finally:
         _open_scope.reset(token)
         for folder in made:
             files, location = locate(spark, folder)
             files.delete(location, True)
+
+
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a job remove its own scratch folders as it returns, except those that its result still reads."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with scratch_scope(spark) as made:
+            result = job(spark, *arguments, **options)
+            read = {name for file in result.inputFiles() for name in file.split("/")}
+            needed = [folder for folder in made if folder.rpartition("/")[2] in read]
+            made[:] = [folder for folder in made if folder not in needed]
+        if (outer := _open_scope.get()) is not None:
+            outer.extend(needed)
+        return result
+
+    return run

@@ -2,8 +2,8 @@
 
 A commit writes its rows to new Parquet folders and then publishes a small JSON file that lists the folders
 making up each table. A job that stops midway therefore leaves the old tables, never a mix, and an upsert
-costs what it changes rather than a rewrite of the table. Nothing is overwritten or removed. A store takes
-one writer at a time.
+costs what it changes rather than a rewrite of the table. No version is overwritten or removed. A store takes
+one writer at a time. A large folder is divided by the hash of a key, so a lookup reads only the buckets it needs.
 """
 
 import json
@@ -12,12 +12,14 @@ from dataclasses import dataclass
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from minespark import limits
 from minespark.session import concurrently
 from minespark.sources import filesystem
+from minespark.sources.tables import small_table, write_table
 
 # Folders a table may consist of before its newest ones are merged.
 MAX_PARTS = 16
@@ -25,10 +27,10 @@ MAX_PARTS = 16
 
 @dataclass(frozen=True)
 class Replace:
-    """The rows become the whole table."""
+    """The rows become the whole table, which will be looked up ``by`` the named column, if at all."""
 
     rows: DataFrame
-    partition_by: Sequence[str] = ()
+    by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,7 @@ class Append:
     """The rows are added to the table."""
 
     rows: DataFrame
+    by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -45,6 +48,10 @@ class Upsert:
     rows: DataFrame
     keys: Sequence[str]
 
+    @property
+    def by(self) -> str:
+        return self.keys[0]
+
 
 Change = Replace | Append | Upsert
 
@@ -70,6 +77,10 @@ class TableStore:
         table = self._tables[name]
         return self._combine(table, table["parts"], matching)
 
+    def read_or_empty(self, name: str, schema: str) -> DataFrame:
+        """The table, or no rows of ``schema`` while nothing has been committed to it."""
+        return self.read(name) if name in self else small_table(self.spark, [], schema)
+
     def commit(self, **updates: Change | int | float | str | list) -> None:
         """Change the named tables and set the named properties: all of them or, on failure, none."""
         tables, properties = dict(self._tables), dict(self.properties)
@@ -93,12 +104,12 @@ class TableStore:
 
     def _stage(self, name: str, change: Change) -> dict:
         """Write a change's rows and return the table's entry in the coming manifest."""
-        replaces = isinstance(change, Replace)
-        earlier = [] if replaces or name not in self else self._tables[name]["parts"]
+        earlier = [] if isinstance(change, Replace) or name not in self else self._tables[name]["parts"]
         table = {
             "schema": change.rows.schema.jsonValue(),
             "keys": list(change.keys) if isinstance(change, Upsert) else [],
-            "parts": [*earlier, self._write(name, change.rows, change.partition_by if replaces else ())],
+            "by": change.by,
+            "parts": [*earlier, self._write(name, change.rows, change.by)],
         }
         return self._compact(name, table) if len(table["parts"]) > MAX_PARTS else table
 
@@ -108,19 +119,40 @@ class TableStore:
         sizes = [filesystem.folder_bytes(self.spark, f"{self.path}/{part}") for part in parts]
         outweighed = (index for index, size in enumerate(sizes[:-1]) if size <= sum(sizes[index + 1 :]))
         first = next(outweighed, len(parts) - 2)
-        return table | {"parts": [*parts[:first], self._write(name, self._combine(table, parts[first:]))]}
+        return table | {"parts": [*parts[:first], self._write(name, self._combine(table, parts[first:]), table["by"])]}
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, name: str, rows: DataFrame, by: str | None) -> str:
+        """A new part. One that turns out large is written again in buckets, whose number then ends its name."""
         part = f"{name}/v{self.version + 1}-{uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{part}", partitionBy=list(partition_by) or None)
-        return part
+        folder = f"{self.path}/{part}"
+        written = write_table(rows, folder)
+        buckets = 1 << (filesystem.folder_bytes(self.spark, folder) // limits.BUCKET_BYTES.of(rows)).bit_length()
+        if by is None or buckets == 1:
+            return part
+        divided = written.withColumn("bucket_", _bucket(by, buckets)).hint("rebalance", "bucket_")
+        divided.write.parquet(f"{folder}.{buckets}", partitionBy="bucket_")
+        files, undivided = filesystem.locate(self.spark, folder)
+        files.delete(undivided, True)
+        return f"{part}.{buckets}"
 
     def _combine(self, table: dict, parts: list[str], matching: DataFrame | None = None) -> DataFrame:
-        schema, keys = StructType.fromJson(table["schema"]), table["keys"]
+        schema, keys, by = StructType.fromJson(table["schema"]), table["keys"], table.get("by")
+        finest, touched = max(map(_bucket_count, parts)), None
+        if finest > 1 and matching is not None and by in matching.columns:
+            typed = matching.select(F.col(by).cast(schema[by].dataType))
+            touched = [bucket for (bucket,) in typed.select(_bucket(by, finest)).distinct().collect()]
+
+        def folders(part: str) -> list[str]:
+            folder, buckets = f"{self.path}/{part}", _bucket_count(part)
+            if touched is None or buckets == 1:
+                return [folder]
+            wanted = {f"bucket_={bucket % buckets}" for bucket in touched}
+            return [f"{folder}/{name}" for name in filesystem.list_names(self.spark, folder) if name in wanted]
 
         def scan(*chosen: str) -> DataFrame:
             """Narrowed at the scan, so that looking up a few keys never shuffles the table."""
-            rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{part}" for part in chosen))
+            paths = (folder for part in chosen for folder in folders(part))
+            rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
             return rows if matching is None else rows.join(matching, matching.columns, "semi").select(*rows.columns)
 
         if not keys or len(parts) == 1:
@@ -142,6 +174,14 @@ class TableStore:
         return f"{self.path}/_commits/{version:012d}.json"
 
 
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
+def _bucket_count(part: str) -> int:
+    return int(part.partition(".")[2] or 1)
+
+
 def _newest_rows(parts: list[DataFrame], keys: list[str]) -> DataFrame:
     """Per key, the row of the last part that has one."""
     if len(parts) == 1:

@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from minespark import limits
 from minespark.session import concurrently
 from minespark.sources import files, scratch, store
 from minespark.sources.store import Append, Replace, TableStore, Upsert
@@ -25,11 +26,23 @@ def test_rating_lines_are_numbered_by_file_name_and_place(spark, tmp_path, confi
 
 def test_unreadable_values_become_null_instead_of_stopping_a_job(spark, tmp_path):
     (tmp_path / "ratings").write_text("user_id,business_id,stars,line_id\n u,b,many,7\nu,,4,8\n")
-    (tmp_path / "baskets").write_text('1,word \nx,word\n2,"a,b"\n')
-    (tmp_path / "users").write_text('{"user_id":"a","review_count":3,"friends":["b"]}\n{"user_id":\n')
     assert_same_rows(files.read_ratings(spark, f"{tmp_path}/ratings"), [(7, " u", "b", None), (8, "u", None, 4.0)])
-    assert_same_rows(files.read_baskets(spark, f"{tmp_path}/baskets"), [(1, "word "), (None, "word"), (2, "a,b")])
-    assert_same_rows(files.read_users(spark, f"{tmp_path}/users"), [("a", 3, None, None)])
+
+
+def test_basket_lines_are_unquoted_unless_told_otherwise(spark, tmp_path):
+    (tmp_path / "plain").write_text('1,word \nx,word\n2,"great"\n3,"great\n 4 ,great\n5,a,b\n')
+    (tmp_path / "quoted").write_text('1,word \nx,word\n2,"a,b"\n')
+    first = [(1, "word "), (None, "word")]
+    plain = [*first, (2, '"great"'), (3, '"great'), (4, "great"), (5, "a")]
+    assert_same_rows(files.read_baskets(spark, f"{tmp_path}/plain"), plain)
+    assert_same_rows(files.read_baskets(spark, f"{tmp_path}/quoted", quoted=True), [*first, (2, "a,b")])
+
+
+def test_user_fields_are_cast_and_a_broken_line_stays_countable(spark, tmp_path):
+    lines = ['{"user_id":"a","review_count":3,"friends":["b"]}', '{"user_id":', '{"user_id":"c","useful":"many"}']
+    (tmp_path / "users").write_text("\n".join([*lines, '{"user_id":"d","review_count":4.0,"useful":"12"}']))
+    expected = [("a", 3, None, None), (None, None, None, None), ("c", None, None, None), ("d", 4, 12, None)]
+    assert_same_rows(files.read_users(spark, f"{tmp_path}/users"), expected)
 
 
 def test_the_data_dictionary_is_numbered_in_file_order(spark, tmp_path):
@@ -84,6 +97,37 @@ def test_many_upserts_are_merged_without_rewriting_a_large_base(spark, tmp_path,
     assert "v1" in folders and len(folders) <= 3
 
 
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path, configure):
+    configure(limits.BUCKET_BYTES, 10_000)
+    writer, current = TableStore(spark, tmp_path), {}
+    for changes in ({key: 0 for key in range(20_000)}, {key: 1 for key in range(5000)}, {7: 2}):
+        writer.commit(table=Upsert(pairs(spark, changes.items()).coalesce(1), ["key"]))
+        current |= changes
+    assert_same_rows(writer.read("table"), current.items())
+    found = writer.read("table", matching=small_table(spark, [(7,), (8,), (9000,)], "key bigint"))
+    assert_same_rows(found, [(7, 2), (8, 1), (9000, 0)])
+    assert len(found.inputFiles()) <= 7 < len(writer.read("table").inputFiles()) - 4
+    assert writer.read("table", matching=small_table(spark, [], "key int")).isEmpty()
+    assert writer.unused_folders() == []
+
+
+def test_a_job_frees_all_scratch_tables_but_those_of_its_result(spark):
+    steps = []
+
+    @scratch.frees_scratch
+    def job(session):
+        steps.append(scratch.materialize(session.range(3)))
+        steps.append(scratch.materialize(steps[0].where("id > 0")))
+        return steps[1]
+
+    def present() -> list[bool]:
+        return [Path(urlparse(step.inputFiles()[0]).path).exists() for step in steps]
+
+    with scratch.scratch_scope(spark):
+        assert job(spark).count() == 2 and present() == [False, True]
+    assert present() == [False, False]
+
+
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     def stored_file(_=None) -> Path:
         return Path(urlparse(scratch.materialize(spark.range(3)).inputFiles()[0]).path)
