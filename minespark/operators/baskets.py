@@ -55,13 +55,12 @@ class Baskets:
         tallies = self.rows.groupBy("item").count().orderBy(F.desc("count"), "item")
         return tallies.limit(limits.BROADCAST_ITEMS.of(self.rows) + 1).toArrow()
 
-    def sample(self, size: int) -> "Baskets":
-        """About ``size`` whole baskets, drawn evenly and repeatably; all of them if there are no more."""
-        share = size / max(1, self.rows.agg(F.approx_count_distinct("basket")).first()[0])
-        if share >= 1:
-            return self
-        draw = F.xxhash64("basket", F.lit("sample")) / 2.0**64 + 0.5
-        return Baskets(self.rows.where(draw < share)).materialized()
+    @cached_property
+    def estimated_count(self) -> int:
+        """The count if it is known; otherwise a sketch's, within about 1%, for which no basket is shuffled."""
+        if self._count is not None:
+            return self._count
+        return self.rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("basket"), 16))).first()[0]
 
 
 def item_support(baskets: Baskets) -> DataFrame:

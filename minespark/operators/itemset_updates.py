@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from minespark.operators.baskets import Baskets, Support
 from minespark.operators.itemsets import count_itemsets, frequent_itemsets
-from minespark.operators.skew import lookup
 from minespark.operators.son import MIN_CHUNK_SUPPORT
 from minespark.session import concurrently
 from minespark.sources.scratch import materialize
@@ -44,8 +43,7 @@ def absorb_delivery(
     stored = Baskets(store.read("baskets"), store.properties["basket_count"])
     known = store.read("itemsets").select("items", "support")
 
-    touched = delivery.rows.select("basket").distinct()
-    before = Baskets(lookup(stored.rows, touched, "basket", "left_semi")).materialized()
+    before = Baskets(store.read("baskets", matching=delivery.rows.select("basket").distinct())).materialized()
     fresh = materialize(delivery.rows.distinct().join(before.rows, ["basket", "item"], "left_anti"), "fresh")
     if fresh.isEmpty():
         unchanged = known.select("items", "support", "support", F.lit("stayed"))
@@ -91,7 +89,7 @@ def _first_delivery(delivery: Baskets, support: Support, max_size: int | None) -
 def _update(fresh: DataFrame, comparison: DataFrame, basket_count: int) -> ItemsetUpdate:
     frequent = comparison.where(F.col("change") != "left")
     itemsets = frequent.select("items", F.size("items").alias("size"), F.col("support_after").alias("support"))
-    changes = {"baskets": Append(fresh), "itemsets": Replace(itemsets), "basket_count": basket_count}
+    changes = {"baskets": Append(fresh, "basket"), "itemsets": Replace(itemsets), "basket_count": basket_count}
     return ItemsetUpdate(changes, comparison)
 
 

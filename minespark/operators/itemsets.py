@@ -3,10 +3,12 @@
 An itemset table is (items, size, support), with the items of a set in ascending order.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minespark.operators import apriori, son
+from minespark.operators import apriori, closed_sets, son
 from minespark.operators.baskets import Baskets, Support
 from minespark.operators.ranking import top_n
 from minespark.operators.skew import lookup_each
@@ -15,6 +17,8 @@ from minespark.sources.scratch import materialize
 METHODS = ("auto", "apriori")
 # The factor by which the search for the top itemsets lowers its threshold from one try to the next.
 THRESHOLD_STEP = 3
+# In a full chunk, a share of 5% is over eight standard deviations above one that is lower by this part.
+PREVIEW_SLACK = 0.2
 
 
 def frequent_itemsets(
@@ -34,6 +38,16 @@ def frequent_itemsets(
     return found.select("items", F.size("items").alias("size"), "support")
 
 
+def estimated_itemsets(baskets: Baskets, support: Support) -> DataFrame:
+    """(items, size, share) of the frequent sets from one mining pass over all baskets, whose number is sketched."""
+    min_support = support.among(baskets.estimated_count)
+    found = son.estimate(baskets, min_support, PREVIEW_SLACK)
+    if found is None:
+        found = apriori.mine(baskets, min_support, None)
+    share = F.least(F.col("support") / max(1, baskets.estimated_count), F.lit(1.0))
+    return found.select("items", F.size("items").alias("size"), share.alias("share"))
+
+
 def count_itemsets(baskets: Baskets, itemsets: DataFrame) -> DataFrame:
     """(items, support) for those of the given distinct sets that some basket contains."""
     found = son.count(baskets, itemsets)
@@ -43,21 +57,30 @@ def count_itemsets(baskets: Baskets, itemsets: DataFrame) -> DataFrame:
 def top_itemsets(baskets: Baskets, n: int, max_size: int) -> DataFrame:
     """The ``n`` best-supported sets of each size, ranked; the threshold is lowered until each size has them."""
     leaders = baskets.commonest_items["count"][:n].to_pylist()
-    threshold = min([*leaders, baskets.count])
-    while True:
+    threshold, done, short = min([*leaders, baskets.count]), [], set(range(1, max_size + 1))
+    while short:
         threshold = max(1, threshold // THRESHOLD_STEP)
-        found = frequent_itemsets(baskets, Support(at_least=threshold), max_size)
+        found = frequent_itemsets(baskets, Support(at_least=threshold), max(short)).where(F.col("size").isin(short))
         best = materialize(top_n(found, ["size"], [F.desc("support"), "items"], n), "top-itemsets")
-        if threshold == 1 or best.count() == n * max_size:
-            return best
+        filled = short if threshold == 1 else {row.size for row in best.where(F.col("rank") == n).collect()}
+        done.append(best.where(F.col("size").isin(filled)))
+        short = short - filled
+    return reduce(DataFrame.union, done)
 
 
-def closed_itemsets(itemsets: DataFrame) -> DataFrame:
-    """The sets without a superset of equal support; ``is_maximal`` if they have no frequent superset at all."""
-    grown = _without_each_item(itemsets).groupBy(F.col("rest").alias("items"))
-    best = grown.agg(F.max("support").alias("grown_support"))
-    closed = itemsets.join(best, "items", "left").where(~F.col("support").eqNullSafe(F.col("grown_support")))
-    return closed.select(*itemsets.columns, F.isnull("grown_support").alias("is_maximal"))
+def closed_itemsets(baskets: Baskets, support: Support) -> DataFrame:
+    """The frequent sets without a superset of equal support; ``is_maximal`` if no superset is frequent at all.
+
+    They are mined directly while the frequent items can be broadcast, and condensed from all frequent sets beyond.
+    """
+    min_support = support.among(baskets.count if support.share else 0)
+    closed = closed_sets.mine(baskets, min_support)
+    if closed is None:
+        itemsets = frequent_itemsets(baskets, support, method="apriori")
+        grown = _without_each_item(itemsets).groupBy(F.col("rest").alias("items"))
+        compared = itemsets.join(grown.agg(F.max("support").alias("grown")), "items", "left")
+        closed = compared.where("support IS DISTINCT FROM grown").withColumn("is_maximal", F.isnull("grown"))
+    return closed.select("items", F.size("items").alias("size"), "support", "is_maximal")
 
 
 def association_rules(itemsets: DataFrame, basket_count: int, min_confidence: float) -> DataFrame:

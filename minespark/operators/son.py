@@ -3,56 +3,76 @@
 Baskets are hashed into chunks of bounded size. A set that ``s`` baskets contain is in at least ``s / n``
 baskets of one of ``n`` chunks, so the first pass mines each chunk at that lower support, and the second counts
 the sets so found in every chunk. The result is exact, and itemsets of any size take the same two passes.
-
-A chunk is one row that holds a bitmap per item, with a bit per basket. Counting a set is then an AND and a
-population count, and the subsets of a basket are never listed.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import islice
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minespark import limits
 from minespark.operators.baskets import Baskets
+from minespark.operators.bitmaps import common_items, cores, fewest_chunks, in_chunks, unpacked
 from minespark.session import cached
 from minespark.sources.scratch import materialize
 
 # Below this support within a chunk, chance alone makes a flood of sets look frequent.
 MIN_CHUNK_SUPPORT = 12
-WORD_BITS = 64
 # Bitmap words that are ANDed in one numpy call.
 WORDS_PER_STEP = 1 << 18
 
 
 def mine(baskets: Baskets, min_support: int, max_size: int | None) -> DataFrame | None:
     """(items, support) of all frequent sets, or None if the job is outside the method's size bounds."""
-    commonest = baskets.commonest_items
-    items = commonest.filter(pc.field("count") >= min_support)["item"].combine_chunks()
-    fewest, most = _fewest_chunks(baskets, len(items)), max(1, min_support // MIN_CHUNK_SUPPORT)
-    if len(items) > limits.BROADCAST_ITEMS.of(baskets.rows) or fewest > most:
+    if (items := common_items(baskets, min_support)) is None:
+        return None
+    fewest, most = fewest_chunks(baskets, len(items)), max(1, min_support // MIN_CHUNK_SUPPORT)
+    if fewest > most:
         return None
-    chunk_count = max(fewest, min(most, _cores(baskets)))
+    chunk_count = max(fewest, min(most, cores(baskets)))
     chunk_support = math.ceil(min_support / chunk_count)
     item_count, budget = len(items), limits.BROADCAST_ITEMSETS.of(baskets.rows)
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bitmaps in _unpacked(batches, item_count):
-            found = _frequent_sets((), np.arange(item_count), bitmaps, chunk_support, max_size)
+        for bitmaps in unpacked(batches, item_count):
+            found = (codes for codes, _ in _frequent_sets((), np.arange(item_count), bitmaps, chunk_support, max_size))
             yield pa.record_batch({"codes": pa.array(islice(found, budget + 1), pa.list_(pa.int32()))})
 
-    with cached(_chunks(baskets, items, chunk_count)) as chunks:
+    with cached(in_chunks(baskets, items, chunk_count)) as chunks:
         candidates = chunks.mapInArrow(propose, "codes array<int>").distinct().limit(budget + 1).toArrow()
         if candidates.num_rows > budget:
             return None
         return _supports(chunks, items, candidates["codes"].combine_chunks(), min_support)
 
 
+def estimate(baskets: Baskets, min_support: int, slack: float) -> DataFrame | None:
+    """(items, support) from the first pass alone, or None if the items are too many to broadcast.
+
+    Each chunk is mined ``slack`` below its share of the support, and the counts are added up. A support is short
+    only by the chunks in which the set falls even below that, and chunks are made as large as they may be.
+    """
+    if (items := common_items(baskets, min_support)) is None:
+        return None
+    chunk_count = fewest_chunks(baskets, len(items))
+    chunk_support = math.ceil((1 - slack) * min_support / chunk_count)
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bitmaps in unpacked(batches, len(items)):
+            for some in batched(_frequent_sets((), np.arange(len(items)), bitmaps, chunk_support, None), 10_000):
+                sets, supports = map(pa.array, zip(*some))
+                spelled = pa.ListArray.from_arrays(sets.offsets, items.take(sets.values))
+                yield pa.record_batch({"items": spelled, "support": supports})
+
+    schema = f"items array<{dict(baskets.rows.dtypes)['item']}>, support long"
+    reports = in_chunks(baskets, items, chunk_count).mapInArrow(report, schema)
+    totals = reports.groupBy(F.sort_array("items").alias("items")).agg(F.sum("support").alias("support"))
+    return totals.where(F.col("support") >= min_support)
+
+
 def count(baskets: Baskets, itemsets: DataFrame) -> DataFrame | None:
     """(items, support) of the given sets that occur at all, or None if they are too many to broadcast."""
     budget = limits.BROADCAST_ITEMSETS.of(itemsets)
@@ -61,35 +81,17 @@ def count(baskets: Baskets, itemsets: DataFrame) -> DataFrame | None:
     items = members.dictionary
     if len(sets) > budget or len(items) > limits.BROADCAST_ITEMS.of(itemsets):
         return None
-    chunks = _chunks(baskets, items, max(_fewest_chunks(baskets, len(items)), _cores(baskets)))
+    chunks = in_chunks(baskets, items, max(fewest_chunks(baskets, len(items)), cores(baskets)))
     return _supports(chunks, items, pa.ListArray.from_arrays(sets.offsets, members.indices), min_support=1)
 
 
-def _chunks(baskets: Baskets, items: pa.Array, chunk_count: int) -> DataFrame:
-    """One row per chunk: the bitmaps of ``items``, in that order. Other items never reach a shuffle."""
-    item_count = len(items)
-    codes = pa.table({"item": items, "code": np.arange(item_count, dtype=np.int32)})
-    coded = baskets.rows.join(F.broadcast(baskets.rows.sparkSession.createDataFrame(codes)), "item")
-    # Folding rows into masks before the shuffle leaves a few words of even the longest basket.
-    masks = coded.groupBy("basket", F.expr(f"code div {WORD_BITS}").alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, code % {WORD_BITS})")).alias("mask")
-    )
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if chunk := list(batches):
-            yield pa.record_batch({"bitmaps": [_transposed(pa.concat_batches(chunk), item_count).tobytes()]})
-
-    chunk_number = F.pmod(F.xxhash64("basket"), F.lit(chunk_count)).cast("int")
-    return masks.repartitionById(chunk_count, chunk_number).mapInArrow(pack, "bitmaps binary")
-
-
 def _supports(chunks: DataFrame, items: pa.Array, sets: pa.ListArray, min_support: int) -> DataFrame:
     """Count ``sets``, given as positions in ``items``, in every chunk and add the counts up."""
     spark, item_count = chunks.sparkSession, len(items)
     shared = spark.sparkContext.broadcast((sets.offsets.to_numpy(), sets.values.to_numpy()))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bitmaps in _unpacked(batches, item_count):
+        for bitmaps in unpacked(batches, item_count):
             counts = _count_sets(bitmaps, *shared.value)
             present = np.flatnonzero(counts)
             yield pa.record_batch({"candidate": present, "support": counts[present]})
@@ -104,40 +106,16 @@ def _supports(chunks: DataFrame, items: pa.Array, sets: pa.ListArray, min_suppor
     return supports
 
 
-def _fewest_chunks(baskets: Baskets, item_count: int) -> int:
-    bitmap_bytes = baskets.count * math.ceil(item_count / WORD_BITS) * 8
-    return max(1, math.ceil(bitmap_bytes / limits.CHUNK_BYTES.of(baskets.rows)))
-
-
-def _cores(baskets: Baskets) -> int:
-    return baskets.rows.sparkSession.sparkContext.defaultParallelism
-
-
-def _transposed(masks: pa.RecordBatch, item_count: int) -> np.ndarray:
-    """Turn (basket, word, mask) rows, a bit per item, into one bitmap per item, a bit per basket."""
-    baskets = masks["basket"].dictionary_encode()
-    padded = math.ceil(len(baskets.dictionary) / WORD_BITS) * WORD_BITS
-    by_basket = np.zeros((math.ceil(item_count / WORD_BITS), padded), dtype=np.int64)
-    by_basket[masks["word"].to_numpy(), baskets.indices.to_numpy()] = masks["mask"].to_numpy()
-    places = (divmod(code, WORD_BITS) for code in range(item_count))
-    return np.stack([np.packbits((by_basket[word] >> bit).astype(np.uint8) & 1) for word, bit in places])
-
-
-def _unpacked(batches: Iterator[pa.RecordBatch], item_count: int) -> Iterator[np.ndarray]:
-    for batch in batches:
-        for chunk in batch["bitmaps"]:
-            yield np.frombuffer(chunk.as_buffer(), dtype=np.uint64).reshape(item_count, -1)
-
-
 def _frequent_sets(
     prefix: tuple[int, ...], codes: np.ndarray, holders: np.ndarray, min_support: int, max_size: int | None
-) -> Iterator[tuple[int, ...]]:
-    """The frequent extensions of ``prefix``, depth first; ``holders`` has a bitmap per extending code."""
-    frequent = np.bitwise_count(holders).sum(axis=1) >= min_support
-    codes, holders = codes[frequent], holders[frequent]
+) -> Iterator[tuple[tuple[int, ...], int]]:
+    """The frequent extensions of ``prefix`` with their supports; ``holders`` has a bitmap per extending code."""
+    supports = np.bitwise_count(holders).sum(axis=1)
+    frequent = supports >= min_support
+    codes, holders, supports = codes[frequent], holders[frequent], supports[frequent].tolist()
     for index, code in enumerate(codes.tolist()):
         grown = (*prefix, code)
-        yield grown
+        yield grown, supports[index]
         if index and len(grown) != max_size:
             # Words without a basket of the grown set are left behind, which for a rare set is nearly all.
             words = np.flatnonzero(holders[index])

@@ -12,7 +12,7 @@ from minespark.operators.ratings import valid_lines
 from minespark.operators.survey import without_headers
 from minespark.sources.files import read_baskets
 from minespark.sources.reports import write_itemset_report
-from minespark.sources.scratch import new_folder
+from minespark.sources.scratch import frees_scratch, new_folder
 from minespark.sources.store import TableStore
 from minespark.sources.tables import read_table, write_table
 
@@ -23,14 +23,13 @@ RULE_SUPPORT = Support(share=0.02, at_least=5)
 TOOL_SUPPORT = Support(share=0.05)
 COVISIT_SUPPORT = Support(at_least=20)
 PREVIEW_SUPPORT = Support(share=0.05)
-# With this many baskets, an error of 0.01 in a share (or 5% of a share over 0.2) is six standard deviations.
-PREVIEW_BASKETS = 60_000
 
 
 def word_baskets(review_words: DataFrame) -> Baskets:
     return Baskets.of(review_words, "review_id", "word")
 
 
+@frees_scratch
 def run_frequent_itemsets(
     spark: SparkSession, input_path: str, support: int, output: str, **csv_options
 ) -> DataFrame:
@@ -73,7 +72,7 @@ def itemsets_closed_maximal(
     spark: SparkSession, data_dir: str, support: Support = CLOSED_SUPPORT
 ) -> DataFrame:
     """The closed word sets, from which every frequent set's support follows, the maximal ones marked."""
-    return itemsets.closed_itemsets(itemsets.frequent_itemsets(_reviews(spark, data_dir), support))
+    return itemsets.closed_itemsets(_reviews(spark, data_dir), support)
 
 
 def association_rules(
@@ -146,13 +145,9 @@ def approx_heavy_words(spark: SparkSession, data_dir: str, share: float = 0.001)
     return heavy_items(_reviews(spark, data_dir), share, error=share / 5).withColumnRenamed("item", "word")
 
 
-def approx_frequent_itemsets(
-    spark: SparkSession, data_dir: str, sample_size: int = PREVIEW_BASKETS
-) -> DataFrame:
-    """Preview the word sets in 5% of all reviews from an even sample, before paying for an exact run."""
-    sample = _reviews(spark, data_dir).sample(sample_size)
-    found = itemsets.frequent_itemsets(sample, PREVIEW_SUPPORT)
-    return found.select("items", "size", (F.col("support") / F.lit(sample.count)).alias("share"))
+def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the word sets in 5% of all reviews. Every review counts, but the second, exact pass is left out."""
+    return itemsets.estimated_itemsets(_reviews(spark, data_dir), PREVIEW_SUPPORT)
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> Baskets:

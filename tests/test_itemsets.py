@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.ml.fpm import FPGrowth
@@ -10,7 +11,7 @@ from minespark.operators.itemset_updates import absorb_delivery
 from minespark.operators.itemsets import frequent_itemsets
 from minespark.plans import baskets, baskets_sql
 from minespark.sources.store import TableStore
-from minespark.sources.tables import small_table
+from minespark.sources.tables import read_table, small_table
 from tests.brute_force import baskets_of, frequent_sets
 from tests.support import assert_matches_sql, assert_same_rows, part_files, select, write_rows, written_text
 
@@ -169,12 +170,45 @@ def test_heavy_words_are_found_among_more_words_than_the_sketch_holds(spark, tmp
     assert all(row.total_rows == 200_000 and abs(row.occurrences - counts[row.word]) <= 40 for row in found)
 
 
-def test_a_preview_from_a_sample_keeps_its_error_bounds(spark, tmp_path):
+def assert_good_preview(found, shares: dict[tuple, float]) -> None:
+    preview = {tuple(items): share for items, _, share in found.collect()}
+    assert {items for items, share in shares.items() if share >= 0.06} <= set(preview) <= set(shares)
+    assert all(abs(share - shares[items]) <= max(0.01, 0.05 * shares[items]) for items, share in preview.items())
+
+
+@pytest.mark.parametrize("chunk_bytes", [200_000, limits.CHUNK_BYTES.default])
+def test_a_preview_of_many_baskets_keeps_its_error_bounds(spark, tmp_path, configure, chunk_bytes):
+    configure(limits.CHUNK_BYTES, chunk_bytes)
     rows = random_rows(5, range(150_000))
     write_rows(tmp_path, "review_words", rows)
     everything = baskets_of(rows)
     shares = {items: n / len(everything) for items, n in frequent_sets(everything, len(everything) * 0.04).items()}
-    found = baskets.approx_frequent_itemsets(spark, str(tmp_path)).collect()
-    preview = {tuple(items): share for items, _, share in found}
-    assert {items for items, share in shares.items() if share >= 0.06} <= set(preview) <= set(shares)
-    assert all(0 < abs(share - shares[items]) <= max(0.01, 0.05 * shares[items]) for items, share in preview.items())
+    assert_good_preview(baskets.approx_frequent_itemsets(spark, str(tmp_path)), shares)
+
+
+def test_a_preview_of_the_largest_sample_keeps_its_error_bounds(spark, data_dir):
+    largest = str(Path(data_dir).with_name("sf0.1"))
+    reviews = baskets.word_baskets(read_table(spark, largest, "review_words"))
+    exact = frequent_itemsets(reviews, Support(share=0.04)).collect()
+    shares = {tuple(row.items): row.support / reviews.count for row in exact}
+    assert_good_preview(baskets.approx_frequent_itemsets(spark, largest), shares)
+
+
+@pytest.mark.parametrize("bound", [None, (limits.BROADCAST_ITEMSETS, 3), (limits.BROADCAST_ITEMS, 2)])
+def test_closed_and_maximal_sets_by_hand(spark, tmp_path, configure, bound):
+    if bound:
+        configure(*bound)
+    reviews = ["abcx", "abcx", "abx", "adx", "dx", "dex"]
+    write_rows(tmp_path, "review_words", [(number, word) for number, words in enumerate(reviews) for word in words * 2])
+    expected = [("x", 6, False), ("ax", 4, False), ("abx", 3, False), ("abcx", 2, True), ("dx", 3, True)]
+    found = baskets.itemsets_closed_maximal(spark, str(tmp_path), Support(at_least=2))
+    assert_same_rows(found, [(list(items), len(items), *rest) for items, *rest in expected])
+
+
+def test_copies_of_a_long_review_are_one_closed_set(spark, data_dir, tmp_path):
+    words = [f"copied{number:02d}" for number in range(30)]
+    write_rows(tmp_path, "review_words", select(data_dir, "FROM review_words"))
+    support = Support(at_least=60)
+    plain = baskets.itemsets_closed_maximal(spark, str(tmp_path), support).collect()
+    write_rows(tmp_path, "review_words", [(-copy, word) for copy in range(1, 61) for word in words])
+    assert_same_rows(baskets.itemsets_closed_maximal(spark, str(tmp_path), support), [*plain, (words, 30, 60, True)])
