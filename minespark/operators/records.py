@@ -13,9 +13,12 @@ from minespark.functions.ratings import on_scale
 from minespark.operators.skew import lookup
 
 OK = "ok"
+SURVEY_HEADER = "Respondent"
 
-# One RFC 4180 field. Possessive quantifiers keep matching linear and off the stack for long answers.
-_CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|'
+# One RFC 4180 field; text after its closing quote is part of it. Possessive quantifiers keep matching linear and off
+# the stack for long answers.
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+_CSV_FIELD = rf'"{_QUOTED}"[^,]*+|[^",][^,]*+|'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _PLAIN_DECIMAL = r"\A[0-9]++(?:\.[0-9]++)?\z"
 _STRICT_JSON = {
@@ -42,7 +45,7 @@ def parse_survey_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     intact = (F.size("_raw") == len(names)) & (F.array_join("_raw", ",") == F.col("line"))
     split = split.withColumn("_fields", F.when(intact, F.transform("_raw", _unquoted)))
     fields = F.col("_fields")
-    status = _status(blank=_is_blank(), malformed=fields.isNull(), header=fields[0] == names[0])
+    status = _status(blank=_is_blank(), malformed=fields.isNull(), header=fields[0] == SURVEY_HEADER)
     columns = (fields[position].alias(name.lower()) for position, name in enumerate(names))
     return split.select("line_id", "line", status, *columns)
 
@@ -87,16 +90,22 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
     members = ", ".join(f"{name}: variant" for name in ("user_id", *_USER_FIELDS))
     schema = f"values array<struct<{members}>>, unreadable string"
     parsed = lines.withColumn("_json", F.from_json(sealed, schema, _STRICT_JSON))
+    # A nested value with a repeated key is no variant and is skipped. Read as text, it shows if it came last.
+    as_text = F.from_json("line", f"struct<{members.replace('variant', 'string')}>", _STRICT_JSON)
+    parsed = parsed.withColumn("_text", F.when(F.isnotnull("_json.unreadable"), as_text))
     record, end = F.get("_json.values", 0), F.get("_json.values", 1)
 
     def has_type(name: str, types: str) -> Column:
-        return F.coalesce(F.schema_of_variant(record[name]), F.lit("VOID")).rlike(f"^(?:{types})")
+        last = F.col(f"_text.{name}")
+        is_nested = last.rlike(r"^[{\[]") & ~last.eqNullSafe(record[name].try_cast("string"))
+        found = F.coalesce(F.when(is_nested, "NESTED"), F.schema_of_variant(record[name]), F.lit("VOID"))
+        return found.rlike(f"^(?:{types})")
 
     well_typed = [has_type(name, types) for name, (_, types) in _USER_FIELDS.items()]
     status = _status(
         malformed=record.isNull() | ~end["user_id"].try_cast("string").eqNullSafe(seal),
         no_id=~has_type("user_id", "STRING"),
-        bad_value=~F.least(*well_typed) | F.isnotnull("_json.unreadable"),
+        bad_value=~F.least(*well_typed),
     )
     values = (record[name].try_cast(target).alias(name) for name, (target, _) in _USER_FIELDS.items())
     user_id = record["user_id"].try_cast("string").alias("user_id")
@@ -132,5 +141,6 @@ def _leading_fields(count: int) -> list[Column]:
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    inside, after = (F.regexp_extract(field, rf'(?s)"({_QUOTED})"(.*)', group) for group in (1, 2))
+    plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), plain).otherwise(field)

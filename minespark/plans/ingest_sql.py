@@ -6,9 +6,10 @@ _TRIMMED_FIELDS = "list_transform(string_split(line, ','), lambda field: trim(fi
 
 SURVEY_LINE_STATUS = """
 WITH split AS (
-    SELECT line_id, line, regexp_full_match(line || ',', '(("([^"]|"")*"|[^",][^,]*|),)*') AS closed,
-           list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",][^,]*|),', 1), lambda field:
-               nullif(if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field), '')) AS fields
+    SELECT line_id, line, regexp_full_match(line || ',', '(("([^"]|"")*"([^",][^,]*)?|[^",][^,]*|),)*') AS closed,
+           list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"(?:[^",][^,]*)?|[^",][^,]*|),', 1),
+               lambda field: nullif(replace(regexp_extract(field, '^"((?:[^"]|"")*)"', 1), '""', '"')
+                                    || regexp_replace(field, '^"([^"]|"")*"', ''), '')) AS fields
     FROM survey_lines),
 marked AS (
     SELECT line_id, CASE WHEN coalesce(line, '') = '' THEN 'blank'

@@ -1,17 +1,21 @@
 """Jobs over the developer survey."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minespark.functions.salary import WEEKS_PER_YEAR, gives_salary
 from minespark.operators import survey
 from minespark.sources.files import read_data_dictionary, read_survey
+from minespark.sources.filesystem import take_place
 from minespark.sources.reports import write_csv_report
-from minespark.sources.scratch import materialize, new_folder
-from minespark.sources.store import Replace, TableStore
+from minespark.sources.schemas import TABLES
+from minespark.sources.scratch import frees_scratch, materialize, new_folder
 from minespark.sources.tables import read_table
 
 
+@frees_scratch
 def run_response_counts(spark: SparkSession, input_path: str, output: str) -> DataFrame:
     """Count the responses that give a salary per country; write them as one CSV file, the total first."""
     counts = survey.response_counts(read_survey(spark, input_path))
@@ -19,6 +23,7 @@ def run_response_counts(spark: SparkSession, input_path: str, output: str) -> Da
     return counts
 
 
+@frees_scratch
 def run_partition_comparison(
     spark: SparkSession, input_path: str, output: str, partitions: int = 2
 ) -> DataFrame:
@@ -28,6 +33,7 @@ def run_partition_comparison(
     return layouts
 
 
+@frees_scratch
 def run_salary_stats(
     spark: SparkSession, input_path: str, output: str, weeks: int = WEEKS_PER_YEAR
 ) -> DataFrame:
@@ -37,6 +43,7 @@ def run_salary_stats(
     return stats
 
 
+@frees_scratch
 def run_question_coverage(spark: SparkSession, input_path: str, dictionary_path: str, output: str) -> DataFrame:
     """Profile the survey against its data dictionary; write a line per question as one CSV file."""
     coverage = survey.question_coverage(read_survey(spark, input_path), read_data_dictionary(spark, dictionary_path))
@@ -85,17 +92,20 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_country_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the survey in one folder per country, replacing an earlier export, and count what is stored.
 
-    Responses without a country, null or empty, share a folder and are reported under null.
+    The export is plain partitioned Parquet in ``<output>/responses``. An earlier one is kept beside it, under a
+    name that Parquet readers skip. Responses without a country, null or empty, share a folder and count under null.
     """
-    store = TableStore(spark, output or new_folder(spark, "survey-by-country"))
+    output = output or new_folder(spark, "survey-by-country")
+    draft = f"{output}/_draft-{uuid4().hex}"
     responses = survey.without_headers(_responses(spark, data_dir))
     keyed = responses.withColumn("country_folder", _country_folder(F.col("country")))
     # Rebalancing gives a small country one file and splits a large one over as many tasks as it needs.
-    store.commit(responses=Replace(keyed.hint("rebalance", "country_folder"), ["country_folder"]))
+    keyed.hint("rebalance", "country_folder").write.parquet(draft, partitionBy="country_folder")
+    take_place(spark, draft, f"{output}/responses")
 
     country = F.nullif("country", F.lit("")).alias("country")
     return (
-        store.read("responses")
+        _exported(spark, output)
         .groupBy(country)
         .agg(
             F.count("*").alias("stored_rows"),
@@ -107,9 +117,12 @@ def survey_country_export(spark: SparkSession, data_dir: str, output: str | None
 
 def read_country(spark: SparkSession, export: str, country: str | None) -> DataFrame:
     """One country's responses from the output of ``survey_country_export``; no other folder is opened."""
-    stored = TableStore(spark, export).read("responses")
     folder = _country_folder(F.lit(country).cast("string"))
-    return stored.where(F.col("country_folder") == folder).drop("country_folder")
+    return _exported(spark, export).where(F.col("country_folder") == folder).drop("country_folder")
+
+
+def _exported(spark: SparkSession, export: str) -> DataFrame:
+    return spark.read.schema(f"{TABLES['survey_responses']}, country_folder string").parquet(f"{export}/responses")
 
 
 def _country_folder(country: Column) -> Column:

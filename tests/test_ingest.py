@@ -57,6 +57,16 @@ def test_survey_records_follow_rfc_4180(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(output / "quarantine")), quarantined)
 
 
+def test_headers_do_not_depend_on_the_dictionary_and_text_may_follow_a_quote(spark, tmp_path):
+    names = ["Number", *(f"Q{position}" for position in range(1, 129))]
+    write_rows(tmp_path, "survey_questions", [(name, "?", position) for position, name in enumerate(names)])
+    lines = ["Respondent" + "," * 128, '1,,,"a""b"c"d' + "," * 125, '2,,,"a""b' + "," * 125]
+    write_rows(tmp_path, "survey_lines", [(number, "a.csv", line) for number, line in enumerate(lines)])
+    loaded = ingest.survey_csv_ingest(spark, str(tmp_path))
+    assert_same_rows(loaded.select("status", "country"), [("header", None), ("ok", 'a"bc"d'), ("malformed", None)])
+    assert_matches_sql(loaded, tmp_path, ingest_sql.SURVEY_LINE_STATUS)
+
+
 def test_an_incomplete_data_dictionary_is_refused(spark, tmp_path):
     write_rows(tmp_path, "survey_questions", [("Respondent", "?", 0)])
     with pytest.raises(ValueError, match="each of the 129 positions"):
@@ -117,6 +127,9 @@ def test_user_lines_must_be_one_well_typed_object(spark, tmp_path):
         *((line, "no_id") for line in ("{}", '{"user_id":null}', '{"user_id":7,"useful":"x"}')),
         *(('{"user_id":"a","review_count":' + count + "}", "bad_value") for count in bad_counts),
         ('{"user_id":"a","average_stars":"4.5"}', "bad_value"),
+        ('{"user_id":"{a","useful":{"n":1,"n":2},"useful":3}', "ok", "{a", None, 3, None),
+        ('{"user_id":"a","useful":3,"useful":{"n":1,"n":2}}', "bad_value"),
+        ('{"user_id":"a","user_id":{"n":1,"n":2}}', "no_id"),
     ]
     write_rows(tmp_path, "user_lines", [(number, case[0]) for number, case in enumerate(cases)])
     assert_same_rows(ingest.users_json_ingest(spark, str(tmp_path)), expected(cases, 5))

@@ -159,11 +159,12 @@ def test_export_is_replaced_by_a_rerun_and_read_one_country_at_a_time(spark, odd
     export = str(tmp_path / "export")
     first = survey.survey_country_export(spark, odd_dir, export).collect()
     assert_same_rows(survey.survey_country_export(spark, odd_dir, export), first)
+    assert spark.read.parquet(export).count() == sum(row.stored_rows for row in first)
 
     for country, stored_rows, *_ in first:
         assert survey.read_country(spark, export, country).count() == stored_rows
     # With every other country's files spoilt on purpose, reading succeeds only if it leaves them alone.
-    for part in Path(export).glob("responses/*/*/*.parquet"):
+    for part in Path(export).glob("responses/*/*.parquet"):
         if not part.parent.name.startswith("country_folder=ALAND-"):
             part.write_bytes(b"spoilt")
     (response,) = survey.read_country(spark, export, "ALAND").collect()
