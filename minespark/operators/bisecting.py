@@ -1,8 +1,9 @@
-"""Top-down clustering of one-dimensional points by repeated 2-means.
+"""Top-down clustering by repeated 2-means.
 
 On a line, the best 2-means split is a cut between two neighbouring values, and running sums give the error of
 every cut at once. Each split is therefore the optimal one, takes a single aggregation and needs no random
-start. Unlike Spark ML's bisecting k-means, this also yields the whole tree.
+start. In more dimensions, a split is the best of several 2-means runs. Unlike Spark ML's bisecting k-means, this
+also yields the whole tree.
 """
 
 from dataclasses import dataclass
@@ -10,9 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from minespark.operators.kmeans import Points
+from minespark.operators.kmeans import Points, fit_kmeans
 from minespark.operators.ranking import running_totals
 from minespark.sources.scratch import materialize
+from minespark.sources.tables import small_table
+
+_TREE = "node int, is_leaf boolean, size bigint, least double, greatest double, centre array<double>, sse double"
 
 
 @dataclass(frozen=True)
@@ -39,11 +43,35 @@ class _Range:
 
 
 def bisect(points: Points, leaves: int) -> DataFrame:
-    """Split the cluster that gains most until there are ``leaves``, or none has two different values.
+    """Split the cluster that gains most until there are ``leaves``, or none has two different points.
 
-    Returns (node, is_leaf, size, least, greatest, centre, sse). The root is 1, and the children of ``n`` are
-    ``2n``, with the lower values, and ``2n + 1``.
+    Returns (node, is_leaf, size, least, greatest, centre, sse), where the two bounds are those of the first axis.
+    The root is 1, and the children of ``n`` are ``2n``, with the lower centre, and ``2n + 1``.
     """
+    return _bisect_line(points, leaves) if points.width == 1 else _bisect_space(points, leaves)
+
+
+def _bisect_space(points: Points, leaves: int) -> DataFrame:
+    vector = F.col("vector")
+    members, nodes = {1: points}, {1: fit_kmeans(points, 1).summary(points).first()}
+    splits = {}
+    for _ in range(leaves - 1):
+        for node, own in members.items():
+            centres = fit_kmeans(own, 2)
+            if len(halves := sorted(centres.summary(own).collect())) == 2:
+                splits[node] = own, centres, halves
+        if not splits:
+            break
+        parent = max(splits, key=lambda node: nodes[node].sse - sum(half.sse for half in splits[node][2]))
+        (own, centres, halves), members = splits.pop(parent), {}
+        for child, half in enumerate(halves, 2 * parent):
+            inside = own.table.where(centres.nearest(vector) == half.cluster)
+            nodes[child], members[child] = half, Points.of(inside, vector, F.col("weight"))
+    rows = ((n, 2 * n not in nodes, row.size, row.least, row.greatest, row.centre, row.sse) for n, row in nodes.items())
+    return small_table(points.table.sparkSession, rows, _TREE)
+
+
+def _bisect_line(points: Points, leaves: int) -> DataFrame:
     value, weight = F.col("value"), F.col("weight")
     line = points.table.select(F.col("vector")[0].alias("value"), "weight")
     line = materialize(running_totals(line, [], ["value"], count=weight, sum=weight * value), "running-sums")
@@ -73,4 +101,4 @@ def bisect(points: Points, leaves: int) -> DataFrame:
         F.max(value).alias("greatest"),
         F.sum(weight * (value - F.col("centre")) ** 2).alias("sse"),
     )
-    return tree.select("node", "is_leaf", "size", "least", "greatest", "centre", "sse")
+    return tree.select("node", "is_leaf", "size", "least", "greatest", F.array("centre").alias("centre"), "sse")

@@ -108,14 +108,14 @@ def fit_mixture(points: Points, k: int) -> Mixture:
     return fit_mixtures(points, [k])[0]
 
 
-def fit_mixtures(points: Points, ks: Sequence[int]) -> list[Mixture]:
+def fit_mixtures(points: Points, ks: Sequence[int], min_variance: float = 0.0) -> list[Mixture]:
     """One mixture per number of components, each the likelier of two fixed starts; all share the passes."""
     if points.count == 0:
         return [Mixture(np.empty(0), np.empty(0), np.empty(0)) for _ in ks]
     with cached(points.laid_out()) as table:
         mean, covariance = _mean_and_covariance(table, points.width)
         variances = np.diag(covariance)
-        floor = VARIANCE_FLOOR * np.diag(np.where(variances > 0, variances, 1.0))
+        floor = np.diag(np.maximum(VARIANCE_FLOOR * np.where(variances > 0, variances, 1.0), min_variance))
         fits = _climb(table, [start for k in ks for start in _starts(mean, covariance + floor, k)], floor)
     by_likelihood = sorted(fits, key=lambda fit: -fit.likelihood)
     return [_by_rising_mean(next(fit.mixture for fit in by_likelihood if len(fit.mixture.weights) == k)) for k in ks]

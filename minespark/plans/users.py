@@ -2,9 +2,12 @@
 
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import astuple
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from minespark.functions.vectors import is_finite
@@ -17,51 +20,66 @@ from minespark.operators.scaling import Scaling, Segmenter
 from minespark.session import concurrently
 from minespark.sources.files import read_users
 from minespark.sources.reports import write_json_report
-from minespark.sources.scratch import materialize, new_folder
+from minespark.sources.schemas import USER_FIELDS
+from minespark.sources.scratch import frees_scratch, materialize, new_folder
 from minespark.sources.tables import read_table, small_table, write_table
 
 log = logging.getLogger(__name__)
 
-FEATURES = ["review_count", "useful", "average_stars"]
+ACTIVITY = ("review_count",)
 KMEANS_CLUSTERS = 3
 MIXTURE_COMPONENTS = 3
 BISECTING_CLUSTERS = 4
+# With this variance a density peaks at 1, so a component on one whole number cannot be likelier than certain.
+WHOLE_NUMBER_VARIANCE = 1 / (2 * math.pi)
 
-_CLUSTERS = """cluster int, centre double, users bigint, min_reviews bigint, max_reviews bigint, sse double,
+_CLUSTERS = """cluster int, centre array<double>, users bigint, min_reviews double, max_reviews double, sse double,
                wssse double, total_users bigint"""
 
 
+@frees_scratch
 def run_user_kmeans(
-    spark: SparkSession, input_path: str, output: str, k: int = KMEANS_CLUSTERS, iterations: int = ITERATIONS
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    k: int = KMEANS_CLUSTERS,
+    iterations: int = ITERATIONS,
+    cols: Sequence[str] = ACTIVITY,
 ) -> DataFrame:
-    """Cluster the users of a JSON file by review count with k-means; write clusters and errors as JSON."""
-    points = _activity(read_users(spark, input_path))
-    clusters = _numbered(spark, _kmeans_clusters(points, k, iterations))
-    write_json_report(clusters, output)
+    """Cluster the users of a JSON file by the fields ``cols`` with k-means; write clusters and errors as JSON."""
+    _, points, left_out = _load(spark, input_path, cols)
+    clusters = _numbered(spark, fit_kmeans(points, k, iterations).summary(points).collect(), cols)
+    write_json_report(clusters.withColumn("left_out", left_out), output)
     return clusters
 
 
+@frees_scratch
 def run_user_bisecting(
-    spark: SparkSession, input_path: str, output: str, k: int = BISECTING_CLUSTERS
+    spark: SparkSession, input_path: str, output: str, k: int = BISECTING_CLUSTERS, cols: Sequence[str] = ACTIVITY
 ) -> DataFrame:
-    """Split the users of a JSON file top-down by review count; write centres and errors as JSON."""
-    clusters = _numbered(spark, _leaves(_activity(read_users(spark, input_path)), k))
-    write_json_report(clusters, output)
+    """Split the users of a JSON file top-down by the fields ``cols``; write centres and errors as JSON."""
+    _, points, left_out = _load(spark, input_path, cols)
+    clusters = _numbered(spark, _leaves(points, k), cols)
+    write_json_report(clusters.withColumn("left_out", left_out), output)
     return clusters
 
 
-def run_user_mixture(spark: SparkSession, input_path: str, output: str, k: int = MIXTURE_COMPONENTS) -> DataFrame:
-    """Fit a Gaussian mixture to the review counts in a JSON file.
+@frees_scratch
+def run_user_mixture(
+    spark: SparkSession, input_path: str, output: str, k: int = MIXTURE_COMPONENTS, cols: Sequence[str] = ACTIVITY
+) -> DataFrame:
+    """Fit a Gaussian mixture to the fields ``cols`` of the users in a JSON file.
 
     Writes the ``model`` and, with the model as loaded again, every user's ``assignments`` and a ``report``.
     """
-    users = materialize(read_users(spark, input_path).select("user_id", "review_count"), "users")
-    points = _activity(users)
+    users, points, left_out = _load(spark, input_path, cols)
     model = _stored_mixture(spark, points, k, f"{output}/model")
-    write_table(model.score(users, _review_count()), f"{output}/assignments")
-    report = model.report(points).withColumns({"mean": F.col("mean")[0], "covariance": F.col("covariance")[0]})
-    report = report.withColumnRenamed("covariance", "variance")
-    write_json_report(report, f"{output}/report")
+    write_table(model.score(users.dropna(how="all"), _features(cols)), f"{output}/assignments")
+    report = model.report(points)
+    if len(cols) == 1:
+        report = report.withColumns({"mean": F.col("mean")[0], "covariance": F.col("covariance")[0]})
+        report = report.withColumnRenamed("covariance", "variance")
+    write_json_report(report.withColumn("left_out", left_out), f"{output}/report")
     return report
 
 
@@ -78,20 +96,24 @@ def user_gmm_three_features(spark: SparkSession, data_dir: str, k: int = MIXTURE
     return fit_mixture(points, k).report(points)
 
 
-def user_gmm_selection(spark: SparkSession, data_dir: str, max_k: int = 6) -> DataFrame:
-    """Choose the number of Gaussians for the review counts by the Bayesian information criterion, least best."""
+def user_gmm_selection(spark: SparkSession, data_dir: str, patience: int = 4) -> DataFrame:
+    """Choose the number of Gaussians for the review counts by the Bayesian information criterion, least best.
+
+    The search has no upper end: it stops once the ``patience`` next larger mixtures all do worse than the best.
+    """
     schema = "components int, log_likelihood double, bic double, is_best boolean"
     points = _activity(_profiles(spark, data_dir))
     if points.count == 0:
         return small_table(spark, [], schema)
-    users = points.table.agg(F.sum("weight")).first()[0]
-    mixtures = fit_mixtures(points, range(1, max_k + 1))
-    trials = [
-        (len(mixture.weights), likelihood, mixture.free_parameters * math.log(users) - 2 * users * likelihood)
-        for mixture, likelihood in zip(mixtures, log_likelihoods(points, mixtures), strict=True)
-    ]
-    best = min(trials, key=lambda trial: trial[-1])
-    return small_table(spark, [(*trial, trial is best) for trial in trials], schema)
+    users, trials, best = points.table.agg(F.sum("weight")).first()[0], [], 1
+    while len(trials) < best + patience:
+        mixtures = fit_mixtures(points, range(len(trials) + 1, best + patience + 1), WHOLE_NUMBER_VARIANCE)
+        trials += [
+            (len(mixture.weights), likelihood, mixture.free_parameters * math.log(users) - 2 * users * likelihood)
+            for mixture, likelihood in zip(mixtures, log_likelihoods(points, mixtures), strict=True)
+        ]
+        best = min(trials, key=lambda trial: trial[-1])[0]
+    return small_table(spark, [(*trial, trial[0] == best) for trial in trials], schema)
 
 
 def user_feature_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -101,7 +123,7 @@ def user_feature_vectors(spark: SparkSession, data_dir: str, output: str | None
     log.info("%d users have all three features and %d were left out", taken, left_out)
     counts = small_table(spark, [(taken, left_out)], "users bigint, left_out bigint")
     write_json_report(counts, output or new_folder(spark, "feature-report"))
-    scaling = Scaling.fit(users, F.col("features"), len(FEATURES))
+    scaling = Scaling.fit(users, F.col("features"), len(USER_FIELDS))
     return users.where("features IS NOT NULL").withColumn("scaled", scaling.apply(F.col("features")))
 
 
@@ -111,7 +133,7 @@ def user_segments(
     """Segment users by the three standardised fields, least active first. Scaling and centres are saved."""
     output = output or new_folder(spark, "segmenter")
     users = _profiles(spark, data_dir).select("user_id", _features().alias("features"))
-    Segmenter.fit(users, F.col("features"), len(FEATURES), k).save(spark, output)
+    Segmenter.fit(users, F.col("features"), len(USER_FIELDS), k).save(spark, output)
     return users.select("user_id", Segmenter.load(spark, output).segment(F.col("features")).alias("segment"))
 
 
@@ -136,7 +158,7 @@ def user_bisecting_tree(spark: SparkSession, data_dir: str, leaves: int = 8) ->
         F.col("size").alias("users"),
         F.col("least").cast("bigint").alias("min_reviews"),
         F.col("greatest").cast("bigint").alias("max_reviews"),
-        "centre",
+        F.col("centre")[0].alias("centre"),
         "sse",
     )
 
@@ -210,10 +232,19 @@ def _review_count() -> Column:
     return F.when(F.isnotnull("review_count"), F.array(F.col("review_count").cast("double")))
 
 
-def _features() -> Column:
-    """The three fields as a vector, or null unless all are finite."""
-    values = [F.col(name).cast("double") for name in FEATURES]
-    return F.when(F.least(*map(is_finite, values)), F.array(*values))
+def _features(cols: Sequence[str] = USER_FIELDS) -> Column:
+    """The fields as a vector, or null unless all are finite."""
+    values = [F.col(name).cast("double") for name in cols]
+    return F.when(reduce(and_, map(is_finite, values)), F.array(*values))
+
+
+def _load(spark: SparkSession, path: str, cols: Sequence[str]) -> tuple[DataFrame, Points, Column]:
+    """The users of a JSON file, their points, and the number of lines that are broken or lack a usable field."""
+    vector, counts = _features(cols), Observation()
+    users = materialize(read_users(spark, path, cols).observe(counts, F.count_if(vector.isNull())), "users")
+    (left_out,) = counts.get.values()
+    log.info("left out %d lines without a number in each of %s", left_out, ", ".join(cols))
+    return users, Points.of(users, vector), F.lit(left_out)
 
 
 def _activity(users: DataFrame) -> Points:
@@ -225,21 +256,19 @@ def _stored_mixture(spark: SparkSession, points: Points, k: int, path: str) -> M
     return Mixture.load(spark, path)
 
 
-def _kmeans_clusters(points: Points, k: int, iterations: int) -> list[Row]:
-    summary = fit_kmeans(points, k, iterations).summary(points)
-    return summary.withColumn("centre", F.col("centre")[0]).collect()
-
-
 def _leaves(points: Points, k: int) -> list[Row]:
     return bisect(points, k).where("is_leaf").collect()
 
 
-def _numbered(spark: SparkSession, clusters: list[Row]) -> DataFrame:
-    """The clusters by rising centre, each with the totals over all."""
+def _numbered(spark: SparkSession, clusters: list[Row], cols: Sequence[str]) -> DataFrame:
+    """The clusters by rising centre, each with the totals over all; those by review count alone with their range."""
     wssse, users = sum(cluster.sse for cluster in clusters), sum(cluster.size for cluster in clusters)
     log.info("within-set sum of squared errors over %d users: %s", users, wssse)
     rows = (
-        (number, cluster.centre, cluster.size, int(cluster.least), int(cluster.greatest), cluster.sse, wssse, users)
+        (number, cluster.centre, cluster.size, cluster.least, cluster.greatest, cluster.sse, wssse, users)
         for number, cluster in enumerate(sorted(clusters, key=lambda cluster: cluster.centre))
     )
-    return small_table(spark, rows, _CLUSTERS)
+    table, bounds = small_table(spark, rows, _CLUSTERS), ("min_reviews", "max_reviews")
+    if tuple(cols) != ACTIVITY:
+        return table.drop(*bounds)
+    return table.withColumns({"centre": F.col("centre")[0]} | {name: F.col(name).try_cast("bigint") for name in bounds})

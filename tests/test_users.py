@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -133,6 +134,32 @@ def test_the_information_criterion_finds_the_true_number_of_components(spark, tm
     assert trials[0][1:3] == pytest.approx((single, 2 * np.log(4000) - 8000 * single))
 
 
+def test_the_chosen_mixture_does_not_depend_on_how_long_the_search_goes_on(spark, data_dir):
+    largest = str(Path(data_dir).with_name("sf0.1"))
+    (best,), (best_of_more,) = (
+        users.user_gmm_selection(spark, largest, **options).where("is_best").collect() for options in ({}, {"patience": 20})
+    )
+    assert best.components == best_of_more.components
+
+
+@pytest.mark.parametrize("job", [users.run_user_kmeans, users.run_user_bisecting])
+def test_clusters_may_differ_only_on_the_second_axis(spark, tmp_path, job):
+    records = [{"review_count": n % 2, "useful": base + n} for base in (0, 100, 1000) for n in range(4)]
+    (tmp_path / "users.json").write_text("\n".join([*map(json.dumps, records), '{"review_count":1}', '{"use']))
+    found = job(spark, f"{tmp_path}/users.json", f"{tmp_path}/out", k=3, cols=["review_count", "useful"])
+    assert_same_rows(found, [(n, [0.5, base + 1.5], 4, 6.0, 18.0, 12) for n, base in enumerate((0, 100, 1000))])
+    assert {json.loads(line)["left_out"] for line in written_text(tmp_path / "out").splitlines()} == {2}
+
+
+def test_every_user_is_assigned_to_one_component(spark, tmp_path):
+    counts = {f"u{n}": n % 5 + 1000 * (n % 2) for n in range(40)} | {"uncounted": None}
+    records = (json.dumps({"user_id": user, "review_count": count}) for user, count in counts.items())
+    (tmp_path / "users.json").write_text("\n".join(records))
+    users.run_user_mixture(spark, f"{tmp_path}/users.json", f"{tmp_path}/out", k=2)
+    assigned = spark.read.parquet(f"{tmp_path}/out/assignments").select("user_id", "component")
+    assert_same_rows(assigned, [(user, count and count // 1000) for user, count in counts.items()])
+
+
 def test_the_mixture_survives_a_hot_value_and_a_far_outlier(spark, tmp_path):
     draw = np.random.default_rng(0)
     values = np.concatenate([np.full(1000, 1), draw.poisson(30, 1500), draw.poisson(400, 499), [10**7]])
