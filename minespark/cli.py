@@ -37,6 +37,11 @@ _ARGUMENTS = {
     "--regularisation": {"type": float},
     "--seed": {"type": int},
     "--k": {"type": int, "help": "the number of clusters"},
+    "--cols": {"nargs": "+", "help": "the numeric fields to cluster by"},
+    "--quoted": {"action": "store_true", "help": "words may stand in CSV quotes"},
+    "--slots": {"type": int, "help": "hash the words into this many features"},
+    "--model": {"help": "a folder to store the centroids and IDF weights in"},
+    "model": {"help": "a folder that text-kmeans --model has filled"},
 }
 
 
@@ -53,16 +58,20 @@ _COMMANDS: dict[str, tuple[Callable[..., DataFrame], str]] = {
     "salary-stats": (survey.run_salary_stats, "input_path output --weeks"),
     "question-coverage": (survey.run_question_coverage, "input_path dictionary_path output"),
     "load": (ingest.run_load, "kind input_path output"),
-    "itemsets": (baskets.run_frequent_itemsets, "input_path support output"),
+    "itemsets": (baskets.run_frequent_itemsets, "input_path support output --quoted"),
     "item-based": (itemcf.run_item_based, "train_path test_path output --neighbours --least-similar"),
     "factorization": (
         _run_factorization,
         "train_path test_path output --rank --iterations --regularisation --seed",
     ),
-    "text-kmeans": (text.run_text_kmeans, "input_path feature clusters iterations output --input-format"),
-    "user-kmeans": (users.run_user_kmeans, "input_path output --k --iterations"),
-    "user-mixture": (users.run_user_mixture, "input_path output --k"),
-    "user-bisecting": (users.run_user_bisecting, "input_path output --k"),
+    "text-kmeans": (
+        text.run_text_kmeans,
+        "input_path feature clusters iterations output --input-format --slots --model",
+    ),
+    "text-assign": (text.run_text_assignment, "input_path model output --input-format"),
+    "user-kmeans": (users.run_user_kmeans, "input_path output --k --iterations --cols"),
+    "user-mixture": (users.run_user_mixture, "input_path output --k --cols"),
+    "user-bisecting": (users.run_user_bisecting, "input_path output --k --cols"),
 }
 
 

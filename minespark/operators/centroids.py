@@ -67,6 +67,11 @@ class Centroids:
     def shared(self) -> Broadcast | None:
         return self.spark.sparkContext.broadcast(self.coordinates) if self.is_small else None
 
+    def release(self) -> None:
+        """Free the broadcast, if there is one. A later pass makes a new one."""
+        if (shared := vars(self).pop("shared", None)) is not None:
+            shared.destroy()
+
     def renumbered(self, clusters: Sequence[int]) -> "Centroids":
         """One clustering made of the given clusters, numbered in that order."""
         number = F.array_position(F.lit(list(clusters)).cast("array<int>"), F.col("cluster")).cast("int") - 1

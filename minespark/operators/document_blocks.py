@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minespark import limits
-from minespark.operators.documents import vocabulary
+from minespark.operators.documents import Idf
 from minespark.sources.scratch import materialize
 
 _PACKED = "ids binary, offsets binary, slots binary, counts binary, terms array<string>"
 
 
-def pack_documents(documents: DataFrame, with_idf: bool) -> DataFrame:
-    """Stored ``documents`` as a stored table of blocks; ``with_idf`` adds each term's IDF weight."""
+def pack_documents(documents: DataFrame, idf: Idf | None) -> DataFrame:
+    """Stored ``documents`` as a stored table of blocks; ``idf`` adds each term's weight."""
     block_tokens = limits.BLOCK_TOKENS.of(documents)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,10 +40,10 @@ def pack_documents(documents: DataFrame, with_idf: bool) -> DataFrame:
 
     blocks = documents.select("review_id", "text").mapInArrow(pack, _PACKED)
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
-    if not with_idf:
+    if idf is None:
         return blocks
-    weights = vocabulary(documents).select("term", "idf")
-    return materialize(with_term_rows(blocks, block_terms(blocks), weights, "idf"), "weighted-blocks")
+    weighted = with_term_rows(blocks, block_terms(blocks), idf.weights, "idf")
+    return materialize(weighted.withColumn("idf_of_unseen", idf.of_unseen), "weighted-blocks")
 
 
 def block_terms(blocks: DataFrame) -> DataFrame:
@@ -71,12 +71,16 @@ class Block:
         self.rows = np.repeat(np.arange(len(self.ids)), np.diff(self.offsets))
         self.values = self.counts.astype(np.float64)
         if "idf" in record.schema.names:
-            delivered = self.delivered("idf")
-            self.values *= delivered["idf"][np.argsort(delivered["slot"])][self.slots]
+            delivered, weights = self.delivered("idf"), np.full(len(self.terms), self.field("idf_of_unseen"))
+            weights[delivered["slot"]] = delivered["idf"]
+            self.values *= weights[self.slots]
         if unit_length:
             lengths = np.sqrt(self.per_document(self.values**2))
             self.values /= np.where(lengths > 0, lengths, 1.0)[self.rows]
 
+    def field(self, name: str):
+        return self._record[name][0].as_py()
+
     def delivered(self, name: str) -> dict[str, np.ndarray]:
         """The columns of what ``with_term_rows`` attached under ``name``."""
         entries = self._record[name][0].values

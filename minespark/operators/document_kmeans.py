@@ -24,6 +24,7 @@ from minespark import limits
 from minespark.functions.numbers import zero_below
 from minespark.operators.centroids import Centroids
 from minespark.operators.document_blocks import Block, block_terms, pack_documents, with_term_rows
+from minespark.operators.documents import Idf
 from minespark.operators.ranking import top_n
 from minespark.session import cached, full_width
 from minespark.sources.scratch import materialize
@@ -39,6 +40,9 @@ NEGLIGIBLE = 1e-6
 # A row with a null term describes its whole cluster: its squared error, its size and its new arrivals.
 _SUMS = "cluster int, term string, total double, documents long, moved long"
 
+# The labels of a pass: stored per block, or, where that would cost more than it saves, the centroids that gave them.
+Assignment = DataFrame | Centroids
+
 
 @dataclass(frozen=True)
 class Iteration:
@@ -48,18 +52,24 @@ class Iteration:
     errors: np.ndarray
     moved: np.ndarray
     centroids: Centroids
+    # What tells the next iteration the labels of this one.
+    assignment: Assignment
 
 
 class DocumentVectors:
-    """The vectors of stored documents, and the passes that k-means makes over them."""
+    """The vectors of stored documents, and the passes that k-means makes over them.
+
+    Weights are learnt from the documents, unless those of an earlier ``idf`` are given.
+    """
 
-    def __init__(self, documents: DataFrame, feature: str = "tf"):
+    def __init__(self, documents: DataFrame, feature: str = "tf", idf: Idf | None = None):
         if feature not in FEATURES:
             raise ValueError(f"feature must be one of {FEATURES}, not {feature!r}")
         self.spark = documents.sparkSession
         self.documents = documents
         self._unit_length = feature == "unit"
-        self._blocks = pack_documents(documents, with_idf=feature != "tf")
+        self.idf = None if feature == "tf" else idf or Idf.fit(documents)
+        self._blocks = pack_documents(documents, self.idf)
         # For distributed centroids, both sides of the two joins are laid out once rather than in every pass.
         width = full_width(documents)
         self._blocks_by_id = self._blocks.repartition(width, "block").sortWithinPartitions("block")
@@ -86,10 +96,12 @@ class DocumentVectors:
     def iterations(self, centroids: Centroids, previous: Centroids | None = None) -> Iterator[Iterator[Iteration]]:
         """The endless iterations from ``centroids``. Once no document moves, they repeat at no cost."""
 
-        def run(current: Centroids, before: Centroids | None) -> Iterator[Iteration]:
+        def run(current: Centroids, before: Assignment | None) -> Iterator[Iteration]:
             while (iteration := self._iterate(current, before)).moved.any():
+                if isinstance(before, Centroids):
+                    before.release()
                 yield iteration
-                current, before = iteration.centroids, current
+                current, before = iteration.centroids, iteration.assignment
             yield from repeat(iteration)
 
         centroids = self._ready_to_move(centroids)
@@ -152,44 +164,60 @@ class DocumentVectors:
         first = self.documents.orderBy(F.sha2(F.concat(F.lit(seed), "text"), 256)).limit(count)
         return [row.review_id for row in first.select("review_id").collect()]
 
-    def _iterate(self, centroids: Centroids, previous: Centroids | None) -> Iteration:
-        rows = self._sums(centroids, previous)
+    def _iterate(self, centroids: Centroids, previous: Assignment | None) -> Iteration:
         if centroids.is_small:
-            rows = rows.toArrow()
+            rows, assignment = self._sums(centroids, previous).toArrow(), centroids
             clusters, changes = rows.filter(pc.field("term").is_null()), rows.drop_null().drop_columns("moved")
         else:
-            rows = materialize(rows, "cluster-changes")
+            rows = materialize(self._sums(centroids, previous, with_labels=True), "cluster-changes")
+            assignment = rows.select("block", "labels").dropna()
+            rows = rows.where("block IS NULL").drop("block", "labels")
             clusters, changes = rows.where("term IS NULL").toArrow(), rows.dropna().drop("moved")
         clusters = clusters.sort_by("cluster")
         sizes, errors, moved = (clusters[name].to_numpy() for name in ("documents", "total", "moved"))
-        return Iteration(sizes, errors, moved, centroids.moved(changes, sizes))
+        return Iteration(sizes, errors, moved, centroids.moved(changes, sizes), assignment)
 
-    def _sums(self, centroids: Centroids, previous: Centroids | None, raw_counts: bool = False) -> DataFrame:
+    def _sums(
+        self, centroids: Centroids, previous: Assignment | None, raw_counts: bool = False, with_labels: bool = False
+    ) -> DataFrame:
         """What an assignment adds to the centroids' sums, or the sums in full if the centroids carry none.
 
-        Labels are never stored: those of the iteration before follow from the ``previous`` centroids.
+        ``with_labels`` adds one row per ``block`` that holds nothing but its ``labels``.
         """
-        spans, in_full = centroids.spans, centroids.sums is None
+        spans, in_full, is_stored = centroids.spans, centroids.sums is None, isinstance(previous, DataFrame)
 
         def add(block: Block, distances: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            amounts, pieces = block.counts if raw_counts else block.values, []
-            for span in spans:
+            amounts, pieces, all_labels = block.counts if raw_counts else block.values, [], []
+            for number, span in enumerate(spans):
                 (labels, errors), *earlier = (_nearest(matrix[:, span]) for matrix in distances)
-                labels_before = earlier[0][0] if earlier else np.full(len(labels), -1)
+                if is_stored:
+                    labels_before = np.frombuffer(block.field("labels")[number], np.int32)
+                else:
+                    labels_before = earlier[0][0] if earlier else np.full(len(labels), -1)
+                all_labels.append(labels.tobytes())
                 for label, cluster in enumerate(range(span.start, span.stop)):
                     now, before = labels == label, labels_before == label
                     signs = now.astype(np.int8) - (0 if in_full else before)
                     pieces.append(_term_sums(block, amounts, cluster, signs))
                     figures = cluster, None, errors[now].sum(), now.sum(), (now & ~before).sum()
                     pieces.append(pa.record_batch([[figure] for figure in figures], schema=pieces[0].schema))
-            yield pa.concat_batches(pieces)
-
-        partial = self._scan([centroids, previous] if previous else [centroids], add, _SUMS)
-        return partial.groupBy("cluster", "term").sum("total", "documents", "moved").toDF(*partial.columns)
-
-    def _scan(self, models: list[Centroids], work: Callable, schema: str) -> DataFrame:
+            tables = [pa.Table.from_batches(pieces)]
+            if with_labels:
+                tables.append(pa.table({"block": [block.field("block")], "labels": [all_labels]}))
+            yield from pa.concat_tables(tables, promote_options="default").combine_chunks().to_batches()
+
+        models = [centroids, previous] if isinstance(previous, Centroids) else [centroids]
+        schema = _SUMS + ", block long, labels array<binary>" * with_labels
+        partial = self._scan(models, add, schema, previous if is_stored else None)
+        amounts = ["total", "documents", "moved"]
+        keys = [name for name in partial.columns if name not in amounts]
+        return partial.groupBy(keys).sum(*amounts).toDF(*keys, *amounts)
+
+    def _scan(self, models: list[Centroids], work: Callable, schema: str, labels: DataFrame | None = None) -> DataFrame:
         """Call ``work(block, distances)`` on every block, with a documents-by-clusters matrix per model."""
         blocks = self._blocks if all(model.is_small for model in models) else self._blocks_by_id
+        if labels is not None:
+            blocks = blocks.join(labels.hint("merge"), "block")
         for number, model in enumerate(models):
             if not model.is_small:
                 blocks = with_term_rows(blocks, self._terms, model.table, f"model_{number}")

@@ -3,6 +3,8 @@
 *Documents* are (review_id, text, copies), where ``text`` is the tokens joined by single spaces.
 """
 
+from dataclasses import dataclass
+
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,10 +51,27 @@ def vocabulary(documents: DataFrame) -> DataFrame:
     return counts.withColumn("idf", inverse_frequency(F.col("documents"), documents.count()))
 
 
+@dataclass(frozen=True)
+class Idf:
+    """The ``weights`` (term, idf) learnt from so many ``documents``, which can weigh later texts too."""
+
+    weights: DataFrame
+    documents: int
+
+    @classmethod
+    def fit(cls, documents: DataFrame) -> "Idf":
+        return cls(vocabulary(documents).select("term", "idf"), documents.count())
+
+    @property
+    def of_unseen(self) -> Column:
+        """The weight of a term that none of the documents held."""
+        return inverse_frequency(F.lit(0), self.documents)
+
+
 def tf_idf(documents: DataFrame) -> DataFrame:
     """(review_id, term, tf, tfidf) of stored documents; nothing is normalised or cut off."""
     weights = materialize(vocabulary(documents).select("term", "idf"), "idf")
-    weighted = lookup(term_counts(documents), weights, "term")
+    weighted = lookup(materialize(term_counts(documents), "term-counts"), weights, "term")
     return weighted.select("review_id", "term", "tf", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 
@@ -68,6 +87,19 @@ def hashed_counts(documents: DataFrame, slots: int = HASH_SLOTS) -> DataFrame:
     )
 
 
+def hashed_documents(documents: DataFrame, slots: int) -> DataFrame:
+    """(review_id, text) with each token replaced by the number of its slot, for weighting and clustering."""
+    runs = F.zip_with("slots", "counts", lambda slot, count: F.array_repeat(slot.cast("string"), count))
+    return hashed_counts(documents, slots).select("review_id", F.array_join(F.flatten(runs), " ").alias("text"))
+
+
+def top_terms(documents: DataFrame, n: int) -> DataFrame:
+    """(cluster, terms): the ``n`` most frequent tokens of the documents of each ``cluster``."""
+    counts = documents.select("cluster", F.explode(tokens()).alias("term")).groupBy("cluster", "term").count()
+    best = top_n(counts, ["cluster"], [F.desc("count"), "term"], n)
+    return best.groupBy("cluster").agg(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"].alias("terms"))
+
+
 def distinctive_terms(texts: DataFrame, key: str, n: int) -> DataFrame:
     """The ``n`` terms of highest TF-IDF for each ``key``, whose texts are pooled as one document."""
     terms = spread(texts.where(F.col(key).isNotNull())).select(key, F.explode(tokenize(F.col("text"))).alias("term"))
@@ -85,6 +117,7 @@ def top_word_pairs(documents: DataFrame, n: int, min_support: int) -> DataFrame:
     set a bar, and only the words that reach that bar are paired in the exact second pass.
     """
     words = documents.select("review_id", "cluster", F.explode(F.array_distinct(tokens())).alias("term"))
+    words = materialize(words, "words")
     reach = words.groupBy("cluster", "term").count().where(F.col("count") >= min_support)
     reach = materialize(reach, "cluster-terms")
 

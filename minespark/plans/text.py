@@ -16,9 +16,10 @@ from minespark.operators import documents
 from minespark.operators.centroids import Centroids
 from minespark.operators.document_kmeans import DEFAULT_SEED, DocumentVectors
 from minespark.operators.ranking import top_n
+from minespark.operators.text_model import TextModel
 from minespark.sources.files import read_documents
 from minespark.sources.reports import write_json_report
-from minespark.sources.scratch import materialize, new_folder
+from minespark.sources.scratch import frees_scratch, materialize, new_folder
 from minespark.sources.store import TableStore
 from minespark.sources.tables import read_table, small_table, table_path, write_table
 
@@ -29,6 +30,7 @@ TOPIC_STARTS = 3
 INPUT_FORMATS = ("text", "parquet")
 
 
+@frees_scratch
 def run_text_kmeans(
     spark: SparkSession,
     input_path: str,
@@ -37,16 +39,26 @@ def run_text_kmeans(
     iterations: int,
     output: str,
     input_format: str = "text",
+    slots: int | None = None,
+    model: str | None = None,
 ) -> DataFrame:
     """Cluster documents by their 'tf' or 'tfidf' vectors; write sizes, errors and top terms as one JSON report.
 
-    The input is text with one document per line, or Parquet with ``review_id`` and ``text``.
+    The input is text with one document per line, or Parquet with ``review_id`` and ``text``. With ``slots``, words
+    are hashed into that many features, which bounds the model. It is stored in the folder ``model``, if one is named.
     """
-    if input_format not in INPUT_FORMATS:
-        raise ValueError(f"input_format must be one of {INPUT_FORMATS}, not {input_format!r}")
-    texts = read_documents(spark, input_path) if input_format == "text" else spark.read.parquet(input_path)
-    vectors = DocumentVectors(materialize(documents.distinct_documents(texts), "documents"), feature)
-    summary = materialize(vectors.report(vectors.fit([clusters], iterations), TOP_TERMS), "clusters")
+    distinct = materialize(documents.distinct_documents(_texts(spark, input_path, input_format)), "documents")
+    featured = materialize(documents.hashed_documents(distinct, slots), "hashed-documents") if slots else distinct
+    vectors = DocumentVectors(featured, feature)
+    centroids = vectors.fit([clusters], iterations)
+    if model:
+        TextModel(centroids, feature, vectors.idf, slots).save(TableStore(spark, model))
+    summary = vectors.report(centroids, TOP_TERMS)
+    if slots:
+        words = documents.top_terms(distinct.join(vectors.assign(centroids), "review_id"), TOP_TERMS)
+        worded = summary.drop("terms").join(words, "cluster", "left")
+        summary = worded.withColumn("terms", F.coalesce("terms", F.array())).select(summary.columns)
+    summary = materialize(summary, "clusters")
 
     entry = F.struct(F.col("cluster").alias("id"), "size", "error", "terms")
     report = summary.agg(
@@ -58,6 +70,14 @@ def run_text_kmeans(
     return summary
 
 
+@frees_scratch
+def run_text_assignment(
+    spark: SparkSession, input_path: str, model: str, output: str, input_format: str = "text"
+) -> DataFrame:
+    """Assign new documents to the clusters of a stored model, under its own weights; write them as a table."""
+    return write_table(TextModel.load(TableStore(spark, model)).assign(_texts(spark, input_path, input_format)), output)
+
+
 def text_kmeans_tf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cluster the reviews by word counts and write the JSON report."""
     return _cluster_reviews(spark, data_dir, "tf", output)
@@ -187,6 +207,12 @@ def _topics(vectors: DocumentVectors) -> Centroids:
     return tries.renumbered((best.start + np.argsort(-final.sizes[best], kind="stable")).tolist())
 
 
+def _texts(spark: SparkSession, path: str, input_format: str) -> DataFrame:
+    if input_format not in INPUT_FORMATS:
+        raise ValueError(f"input_format must be one of {INPUT_FORMATS}, not {input_format!r}")
+    return read_documents(spark, path) if input_format == "text" else spark.read.parquet(path)
+
+
 def _cluster_reviews(spark: SparkSession, data_dir: str, feature: str, output: str | None) -> DataFrame:
     reviews, output = table_path(data_dir, "review_texts"), output or new_folder(spark, "cluster-report")
     return run_text_kmeans(spark, reviews, feature, CLUSTERS, ITERATIONS, output, input_format="parquet")

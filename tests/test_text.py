@@ -200,3 +200,16 @@ def test_the_best_word_pairs_of_each_cluster_equal_brute_force(spark, data_dir,
         best = sorted((-count, pair) for pair, count in counts.items() if count >= 2)[:10]
         expected += [(cluster, rank, *pair, -n, -n / len(members)) for rank, (n, pair) in enumerate(best, 1)]
     assert_same_rows(text.text_cluster_word_pairs(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("slots", [None, 1 << 20])
+def test_a_stored_model_weighs_new_texts_by_its_own_idf(spark, tmp_path, slots):
+    (tmp_path / "old").write_text("the tea tea\nthe car\n")
+    (tmp_path / "new").write_text("tea the\ncar unseen\n \n")
+    model = f"{tmp_path}/model"
+    report = text.run_text_kmeans(spark, f"{tmp_path}/old", "tfidf", 2, 3, f"{tmp_path}/a", slots=slots, model=model)
+    cluster = {row.terms[0]: row.cluster for row in report.collect()}
+    assigned = text.run_text_assignment(spark, f"{tmp_path}/new", model, f"{tmp_path}/b")
+    # Of two documents, a word in one weighs ln(3 / 2), one in both 0, and one in neither ln(3).
+    expected = [(0, cluster["tea"], np.log(1.5) ** 2), (1, cluster["car"], np.log(3) ** 2), (2, None, None)]
+    assert_same_rows(assigned, expected)
