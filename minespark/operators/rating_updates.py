@@ -20,7 +20,7 @@ def initial_ratings(ratings: DataFrame) -> Upsert:
 
 
 class Revision:
-    """What a feed does to the stored ratings. The table is scanned, but only touched rows go any further."""
+    """What a feed does to the stored ratings. Only the buckets of its users are read."""
 
     def __init__(self, store: TableStore, feed: DataFrame):
         self._store = store

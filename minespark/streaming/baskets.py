@@ -1,31 +1,22 @@
-"""Frequent itemsets that stay current while basket rows arrive."""
+"""Frequent word pairs that stay current while basket rows arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from minespark.operators.baskets import Baskets, Support
-from minespark.operators.itemset_updates import absorb_delivery
+from minespark.operators.pair_updates import PAIRS, absorb_rows
 from minespark.plans.baskets import word_baskets
 from minespark.sources.scratch import new_folder
 from minespark.sources.store import TableStore
 from minespark.sources.tables import stream_table
-from minespark.streaming.runner import maintain
+from minespark.streaming.runner import maintain, settled
 
 PAIR_SUPPORT = Support(share=0.01, at_least=2)
 
 
-def maintain_itemsets(
-    arriving: Baskets, store: TableStore, support: Support, max_size: int | None = None, every: str | None = None
-) -> StreamingQuery:
-    """Keep ``baskets`` and their frequent ``itemsets``. A basket's rows may be spread over any batches.
-
-    Only frequent sets are stored. One that becomes frequent later gets its exact support from the stored rows.
-    """
-
-    def update(batch: DataFrame) -> dict:
-        return absorb_delivery(store, Baskets(batch), support, max_size).changes
-
-    return maintain(arriving.rows, store, update, every=every)
+def maintain_pairs(arriving: Baskets, store: TableStore, support: Support, every: str | None = None) -> StreamingQuery:
+    """Keep the frequent ``pairs`` with their exact supports. A basket's rows may be spread over any batches."""
+    return maintain(arriving.rows, store, lambda batch: absorb_rows(store, settled(batch, store), support), every=every)
 
 
 def stream_frequent_pairs(
@@ -33,6 +24,5 @@ def stream_frequent_pairs(
 ) -> DataFrame:
     """The word pairs that 1% of the streamed reviews share, with their exact support."""
     store = TableStore(spark, output or new_folder(spark, "frequent-pairs"))
-    arriving = word_baskets(stream_table(spark, data_dir, "review_words"))
-    maintain_itemsets(arriving, store, support, max_size=2).awaitTermination()
-    return store.read("itemsets").where("size = 2").selectExpr("items[0] AS word_a", "items[1] AS word_b", "support")
+    maintain_pairs(word_baskets(stream_table(spark, data_dir, "review_words")), store, support).awaitTermination()
+    return store.read_or_empty("pairs", PAIRS).toDF("word_a", "word_b", "support")

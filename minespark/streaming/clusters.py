@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from minespark.functions.text import has_token, single_spaced
-from minespark.operators.centroids import Centroids
-from minespark.operators.document_kmeans import DocumentVectors
 from minespark.operators.kmeans import Points, fit_kmeans
+from minespark.operators.text_model import TextModel
 from minespark.plans.text import text_kmeans_centroids
 from minespark.plans.users import KMEANS_CLUSTERS
 from minespark.sources.scratch import new_folder
@@ -15,20 +13,14 @@ from minespark.sources.store import Append, Replace, TableStore
 from minespark.sources.tables import small_table, stream_table
 from minespark.streaming.runner import maintain
 
+_CENTRES = "cluster int, centre double, users bigint, total_users bigint"
+
 
 def maintain_review_clusters(
-    reviews: DataFrame, centroids: Centroids, store: TableStore, every: str | None = None
+    reviews: DataFrame, model: TextModel, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Append each review's nearest word-count centroid to ``assignments``; null for a text without tokens."""
-
-    def update(batch: DataFrame) -> dict:
-        text = F.col("text")
-        documents = batch.where(has_token(text)).withColumn("text", single_spaced(text))
-        assigned = DocumentVectors(documents).assign(centroids)
-        unassigned = batch.where(~has_token(text)).select("review_id")
-        return {"assignments": Append(assigned.unionByName(unassigned, allowMissingColumns=True))}
-
-    return maintain(reviews, store, update, every=every)
+    """Append each review's nearest centroid to ``assignments``; null for a text without tokens."""
+    return maintain(reviews, store, lambda batch: {"assignments": Append(model.assign(batch))}, every=every)
 
 
 def maintain_user_centres(
@@ -48,8 +40,7 @@ def maintain_user_centres(
         clusters = sorted(fit_kmeans(points, k).summary(points).select("mean", "size").collect())
         total = sum(cluster.size for cluster in clusters)
         rows = ((number, *cluster, total) for number, cluster in enumerate(clusters))
-        schema = "cluster int, centre double, users bigint, total_users bigint"
-        return {"centres": Replace(small_table(store.spark, rows, schema))}
+        return {"centres": Replace(small_table(store.spark, rows, _CENTRES))}
 
     return maintain(profiles, store, update, every=every)
 
@@ -62,13 +53,13 @@ def stream_review_clusters(
     model = model or f"{store.path}/model"
     if "centroids" not in TableStore(spark, model):
         text_kmeans_centroids(spark, data_dir, model)
-    centroids = Centroids.load(TableStore(spark, model))
-    maintain_review_clusters(stream_table(spark, data_dir, "review_texts"), centroids, store).awaitTermination()
-    return store.read("assignments")
+    fitted = TextModel.load(TableStore(spark, model))
+    maintain_review_clusters(stream_table(spark, data_dir, "review_texts"), fitted, store).awaitTermination()
+    return store.read_or_empty("assignments", "review_id bigint, cluster int, sq_distance double")
 
 
 def stream_user_kmeans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Three review-count centres learnt from the streamed profiles, with the users each has absorbed."""
     store = TableStore(spark, output or new_folder(spark, "user-centres"))
     maintain_user_centres(stream_table(spark, data_dir, "user_profiles"), store).awaitTermination()
-    return store.read("centres")
+    return store.read_or_empty("centres", _CENTRES)

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from minespark.functions.ratings import PAIR
 from minespark.operators import itemcf
 from minespark.operators.evaluation import absolute_error
-from minespark.operators.ratings import current_ratings, mean_tables
+from minespark.operators.ratings import mean_tables
+from minespark.plans.ratings import training_ratings
 from minespark.sources.scratch import materialize, new_folder
 from minespark.sources.store import Append, Replace, TableStore
-from minespark.sources.tables import read_table, stream_table
+from minespark.sources.tables import stream_table
 from minespark.streaming.ratings import counted_events
 from minespark.streaming.runner import maintain, settled
 
@@ -17,14 +19,25 @@ from minespark.streaming.runner import maintain, settled
 COLD_BASES = ("business", "default")
 
 
+def seed_model(ratings: DataFrame, store: TableStore) -> None:
+    """Store what predictions need, each table divided by the key that a batch looks it up with."""
+    means = {f"means_by_{key}": Replace(table, key) for key, table in mean_tables(ratings).items()}
+    store.commit(histories=Replace(ratings, "user_id"), raters=Replace(ratings.select(*PAIR), "business_id"), **means)
+
+
 def maintain_prediction_errors(feed: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
-    """Score each event once from the store's ``model_ratings``; keep ``predictions`` and their sums by ``days``."""
-    ratings = store.read("model_ratings")
-    histories = itemcf.user_histories(ratings)
-    means = {key: materialize(table, "means") for key, table in mean_tables(ratings).items()}
+    """Score each event once from a store that ``seed_model`` has filled; keep ``predictions`` and sums by ``days``.
+
+    A batch reads only the histories of its own users and of those who rated its businesses.
+    """
 
     def update(batch: DataFrame) -> dict:
-        predicted = itemcf.predict(histories, settled(batch, store), means=means).drop("neighbours")
+        events = settled(batch, store)
+        raters = store.read("raters", matching=events.select("business_id")).select("user_id")
+        users = materialize(raters.union(events.select("user_id")).distinct(), "touched-users")
+        histories = itemcf.user_histories(materialize(store.read("histories", matching=users), "histories"))
+        means = {key: store.read(f"means_by_{key}", matching=events.select(key)) for key in PAIR}
+        predicted = itemcf.predict(histories, events, means=means).drop("neighbours")
         predicted = materialize(predicted, "predictions")
         amounts = predicted.select(
             "day",
@@ -43,8 +56,9 @@ def maintain_prediction_errors(feed: DataFrame, store: TableStore, every: str |
 def stream_prediction_errors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per UTC day: the feed's events, how many were cold starts, and the RMSE of the training file's model."""
     store = TableStore(spark, output or new_folder(spark, "prediction-errors"))
-    if "model_ratings" not in store:
-        store.commit(model_ratings=Replace(current_ratings(read_table(spark, data_dir, "ratings_train"))))
+    if "histories" not in store:
+        seed_model(training_ratings(spark, data_dir), store)
     maintain_prediction_errors(stream_table(spark, data_dir, "rating_feed"), store).awaitTermination()
     rmse = F.sqrt(F.col("squared_error") / F.col("scored")).alias("rmse")
-    return store.read("days").select("day", "scored", "cold", rmse)
+    days = store.read_or_empty("days", "day date, scored bigint, cold bigint, squared_error double")
+    return days.select("day", "scored", "cold", rmse)

@@ -1,7 +1,7 @@
 """Tables that stay current while rating events arrive late, twice or out of order.
 
-No event is ever too late, so these streams set no watermark and their state grows with the keys seen. On a
-cluster, keep it on disk with Spark's RocksDB state store.
+No event is ever too late, so these streams set no watermark and their state grows with the keys seen. It is
+therefore kept on disk, in Spark's RocksDB state store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,7 +75,8 @@ def stream_latest_ratings(spark: SparkSession, data_dir: str, output: str | None
         maintain_latest_ratings(feed, store).awaitTermination()
     finally:
         quarantine.awaitTermination()
-    return store.read("ratings")
+    schema = "user_id string, business_id string, event_id bigint, stars double, rated_at timestamp"
+    return store.read_or_empty("ratings", schema)
 
 
 def stream_business_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -91,7 +92,7 @@ def stream_daily_ratings(spark: SparkSession, data_dir: str, output: str | None
     """The feed's events and their mean stars per business and UTC day of rating."""
     store = TableStore(spark, output or new_folder(spark, "daily-ratings"))
     maintain_daily_ratings(stream_table(spark, data_dir, "rating_feed"), store).awaitTermination()
-    return store.read("days")
+    return store.read_or_empty("days", "business_id string, day date, events bigint, mean_stars double")
 
 
 def _signed(ratings: DataFrame, stars: str, sign: int) -> DataFrame:

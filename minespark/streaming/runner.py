@@ -13,6 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from minespark.sources.scratch import new_folder, scratch_scope
 from minespark.sources.store import TableStore
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def maintain(
     stream: DataFrame,
@@ -24,7 +27,8 @@ def maintain(
     """Commit ``update(batch)``, the arguments of ``TableStore.commit``, for each batch.
 
     The batch's number is part of the same commit and the stream's progress lives in the store's folder. So a
-    batch that Spark repeats after a stop is recognised and not applied twice.
+    batch that Spark repeats after a stop is recognised and not applied twice. Streaming state is kept on disk,
+    unless the session names a state store of its own.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -38,6 +42,8 @@ def maintain(
         with scratch_scope(store.spark):
             store.commit(**update(batch), batch_id=batch_id)
 
+    if store.spark.conf.get(STATE_STORE, None) is None:
+        store.spark.conf.set(STATE_STORE, ON_DISK)
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
     return triggered(writer, every).start(checkpointLocation=f"{store.path}/_progress")
 

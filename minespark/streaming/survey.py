@@ -23,4 +23,5 @@ def stream_salary_stats(spark: SparkSession, data_dir: str, output: str | None =
     """Count, minimum, maximum and mean annual salary per country over the streamed responses."""
     store = TableStore(spark, output or new_folder(spark, "salary-stats"))
     maintain_salary_stats(stream_table(spark, data_dir, "survey_responses"), store).awaitTermination()
-    return store.read("stats")
+    schema = "country string, responses bigint, min_salary bigint, max_salary bigint, avg_salary double"
+    return store.read_or_empty("stats", schema)

@@ -2,12 +2,14 @@
 
 from contextlib import suppress
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from minespark import limits
 from minespark.plans.ratings_sql import EVENTS, MERGED_RATINGS
 from minespark.plans.text import text_kmeans_centroids
 from minespark.sources import filesystem
@@ -19,6 +21,7 @@ from tests.support import (
     add_file,
     assert_matches_sql,
     assert_same_rows,
+    moment,
     select,
     write_odd_ratings,
     write_odd_texts,
@@ -91,6 +94,68 @@ def test_a_running_stream_absorbs_files_one_batch_at_a_time(spark, tmp_path, mon
     assert_matches_sql(store.read("days"), data_dir, results_sql.DAILY_RATINGS)
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(job, table) for job, table, _ in STREAMS]
+    + [(clusters.stream_user_kmeans, "user_profiles"), (clusters.stream_review_clusters, "review_texts")],
+)
+def test_a_folder_without_files_gives_an_empty_table_of_the_usual_types(spark, data_dir, tmp_path, job, table):
+    write_rows(tmp_path, "ratings_train", [])
+    (tmp_path / f"{table}.parquet").mkdir()
+    empty = job(spark, str(tmp_path))
+    assert empty.isEmpty()
+    add_file(tmp_path, table, pq.read_table(Path(data_dir, f"{table}.parquet")).slice(0, 20))
+    assert empty.dtypes == job(spark, str(tmp_path)).dtypes
+
+
+def test_state_is_kept_on_disk(spark, tmp_path):
+    ratings.stream_daily_ratings(spark, write_odd_ratings(tmp_path), f"{tmp_path}/store")
+    kinds = {file.suffix for file in Path(tmp_path, "store/_progress/state").rglob("*")}
+    assert ".zip" in kinds and ".delta" not in kinds
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        baskets.stream_frequent_pairs,
+        predictions.stream_prediction_errors,
+        ratings.stream_business_means,
+        factors.stream_als_refresh,
+    ],
+)
+def test_a_batch_of_five_rows_opens_little_of_the_stored_tables(spark, tmp_path, configure, monkeypatch, job):
+    def deliver(first: int) -> None:
+        write_rows(tmp_path, "review_words", [(7, f"w{n}") for n in range(first, first + 5)])
+        write_rows(tmp_path, "rating_feed", [(n, "u7", "b3", 4.0, moment(n)) for n in range(first, first + 5)])
+
+    configure(limits.BUCKET_BYTES, 8000)
+    write_rows(tmp_path, "review_words", [(n // 4, f"w{n % 17}") for n in range(60_000)])
+    write_rows(tmp_path, "ratings_train", [(n, f"u{n // 4}", f"b{n % 19_997}", 1.0 + n % 5) for n in range(60_000)])
+    deliver(0)
+    job(spark, str(tmp_path), f"{tmp_path}/store")
+    deliver(5)
+    read, version, reads = TableStore.read, TableStore(spark, tmp_path / "store").version, []
+
+    def watched(store: TableStore, *arguments, **options):
+        rows = read(store, *arguments, **options)
+        if store.version == version:
+            opened = [urlparse(file).path for file in rows.inputFiles() if "/store/" in file]
+            reads.append((sum(pq.read_metadata(file).num_rows for file in opened), rows.count()))
+        return rows
+
+    monkeypatch.setattr(TableStore, "read", watched)
+    job(spark, str(tmp_path), f"{tmp_path}/store")
+    assert reads and all(opened <= 10_000 and passed_on <= 200 for opened, passed_on in reads)
+
+
+def test_a_pair_that_was_rare_at_first_gets_its_whole_support(spark, tmp_path):
+    early = [(0, "late"), (0, "comer"), (1, "late"), *((n, "usual") for n in range(500))]
+    for rows in (early, [(1, "comer")], [(n, word) for n in range(2, 6) for word in ("late", "comer")], [(9, "late")]):
+        write_rows(tmp_path, "review_words", rows)
+        found = baskets.stream_frequent_pairs(spark, str(tmp_path), f"{tmp_path}/store")
+    assert_same_rows(found, [("comer", "late", 6), ("comer", "usual", 6), ("late", "usual", 7)])
+
+
 def test_a_store_that_is_ahead_of_its_stream_is_refused(spark, data_dir, tmp_path):
     TableStore(spark, tmp_path).commit(batch_id=3)
     with pytest.raises(StreamingQueryException, match="ahead of its stream"):
