@@ -6,9 +6,6 @@ tallies them.
 
 import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +16,6 @@ from minespark.operators.skew import fan_out, lookup
 from minespark.session import full_width
 from minespark.sources.scratch import materialize
 
-# Ratings whose votes are tallied in one numpy call.
-RATINGS_PER_TALLY = 2000
-
 
 def recommend(histories: Groups, neighbours: DataFrame, n: int) -> DataFrame:
     """Each user's ``n`` best unrated businesses, by the sum of weight times stars over those that list them."""
@@ -30,50 +24,18 @@ def recommend(histories: Groups, neighbours: DataFrame, n: int) -> DataFrame:
     itself = F.struct(F.col("business_id").alias("candidate"), F.lit(-math.inf).alias("weight"))
     lists = neighbours.groupBy("business_id").agg(F.array_append(F.collect_list(entry), itself).alias("listed"))
     lists = materialize(lists, "neighbour-lists")
-    found = _tally_short_histories(histories.short.rows, lists, n)
+    # A short history's lists are brought to one task. The votes of a long one are spread by candidate.
+    found = _tally(lookup(histories.short.rows, lists, "business_id").repartition(full_width(lists), "user_id"), n)
     if histories.has_long:
-        found = found.unionByName(_tally_long_histories(histories.long.rows, lists, n))
+        found = found.unionByName(_tally(fan_out(histories.long.rows, lists, "business_id"), n))
     return found
 
 
-def _tally_short_histories(ratings: DataFrame, lists: DataFrame, n: int) -> DataFrame:
-    """Users are hashed into batches of bounded size, which numpy tallies far faster than a row-wise sort."""
-    batches = max(1, math.ceil(ratings.count() / RATINGS_PER_TALLY))
-    batch = F.pmod(F.xxhash64("user_id"), F.lit(batches)).alias("batch")
-    ballots = lookup(ratings, lists, "business_id").select(batch, "user_id", "stars", "listed")
-    grouped = ballots.repartition(full_width(ratings), "batch").groupBy("batch")
-    schema = "user_id string, rank int, business_id string, score double"
-    return grouped.applyInArrow(lambda table: _winners(table, n), schema)
-
-
-def _tally_long_histories(ratings: DataFrame, lists: DataFrame, n: int) -> DataFrame:
-    """The votes of a long history are spread over the cluster by candidate."""
-    votes = fan_out(ratings, lists, "business_id").select("user_id", "stars", F.inline("listed"))
+def _tally(ballots: DataFrame, n: int) -> DataFrame:
+    votes = ballots.select("user_id", "stars", F.inline("listed"))
     totals = votes.groupBy("user_id", "candidate").agg(F.sum(F.col("weight") * F.col("stars")).alias("sum"))
     scores = totals.where("sum > 0").select(
         "user_id", F.col("candidate").alias("business_id"), nine_decimals(F.col("sum")).alias("score")
     )
-    return top_n(scores, ["user_id"], [F.desc("score"), "business_id"], n)
-
-
-def _winners(ballots: pa.Table, n: int) -> pa.Table:
-    listed = ballots["listed"].combine_chunks()
-    voter, (named, weights) = pc.list_parent_indices(listed).to_numpy(), listed.flatten().flatten()
-    users, candidates = ballots["user_id"].combine_chunks().dictionary_encode(), named.dictionary_encode()
-    # Cells are numbered in id order and the sort below is stable, so equal scores go to the smaller id.
-    by_id = pc.sort_indices(candidates.dictionary).to_numpy()
-    column = np.argsort(by_id)[candidates.indices.to_numpy()]
-    cells, cell_of_vote = np.unique_inverse(users.indices.to_numpy()[voter] * np.int64(len(by_id)) + column)
-    sums = np.bincount(cell_of_vote, weights.to_numpy() * ballots["stars"].to_numpy()[voter])
-    (user, candidate), scores = np.divmod(cells[sums > 0], len(by_id)), np.floor(sums[sums > 0] * 1e9 + 0.5) / 1e9
-
-    ranks = np.arange(1, len(user) + 1) - np.searchsorted(user, user)
-    best = np.lexsort((-scores, user))[ranks <= n]
-    return pa.table(
-        {
-            "user_id": users.dictionary.take(user[best]),
-            "rank": ranks[ranks <= n].astype(np.int32),
-            "business_id": candidates.dictionary.take(by_id[candidate[best]]),
-            "score": scores[best],
-        }
-    )
+    best = top_n(scores, ["user_id"], [F.desc("score"), "business_id"], n)
+    return best.select("user_id", "rank", "business_id", "score")
