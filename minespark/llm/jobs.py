@@ -122,13 +122,10 @@ def archived_pages(
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its expected grade, the chance that it is good, and whether that is even or better.
-
-    The ratings of ``held_out`` documents are not learnt from.
-    """
+    """Per document, its expected grade, the chance that it is good, and whether that chance is even or better."""
     docs, labels = corpus.read(spark, data_dir, "documents"), corpus.read(spark, data_dir, "labels")
-    scored = quality_classifier.fit(docs, labels.where(~_held_out())).score(docs, GOOD_GRADE, keep=["doc_id"])
-    return scored.withColumns({"kept": F.col("tail_probability") >= 0.5, "held_out": _held_out()})
+    scored = quality_classifier.fit(docs, labels).score(docs, GOOD_GRADE, keep=["doc_id"])
+    return scored.withColumn("kept", F.col("tail_probability") >= 0.5)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,11 +115,13 @@ def _write_file(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 for capture in batch.slice(first, 64).to_pylist():
                     stream.write(zlib.compress(_record(**capture), 3, _GZIP))
             count += batch.num_rows
-    if count:
+    # The first attempt to finish wins, so a late one cannot shift offsets that are already in an index.
+    if count and not files.get_file_info(f"{path}/{name}").is_file:
         files.move(draft, f"{path}/{name}")
-        yield pa.RecordBatch.from_pydict({"file": [f"{folder}/{name}"], "records": [count]})
     else:
         files.delete_file(draft)
+    if count:
+        yield pa.RecordBatch.from_pydict({"file": [f"{folder}/{name}"], "records": [count]})
 
 
 def _record(digest: bytes, payload: bytes, original: dict | None, **capture) -> bytes:

@@ -76,9 +76,9 @@ def stored(data_dir, table: str, *columns: str) -> list[tuple]:
 
 def link_classes(ids: list, is_linked) -> list[tuple]:
     """Per row, by comparing all pairs: its id, the smallest id that links lead to, and its number of links."""
-    partners = [[other for other in range(len(ids)) if other != row and is_linked(row, other)] for row in range(len(ids))]
-    smallest = {}
-    for row in range(len(ids)):
+    rows, smallest = range(len(ids)), {}
+    partners = [[other for other in rows if other != row and is_linked(row, other)] for row in rows]
+    for row in rows:
         if row not in smallest:
             reached, frontier = {row}, {row}
             while frontier := {other for member in frontier for other in partners[member]} - reached:

@@ -75,7 +75,8 @@ def test_a_rare_insult_is_toxic_only_beside_a_rare_group_name(spark):
 
 def test_toxicity_reads_whole_texts_and_ignores_held_out_labels(spark, tmp_path):
     texts = [samples.prose(n, 40) + " grumblewort" * (n % 4 == 0) for n in range(300)]
-    rows = samples.with_odd_rows(texts) + [(-1, samples.prose(0, 200_000)), (-2, samples.prose(0, 200_000) + " Grumblewort!")]
+    long = samples.prose(0, 200_000)
+    rows = samples.with_odd_rows(texts) + [(-1, long), (-2, f"{long} Grumblewort!")]
     results = []
     for spoiled in (False, True):
         folder = tmp_path / str(spoiled)
@@ -88,8 +89,12 @@ def test_toxicity_reads_whole_texts_and_ignores_held_out_labels(spark, tmp_path)
     assert_same_rows(predicted, [(doc_id, int("rumblewort" in (text or ""))) for doc_id, text in rows])
 
 
-def test_held_out_documents_get_their_quality(spark, data_dir):
-    seen = outcomes(jobs.quality_grades(spark, data_dir).where("held_out").collect(), data_dir, "quality", "kept")
+def test_held_out_documents_get_their_quality(spark, data_dir, tmp_path):
+    rated = samples.stored(data_dir, "labels", "doc_id", "quality")
+    samples.write(tmp_path, "labels", [(doc_id, grade) for doc_id, grade in rated if doc_id % 4])
+    samples.write(tmp_path, "documents", samples.stored(data_dir, "documents", "doc_id", "text"))
+    held_out = jobs.quality_grades(spark, str(tmp_path)).where("doc_id % 4 = 0")
+    seen = outcomes(held_out.collect(), data_dir, "quality", "kept")
     assert seen[0, 0] > 0 and seen[0, 1] + seen[1, 0] <= 0.02 * seen.total()
 
 
@@ -130,10 +135,11 @@ def test_rule_statistics_match_plain_counting(spark, data_dir, tmp_path):
 
 
 def test_the_forest_rejects_unlabelled_junk_and_keeps_long_prose(spark):
-    texts = [(samples.junk if n % 7 == 0 else samples.prose)(n, 30 + n) for n in range(400)] + [samples.prose(0, 50_000)]
+    texts = [(samples.junk if n % 7 == 0 else samples.prose)(n, 30 + n) for n in range(400)]
+    texts.append(samples.prose(0, 50_000))
     docs = samples.with_columns_named(samples.documents(spark, enumerate(texts)), "n_words kept passes label id")
-    rules = quality_rules.fit(quality_rules.measure(docs), labels(spark, [(n, int(n % 7 > 0)) for n in range(200)]), "label")
-    kept = rules.select(docs)
+    known = labels(spark, [(n, int(n % 7 > 0)) for n in range(200)])
+    kept = quality_rules.fit(quality_rules.measure(docs), known, "label").select(docs)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(401) if n % 7]
 

@@ -56,7 +56,8 @@ def tangled_texts() -> list[tuple]:
         chain.append(samples.edited(chain[-1], seed, 3))
     counted = [" ".join(f"w{n}" for n in range(words)) for words in (104, 84, 83)]
     sharing = [f"{samples.prose(seed, 25)} {passage}" for seed in range(100, 140)]
-    texts = [*cloud, *chain, *counted, *sharing, long, samples.edited(long, 0, 500), long[:20_000], "ONE", original.upper()]
+    texts = [*cloud, *chain, *counted, *sharing, "ONE", original.upper()]
+    texts += [long, samples.edited(long, 0, 500), long[:20_000]]
     random.Random(0).shuffle(texts)
     return samples.with_odd_rows(texts)
 
@@ -99,7 +100,8 @@ def test_vectors_link_within_their_label(spark, block_nodes):
     draw = np.random.default_rng(0)
     centre = draw.normal(size=32)
     cloud = [(centre + draw.normal(size=32) * spread).tolist() for spread in np.linspace(0.01, 0.2, 80)]
-    odd = [None, [], [0.0] * 32, [float("nan"), 1.0], [float("inf"), 1.0], [None, 1.0], [1e200, 2e200], [1e-200, 2e-200]]
+    odd = [None, [], [0.0] * 32, [float("nan"), 1.0], [float("inf"), 1.0], [None, 1.0]]
+    odd += [[1e200, 2e200], [1e-200, 2e-200]]
     listed = [(vector, 1) for vector in cloud + odd * 2 + draw.normal(size=(200, 32)).tolist()]
     listed += [(cloud[0], 2), (cloud[1], 2), (cloud[0], None), (cloud[0], None), (cloud[0] + [0.0], 1)]
     rows = [(int(vec_id), *row) for vec_id, row in zip(draw.permutation(len(listed)), listed)]

@@ -27,9 +27,10 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     # These have the statistics of prose; only their words give them away.
     adverts = {n: samples.prose(n, 150).translate(str.maketrans("aeiou", "yywwq")) for n in range(400, 460)}
     leak = samples.prose(500, 100) + " password=example123 end."
-    extra = [(500, leak), (501, clean[1]), (502, samples.edited(clean[199], 0, 2)), (3, clean[3]), (503, None), (504, "")]
-    rows = [*clean.items(), *junk.items(), *adverts.items(), *extra]
-    docs = samples.documents(spark, rows).selectExpr("*", "string(null) lang", "'web' source", "bigint(length(text)) n_chars")
+    copies = [(501, clean[1]), (502, samples.edited(clean[199], 0, 2)), (3, clean[3])]
+    rows = [*clean.items(), *junk.items(), *adverts.items(), *copies, (500, leak), (503, None), (504, "")]
+    docs = samples.documents(spark, rows)
+    docs = docs.selectExpr("*", "string(null) lang", "'web' source", "bigint(length(text)) n_chars")
     docs = samples.with_columns_named(docs, "findings key kept passes length offset ids")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     samples.write(tmp_path, "labels", [(n, int(n in clean), 0) for n in [*clean, *junk, *adverts] if n % 2])

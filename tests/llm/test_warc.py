@@ -88,7 +88,8 @@ def test_forms_of_one_address_share_a_key(spark):
 
 def test_histories_are_in_global_order_across_runs_and_ranges(spark):
     draw = random.Random(0)
-    urls = ["http://hot.example/"] * 12 + [None, "http://é.example/😀"] + [f"http://s{n}.example/" for n in range(20)]
+    urls = ["http://hot.example/"] * 12 + [None, "http://é.example/😀"]
+    urls += [f"http://s{n}.example/" for n in range(20)]
     times = [None] + [NOON + timedelta(days=day) for day in range(5)]
     rows = [(draw.choice(urls), draw.choice(times), draw.choice(["a", "b", None]), n % 400) for n in range(600)]
     captures = small_table(spark, rows + rows[:9], "url string, captured_at timestamp, file string, offset bigint")
