@@ -60,8 +60,8 @@ def _children(chunks: DataFrame, item_count: int, parents: pa.Table, min_support
         for bitmaps in unpacked(batches, item_count):
             for first in range(0, len(shared.value), 256):
                 sets = enumerate(shared.value.slice(first, 256).to_pylist(), first)
-                columns = map(np.concatenate, zip(*(_pair_counts(bitmaps, number, **parent) for number, parent in sets)))
-                yield pa.record_batch(list(columns), ["parent", "core", "code", "support"])
+                columns = zip(*(_pair_counts(bitmaps, number, **parent) for number, parent in sets))
+                yield pa.record_batch(list(map(np.concatenate, columns)), ["parent", "core", "code", "support"])
 
     tallies = chunks.mapInArrow(tally, "parent long, core int, code int, support long")
     totals = tallies.groupBy("parent", "core", "code").agg(F.sum("support").alias("support"))

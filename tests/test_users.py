@@ -136,9 +136,8 @@ def test_the_information_criterion_finds_the_true_number_of_components(spark, tm
 
 def test_the_chosen_mixture_does_not_depend_on_how_long_the_search_goes_on(spark, data_dir):
     largest = str(Path(data_dir).with_name("sf0.1"))
-    (best,), (best_of_more,) = (
-        users.user_gmm_selection(spark, largest, **options).where("is_best").collect() for options in ({}, {"patience": 20})
-    )
+    (best,) = users.user_gmm_selection(spark, largest).where("is_best").collect()
+    (best_of_more,) = users.user_gmm_selection(spark, largest, patience=20).where("is_best").collect()
     assert best.components == best_of_more.components
 
 

@@ -80,7 +80,11 @@ def test_robust_salary_stats(spark, answers):
 
 
 def test_tool_salaries(spark, answers):
-    expected = [("EUR", "Saw", 2, 104, 120, 112.0), ("EUR", "Axe", 2, 120, 120, 120.0), ("USD", "Axe", 1, 110, 110, 110.0)]
+    expected = [
+        ("EUR", "Saw", 2, 104, 120, 112.0),
+        ("EUR", "Axe", 2, 120, 120, 120.0),
+        ("USD", "Axe", 1, 110, 110, 110.0),
+    ]
     assert_same_rows(survey.survey_tool_salaries(spark, answers), expected)
 
 
