@@ -5,12 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minespark.llm.batches import named, text_of
+from minespark.limits import Limit
+from minespark.llm.batches import named, text_of, unused_name
+from minespark.sources.scratch import materialize
+
+# The most 64-bit words that a sieve broadcasts. It lets few strangers through up to about eight blobs per word.
+SIEVE_WORDS = Limit("spark.minespark.sieveWords", 1 << 20)
 
 
 def blob_of(text: str) -> Column:
     """The SHA-256 of a text, as 32 bytes."""
-    return F.unhex(F.sha2(text_of(text), 256))
+    # Unless it knows that this is never null, Spark hashes each text twice, once to filter nulls ahead of a join.
+    return F.coalesce(F.unhex(F.sha2(text_of(text), 256)), F.lit(b""))
 
 
 def holder_of(ids: Sequence[str]) -> Column:
@@ -25,4 +31,25 @@ def with_text(wanted: DataFrame, rows: DataFrame, ids: Sequence[str], text: str)
     yields its text as often.
     """
     texts = rows.select(blob_of(text).alias("blob"), holder_of(ids).alias("holder"), text_of(text).alias("text"))
-    return texts.join(wanted, ["blob", "holder"])
+    likely, _ = sieve(texts, "blob", wanted.select("blob"))
+    return likely.join(wanted, ["blob", "holder"])
+
+
+def sieve(rows: DataFrame, blob: str, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``blob`` may be in the one column of ``listed``, and those where it is null or surely is not.
+
+    This is a Bloom filter of bounded size, so the texts that a join would only pass by need not be shuffled. Too
+    many blobs merely fill it, until it lets all rows through.
+    """
+    word, bits = unused_name(rows, "word"), unused_name(rows, "bits")
+
+    def place(name: str) -> tuple[Column, Column]:
+        one, two, three = (F.expr(f"shiftleft(1L, hash({name}, {probe}))") for probe in range(3))
+        return F.pmod(F.xxhash64(name), F.lit(SIEVE_WORDS.of(rows))), one.bitwiseOR(two).bitwiseOR(three)
+
+    own_word, own_bits = place(listed.columns[0])
+    words = materialize(listed.groupBy(own_word.alias(word)).agg(F.bit_or(own_bits).alias(bits)), "sieve")
+    own_word, own_bits = place(blob)
+    probed = rows.withColumn(word, own_word).join(F.broadcast(words), word, "left")
+    passes = F.isnotnull(blob) & F.col(bits).bitwiseAND(own_bits).eqNullSafe(own_bits)
+    return probed.where(passes).drop(word, bits), probed.where(~passes).drop(word, bits)

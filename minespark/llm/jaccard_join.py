@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from minespark.llm import minhash
 from minespark.llm.batches import annotate, named, text_of, unused_name
-from minespark.llm.blobs import blob_of, holder_of, with_text
+from minespark.llm.blobs import blob_of, holder_of, sieve, with_text
 from minespark.llm.links import BLOCK_NODES, classes, verified_links
 from minespark.operators.skew import lookup
 from minespark.sources.scratch import materialize
@@ -55,10 +55,12 @@ class JaccardJoin:
         _, found = self._join(docs, id, text)
         key, verdict = unused_name(docs, "key"), unused_name(docs, "verdict")
         verdicts = found.select(F.col("key").alias(key), F.struct("leads", "class_id").alias(verdict))
-        judged = lookup(docs.withColumn(key, blob_of(text)), verdicts, key, "left")
-        leaders = judged.where(F.col(f"{verdict}.leads") & named(id).eqNullSafe(F.col(f"{verdict}.class_id")))
-        kept = judged.where(F.col(verdict).isNull()).unionByName(leaders.dropDuplicates([key]))
-        return kept.select(*map(named, docs.columns))
+        # A text without words has no key, and so nothing in common with another.
+        keyed = docs.withColumn(key, F.when(text_of(text).rlike(r"\S"), blob_of(text)))
+        suspects, cleared = sieve(keyed, key, found.select("key"))
+        leads = F.col(f"{verdict}.leads") & named(id).eqNullSafe(F.col(f"{verdict}.class_id"))
+        spared = lookup(suspects, verdicts, key, "left").where(F.col(verdict).isNull() | leads).dropDuplicates([key])
+        return cleared.unionByName(spared.drop(verdict)).select(*map(named, docs.columns))
 
     @property
     def shortest_prefix(self) -> int:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from minespark.llm import jobs
+from minespark.llm.blobs import SIEVE_WORDS
 from minespark.llm.components import connected_components
 from minespark.llm.embedding_dedup import near_duplicates
 from minespark.llm.jaccard_join import JaccardJoin
@@ -80,14 +81,18 @@ def test_pairs_right_at_the_threshold_are_found(spark, configure):
     assert_same_rows(found, [(n, n - n % 2, 1) for n in range(2000)])
 
 
-def test_one_row_of_each_class_stays(spark, as_large_data):
+@pytest.mark.parametrize("sieve_words", [1, SIEVE_WORDS.default])
+def test_one_row_of_each_class_stays(spark, configure, as_large_data, sieve_words):
+    configure(SIEVE_WORDS, sieve_words)
     first, second = samples.prose(1, 200), samples.prose(2, 200)
     rows = [(5, first), (3, samples.edited(first, 0, 1)), (3, samples.edited(first, 1, 1)), (None, first)]
     rows += [(7, second)] * 30 + [(8, second), (9, None), (10, None), (None, "alone")]
+    rows += [(n, f"twin {n // 2}") for n in range(100, 400)] + [(n, f"single {n}") for n in range(400, 420)]
     docs = samples.with_columns_named(samples.documents(spark, rows), "key verdict id holder signature node class_id")
     kept = JaccardJoin().deduplicate(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "key"), [(doc_id, "own") for doc_id in (3, 7, 9, 10, None)])
+    expected = [3, 7, 9, 10, None, *range(100, 400, 2), *range(400, 420)]
+    assert_same_rows(kept.select("doc_id", "key"), [(doc_id, "own") for doc_id in expected])
 
 
 def test_a_recall_that_the_forest_cannot_give_is_refused(spark):
