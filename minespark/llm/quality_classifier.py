@@ -5,6 +5,7 @@ grades. That gives an expected grade to rank by, and the chance of reaching any
 """
 
 from dataclasses import dataclass, replace
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from minespark.llm.batches import annotate, keep_where, text_of
+from minespark.llm.batches import annotate, keep_where, offsets_of, text_of
 from minespark.llm.training import Adagrad, SparseRows, labelled_sample, minibatches, sigmoid
 from minespark.llm.words import Words, hash_strings, mix
 
@@ -74,9 +75,14 @@ def fit(
     schema = "columns array<int>, values array<float>"
     hashed = annotate(sample, F.col("text"), schema, lambda texts: text_features(texts).to_lists(), ["id", "label"])
     per_id = hashed.groupBy("id", "label").agg(F.min(F.struct("columns", "values")).alias("features"))
-    examples = per_id.select("id", "label", "features.*").toArrow().sort_by("id")
-    rows = SparseRows.from_lists(examples["columns"].combine_chunks(), examples["values"].combine_chunks())
-    return train(rows, examples["label"].to_numpy(), seed)
+    # The sample stays in the batches that it arrives in; sorting or joining them would double the memory.
+    batches = per_id.select("id", "label", "features.*").toArrow().to_batches()
+    examples = [
+        (row[0].as_py(), row[1].as_py(), row[2].values.to_numpy(), row[3].values.to_numpy())
+        for batch in batches
+        for row in zip(*batch.columns)
+    ]
+    return train([example[1:] for example in sorted(examples, key=itemgetter(0))], seed)
 
 
 def text_features(texts: pa.Array) -> SparseRows:
@@ -103,14 +109,17 @@ def text_features(texts: pa.Array) -> SparseRows:
     return replace(counts, value=np.sqrt(counts.value / counts.per_entry(lengths), dtype=np.float32))
 
 
-def train(rows: SparseRows, ratings: np.ndarray, seed: int) -> QualityModel:
-    """Maximise the likelihood of the ratings. Thresholds are sorted after every step, so they stay in order."""
+def train(examples: list[tuple[int, np.ndarray, np.ndarray]], seed: int) -> QualityModel:
+    """Maximise the likelihood of (rating, columns, values). Sorting after every step keeps thresholds in order."""
+    ratings = np.array([rating for rating, *_ in examples], np.int64)
     grades, level, counts = np.unique(ratings, return_inverse=True, return_counts=True)
     below = np.cumsum(counts)[:-1]
     model = QualityModel(grades, np.log(below / (len(ratings) - below)), np.zeros(1 << _BUCKET_BITS))
     weights, thresholds = Adagrad(model.weights, 0.5), Adagrad(model.thresholds, 0.5)
     for chosen in minibatches(len(ratings), _STEPS, np.random.default_rng(seed)):
-        batch, levels = rows.take(chosen), level[chosen]
+        _, columns, values = zip(*(examples[number] for number in chosen))
+        batch = SparseRows(offsets_of(list(map(len, columns))), np.concatenate(columns), np.concatenate(values))
+        levels = level[chosen]
         cuts, place = np.r_[-np.inf, model.thresholds, np.inf], batch.times(model.weights)
         lower, upper = sigmoid(cuts[levels] - place), sigmoid(cuts[levels + 1] - place)
         chance = np.maximum(upper - lower, 1e-9) * len(chosen)
