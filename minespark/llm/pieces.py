@@ -16,8 +16,8 @@ from minespark.llm.batches import PerWorker, annotate, as_lists, named, offsets_
 
 _PIECES = "pieces array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
 # The more text at once, the more often a word is tokenized for many of its occurrences.
-_SLICE_BYTES = 16 << 20
-_REMEMBERED_BYTES = 48 << 20
+_SLICE_BYTES = 4 << 20
+_REMEMBERED_BYTES = 12 << 20
 _WORDS_PER_CALL = 128
 # The first bytes of white space beyond ASCII.
 _WHITE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
