@@ -33,9 +33,8 @@ class IsolationForest:
             low[:, children], high[:, children] = low[:, node, None], high[:, node, None]
             high[tree, 2 * node, axis] = low[tree, 2 * node + 1, axis] = split[:, node]
         forest = cls(feature, split, np.zeros((trees, 2 * inner)), max(1.0, float(_usual_length(np.array(size)))))
-        held, leaves = np.zeros((trees, 2 * inner), np.int64), forest._leaves(points)
-        for number in tree:
-            held[number] = np.bincount(leaves[random.choice(count, size, replace=False), number], minlength=2 * inner)
+        samples = np.column_stack([random.choice(count, size, replace=False) for _ in tree])
+        held = np.array([np.bincount(leaves, minlength=2 * inner) for leaves in forest._leaves(points, samples).T])
         for node in range(inner - 1, 0, -1):
             held[:, node] = held[:, 2 * node] + held[:, 2 * node + 1]
         # A path ends at the first node with at most one point. Where a leaf has more, it would have gone on.
@@ -46,14 +45,16 @@ class IsolationForest:
 
     def anomaly(self, points: np.ndarray) -> np.ndarray:
         """From 0 to 1; the shorter a point's paths, the higher."""
-        lengths = self.path_length[np.arange(len(self.feature)), self._leaves(points)]
+        leaves = self._leaves(points, np.arange(len(points))[:, None])
+        lengths = self.path_length[np.arange(len(self.feature)), leaves]
         return 2.0 ** (-lengths.mean(axis=1) / self.usual_length)
 
-    def _leaves(self, points: np.ndarray) -> np.ndarray:
+    def _leaves(self, points: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """Where the ``chosen`` points end: a column of their numbers for each tree, or one column for all."""
         trees, inner = self.feature.shape
-        node, tree = np.ones((len(points), trees), np.int32), np.arange(trees)
+        node, tree = np.ones((len(chosen), trees), np.int32), np.arange(trees)
         for _ in range(inner.bit_length() - 1):
-            node = 2 * node + (np.take_along_axis(points, self.feature[tree, node], 1) >= self.split[tree, node])
+            node = 2 * node + (points[chosen, self.feature[tree, node]] >= self.split[tree, node])
         return node
 
 
