@@ -69,9 +69,12 @@ _COMMANDS: dict[str, tuple[Callable[..., DataFrame], str]] = {
         "input_path feature clusters iterations output --input-format --slots --model",
     ),
     "text-assign": (text.run_text_assignment, "input_path model output --input-format"),
+    "word-assign": (text.run_word_assignment, "input_path model output"),
     "user-kmeans": (users.run_user_kmeans, "input_path output --k --iterations --cols"),
     "user-mixture": (users.run_user_mixture, "input_path output --k --cols"),
     "user-bisecting": (users.run_user_bisecting, "input_path output --k --cols"),
+    "user-hierarchy": (users.run_user_hierarchy, "input_path output --k --cols"),
+    "user-line-kmeans": (users.run_user_line_kmeans, "input_path output --k"),
 }
 
 

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A number in ASCII digits, with optional sign, point and exponent.
+DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+
 
 def nine_decimals(value: Column) -> Column:
     """A non-negative value rounded half up, so that the noise of summation order cannot break a tie.

@@ -33,6 +33,11 @@ def clip(prediction: Column) -> Column:
     return F.least(F.greatest(prediction, F.lit(MIN_STARS)), F.lit(MAX_STARS))
 
 
+def utc_week(instant: Column) -> Column:
+    """The Monday that begins a timestamp's week in UTC."""
+    return F.trunc(utc_day(instant), "week")
+
+
 def utc_day(instant: Column) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

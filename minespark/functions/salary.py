@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from minespark.functions.numbers import DECIMAL_NUMBER
+
 # How the survey writes an unanswered question, and the answers that mean "no salary given".
 UNANSWERED = "NA"
 NO_SALARY = (UNANSWERED, "0")
@@ -10,7 +12,6 @@ NO_SALARY = (UNANSWERED, "0")
 MONTHS_PER_YEAR = 12
 WEEKS_PER_YEAR = 52
 
-_DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 # Twelve whole digits: amounts from 1e12 on do not fit and become null.
 _AMOUNT_TYPE = "decimal(34, 22)"
 
@@ -33,7 +34,7 @@ def parse_amount(salary: Column) -> Column:
     """The exact amount in text such as ``' 1,200.50'`` or ``'1e+05'``; null if unreadable or 1e12 and over."""
     text = F.trim(F.replace(salary, F.lit(",")))
     # The magnitude is checked as a double first: an absurd exponent would stall a decimal conversion.
-    magnitude = F.when(text.rlike(_DECIMAL_NUMBER), F.abs(text.try_cast("double")))
+    magnitude = F.when(text.rlike(DECIMAL_NUMBER), F.abs(text.try_cast("double")))
     return F.when(magnitude < 1e-22, F.lit("0")).when(magnitude <= 1e12, text).try_cast(_AMOUNT_TYPE)
 
 

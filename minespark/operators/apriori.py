@@ -45,7 +45,12 @@ def mine(baskets: Baskets, min_support: int, max_size: int | None) -> DataFrame:
 
 
 def count(baskets: Baskets, itemsets: DataFrame) -> DataFrame:
-    """(items, support) of the given sets that occur at all. Each walks the baskets of its rarest item."""
+    """(items, support) of the given sets that occur at all."""
+    return holders_of(baskets, itemsets).groupBy("items").agg(F.count("*").alias("support"))
+
+
+def holders_of(baskets: Baskets, itemsets: DataFrame) -> DataFrame:
+    """(items, basket) for each basket that holds one of the distinct sets. A set walks its rarest item's baskets."""
     needs = itemsets.select("items", F.explode("items").alias("item"))
     wanted = lookup(baskets.rows, needs.select("item").distinct(), "item", "left_semi")
     members = materialize(wanted.distinct(), "members")
@@ -53,7 +58,7 @@ def count(baskets: Baskets, itemsets: DataFrame) -> DataFrame:
     rarest = reach.groupBy("items").agg(F.min_by("item", F.struct("count", "item")).alias("item"))
     probes = lookup(members, rarest, "item").select("items", "basket", F.explode("items").alias("item"))
     hits = probes.join(members, ["basket", "item"], "left_semi").groupBy("items", "basket").count()
-    return hits.where(F.col("count") == F.size("items")).groupBy("items").agg(F.count("*").alias("support"))
+    return hits.where(F.col("count") == F.size("items")).drop("count")
 
 
 def _candidates(level: DataFrame, size: int) -> DataFrame:

@@ -8,10 +8,11 @@ also yields the whole tree.
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from minespark.operators.kmeans import Points, fit_kmeans
+from minespark.operators.kmeans import Centres, Points, fit_kmeans
 from minespark.operators.ranking import running_totals
 from minespark.sources.scratch import materialize
 from minespark.sources.tables import small_table
@@ -46,18 +47,31 @@ def bisect(points: Points, leaves: int) -> DataFrame:
     """Split the cluster that gains most until there are ``leaves``, or none has two different points.
 
     Returns (node, is_leaf, size, least, greatest, centre, sse), where the two bounds are those of the first axis.
-    The root is 1, and the children of ``n`` are ``2n``, with the lower centre, and ``2n + 1``.
+    The root is 1, and the children of ``n`` are ``2n``, with the lower mean on that axis, and ``2n + 1``.
     """
     return _bisect_line(points, leaves) if points.width == 1 else _bisect_space(points, leaves)
 
 
+def leaf_of(tree: list[Row], vector: Column) -> Column:
+    """The leaf that a vector reaches by going to the nearer child at every split; null for a null vector."""
+    centres = {row.node: row.centre for row in tree}
+
+    def below(node: int) -> Column:
+        if 2 * node not in centres:
+            return F.lit(node)
+        children = Centres(np.array([centres[2 * node], centres[2 * node + 1]]))
+        return F.when(children.nearest(vector) == 0, below(2 * node)).otherwise(below(2 * node + 1))
+
+    return F.when(vector.isNotNull(), below(1))
+
+
 def _bisect_space(points: Points, leaves: int) -> DataFrame:
     vector = F.col("vector")
     members, nodes = {1: points}, {1: fit_kmeans(points, 1).summary(points).first()}
     splits = {}
     for _ in range(leaves - 1):
         for node, own in members.items():
-            centres = fit_kmeans(own, 2)
+            centres = fit_kmeans(own, 2).ordered_by(own, "mean")
             if len(halves := sorted(centres.summary(own).collect())) == 2:
                 splits[node] = own, centres, halves
         if not splits:

@@ -24,7 +24,7 @@ from minespark import limits
 from minespark.functions.numbers import zero_below
 from minespark.operators.centroids import Centroids
 from minespark.operators.document_blocks import Block, block_terms, pack_documents, with_term_rows
-from minespark.operators.documents import Idf
+from minespark.operators.documents import Idf, hashed_documents, tokens
 from minespark.operators.ranking import top_n
 from minespark.session import cached, full_width
 from minespark.sources.scratch import materialize
@@ -59,17 +59,20 @@ class Iteration:
 class DocumentVectors:
     """The vectors of stored documents, and the passes that k-means makes over them.
 
-    Weights are learnt from the documents, unless those of an earlier ``idf`` are given.
+    Weights are learnt from the documents, unless those of an earlier ``idf`` are given. With ``slots``, words are
+    hashed into that many features, so the model holds no vocabulary.
     """
 
-    def __init__(self, documents: DataFrame, feature: str = "tf", idf: Idf | None = None):
+    def __init__(self, documents: DataFrame, feature: str = "tf", idf: Idf | None = None, slots: int | None = None):
         if feature not in FEATURES:
             raise ValueError(f"feature must be one of {FEATURES}, not {feature!r}")
         self.spark = documents.sparkSession
         self.documents = documents
         self._unit_length = feature == "unit"
-        self.idf = None if feature == "tf" else idf or Idf.fit(documents)
-        self._blocks = pack_documents(documents, self.idf)
+        self._is_hashed = bool(slots)
+        featured = materialize(hashed_documents(documents, slots), "hashed-documents") if slots else documents
+        self.idf = None if feature == "tf" else idf or Idf.fit(featured)
+        self._blocks = pack_documents(featured, self.idf)
         # For distributed centroids, both sides of the two joins are laid out once rather than in every pass.
         width = full_width(documents)
         self._blocks_by_id = self._blocks.repartition(width, "block").sortWithinPartitions("block")
@@ -135,7 +138,11 @@ class DocumentVectors:
     def report(self, centroids: Centroids, terms: int) -> DataFrame:
         """(cluster, size, error, terms, wsse) under one clustering; ``terms`` are the most frequent tokens."""
         sums = materialize(self._sums(replace(centroids, sums=None), None, raw_counts=True), "cluster-terms")
-        best = top_n(sums.where("term IS NOT NULL"), ["cluster"], [F.desc("total"), "term"], terms)
+        counts = sums.where("term IS NOT NULL")
+        if self._is_hashed:
+            words = self.documents.join(self.assign(centroids), "review_id").withColumn("term", F.explode(tokens()))
+            counts = words.groupBy("cluster", "term").agg(F.count("*").alias("total"))
+        best = top_n(counts, ["cluster"], [F.desc("total"), "term"], terms)
         listed = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"].alias("terms")
         clusters = sums.where("term IS NULL").join(best.groupBy("cluster").agg(listed), "cluster", "left")
         error = zero_below(F.col("total"), NEGLIGIBLE)

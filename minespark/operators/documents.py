@@ -93,11 +93,11 @@ def hashed_documents(documents: DataFrame, slots: int) -> DataFrame:
     return hashed_counts(documents, slots).select("review_id", F.array_join(F.flatten(runs), " ").alias("text"))
 
 
-def top_terms(documents: DataFrame, n: int) -> DataFrame:
-    """(cluster, terms): the ``n`` most frequent tokens of the documents of each ``cluster``."""
-    counts = documents.select("cluster", F.explode(tokens()).alias("term")).groupBy("cluster", "term").count()
-    best = top_n(counts, ["cluster"], [F.desc("count"), "term"], n)
-    return best.groupBy("cluster").agg(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"].alias("terms"))
+def hashed_terms(rows: DataFrame, slots: int) -> DataFrame:
+    """The same for rows that each hold one ``term``."""
+    hashing = HashingTF(inputCol="term", outputCol="vector", numFeatures=slots)
+    hashed = hashing.transform(rows.withColumn("term", F.array("term")))
+    return hashed.withColumn("term", F.unwrap_udt("vector")["indices"][0].cast("string")).drop("vector")
 
 
 def distinctive_terms(texts: DataFrame, key: str, n: int) -> DataFrame:

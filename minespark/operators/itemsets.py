@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from minespark.operators import apriori, closed_sets, son
 from minespark.operators.baskets import Baskets, Support
 from minespark.operators.ranking import top_n
-from minespark.operators.skew import lookup_each
+from minespark.operators.skew import lookup, lookup_each
 from minespark.sources.scratch import materialize
 
 METHODS = ("auto", "apriori")
@@ -100,6 +100,21 @@ def association_rules(itemsets: DataFrame, basket_count: int, min_confidence: fl
     )
 
 
+def apply_rules(baskets: Baskets, rules: DataFrame) -> DataFrame:
+    """Per basket and consequent that it lacks: the number of stored ``rules`` that apply, and the best of them.
+
+    The best has the highest confidence, then the highest support, then the shortest and smallest antecedent.
+    """
+    antecedents = rules.select(F.col("antecedent").alias("items")).distinct()
+    holders = materialize(apriori.holders_of(baskets, antecedents).toDF("antecedent", "basket"), "holders")
+    rule = F.struct("antecedent", "support", "confidence").alias("rule")
+    merit = F.struct(-F.col("confidence"), -F.col("support"), F.size("antecedent"), rule)
+    applied = lookup(holders, rules, "antecedent").groupBy("basket", F.col("consequent").alias("item"))
+    best = applied.agg(F.count("*").alias("rules"), F.min(merit).alias("best"))
+    lacking = best.join(baskets.rows, ["basket", "item"], "left_anti")
+    return lacking.select("basket", "item", "rules", "best.rule.*")
+
+
 def pair_lifts(itemsets: DataFrame, basket_count: int) -> DataFrame:
     """The sets of two as (item_a, item_b, support, support_a, support_b, lift)."""
     first, second = F.col("items")[0], F.col("items")[1]

@@ -15,6 +15,8 @@ from minespark.sources.scratch import materialize
 ID_COLUMNS = {"user": "user_id", "business": "business_id"}
 # A rater sketch takes at most 2 ** 13 bytes and is typically off by about 1%.
 SKETCH_BITS = 13
+# The bases of a prediction that was made without knowing the user.
+COLD_BASES = ("business", "default")
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
@@ -33,6 +35,12 @@ def newest_events(feed: DataFrame) -> DataFrame:
     return pairs.select(*PAIR, "event.event_id", "event.stars", "event.rated_at")
 
 
+def revised_ratings(ratings: DataFrame, feed: DataFrame) -> DataFrame:
+    """The ratings once each pair's newest event has replaced or added its stars."""
+    events = newest_events(feed).select(*PAIR, F.col("stars").alias("newer"))
+    return ratings.join(events, PAIR, "full").select(*PAIR, F.coalesce("newer", "stars").alias("stars"))
+
+
 def mean_stars(ratings: DataFrame, key: str) -> DataFrame:
     return ratings.groupBy(key).agg(F.count("*").alias("ratings"), F.avg("stars").alias("mean_stars"))
 

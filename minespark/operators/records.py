@@ -4,11 +4,12 @@ Each keeps one row per line: ``line_id``, ``line``, a ``status`` that is 'ok' or
 it, and the typed fields, which are only meaningful for 'ok' lines. A broken line never affects another.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from minespark.functions.numbers import DECIMAL_NUMBER
 from minespark.functions.ratings import on_scale
 from minespark.operators.skew import lookup
 
@@ -32,6 +33,7 @@ _USER_FIELDS = {
     "useful": ("bigint", "VOID|BIGINT"),
     "average_stars": ("double", "VOID|BIGINT|DECIMAL|DOUBLE"),
 }
+_LARGEST_USER_VALUE = 1e19
 
 
 def parse_survey_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -83,6 +85,36 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
 
     Statuses: malformed (not exactly one JSON object), no_id, bad_value (such as a quoted or fractional count).
     """
+    well_typed = [_has_type(name, types) for name, (_, types) in _USER_FIELDS.items()]
+    values = (_member(name).try_cast(target).alias(name) for name, (target, _) in _USER_FIELDS.items())
+    return _user_records(lines, values, bad_value=~F.least(*well_typed))
+
+
+def cast_user_lines(lines: DataFrame) -> DataFrame:
+    """The same records, read leniently: a number, even in quotes, is a double, and anything else is null.
+
+    Statuses: malformed, no_id.
+    """
+
+    def number(name: str) -> Column:
+        text = F.trim(_member(name).try_cast("string"))
+        is_number = _has_type(name, "BIGINT|DECIMAL|DOUBLE|STRING") & text.rlike(DECIMAL_NUMBER)
+        return F.when(is_number & (F.abs(text.try_cast("double")) < _LARGEST_USER_VALUE), text.try_cast("double"))
+
+    return _user_records(lines, (number(name).alias(name) for name in _USER_FIELDS))
+
+
+def accepted(parsed: DataFrame) -> DataFrame:
+    """The typed rows of the 'ok' lines, with their ``line_id``."""
+    return parsed.where(F.col("status") == OK).drop("line", "status")
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """All other lines, unchanged, with the reason."""
+    return parsed.where(F.col("status") != OK).select("line_id", "status", "line")
+
+
+def _user_records(lines: DataFrame, values: Iterable[Column], **faults: Column) -> DataFrame:
     # Spark's parser stops after the first value. Reading the line as the head of a two-element array whose
     # end cannot be forged proves that nothing follows the object.
     seal = F.md5("line")
@@ -93,33 +125,21 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
     # A nested value with a repeated key is no variant and is skipped. Read as text, it shows if it came last.
     as_text = F.from_json("line", f"struct<{members.replace('variant', 'string')}>", _STRICT_JSON)
     parsed = parsed.withColumn("_text", F.when(F.isnotnull("_json.unreadable"), as_text))
-    record, end = F.get("_json.values", 0), F.get("_json.values", 1)
-
-    def has_type(name: str, types: str) -> Column:
-        last = F.col(f"_text.{name}")
-        is_nested = last.rlike(r"^[{\[]") & ~last.eqNullSafe(record[name].try_cast("string"))
-        found = F.coalesce(F.when(is_nested, "NESTED"), F.schema_of_variant(record[name]), F.lit("VOID"))
-        return found.rlike(f"^(?:{types})")
-
-    well_typed = [has_type(name, types) for name, (_, types) in _USER_FIELDS.items()]
-    status = _status(
-        malformed=record.isNull() | ~end["user_id"].try_cast("string").eqNullSafe(seal),
-        no_id=~has_type("user_id", "STRING"),
-        bad_value=~F.least(*well_typed),
-    )
-    values = (record[name].try_cast(target).alias(name) for name, (target, _) in _USER_FIELDS.items())
-    user_id = record["user_id"].try_cast("string").alias("user_id")
-    return parsed.select("line_id", "line", status, user_id, *values)
+    is_sealed = F.get("_json.values", 1)["user_id"].try_cast("string").eqNullSafe(seal)
+    malformed = F.get("_json.values", 0).isNull() | ~is_sealed
+    status = _status(malformed=malformed, no_id=~_has_type("user_id", "STRING"), **faults)
+    return parsed.select("line_id", "line", status, _member("user_id").try_cast("string").alias("user_id"), *values)
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    """The typed rows of the 'ok' lines, with their ``line_id``."""
-    return parsed.where(F.col("status") == OK).drop("line", "status")
+def _member(name: str) -> Column:
+    return F.get("_json.values", 0)[name]
 
 
-def rejected(parsed: DataFrame) -> DataFrame:
-    """All other lines, unchanged, with the reason."""
-    return parsed.where(F.col("status") != OK).select("line_id", "status", "line")
+def _has_type(name: str, types: str) -> Column:
+    last = F.col(f"_text.{name}")
+    is_nested = last.rlike(r"^[{\[]") & ~last.eqNullSafe(_member(name).try_cast("string"))
+    found = F.coalesce(F.when(is_nested, "NESTED"), F.schema_of_variant(_member(name)), F.lit("VOID"))
+    return found.rlike(f"^(?:{types})")
 
 
 def _status(**faults: Column) -> Column:

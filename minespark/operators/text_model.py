@@ -5,10 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from minespark.functions.numbers import zero_below
 from minespark.functions.text import has_token, single_spaced
 from minespark.operators.centroids import Centroids
-from minespark.operators.document_kmeans import DocumentVectors
-from minespark.operators.documents import Idf, hashed_documents
+from minespark.operators.document_kmeans import NEGLIGIBLE, TIE, DocumentVectors
+from minespark.operators.documents import Idf, hashed_terms
+from minespark.operators.skew import lookup
+from minespark.sources.scratch import materialize
 from minespark.sources.store import Replace, TableStore
 
 
@@ -35,7 +38,33 @@ class TextModel:
         """(review_id, cluster, sq_distance) for every row; both are null for a text without tokens."""
         text = F.col("text")
         documents = texts.where(has_token(text)).withColumn("text", single_spaced(text))
-        if self.slots:
-            documents = hashed_documents(documents, self.slots)
-        assigned = DocumentVectors(documents, self.feature, self.idf).assign(self.centroids)
+        assigned = DocumentVectors(documents, self.feature, self.idf, self.slots).assign(self.centroids)
         return assigned.unionByName(texts.where(~has_token(text)).select("review_id"), allowMissingColumns=True)
+
+    def assign_words(self, words: DataFrame) -> DataFrame:
+        """(review_id, word_count, unknown_words, cluster, sq_distance) from one (review_id, term) row per word.
+
+        A distance is a sum over words, so no review is ever gathered. Without centroids, the last two are null.
+        """
+        words = hashed_terms(words, self.slots) if self.slots else words
+        counts = materialize(words.groupBy("review_id", "term").count(), "word-counts")
+        coordinates = F.map_from_entries(F.collect_list(F.struct("cluster", "weight"))).alias("coordinates")
+        known, value = self.centroids.table.groupBy("term").agg(coordinates), F.col("count").cast("double")
+        if self.idf:
+            known, value = known.join(self.idf.weights, "term", "right"), value * F.coalesce("idf", self.idf.of_unseen)
+        lengths = self.centroids.squared_lengths.tolist()
+        products = [F.sum(value * F.coalesce(F.col("coordinates")[n], F.lit(0.0))) for n in range(len(lengths))]
+        squared = F.sum(value * value)
+        if self.feature == "unit":
+            products = [F.coalesce(F.try_divide(product, F.sqrt(squared)), F.lit(0.0)) for product in products]
+            squared = F.sign(squared)
+        distances = F.array(*(squared - 2 * product + length for product, length in zip(products, lengths)))
+        reviews = lookup(counts, known.withColumn("known", F.lit(True)), "term", "left").groupBy("review_id").agg(
+            F.sum("count").alias("word_count"),
+            F.sum(F.when(F.col("known"), 0).otherwise(F.col("count"))).alias("unknown_words"),
+            distances.cast("array<double>").alias("distances"),
+        )
+        is_nearest = F.transform("distances", lambda distance: distance <= F.array_min("distances") + TIE)
+        labelled = reviews.withColumn("cluster", F.nullif(F.array_position(is_nearest, True), F.lit(0)).cast("int") - 1)
+        distance = zero_below(F.get("distances", "cluster"), NEGLIGIBLE)
+        return labelled.withColumn("sq_distance", distance).drop("distances")

@@ -12,7 +12,7 @@ from minespark.operators.ratings import valid_lines
 from minespark.operators.survey import without_headers
 from minespark.sources.files import read_baskets
 from minespark.sources.reports import write_itemset_report
-from minespark.sources.scratch import frees_scratch, new_folder
+from minespark.sources.scratch import frees_scratch, materialize, new_folder
 from minespark.sources.store import TableStore
 from minespark.sources.tables import read_table, write_table
 
@@ -140,6 +140,15 @@ def business_covisit_rules(
     return itemsets.association_rules(found, histories.count, min_confidence)
 
 
+def business_rule_recommend(
+    spark: SparkSession, data_dir: str, support: Support = COVISIT_SUPPORT, min_confidence: float = 0.5
+) -> DataFrame:
+    """Suggest to each user the unrated businesses that the rules point to, each with the rule that explains it best."""
+    rules = materialize(business_covisit_rules(spark, data_dir, support, min_confidence), "rules")
+    suggestions = itemsets.apply_rules(_histories(spark, data_dir), rules)
+    return suggestions.withColumnsRenamed({"basket": "user_id", "item": "business_id"})
+
+
 def approx_heavy_words(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """The words that hold ``share`` of all rows, in memory that does not grow with the vocabulary."""
     return heavy_items(_reviews(spark, data_dir), share, error=share / 5).withColumnRenamed("item", "word")

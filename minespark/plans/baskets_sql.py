@@ -131,3 +131,14 @@ SELECT items AS businesses, size, support FROM sets WHERE size > 1
 """
 
 COVISIT_RULES = f"WITH RECURSIVE {mined(_HISTORY_ROWS, '0', 20)}, {_RULES}"
+
+RULE_RECOMMENDATIONS = f"""
+WITH rules AS ({COVISIT_RULES}),
+histories AS (
+    SELECT basket AS user_id, list(item) AS rated FROM ({_HISTORY_ROWS})
+    WHERE basket IS NOT NULL AND item <> '' GROUP BY ALL)
+SELECT user_id, consequent AS business_id, count(*) OVER suggestion AS rules, antecedent, support, confidence
+FROM histories JOIN rules ON list_has_all(rated, antecedent) AND NOT list_contains(rated, consequent)
+WINDOW suggestion AS (PARTITION BY user_id, consequent)
+QUALIFY row_number() OVER (suggestion ORDER BY confidence DESC, support DESC, len(antecedent), antecedent) = 1
+"""

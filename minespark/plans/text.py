@@ -48,17 +48,11 @@ def run_text_kmeans(
     are hashed into that many features, which bounds the model. It is stored in the folder ``model``, if one is named.
     """
     distinct = materialize(documents.distinct_documents(_texts(spark, input_path, input_format)), "documents")
-    featured = materialize(documents.hashed_documents(distinct, slots), "hashed-documents") if slots else distinct
-    vectors = DocumentVectors(featured, feature)
+    vectors = DocumentVectors(distinct, feature, slots=slots)
     centroids = vectors.fit([clusters], iterations)
     if model:
         TextModel(centroids, feature, vectors.idf, slots).save(TableStore(spark, model))
-    summary = vectors.report(centroids, TOP_TERMS)
-    if slots:
-        words = documents.top_terms(distinct.join(vectors.assign(centroids), "review_id"), TOP_TERMS)
-        worded = summary.drop("terms").join(words, "cluster", "left")
-        summary = worded.withColumn("terms", F.coalesce("terms", F.array())).select(summary.columns)
-    summary = materialize(summary, "clusters")
+    summary = materialize(vectors.report(centroids, TOP_TERMS), "clusters")
 
     entry = F.struct(F.col("cluster").alias("id"), "size", "error", "terms")
     report = summary.agg(
@@ -78,6 +72,14 @@ def run_text_assignment(
     return write_table(TextModel.load(TableStore(spark, model)).assign(_texts(spark, input_path, input_format)), output)
 
 
+@frees_scratch
+def run_word_assignment(spark: SparkSession, input_path: str, model: str, output: str) -> DataFrame:
+    """Assign reviews that come as Parquet rows of ``review_id`` and ``word`` to a stored model; write a table."""
+    rows = spark.read.parquet(input_path).where("review_id IS NOT NULL AND word != ''")
+    words = rows.select("review_id", F.col("word").alias("term"))
+    return write_table(TextModel.load(TableStore(spark, model)).assign_words(words), output)
+
+
 def text_kmeans_tf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cluster the reviews by word counts and write the JSON report."""
     return _cluster_reviews(spark, data_dir, "tf", output)
@@ -88,6 +90,18 @@ def text_kmeans_tfidf(spark: SparkSession, data_dir: str, output: str | None = N
     return _cluster_reviews(spark, data_dir, "tfidf", output)
 
 
+def text_kmeans_hashed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Cluster the reviews by TF-IDF weights over 2 ** 20 hashed slots; the report still names words."""
+    return _cluster_reviews(spark, data_dir, "tfidf", output, slots=documents.HASH_SLOTS)
+
+
+def text_tfidf_assign_new(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the TF-IDF clustering of the review texts, and with it as loaded assign the reviews of the word table."""
+    output = output or new_folder(spark, "text-model")
+    _cluster_reviews(spark, data_dir, "tfidf", f"{output}/report", model=f"{output}/model")
+    return run_word_assignment(spark, table_path(data_dir, "review_words"), f"{output}/model", f"{output}/assignments")
+
+
 def review_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the tokenised documents, each with the number of reviews it stands for."""
     distinct = documents.distinct_documents(read_table(spark, data_dir, "review_texts"))
@@ -213,9 +227,9 @@ def _texts(spark: SparkSession, path: str, input_format: str) -> DataFrame:
     return read_documents(spark, path) if input_format == "text" else spark.read.parquet(path)
 
 
-def _cluster_reviews(spark: SparkSession, data_dir: str, feature: str, output: str | None) -> DataFrame:
+def _cluster_reviews(spark: SparkSession, data_dir: str, feature: str, output: str | None, **options) -> DataFrame:
     reviews, output = table_path(data_dir, "review_texts"), output or new_folder(spark, "cluster-report")
-    return run_text_kmeans(spark, reviews, feature, CLUSTERS, ITERATIONS, output, input_format="parquet")
+    return run_text_kmeans(spark, reviews, feature, CLUSTERS, ITERATIONS, output, input_format="parquet", **options)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from minespark.functions.vectors import is_finite
-from minespark.operators import cluster_quality
-from minespark.operators.bisecting import bisect
+from minespark.operators import cluster_quality, records
+from minespark.operators.bisecting import bisect, leaf_of
 from minespark.operators.kmeans import ITERATIONS, Points, fit_kmeans
 from minespark.operators.mixture import Mixture, fit_mixture, fit_mixtures, log_likelihoods
 from minespark.operators.ratings import current_ratings
 from minespark.operators.scaling import Scaling, Segmenter
+from minespark.operators.skew import lookup, spread
 from minespark.session import concurrently
-from minespark.sources.files import read_users
+from minespark.sources.files import read_lines, read_users
 from minespark.sources.reports import write_json_report
 from minespark.sources.schemas import USER_FIELDS
 from minespark.sources.scratch import frees_scratch, materialize, new_folder
@@ -83,6 +84,66 @@ def run_user_mixture(
     return report
 
 
+@frees_scratch
+def run_user_hierarchy(
+    spark: SparkSession, input_path: str, output: str, k: int = BISECTING_CLUSTERS, cols: Sequence[str] = USER_FIELDS
+) -> DataFrame:
+    """Split the users of a JSON file top-down by the standardised fields ``cols``, and place each in the tree.
+
+    Writes every user's leaf and squared distance to its mean as ``assignments``, null for a user who lacks a field,
+    and the leaves' centres and errors as ``report``.
+    """
+    users, vector = materialize(read_users(spark, input_path, cols).dropna(how="all"), "users"), F.col("vector")
+    scaled = users.withColumn("vector", Scaling.fit(users, _features(cols), len(cols)).apply(_features(cols)))
+    scaled = materialize(scaled.select("user_id", "vector"), "scaled-users")
+    placed = scaled.withColumn("node", leaf_of(bisect(Points.of(scaled, vector), k).collect(), vector))
+    mean = F.array(*(F.avg(vector[axis]) for axis in range(len(cols)))).alias("centre")
+    leaves = small_table(spark, placed.groupBy("node").agg(mean).collect(), "node int, centre array<double>")
+    distance = sum((vector[axis] - F.col("centre")[axis]) ** 2 for axis in range(len(cols))).alias("sq_distance")
+    located = placed.join(F.broadcast(leaves), "node", "left").select("user_id", "node", distance)
+    assignments = write_table(located, f"{output}/assignments")
+    errors = assignments.groupBy("node").agg(F.count("*").alias("users"), F.sum("sq_distance").alias("sse"))
+    listed = F.sort_array(F.collect_list(F.struct("node", "users", "sse", "centre"))).alias("leaves")
+    write_json_report(errors.join(leaves, "node").agg(F.sum("sse").alias("wssse"), listed), f"{output}/report")
+    return assignments
+
+
+@frees_scratch
+def run_user_line_kmeans(spark: SparkSession, input_path: str, output: str, k: int = KMEANS_CLUSTERS) -> DataFrame:
+    """Cluster the newest record of each user in raw JSON files by review count, and account for every line."""
+    return cluster_user_lines(read_lines(spark, input_path), output, k)
+
+
+def users_json_clustering(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Cluster users straight from the delivered JSON lines, whose numbers may be loosely typed."""
+    return cluster_user_lines(read_table(spark, data_dir, "user_lines"), output or new_folder(spark, "user-clusters"))
+
+
+def cluster_user_lines(lines: DataFrame, output: str, k: int = KMEANS_CLUSTERS) -> DataFrame:
+    """Write each line's status, fields, cluster and centre as ``lines``, and the counts and error as ``report``.
+
+    Statuses: malformed, no_id, no_count, superseded (a later line of the user has a count), clustered.
+    """
+    status, is_read = F.col("status"), F.col("status") == records.OK
+    fields = (F.when(is_read, F.col(name)).alias(name) for name in ("user_id", *USER_FIELDS))
+    parsed = materialize(records.cast_user_lines(spread(lines)).select("line_id", "status", *fields), "user-records")
+    counted = parsed.where("review_count IS NOT NULL")
+    newest = counted.groupBy("user_id").agg(F.max("line_id").alias("newest"))
+    role = F.when(F.col("line_id") == F.col("newest"), "clustered").otherwise("superseded")
+    counted = materialize(lookup(counted, newest, "user_id").withColumn("status", role).drop("newest"), "counted")
+    vector = F.when(status == "clustered", _review_count())
+    points = Points.of(counted, vector)
+    centres = fit_kmeans(points, k).ordered_by(points, "centre")
+    others = parsed.where("review_count IS NULL").withColumn("status", F.when(is_read, "no_count").otherwise(status))
+    labelled = others.unionByName(counted).withColumn("cluster", centres.nearest(vector))
+    stored = write_table(labelled.withColumn("centre", centres.centre(F.col("cluster"))[0]), f"{output}/lines")
+    error = F.sum((F.col("review_count") - F.col("centre")) ** 2).alias("sse")
+    per_status = stored.groupBy("status").agg(F.count("*").alias("lines"), error)
+    lines_by_status = F.map_from_entries(F.sort_array(F.collect_list(F.struct("status", "lines")))).alias("lines")
+    write_json_report(per_status.agg(lines_by_status, F.sum("sse").alias("wssse")), f"{output}/report")
+    return stored
+
+
 def user_gmm_assign(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the review-count mixture and score every user with it; a low density marks an unusual user."""
     users = _profiles(spark, data_dir).select("user_id", "review_count")

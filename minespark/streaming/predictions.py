@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from minespark.functions.ratings import PAIR
 from minespark.operators import itemcf
 from minespark.operators.evaluation import absolute_error
-from minespark.operators.ratings import mean_tables
+from minespark.operators.ratings import COLD_BASES, mean_tables
 from minespark.plans.ratings import training_ratings
 from minespark.sources.scratch import materialize, new_folder
 from minespark.sources.store import Append, Replace, TableStore
@@ -15,9 +15,6 @@ from minespark.sources.tables import stream_table
 from minespark.streaming.ratings import counted_events
 from minespark.streaming.runner import maintain, settled
 
-# The bases of a prediction that was made without knowing the user.
-COLD_BASES = ("business", "default")
-
 
 def seed_model(ratings: DataFrame, store: TableStore) -> None:
     """Store what predictions need, each table divided by the key that a batch looks it up with."""

@@ -27,6 +27,7 @@ JOBS = [
     (baskets.survey_tool_itemsets, baskets_sql.TOOL_ITEMSETS),
     (baskets.business_covisit_itemsets, baskets_sql.COVISITED_BUSINESSES),
     (baskets.business_covisit_rules, baskets_sql.COVISIT_RULES),
+    (baskets.business_rule_recommend, baskets_sql.RULE_RECOMMENDATIONS),
 ]
 
 # Words that differ only in case, spacing or accent form, and two that UTF-16 would sort in the opposite order.

@@ -213,3 +213,39 @@ def test_a_stored_model_weighs_new_texts_by_its_own_idf(spark, tmp_path, slots):
     # Of two documents, a word in one weighs ln(3 / 2), one in both 0, and one in neither ln(3).
     expected = [(0, cluster["tea"], np.log(1.5) ** 2), (1, cluster["car"], np.log(3) ** 2), (2, None, None)]
     assert_same_rows(assigned, expected)
+
+
+def test_hashed_features_change_nothing_but_by_collisions(spark, odd_dir, tmp_path):
+    corpus = corpus_of(odd_dir, "tfidf")
+    assert_same_rows(text.text_kmeans_hashed(spark, odd_dir), corpus.report(corpus.cluster(5)))
+    write_rows(tmp_path, "review_texts", [(1, None, "great"), (2, None, "poor")])
+    assert [524014] in [row.slots for row in text.doc_hashed_tf(spark, str(tmp_path)).collect()]
+    merged = text.run_text_kmeans(spark, f"{tmp_path}/review_texts.parquet", "tf", 1, 1, f"{tmp_path}/a", "parquet", 1)
+    assert_same_rows(merged, [(0, 2, 0.0, ["great", "poor"], 0.0)])
+
+
+def test_new_reviews_are_assigned_as_by_brute_force(spark, tmp_path, either_route):
+    reviews = {1: ["tea", "tea", "pot", "the"], 2: ["car", "tea pot", "new", "new"], 3: ["the"], 4: ["long"] * 150}
+    rows = [(review_id, word) for review_id, words in reviews.items() for word in words]
+    write_rows(tmp_path, "review_words", [*rows, (None, "tea"), (5, ""), (1, None)])
+    corpus = corpus_of(write_odd_texts(tmp_path), "tfidf")
+    centroids = [dict(zip(corpus.terms, weights, strict=True)) for weights in corpus.cluster(5).centroids]
+    reach, expected = Counter(term for tokens in corpus.documents for term in set(tokens)), []
+    for review_id, words in reviews.items():
+        vector = {term: words.count(term) * np.log((len(corpus.ids) + 1) / (reach[term] + 1)) for term in words}
+        terms = {*words, *corpus.terms}
+        distances = [sum((vector.get(term, 0) - own.get(term, 0)) ** 2 for term in terms) for own in centroids]
+        unknown = sum(word not in reach for word in words)
+        expected.append((review_id, len(words), unknown, int(np.argmin(distances)), min(distances)))
+    assert_same_rows(text.text_tfidf_assign_new(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize(("feature", "slots"), [("tf", None), ("unit", 8)])
+def test_a_review_is_assigned_alike_as_a_text_and_as_word_rows(spark, odd_dir, tmp_path, feature, slots):
+    texts, model = f"{odd_dir}/review_texts.parquet", f"{tmp_path}/model"
+    words = select(odd_dir, "SELECT review_id, unnest(split(text, ' ')) FROM review_texts")
+    write_rows(tmp_path, "review_words", words)
+    text.run_text_kmeans(spark, texts, feature, 3, 2, f"{tmp_path}/report", "parquet", slots, model)
+    as_texts = text.run_text_assignment(spark, texts, model, f"{tmp_path}/a", "parquet").dropna()
+    as_words = text.run_word_assignment(spark, f"{tmp_path}/review_words.parquet", model, f"{tmp_path}/b")
+    assert_same_rows(as_words.select(as_texts.columns), as_texts)

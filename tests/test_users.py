@@ -251,3 +251,40 @@ def test_unusable_embeddings_get_no_cluster(spark, tmp_path):
     unusable = [None, [], [0.0] * 63, [0.0] * 63 + [None], [0.0] * 63 + [float("nan")]]
     write_rows(tmp_path, "embeddings", enumerate(usable + unusable))
     assert_same_rows(users.embedding_kmeans(spark, str(tmp_path)), enumerate([0, 0, 1] + [None] * 5))
+
+
+def test_every_user_gets_a_leaf_and_the_distance_to_its_mean(spark, data_dir, tmp_path):
+    read_table(spark, data_dir, "user_profiles").write.json(f"{tmp_path}/users")
+    found = users.run_user_hierarchy(spark, f"{tmp_path}/users", f"{tmp_path}/a")
+    placed = {row.user_id: row for row in found.collect()}
+    taken = users.user_feature_vectors(spark, data_dir).collect()
+    vectors, nodes = np.array([row.scaled for row in taken]), np.array([placed[row.user_id].node for row in taken])
+    assert sum(row.node is not None for row in placed.values()) == len(taken) < len(placed) and len(set(nodes)) == 4
+    means = {node: vectors[nodes == node].mean(axis=0) for node in set(nodes)}
+    distances = ((vectors - [means[node] for node in nodes]) ** 2).sum(axis=1)
+    assert np.allclose([placed[row.user_id].sq_distance for row in taken], distances)
+    assert json.loads(written_text(tmp_path / "a/report"))["wssse"] == pytest.approx(distances.sum())
+    assert distances.sum() <= (vectors**2).sum() / 2
+    paths = np.array([f"{node:b}" for node in nodes])
+    for parent in {path[:length] for path in paths for length in range(1, len(path))}:
+        low, high = (vectors[np.char.startswith(paths, parent + side)] for side in "01")
+        assert low[:, 0].mean() < high[:, 0].mean()
+
+
+def test_loosely_typed_lines_are_cast_clustered_and_accounted_for(spark, tmp_path):
+    cases = [
+        ('{"user_id":"a","review_count":900}', "superseded", "a", 900, None, None, None, None),
+        ('{"user_id":"a","review_count":4.0,"useful":" -1.5e1 "}', "clustered", "a", 4, -15, None, 0, 8),
+        ('{"user_id":"a","review_count":"4f","useful":true,"average_stars":3.5}', "no_count", "a", None, None, 3.5),
+        ('{"user_id":"b","review_count":"12","useful":1e19}', "clustered", "b", 12, None, None, 0, 8),
+        ('{"user_id":"c","review_count":1e3,"useful":[1]}', "clustered", "c", 1000, None, None, 1, 1000),
+        ('{"user_id":"d","review_count":9223372036854775808}', "clustered", "d", 2**63, None, None, 2, 2**63),
+        ('{"user_id":"e","review_count":5,"review_count":{"n":1,"n":2},"useful":1e999}', "no_count", "e"),
+        ('{"user_id":7,"review_count":1}', "no_id"),
+        ('{"user_id":"f","review_count":1', "malformed"),
+    ]
+    (tmp_path / "users").write_text("\n".join(line for line, *_ in cases))
+    found = users.run_user_line_kmeans(spark, f"{tmp_path}/users", f"{tmp_path}/out")
+    assert_same_rows(found, [(n, *rest, *[None] * (7 - len(rest))) for n, (_, *rest) in enumerate(cases)])
+    counts = {"clustered": 4, "malformed": 1, "no_count": 2, "no_id": 1, "superseded": 1}
+    assert json.loads(written_text(tmp_path / "out/report")) == {"lines": counts, "wssse": 32.0}

@@ -1,10 +1,12 @@
 """Small made-up tables whose results are worked out by hand."""
 
+from datetime import date
+
 import pytest
 
 from minespark.operators.baskets import Support
 from minespark.plans import baskets, itemcf, ratings, survey
-from tests.support import assert_same_rows, write_rows
+from tests.support import assert_same_rows, moment, write_rows
 
 TWICE = Support(at_least=2)
 BASKETS = {1: "aab", 2: "abc", 3: "ac", 4: "a", 5: "d"}
@@ -64,6 +66,23 @@ def test_business_covisit_rules(spark, tmp_path):
     assert_same_rows(baskets.business_covisit_rules(spark, data_dir, TWICE), RULES)
 
 
+def test_rules_suggest_what_a_user_has_not_rated(spark, tmp_path, either_route):
+    histories = {"u": "abc", "v": "abc", "w": "abb", "x": "a"}
+    visits = [(user, business, 3.0) for user, listed in histories.items() for business in listed]
+    found = baskets.business_rule_recommend(spark, write_ratings(tmp_path, "ratings_train", visits), TWICE)
+    expected = [("w", "c", 3, ["b"], 2, 2 / 3), ("x", "b", 1, ["a"], 3, 0.75), ("x", "c", 1, ["a"], 2, 0.5)]
+    assert_same_rows(found, expected)
+
+
+def test_a_backtest_learns_only_from_earlier_weeks(spark, tmp_path):
+    # The second week begins at hour 168, with u's stars for a revised to 2 and with v known.
+    events = [(1, "v", "b", 5.0, 168), (2, "u", "a", 2.0, 167), (3, "v", "a", 1.0, 0), (4, "u", "a", 3.0, 200)]
+    write_rows(tmp_path, "rating_feed", [(*event, moment(hour)) for *event, hour in [*events, events[1]]])
+    found = itemcf.itemcf_backtest(spark, write_ratings(tmp_path, "ratings_train", [("u", "a", 4.0)]))
+    expected = [(date(2024, 1, 1), 1, 2, 1, 6.5**0.5, 6.5**0.5), (date(2024, 1, 8), 2, 2, 0, 8.5**0.5, 2.5**0.5)]
+    assert_same_rows(found, expected)
+
+
 def test_salary_rollup(spark, answers):
     expected = [
         (False, "EUR", "Aland", 4, 100, 9000, 2331.0),
