@@ -13,10 +13,10 @@ import math
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from minespark.llm.batches import unused_name
+from minespark.llm.batches import offsets_of, unused_name
 from minespark.session import full_width
 from minespark.sources.scratch import materialize
 from minespark.sources.tables import small_table
@@ -91,20 +91,27 @@ def _line_up(state: DataFrame, counts: Counts) -> DataFrame:
     cuts = [(kind, size, math.ceil(rows / range_rows)) for (kind, size), rows in counts.items() if size >= shortest]
     line = state.join(F.broadcast(small_table(spark, cuts, "kind int, size bigint, parts bigint")), ["kind", "size"])
     line, keys = line.withColumn("part", F.pmod(F.xxhash64("id"), "parts")), ["size", "kind", "part"]
-    ranges, depth = [], 0
-    for size, kind, part, rows in sorted(line.groupBy(keys).count().collect(), key=lambda row: (-row[0], *row[1:])):
-        step = max(1, size // longest) if kind == _GAP else -1
-        ranges.append((size, kind, part, depth, step))
-        depth += step * rows
-    ranges = small_table(spark, ranges, "size bigint, kind int, part bigint, base bigint, step bigint")
+    schema = "size bigint, kind int, part bigint, base bigint, step bigint, floor bigint"
+    ranges = small_table(spark, _depths(line.groupBy(keys).count().collect(), longest), schema)
     rank = F.row_number().over(Window.partitionBy(keys).orderBy("id")) - 1
     ranked = line.join(F.broadcast(ranges), keys).withColumn("before", F.col("base") + F.col("step") * rank)
-    slots = F.when(F.col("kind") == _GAP, F.sequence(F.lit(1), "step")).otherwise(F.array(F.lit(0)))
-    return ranked.withColumn("slot", F.explode(slots)).select(
+    # Slots that stay at the bottom of the stack are left out, save the first, which carries its gap.
+    first_taken = F.least(F.greatest(F.col("floor") - F.col("before") + 1, F.lit(1)), "step")
+    slots = F.when(F.col("kind") == _GAP, F.array_union(F.array(F.lit(1)), F.sequence(first_taken, "step")))
+    return ranked.withColumn("slot", F.explode(slots.otherwise(F.array(F.lit(0))))).select(
         "kind", "size", "id", "slot", (F.col("before") + F.col("slot")).alias("depth")
     )
 
 
+def _depths(ranges: list[Row], longest: int) -> list[tuple]:
+    """Per range: the depth of the stack before it, what each of its rows adds, and the least depth after it."""
+    ranges = sorted(ranges, key=lambda own: (-own.size, own.kind, own.part))
+    steps = [max(1, own.size // longest) if own.kind == _GAP else -1 for own in ranges]
+    depths = offsets_of([step * own["count"] for own, step in zip(ranges, steps, strict=True)])
+    floors = np.minimum.accumulate(depths[:0:-1])[::-1]
+    return [(*own[:3], *figures) for own, *figures in zip(ranges, depths.tolist(), steps, floors.tolist())]
+
+
 def _sweep(line: DataFrame) -> DataFrame:
     """Each gap and piece with its ``sequence_id``, null for a piece that met an empty stack.
 

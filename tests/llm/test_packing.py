@@ -21,6 +21,7 @@ LENGTHS = {
     "even": [DRAW.randint(1, 256) for _ in range(2000)],
     "a third of one length": [1] * 700 + [DRAW.randint(1, 256) for _ in range(1400)],
     "just over a third of a sequence": [86] * 301,
+    "wide gaps and few short pieces": [130] * 500 + [1, 1, 2],
     "all short": [DRAW.randint(1, 12) for _ in range(2000)],
     "one sequence": list(range(1, 23)),
 }
