@@ -48,7 +48,7 @@ def verified_links(
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("home"), F.count("*").alias("nodes"))
     shared = lookup(entries, buckets.where("nodes > 1"), "bucket")
     housed = shared.groupBy("node").agg(F.min("home").alias("home"), F.collect_list("bucket").alias("buckets"))
-    share_of_block = F.greatest(F.col("bytes"), F.lit(BLOCK_BYTES // block_nodes)).cast("bigint")
+    share_of_block = F.least(F.greatest("bytes", F.lit(BLOCK_BYTES // block_nodes)), F.lit(BLOCK_BYTES))
     members = materialize(with_payload(materialize(housed, "homes")).withColumn("bytes", share_of_block), "members")
     cliques = materialize(_cliques(members, partial(_check_tiles, within, radius / 2)), "cliques")
     grouped = members.select("node", "home", "buckets", "bytes").join(cliques.select("node", "root"), "node", "left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from minespark.llm.batches import annotate, keep_where, named, text_of
 from minespark.llm.isolation_forest import IsolationForest
-from minespark.llm.training import one_label_each
+from minespark.llm.training import draw, one_label_each
 from minespark.llm.words import Words, mix
 from minespark.operators.skew import lookup
 from minespark.sources.scratch import materialize
@@ -88,7 +88,7 @@ def fit(
     passing = measured.where(~_fails_base(**{name: F.col(name) for name in COUNTS}))
     rows = lookup(passing.select(named(id).alias("id"), *COUNTS), one_label_each(labels, id, label), "id")
     rows = materialize(rows, "labelled")
-    drawn = rows.where("label > 0").orderBy(F.xxhash64("id", *COUNTS)).limit(trees * points_per_tree)
+    drawn = draw(rows.where("label > 0"), trees * points_per_tree)
     points = _statistics(*(column.to_numpy() for column in drawn.select(COUNTS).toArrow().columns))
     forest = IsolationForest.grow(points, trees, points_per_tree, seed)
     if not len(points):

@@ -55,7 +55,7 @@ class Rule:
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         for match in re.finditer(self.pattern, text, re.ASCII):
             value = match.group(self.group) or ""
-            if len(value) >= self.min_length and _entropy(value) >= self.min_entropy:
+            if len(value) >= self.min_length and (not self.min_entropy or _entropy(value) >= self.min_entropy):
                 yield match.span()
 
 
@@ -133,19 +133,24 @@ class BlobLedger:
 
 def redacted(text: str = "text", findings: str = "findings", mask: str = "[SECRET]") -> Column:
     """The text with each finding masked, overlapping ones together. A text without findings stays as it is."""
-    whole = text_of(text)
 
-    def cover(state: Column, finding: Column) -> Column:
-        between = F.substr(whole, state["end"] + 1, finding["start"] - state["end"])
-        done = F.when(finding["start"] >= state["end"], F.concat(state["done"], between, F.lit(mask)))
-        end = F.greatest(state["end"], finding["end"])
-        return F.struct(done.otherwise(state["done"]).alias("done"), end.alias("end"))
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), lists.to_pylist(), strict=True)
+        return pa.array([whole and mask.join(_between(whole, found)) for whole, found in rows], pa.string())
 
-    def add_rest(state: Column) -> Column:
-        return F.concat(state["done"], F.substr(whole, state["end"] + 1))
+    # Only the few texts with findings go to Python.
+    has_findings = F.size(named(findings)) > 0
+    return F.coalesce(masked(F.when(has_findings, text_of(text)), named(findings)), named(text))
 
-    nothing = F.struct(F.lit("").alias("done"), F.lit(0).cast("bigint").alias("end"))
-    return F.when(F.size(findings) > 0, F.aggregate(findings, nothing, cover, add_rest)).otherwise(named(text))
+
+def _between(text: str, findings: list[dict]) -> Iterator[str]:
+    covered = 0
+    for finding in findings:
+        if finding["start"] >= covered:
+            yield text[covered : finding["start"]]
+        covered = max(covered, finding["end"])
+    yield text[covered:]
 
 
 def _match(rules: Sequence[Rule], work: pa.StructArray) -> list:

@@ -21,12 +21,19 @@ def one_label_each(labels: DataFrame, id: str, label: str) -> DataFrame:
     return given.groupBy("id").agg(F.max("label").alias("label"))
 
 
+def draw(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` rows with the smallest hashes of ``id``: an even sample that is the same on any cluster."""
+    # Taking the top of every partition would send far more than the sample to one task, so a cut comes first.
+    hashed, share = F.xxhash64("id"), (2 * size + 100) / max(1, rows.count())
+    return rows.where(hashed / 2.0**64 + 0.5 <= share).orderBy(hashed, *rows.columns).limit(size)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int, id: str, text: str) -> DataFrame:
-    """``id``, ``label`` and ``text`` of the ``size`` labelled ids with the smallest hashes.
+    """``id``, ``label`` and ``text`` for a draw of ``size`` labelled ids.
 
     The ids are few enough to broadcast, so no text is shuffled. An id that is repeated in ``docs`` comes as often.
     """
-    chosen = one_label_each(labels, id, label).orderBy(F.xxhash64("id"), "id").limit(size)
+    chosen = draw(one_label_each(labels, id, label), size)
     return docs.select(named(id).alias("id"), text_of(text).alias("text")).join(F.broadcast(chosen), "id")
 
 
