@@ -1,23 +1,24 @@
 """Byte-level BPE over a corpus. Texts are encoded and decoded where they are read, without a shuffle."""
 
 import base64
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
-from minespark.llm.batches import PerWorker, annotate, as_lists, named, offsets_of, text_of
+from minespark.llm import wordwise
+from minespark.llm.batches import PerWorker, annotate, named, offsets_of, text_of
 from minespark.llm.transducer import MergeTransducer, Utf8Stream
 
 # How byte-level vocabularies in the style of GPT-2 split a text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 200_000
-_LONGEST_REMEMBERED_PIECE = 64
 _TOKENS_PER_PORTION = 4096
 
 
@@ -41,52 +42,41 @@ class BytePairCodec:
 
     def encode(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``ids``. Each match of the split pattern is encoded on its own."""
-        worker, others = self._worker, [name for name in docs.columns if name != text]
-        return annotate(docs, text_of(text), "ids array<int>", lambda texts: [worker.get().encode(texts)], others)
+        return self._apply(docs, text, text_of(text), "ids array<int>", lambda coder, texts: [coder.encode(texts)])
 
     def decode(self, rows: DataFrame, ids: str = "ids") -> DataFrame:
         """Add ``decoded``. Null and unknown ids, and bytes that are not UTF-8, come out as U+FFFD."""
-        worker, others = self._worker, [name for name in rows.columns if name != ids]
         listed = F.coalesce(named(ids), F.array())
-        return annotate(rows, listed, "decoded string", lambda lists: [worker.get().decode(lists)], others)
+        return self._apply(rows, ids, listed, "decoded string", lambda coder, lists: [coder.decode(lists)])
 
     def round_trip(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``ids`` and what they are ``decoded`` to, in one pass, to prove that a corpus encodes without loss."""
-        worker, others = self._worker, [name for name in docs.columns if name != text]
 
-        def both(texts: pa.Array) -> list:
-            ids = worker.get().encode(texts)
-            return [ids, worker.get().decode(ids)]
+        def both(coder: _Coder, texts: pa.Array) -> list:
+            ids = coder.encode(texts)
+            return [ids, coder.decode(ids)]
 
-        return annotate(docs, text_of(text), "ids array<int>, decoded string", both, others)
+        return self._apply(docs, text, text_of(text), "ids array<int>, decoded string", both)
 
-
-class _PieceIds(dict):
-    """The transducer's output for the pieces seen lately."""
-
-    def __init__(self, transducer: MergeTransducer):
-        super().__init__()
-        self._transducer = transducer
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._transducer.run(piece.encode())
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
-            self[piece] = ids
-        return ids
+    def _apply(self, rows: DataFrame, source: str, value: Column, schema: str, work: Callable) -> DataFrame:
+        worker, others = self._worker, [name for name in rows.columns if name != source]
+        return annotate(rows, value, schema, lambda values: work(worker.get(), values), others, wordwise.SLICE_BYTES)
 
 
 class _Coder:
     def __init__(self, ranks: dict[bytes, int], pattern: str):
-        self._split = regex.compile(pattern).findall
-        self._ids_of = _PieceIds(MergeTransducer(ranks)).__getitem__
+        self._split, self._transducer = Split(Regex(pattern), "removed", invert=True), MergeTransducer(ranks)
         by_id, self._unknown = {rank: token for token, rank in ranks.items()}, max(ranks.values()) + 1
         self._tokens = pa.array([by_id.get(rank, "\ufffd".encode()) for rank in range(self._unknown + 1)])
+        by_word = wordwise.Wordwise(self._ids, pc.binary_length(self._tokens).to_numpy())
+        self.encode = by_word.encode if pattern == SPLIT_PATTERN else self._encode_each
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32()))
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        packed = [b"".join(map(self._ids_of, self._split(text))) for text in texts.to_pylist()]
-        return as_lists(np.frombuffer(b"".join(packed), "<i4"), offsets_of([len(ids) // 4 for ids in packed]))
+    def _ids(self, text: str) -> np.ndarray:
+        pieces = self._split.pre_tokenize_str(text)
+        return np.frombuffer(b"".join([self._transducer.run(piece.encode()) for piece, _ in pieces]), "<i4")
 
     def decode(self, lists: pa.ListArray) -> list[str]:
         ids = lists.flatten().fill_null(-1).to_numpy()

@@ -2,25 +2,18 @@
 
 import json
 import os
-from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from minespark.llm.batches import PerWorker, annotate, as_lists, named, offsets_of, text_of
+from minespark.llm import wordwise
+from minespark.llm.batches import PerWorker, annotate, named, text_of
 
 _PIECES = "pieces array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
-# The more text at once, the more often a word is tokenized for many of its occurrences.
-_SLICE_BYTES = 4 << 20
-_REMEMBERED_BYTES = 12 << 20
-_WORDS_PER_CALL = 128
-# The first bytes of white space beyond ASCII.
-_WHITE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
 
 def cut_documents(
@@ -35,12 +28,13 @@ def cut_documents(
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     _require_byte_level(json.loads(definition))
-    worker = PerWorker(docs.sparkSession, _WordwiseTokenizer, definition)
+    worker = PerWorker(docs.sparkSession, _load, definition)
 
     def cut(texts: pa.Array) -> list:
-        return [[_pieces(np.append(ids, end_id).astype("<u4"), capacity) for ids in worker.get().encode(texts)]]
+        documents = (np.append(ids.values, end_id).astype("<u4") for ids in worker.get().encode(texts))
+        return [[_pieces(ids, capacity) for ids in documents]]
 
-    listed = annotate(docs, text_of(text), _PIECES, cut, [id], _SLICE_BYTES)
+    listed = annotate(docs, text_of(text), _PIECES, cut, [id], wordwise.SLICE_BYTES)
     return listed.select(named(id), F.inline("pieces"))
 
 
@@ -58,72 +52,19 @@ def _require_byte_level(definition: dict) -> None:
         raise ValueError("the tokenizer must be a plain byte-level BPE: no normalizer, prefix space or added words")
 
 
-class _WordwiseTokenizer:
-    """Tokenizes each distinct word once, and remembers a bounded number of them.
+def _load(definition: str) -> wordwise.Wordwise:
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    vocabulary = tokenizer.get_vocab()
+    # A byte-level token is spelled with one character per byte.
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    The byte-level split pattern always starts a piece at a space that is followed by anything but white space, so
-    the stretches between such spaces tokenize independently.
-    """
+    def tokenize(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
-    def __init__(self, definition: str):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        # A byte-level token is spelled with one character per byte.
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-
-    def encode(self, texts: pa.Array) -> Sequence[np.ndarray]:
-        data, bounds = _end_to_end(texts)
-        starts_word = _word_starts(data)
-        starts_word[bounds] = True
-        cuts = np.flatnonzero(starts_word)
-        words = _cut_at(data, cuts).dictionary_encode()
-        tokens = self._ids_of(words.dictionary).take(words.indices)
-        return np.split(tokens.values.to_numpy(), tokens.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:-1])])
-
-    def _ids_of(self, words: pa.StringArray) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._words, self._ids = (known[: len(known) // 2] for known in (self._words, self._ids))
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        if len(new := np.flatnonzero(places < 0)):
-            places[new] = len(self._words) + np.arange(len(new))
-            self._words = pa.concat_arrays([self._words, words.take(new)])
-            self._ids = pa.concat_arrays([self._ids, self._tokenize(words.take(new))])
-        return self._ids.take(places)
-
-    def _tokenize(self, words: pa.StringArray) -> pa.ListArray:
-        """Words go to the tokenizer many in a row. One that does not set itself off by a space begins a row."""
-        data, bounds = _end_to_end(words)
-        is_set_off = _word_starts(data)[bounds[:-1]] & (np.diff(bounds) > 1)
-        is_set_off[::_WORDS_PER_CALL] = False
-        rows = _cut_at(data, bounds[np.append(~is_set_off, True)]).to_pylist()
-        encodings = (self._tokenizer.encode_batch_fast([row], add_special_tokens=False)[0] for row in rows)
-        ids = np.concatenate([np.array(encoding.ids, np.int32) for encoding in encodings])
-        return as_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds))
-
-
-def _end_to_end(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of some strings, and the bounds between them."""
-    strings = strings.cast(pa.string())
-    _, bounds, content = strings.buffers()
-    bounds = np.frombuffer(bounds, np.int32)[strings.offset :][: len(strings) + 1]
-    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
-def _cut_at(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
-    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
-
-
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For each byte, and for the end, whether a space stands there that is surely not followed by white space."""
-    is_solid = np.arange(256) > ord(" ")
-    is_solid[_WHITE_SPACE_LEADS] = False
-    starts = np.zeros(len(data) + 1, bool)
-    starts[:-2] = (data[:-1] == ord(" ")) & is_solid[data[1:]]
-    return starts
+    return wordwise.Wordwise(tokenize, token_bytes)

@@ -34,7 +34,7 @@ def sha256(text: str) -> str:
 
 def test_a_corpus_encodes_like_the_library_and_decodes_to_itself(spark, data_dir, tmp_path, ranks):
     long_pieces = ["a" * 100_001, " " * 5000 + "x", samples.prose(3, 5000).replace(" ", "").replace(".", "")]
-    scripts = " ".join(f"{chr(code)}a {chr(code)}1{chr(code)} " for code in range(1, 0x500))
+    scripts = " ".join(f"{chr(code)}a {chr(code)}1{chr(code)} " for code in range(1, 0x3100))
     rows = samples.with_odd_rows([*long_pieces, scripts, "😀é" * 5000, samples.prose(2, 300_000)])
     rows += samples.stored(data_dir, "documents", "doc_id", "text")
     encode = library(ranks)
@@ -81,6 +81,12 @@ def test_encoding_and_decoding_apart_carry_other_columns(spark, ranks):
     assert_same_rows(decoded, [(doc_id, "own", "own", "own", text or "") for doc_id, text in rows])
 
 
+def test_another_split_pattern_is_followed(spark, ranks):
+    pattern, texts = r"\S+ ?", [text or "" for text in samples.ODD_TEXTS] + [samples.prose(0, 50)]
+    encoded = BytePairCodec(spark, ranks, pattern).encode(samples.documents(spark, enumerate(texts)))
+    assert_same_rows(encoded, enumerate(map(library(ranks, pattern), texts)))
+
+
 def test_bad_ids_decode_to_replacement_characters(spark):
     lists = small_table(spark, [(0, [97, None, -1, 999, 98]), (1, None), (2, [0xC3])], "n int, ids array<int>")
     assert_same_rows(BytePairCodec(spark, BYTES).decode(lists), [(0, "a���b"), (1, ""), (2, "�")])
