@@ -52,15 +52,17 @@ class JaccardJoin:
 
     def deduplicate(self, docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
         """The rows without links, and exactly one row of each class: one with its smallest id."""
-        _, found = self._join(docs, id, text)
-        key, verdict = unused_name(docs, "key"), unused_name(docs, "verdict")
-        verdicts = found.select(F.col("key").alias(key), F.struct("leads", "class_id").alias(verdict))
+        signed, found = self._join(docs, id, text)
+        key, holder, stays = (unused_name(docs, name) for name in ("key", "holder", "stays"))
+        leads = F.col("leads") & F.col("id").eqNullSafe(F.col("class_id"))
+        verdicts = lookup(signed.drop("signature"), found, "key").select("key", "holder", leads).distinct()
+        verdicts = materialize(verdicts.toDF(key, holder, stays), "verdicts")
         # A text without words has no key, and so nothing in common with another.
-        keyed = docs.withColumn(key, F.when(text_of(text).rlike(r"\S"), blob_of(text)))
+        keyed = docs.withColumns({key: F.when(text_of(text).rlike(r"\S"), blob_of(text)), holder: holder_of([id])})
         suspects, cleared = sieve(keyed, key, found.select("key"))
-        leads = F.col(f"{verdict}.leads") & named(id).eqNullSafe(F.col(f"{verdict}.class_id"))
-        spared = lookup(suspects, verdicts, key, "left").where(F.col(verdict).isNull() | leads).dropDuplicates([key])
-        return cleared.unionByName(spared.drop(verdict)).select(*map(named, docs.columns))
+        judged = lookup(suspects, verdicts, [key, holder], "left")
+        spared = judged.where(F.coalesce(stays, F.lit(True))).drop(stays).dropDuplicates([key, holder])
+        return cleared.unionByName(spared).select(*map(named, docs.columns))
 
     @property
     def shortest_prefix(self) -> int:
