@@ -29,7 +29,7 @@ BROADCAST_ITEMS = Limit("spark.minespark.broadcastItems", 4096)
 BROADCAST_ITEMSETS = Limit("spark.minespark.broadcastItemsets", 1_000_000)
 # Size of the item bitmaps of one chunk of baskets.
 CHUNK_BYTES = Limit("spark.minespark.chunkBytes", 32 << 20)
-# Sums in the normal equations of all users and businesses, up to which their factors are broadcast.
+# Sums in the normal equations of all businesses, up to which their factors are broadcast.
 BROADCAST_FACTOR_SUMS = Limit("spark.minespark.broadcastFactorSums", 3_000_000)
 # Size of one hash bucket of a stored table; a lookup reads only the buckets of its keys.
 BUCKET_BYTES = Limit("spark.minespark.bucketBytes", 64 << 20)
