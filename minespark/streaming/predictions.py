@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from minespark.functions.ratings import PAIR
 from minespark.operators import itemcf
 from minespark.operators.evaluation import absolute_error
-from minespark.operators.ratings import COLD_BASES, mean_tables
+from minespark.operators.ratings import COLD_BASES
 from minespark.plans.ratings import training_ratings
 from minespark.sources.scratch import materialize, new_folder
 from minespark.sources.store import Append, Replace, TableStore
@@ -17,15 +17,15 @@ from minespark.streaming.runner import maintain, settled
 
 
 def seed_model(ratings: DataFrame, store: TableStore) -> None:
-    """Store what predictions need, each table divided by the key that a batch looks it up with."""
-    means = {f"means_by_{key}": Replace(table, key) for key, table in mean_tables(ratings).items()}
-    store.commit(histories=Replace(ratings, "user_id"), raters=Replace(ratings.select(*PAIR), "business_id"), **means)
+    """Store the ratings twice, divided by each of the two keys that a batch looks them up with."""
+    store.commit(histories=Replace(ratings, "user_id"), raters=Replace(ratings.select(*PAIR), "business_id"))
 
 
 def maintain_prediction_errors(feed: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Score each event once from a store that ``seed_model`` has filled; keep ``predictions`` and sums by ``days``.
 
-    A batch reads only the histories of its own users and of those who rated its businesses.
+    A batch reads only the histories of its own users and of those who rated its businesses. These hold every
+    rating that its weights and means are made of.
     """
 
     def update(batch: DataFrame) -> dict:
@@ -33,8 +33,7 @@ def maintain_prediction_errors(feed: DataFrame, store: TableStore, every: str |
         raters = store.read("raters", matching=events.select("business_id")).select("user_id")
         users = materialize(raters.union(events.select("user_id")).distinct(), "touched-users")
         histories = itemcf.user_histories(materialize(store.read("histories", matching=users), "histories"))
-        means = {key: store.read(f"means_by_{key}", matching=events.select(key)) for key in PAIR}
-        predicted = itemcf.predict(histories, events, means=means).drop("neighbours")
+        predicted = itemcf.predict(histories, events).drop("neighbours")
         predicted = materialize(predicted, "predictions")
         amounts = predicted.select(
             "day",
