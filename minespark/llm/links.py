@@ -100,10 +100,11 @@ def _cliques(members: DataFrame, check: Callable[[DataFrame], DataFrame]) -> Dat
         return _visit(F.struct(F.col("home"), F.lit(-1).cast("bigint")), F.struct(F.col("home"), part), F.lit(side))
 
     guests = lookup(members, crowded, "home").withColumn("visits", F.array(visit(_part(), 1)))
-    # A home node that has itself moved to a smaller home leads no clique.
-    hosts = members.where("node = home").join(crowded, "home")
+    hosts = members.withColumn("home", F.col("node")).join(crowded, "home")
     hosts = hosts.withColumn("visits", F.transform(_all_parts("parts"), lambda part: visit(part, 0)))
-    return check(guests.unionByName(hosts)).select("node", "weight", "root").distinct()
+    close = check(guests.unionByName(hosts)).select("node", "weight", "root").dropDuplicates(["node", "root"])
+    # A home node may itself have moved to a smaller home, and is then no member of the clique around it.
+    return close.join(guests.select("node", F.col("home").alias("root")), ["node", "root"], "semi")
 
 
 def _visits(blocks: DataFrame) -> DataFrame:

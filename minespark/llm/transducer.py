@@ -11,10 +11,10 @@ Tokens = tuple[bytes, ...]
 class MergeTransducer:
     """Reads the bytes of a piece once, left to right, and emits the ids that merging by rank would give.
 
-    A row of tokens is the result of merging exactly if every two neighbours, merged on their own, stay those two.
-    A machine could therefore guess where tokens end and check neighbours. This one is its deterministic form: a
-    state is the bytes that are read but not emitted, and stands for all guesses that are still alive. Tokens are
-    emitted as soon as every guess begins with them, which takes a lookahead that the vocabulary bounds.
+    No merge crosses the end of a token, so the bytes before such an end tokenize on their own. A machine could
+    therefore guess where the token in progress began, and drop a guess once no token starts that way. This one is its
+    deterministic form: a state is the bytes that are read but not emitted, and stands for all guesses still alive.
+    Tokens are emitted as soon as every guess begins with them, which takes a lookahead that the vocabulary bounds.
 
     There are too many states to build ahead, so a transition is built when a text first takes it. Beyond
     ``max_transitions`` the table starts afresh, which changes no output.

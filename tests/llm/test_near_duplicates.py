@@ -10,6 +10,7 @@ from minespark.llm.blobs import SIEVE_WORDS
 from minespark.llm.components import connected_components
 from minespark.llm.embedding_dedup import near_duplicates
 from minespark.llm.jaccard_join import JaccardJoin
+from minespark.llm.links import verified_links
 from minespark.sources.tables import small_table
 from tests.llm import samples
 from tests.support import assert_same_rows
@@ -127,6 +128,21 @@ def test_recall_holds_at_the_threshold_and_nothing_below_it_links(spark, tmp_pat
     assert len(dropped) >= 0.97 * 500
 
 
+def test_a_crowd_of_close_nodes_is_counted_without_comparing_its_pairs(spark):
+    def within(places, left: slice, right: slice, radius: float) -> np.ndarray:
+        distances = np.abs(np.subtract.outer(places.to_numpy()[left], places.to_numpy()[right]))
+        assert min(distances.shape) <= 2
+        return distances <= radius
+
+    def with_payload(nodes):
+        return nodes.selectExpr("*", "if(node = 0, -5D, node / 1000) AS payload", "8 AS bytes", "2L AS weight")
+
+    # Node 1 is the home of the crowd, but itself moves in with the distant node 0.
+    entries = small_table(spark, [(0, 7), (1, 7), *((node, 8) for node in range(1, 301))], "node bigint, bucket bigint")
+    links = verified_links(entries, with_payload, within, radius=1.0, block_nodes=20)
+    assert_same_rows(links.groupBy("node").sum("links"), [(node, 2 * 299) for node in range(1, 301)])
+
+
 def test_components_of_long_paths_and_a_hub(spark):
     shuffled = random.Random(0).sample(range(100, 200), 100)
     edges = [*zip(range(63), range(1, 64)), *zip(shuffled, shuffled[1:]), *((999, n) for n in range(900, 950)), (7, 7)]
