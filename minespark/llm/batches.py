@@ -10,6 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
+# Spark's default batch of 10,000 rows suits numbers. Of documents it is tens of megabytes, held several times over.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
 
 
 def named(name: str) -> Column:
@@ -41,8 +43,10 @@ def annotate(
     """The columns ``keep`` (all by default) and those of ``schema``, which replace any of the same name.
 
     ``compute`` takes the ``value`` of some rows and returns one array per new column. It is given at most
-    ``slice_bytes`` at once, or a single row that is larger.
+    ``slice_bytes`` at once, or a single row that is larger. A session without a ``BATCH_SETTING`` is given one.
     """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
     added = StructType.fromDDL(schema)
     types = to_arrow_schema(added).types
     kept = [name for name in (rows.columns if keep is None else keep) if name.lower() not in added.names]
