@@ -5,7 +5,6 @@ grades. That gives an expected grade to rank by, and the chance of reaching any
 """
 
 from dataclasses import dataclass, replace
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,8 @@ MAX_EXAMPLES = 20_000
 
 _BUCKET_BITS = 16
 _STEPS = 1000
+# How the sample holds one feature of a text.
+_ENTRY = np.dtype([("column", "<u2"), ("value", "<f2")])
 
 
 @dataclass(frozen=True)
@@ -72,17 +73,10 @@ def fit(
     Null grades and ids are ignored. Of several grades for one id the highest counts, and an id counts once.
     """
     sample = labelled_sample(docs, ratings, grade, max_examples, id, text)
-    schema = "columns array<int>, values array<float>"
-    hashed = annotate(sample, F.col("text"), schema, lambda texts: text_features(texts).to_lists(), ["id", "label"])
-    per_id = hashed.groupBy("id", "label").agg(F.min(F.struct("columns", "values")).alias("features"))
-    # The sample stays in the batches that it arrives in; sorting or joining them would double the memory.
-    batches = per_id.select("id", "label", "features.*").toArrow().to_batches()
-    examples = [
-        (row[0].as_py(), row[1].as_py(), row[2].values.to_numpy(), row[3].values.to_numpy())
-        for batch in batches
-        for row in zip(*batch.columns)
-    ]
-    return train([example[1:] for example in sorted(examples, key=itemgetter(0))], seed)
+    hashed = annotate(sample, F.col("text"), "entries binary", _packed_features, ["id", "label"])
+    examples = sorted(hashed.groupBy("id", "label").agg(F.min("entries").alias("entries")).toLocalIterator(True))
+    ratings = np.array([example.label for example in examples], np.int64)
+    return train([example.entries for example in examples], ratings, seed)
 
 
 def text_features(texts: pa.Array) -> SparseRows:
@@ -109,17 +103,17 @@ def text_features(texts: pa.Array) -> SparseRows:
     return replace(counts, value=np.sqrt(counts.value / counts.per_entry(lengths), dtype=np.float32))
 
 
-def train(examples: list[tuple[int, np.ndarray, np.ndarray]], seed: int) -> QualityModel:
-    """Maximise the likelihood of (rating, columns, values). Sorting after every step keeps thresholds in order."""
-    ratings = np.array([rating for rating, *_ in examples], np.int64)
+def train(examples: list[bytes], ratings: np.ndarray, seed: int) -> QualityModel:
+    """Maximise the likelihood of the ratings. Sorting after every step keeps the thresholds in order."""
     grades, level, counts = np.unique(ratings, return_inverse=True, return_counts=True)
     below = np.cumsum(counts)[:-1]
     model = QualityModel(grades, np.log(below / (len(ratings) - below)), np.zeros(1 << _BUCKET_BITS))
     weights, thresholds = Adagrad(model.weights, 0.5), Adagrad(model.thresholds, 0.5)
     for chosen in minibatches(len(ratings), _STEPS, np.random.default_rng(seed)):
-        _, columns, values = zip(*(examples[number] for number in chosen))
-        batch = SparseRows(offsets_of(list(map(len, columns))), np.concatenate(columns), np.concatenate(values))
-        levels = level[chosen]
+        packed = [examples[number] for number in chosen]
+        entries = np.frombuffer(b"".join(packed), _ENTRY)
+        offsets = offsets_of(list(map(len, packed))) // _ENTRY.itemsize
+        batch, levels = SparseRows(offsets, entries["column"], entries["value"].astype(np.float32)), level[chosen]
         cuts, place = np.r_[-np.inf, model.thresholds, np.inf], batch.times(model.weights)
         lower, upper = sigmoid(cuts[levels] - place), sigmoid(cuts[levels + 1] - place)
         chance = np.maximum(upper - lower, 1e-9) * len(chosen)
@@ -131,6 +125,13 @@ def train(examples: list[tuple[int, np.ndarray, np.ndarray]], seed: int) -> Qual
     return model
 
 
+def _packed_features(texts: pa.Array) -> list:
+    features = text_features(texts)
+    entries = np.empty(len(features.column), _ENTRY)
+    entries["column"], entries["value"] = features.column, features.value
+    return [[own.tobytes() for own in np.split(entries, features.offsets[1:-1])]]
+
+
 def _shapes(words: pa.StringArray) -> pa.StringArray:
     """``Hello,`` is ``Aa,`` and ``3rd`` is ``0a``."""
     for characters, sign in ((r"[\p{Ll}\p{Lo}\p{Lm}\pM]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\pN+", "0")):

@@ -83,7 +83,7 @@ def fit(
     ordered = examples.withColumn("order", F.xxhash64("terms", "toxic"))
     reduced = annotate(ordered, F.col("terms"), "terms array<int>", partial(_known_lists, terms)).toArrow()
     reduced = reduced.sort_by("order")
-    rows = SparseRows.from_lists(reduced["terms"].combine_chunks())
+    rows = SparseRows.of_ones(reduced["terms"].combine_chunks())
     return train(terms, evidence, rows, reduced["toxic"].to_numpy(), rank, seed)
 
 
@@ -152,8 +152,8 @@ def _known(terms: np.ndarray, rows: SparseRows) -> SparseRows:
 
 
 def _term_lists(texts: pa.Array) -> list:
-    return hashed_terms(texts).to_lists()[:1]
+    return [hashed_terms(texts).column_lists()]
 
 
 def _known_lists(terms: np.ndarray, lists: pa.ListArray) -> list:
-    return _known(terms, SparseRows.from_lists(lists)).to_lists()[:1]
+    return [_known(terms, SparseRows.of_ones(lists)).column_lists()]

@@ -53,14 +53,12 @@ class SparseRows:
         return cls(offsets, pairs.astype(np.int32), counts.astype(np.float32))
 
     @classmethod
-    def from_lists(cls, columns: pa.ListArray, values: pa.ListArray | None = None) -> "SparseRows":
-        """Without ``values``, every entry is 1."""
+    def of_ones(cls, columns: pa.ListArray) -> "SparseRows":
         column = columns.flatten().to_numpy()
-        value = np.ones(len(column), np.float32) if values is None else values.flatten().to_numpy()
-        return cls(offsets_of(columns.value_lengths().to_numpy()), column, value)
+        return cls(offsets_of(columns.value_lengths().to_numpy()), column, np.ones(len(column), np.float32))
 
-    def to_lists(self) -> list[pa.ListArray]:
-        return [as_lists(self.column, self.offsets), as_lists(self.value, self.offsets)]
+    def column_lists(self) -> pa.ListArray:
+        return as_lists(self.column, self.offsets)
 
     def take(self, rows: np.ndarray) -> "SparseRows":
         lengths = self.offsets[rows + 1] - self.offsets[rows]
