@@ -55,7 +55,7 @@ class JaccardJoin:
         signed, found = self._join(docs, id, text)
         key, holder, stays = (unused_name(docs, name) for name in ("key", "holder", "stays"))
         leads = F.col("leads") & F.col("id").eqNullSafe(F.col("class_id"))
-        verdicts = lookup(signed.drop("signature"), found, "key").select("key", "holder", leads).distinct()
+        verdicts = lookup(signed.drop("signature").distinct(), found, "key").select("key", "holder", leads)
         verdicts = materialize(verdicts.toDF(key, holder, stays), "verdicts")
         # A text without words has no key, and so nothing in common with another.
         keyed = docs.withColumns({key: F.when(text_of(text).rlike(r"\S"), blob_of(text)), holder: holder_of([id])})
