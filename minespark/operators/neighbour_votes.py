@@ -6,14 +6,17 @@ tallies them.
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from minespark.functions.arrays import distinct_pairs, lowest_n, numbered
 from minespark.functions.numbers import nine_decimals
 from minespark.operators.cooccurrence import Groups
 from minespark.operators.ranking import top_n
-from minespark.operators.skew import fan_out, lookup
-from minespark.session import full_width
+from minespark.operators.skew import fan_out, in_blocks, width_for_entries
 from minespark.sources.scratch import materialize
 
 
@@ -22,15 +25,50 @@ def recommend(histories: Groups, neighbours: DataFrame, n: int) -> DataFrame:
     entry = F.struct(F.col("neighbour_id").alias("candidate"), "weight")
     # Every list also names its own business, with a weight that sinks it for all who have rated it.
     itself = F.struct(F.col("business_id").alias("candidate"), F.lit(-math.inf).alias("weight"))
-    lists = neighbours.groupBy("business_id").agg(F.array_append(F.collect_list(entry), itself).alias("listed"))
-    lists = materialize(lists, "neighbour-lists")
+    listed = F.sort_array(F.array_append(F.collect_list(entry), itself)).alias("listed")
+    lists = materialize(neighbours.groupBy("business_id").agg(listed), "neighbour-lists")
     # A short history's lists are brought to one task. The votes of a long one are spread by candidate.
-    found = _tally(lookup(histories.short.rows, lists, "business_id").repartition(full_width(lists), "user_id"), n)
+    found = _tally_in_blocks(histories.short.rows, lists, n)
     if histories.has_long:
         found = found.unionByName(_tally(fan_out(histories.long.rows, lists, "business_id"), n))
     return found
 
 
+def _tally_in_blocks(ratings: DataFrame, lists: DataFrame, n: int) -> DataFrame:
+    types, candidates = dict(ratings.dtypes), F.col("listed.candidate")
+    is_coded = types["business_id"] == "int"
+
+    def tally(ballots: pa.Table) -> pa.Table:
+        def entries(name: str) -> np.ndarray:
+            return pc.list_flatten(ballots[name]).to_numpy()
+
+        if is_coded:
+            ids, codes = None, entries("high").astype(np.int32) << 16 | (entries("low").astype(np.int32) + 2**15)
+        else:
+            ids, codes = numbered(pc.list_flatten(ballots["candidate"]))
+        (users, voters), lengths = numbered(ballots["user_id"]), pc.list_value_length(ballots["weight"]).to_numpy()
+        user, candidate, places = distinct_pairs(np.repeat(voters, lengths), codes)
+        sums = np.bincount(places, entries("weight") * np.repeat(ballots["stars"].to_numpy(), lengths))
+        user, candidate, scores = user[sums > 0], candidate[sums > 0], np.floor(sums[sums > 0] * 1e9 + 0.5) / 1e9
+        best, ranks = lowest_n(user, -scores, n)
+        chosen = candidate[best] if is_coded else ids.take(candidate[best])
+        columns = [users.take(user[best]), ranks, chosen, scores[best]]
+        return pa.table(columns, ["user_id", "rank", "business_id", "score"])
+
+    # Codes travel in halves, because the high halves of a sorted list repeat and so compress.
+    halves = [
+        F.transform(candidates, lambda code: F.shiftright(code, 16).cast("short")).alias("high"),
+        F.transform(candidates, lambda code: (code.bitwiseAND(0xFFFF) - 2**15).cast("short")).alias("low"),
+    ]
+    packed = lists.select("business_id", "listed.weight", *(halves if is_coded else [candidates]))
+    longest = lists.agg(F.max(F.size("listed.weight"))).first()[0] or 1
+    votes = ratings.count() * longest
+    voting = ratings.select("user_id", "business_id", "stars")
+    ballots = fan_out(voting, packed, "business_id", longest, width_for_entries(ratings, votes)).drop("business_id")
+    schema = "user_id {user_id}, rank int, business_id {business_id}, score double".format(**types)
+    return in_blocks(ballots, "user_id", votes, tally, schema)
+
+
 def _tally(ballots: DataFrame, n: int) -> DataFrame:
     votes = ballots.select("user_id", "stars", F.inline("listed"))
     totals = votes.groupBy("user_id", "candidate").agg(F.sum(F.col("weight") * F.col("stars")).alias("sum"))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minespark.functions.ratings import PAIR
-from minespark.operators import evaluation, itemcf, neighbour_votes, top_products
+from minespark.operators import evaluation, itemcf, top_products
 from minespark.operators.als import Factorizer, FactorModel
 from minespark.operators.ratings import current_ratings, mean_tables
 from minespark.operators.skew import lookup, lookup_each
+from minespark.plans.itemcf import recommendations
 from minespark.plans.ratings import held_out_lines, training_ratings
 from minespark.session import concurrently
 from minespark.sources.scratch import materialize
@@ -55,8 +56,7 @@ def recommendation_hit_rates(spark: SparkSession, data_dir: str, n: int = 10) ->
         return top_products.recommend(FactorModel(factorizer.ids.withColumn("factors", F.array(appeal)), 1), ratings, n)
 
     def by_neighbours() -> DataFrame:
-        histories = itemcf.user_histories(ratings)
-        return neighbour_votes.recommend(histories, itemcf.top_neighbours(histories), n)
+        return recommendations(ratings, n)
 
     def by_factors() -> DataFrame:
         return top_products.recommend(factorizer.fit(), ratings, n)

@@ -87,3 +87,8 @@ def test_a_hot_business_among_many_blocks_gets_exact_weights(spark, tmp_path, co
         pairs = [(f"u{user}", f"b{n}") for user in range(80) for n in (50, *draw.sample(range(100), user % 5))]
         write_rows(tmp_path, table, [(line, *pair, float(draw.randint(1, 5))) for line, pair in enumerate(pairs)])
     assert_matches_sql(job(spark, str(tmp_path)), tmp_path, sql)
+
+
+def test_votes_never_become_rows(ratings):
+    histories = itemcf.user_histories(ratings)
+    assert largest("numOutputRows", neighbour_votes.recommend(histories, itemcf.top_neighbours(histories), 5)) <= 400
