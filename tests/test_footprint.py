@@ -92,3 +92,13 @@ def test_a_hot_business_among_many_blocks_gets_exact_weights(spark, tmp_path, co
 def test_votes_never_become_rows(ratings):
     histories = itemcf.user_histories(ratings)
     assert largest("numOutputRows", neighbour_votes.recommend(histories, itemcf.top_neighbours(histories), 5)) <= 400
+
+
+def test_votes_are_the_same_under_text_ids_and_codes_of_any_size(ratings):
+    def best(rows: DataFrame) -> DataFrame:
+        histories = itemcf.user_histories(rows)
+        return neighbour_votes.recommend(histories, itemcf.top_neighbours(histories), 5)
+
+    code = (F.substring("business_id", 2, 3).cast("int") - 20) * 7_000_003
+    assert_same_rows(best(ratings.withColumn("business_id", code)), best(ratings).withColumn("business_id", code))
+    assert_same_rows(jobs.recommendations(ratings, 5), best(ratings))
