@@ -65,7 +65,12 @@ class Centroids:
 
     @cached_property
     def shared(self) -> Broadcast | None:
-        return self.spark.sparkContext.broadcast(self.coordinates) if self.is_small else None
+        """The distinct terms, and per coordinate the place of its term, its cluster and its weight."""
+        if not self.is_small:
+            return None
+        terms = self.coordinates["term"].combine_chunks().dictionary_encode()
+        numbers = (terms.indices, self.coordinates["cluster"], self.coordinates["weight"])
+        return self.spark.sparkContext.broadcast((terms.dictionary, *(column.to_numpy() for column in numbers)))
 
     def release(self) -> None:
         """Free the broadcast, if there is one. A later pass makes a new one."""

@@ -2,10 +2,11 @@
 
 A block holds a bounded number of tokens as a compressed sparse row matrix over the block's own list of terms.
 A term thus appears once per block however common it is, which keeps every join and aggregation by term both
-small and free of hot keys.
+small and free of hot keys. Tasks unpack a block a piece at a time, so their memory does not follow its size.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,29 +15,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minespark import limits
+from minespark.functions.arrays import bounded_runs
 from minespark.operators.documents import Idf
 from minespark.sources.scratch import materialize
 
+# Tokens, or entries of a block, that one numpy call works on, give or take a document.
+PIECE_ENTRIES = 100_000
+# Spark's default batch would hand a task many blocks, or tens of megabytes of text, at once.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
+
 _PACKED = "ids binary, offsets binary, slots binary, counts binary, terms array<string>"
 
 
 def pack_documents(documents: DataFrame, idf: Idf | None) -> DataFrame:
-    """Stored ``documents`` as a stored table of blocks; ``idf`` adds each term's weight."""
+    """Stored ``documents`` as a stored table of blocks; ``idf`` adds each term's weight.
+
+    A session without a ``BATCH_SETTING`` is given one.
+    """
     block_tokens = limits.BLOCK_TOKENS.of(documents)
+    if documents.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        documents.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, held = [], 0
         for batch in batches:
-            reached = held + np.cumsum(pc.count_substring(batch["text"], " ").to_numpy() + 1)
-            start = 0
-            for end in np.flatnonzero(np.diff(reached // block_tokens, prepend=0)) + 1:
-                yield _packed([*pending, batch[start:end]])
-                pending, start = [], end
-            if start < len(batch):
-                pending.append(batch[start:])
-            held = reached[-1] % block_tokens
+            lengths = pc.count_substring(batch["text"], " ").to_numpy() + 1
+            for run in bounded_runs(lengths, min(block_tokens, PIECE_ENTRIES)):
+                pending.append(_counted(batch[run]))
+                held += lengths[run].sum()
+                if held >= block_tokens:
+                    yield _packed(pending)
+                    pending, held = [], 0
         if pending:
             yield _packed(pending)
+        pa.default_memory_pool().release_unused()
 
     blocks = documents.select("review_id", "text").mapInArrow(pack, _PACKED)
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
@@ -58,25 +70,47 @@ def with_term_rows(blocks: DataFrame, terms: DataFrame, table: DataFrame, name:
     return blocks.join(delivered.hint("merge"), "block", "left").withColumn(name, F.coalesce(name, F.array()))
 
 
+class Piece(NamedTuple):
+    """Some ``documents`` of a block, with ``lengths`` entries each: ``counts[i]`` of the term ``slots[i]``."""
+
+    documents: np.ndarray
+    lengths: np.ndarray
+    slots: np.ndarray
+    counts: np.ndarray
+    values: np.ndarray
+
+    def per_document(self, amounts: np.ndarray) -> np.ndarray:
+        """Sum an amount per entry to one per document. No document is empty."""
+        return np.add.reduceat(amounts, np.cumsum(self.lengths) - self.lengths)
+
+
 class Block:
-    """One block inside a task. Entry ``i`` says that document ``rows[i]`` has ``counts[i]`` of ``slots[i]``."""
+    """One block inside a task."""
 
     def __init__(self, record: pa.RecordBatch, unit_length: bool):
-        self._record = record
+        self._record, self._unit_length = record, unit_length
         self.terms = record["terms"][0].values
         self.ids = self._numbers("ids", np.int64)
-        self.offsets = self._numbers("offsets", np.int64)
-        self.slots = self._numbers("slots", np.int32).astype(np.intp)
-        self.counts = self._numbers("counts", np.int32)
-        self.rows = np.repeat(np.arange(len(self.ids)), np.diff(self.offsets))
-        self.values = self.counts.astype(np.float64)
+        self._weights = np.ones(len(self.terms))
         if "idf" in record.schema.names:
-            delivered, weights = self.delivered("idf"), np.full(len(self.terms), self.field("idf_of_unseen"))
-            weights[delivered["slot"]] = delivered["idf"]
-            self.values *= weights[self.slots]
-        if unit_length:
-            lengths = np.sqrt(self.per_document(self.values**2))
-            self.values /= np.where(lengths > 0, lengths, 1.0)[self.rows]
+            delivered = self.delivered("idf")
+            self._weights[:] = self.field("idf_of_unseen")
+            self._weights[delivered["slot"]] = delivered["idf"]
+
+    def pieces(self, documents: np.ndarray) -> Iterator[Piece]:
+        """The entries of the documents at the given places."""
+        offsets = self._numbers("offsets", np.int64)
+        all_slots, all_counts = self._numbers("slots", np.int32), self._numbers("counts", np.int32)
+        sizes = offsets[documents + 1] - offsets[documents]
+        for run in bounded_runs(sizes, PIECE_ENTRIES):
+            chosen, lengths = documents[run], sizes[run]
+            entries = np.arange(lengths.sum()) + np.repeat(offsets[chosen + 1] - np.cumsum(lengths), lengths)
+            slots, counts = all_slots[entries].astype(np.intp), all_counts[entries]
+            piece = Piece(chosen, lengths, slots, counts, counts * self._weights[slots])
+            if self._unit_length:
+                norms = np.sqrt(piece.per_document(piece.values**2))
+                piece = piece._replace(values=piece.values / np.repeat(np.where(norms > 0, norms, 1.0), lengths))
+            yield piece
 
     def field(self, name: str):
         return self._record[name][0].as_py()
@@ -86,26 +120,30 @@ class Block:
         entries = self._record[name][0].values
         return {field.name: column.to_numpy() for field, column in zip(entries.type, entries.flatten(), strict=True)}
 
-    def per_document(self, amounts: np.ndarray) -> np.ndarray:
-        """Sum an amount per entry to one per document. No document is empty."""
-        return np.add.reduceat(amounts, self.offsets[:-1])
-
     def _numbers(self, name: str, dtype: type) -> np.ndarray:
         return np.frombuffer(self._record[name][0].as_buffer(), dtype=dtype)
 
 
-def _packed(pieces: list[pa.RecordBatch]) -> pa.RecordBatch:
-    documents = pa.concat_batches(pieces)
+def _counted(documents: pa.RecordBatch) -> tuple:
+    """Ids, numbers of entries, slots and counts of some documents, and the terms that the slots stand for."""
     tokens = pc.split_pattern(documents["text"], " ")
     encoded = tokens.flatten().dictionary_encode()
     width = len(encoded.dictionary)
     cells = pc.list_parent_indices(tokens).to_numpy() * width + encoded.indices.to_numpy()
     cells, counts = np.unique(cells, return_counts=True)
+    ids, slots = documents["review_id"].to_numpy().copy(), (cells % width).astype(np.int32)
+    return ids, np.bincount(cells // width), slots, counts.astype(np.int32), encoded.dictionary
+
+
+def _packed(counted: list[tuple]) -> pa.RecordBatch:
+    ids, lengths, slots, counts, terms = zip(*counted, strict=True)
+    merged = pa.concat_arrays(terms).dictionary_encode()
+    places = np.split(merged.indices.to_numpy(), np.cumsum([len(own) for own in terms])[:-1])
     numbers = {
-        "ids": documents["review_id"].to_numpy(),
-        "offsets": np.searchsorted(cells, np.arange(len(documents) + 1) * width).astype(np.int64),
-        "slots": (cells % width).astype(np.int32),
-        "counts": counts.astype(np.int32),
+        "ids": ids,
+        "offsets": [np.cumsum(np.concatenate([[0], *lengths]), dtype=np.int64)],
+        "slots": [place[own] for place, own in zip(places, slots, strict=True)],
+        "counts": counts,
     }
-    terms = pa.ListArray.from_arrays([0, width], encoded.dictionary)
-    return pa.record_batch({name: [values.tobytes()] for name, values in numbers.items()} | {"terms": terms})
+    listed = pa.ListArray.from_arrays([0, len(merged.dictionary)], merged.dictionary)
+    return pa.record_batch({name: [b"".join(parts)] for name, parts in numbers.items()} | {"terms": listed})

@@ -89,7 +89,7 @@ class DocumentVectors:
 
         def found(block: Block, _: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
             for cluster, founder in enumerate(founders):
-                yield _term_sums(block, block.values, cluster, (block.ids == founder).astype(np.int8))
+                yield _term_sums(block, cluster, (block.ids == founder).astype(np.int8))
 
         table = self._scan([], found, _SUMS).select("cluster", "term", F.col("total").alias("weight"))
         coordinates = table.toArrow() if self._means_stay_small(len(founders)) else materialize(table, "centroids")
@@ -194,7 +194,7 @@ class DocumentVectors:
         spans, in_full, is_stored = centroids.spans, centroids.sums is None, isinstance(previous, DataFrame)
 
         def add(block: Block, distances: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            amounts, pieces, all_labels = block.counts if raw_counts else block.values, [], []
+            pieces, all_labels = [], []
             for number, span in enumerate(spans):
                 (labels, errors), *earlier = (_nearest(matrix[:, span]) for matrix in distances)
                 if is_stored:
@@ -205,7 +205,7 @@ class DocumentVectors:
                 for label, cluster in enumerate(range(span.start, span.stop)):
                     now, before = labels == label, labels_before == label
                     signs = now.astype(np.int8) - (0 if in_full else before)
-                    pieces.append(_term_sums(block, amounts, cluster, signs))
+                    pieces.append(_term_sums(block, cluster, signs, raw_counts))
                     figures = cluster, None, errors[now].sum(), now.sum(), (now & ~before).sum()
                     pieces.append(pa.record_batch([[figure] for figure in figures], schema=pieces[0].schema))
             tables = [pa.Table.from_batches(pieces)]
@@ -239,6 +239,7 @@ class DocumentVectors:
                         for number, (shared, lengths) in enumerate(parcels)
                     ]
                     yield from work(block, distances)
+                    pa.default_memory_pool().release_unused()
 
         return blocks.mapInArrow(run, schema)
 
@@ -247,16 +248,20 @@ def _coordinates_for(block: Block, shared: Broadcast | None, name: str) -> dict[
     """The centroids' (slot, cluster, weight) for the block's terms, from the broadcast or the block's row."""
     if shared is None:
         return block.delivered(name)
-    table = shared.value
-    present = table.set_column(1, "slot", pc.index_in(table["term"], block.terms)).drop_null()
-    return {column: present[column].to_numpy() for column in present.column_names}
+    terms, places, clusters, weights = shared.value
+    slots = pc.index_in(terms, block.terms).fill_null(-1).to_numpy()[places]
+    present = slots >= 0
+    return {"slot": slots[present], "cluster": clusters[present], "weight": weights[present]}
 
 
 def _distances(block: Block, coordinates: dict[str, np.ndarray], squared_lengths: np.ndarray) -> np.ndarray:
     weights = np.zeros((len(squared_lengths), len(block.terms)))
     weights[coordinates["cluster"], coordinates["slot"]] = coordinates["weight"]
-    products = np.column_stack([block.per_document(block.values * row[block.slots]) for row in weights])
-    return block.per_document(block.values**2)[:, None] - 2 * products + squared_lengths
+    distances = np.empty((len(block.ids), len(squared_lengths)))
+    for piece in block.pieces(np.arange(len(block.ids))):
+        products = np.column_stack([piece.per_document(piece.values * row[piece.slots]) for row in weights])
+        distances[piece.documents] = piece.per_document(piece.values**2)[:, None] - 2 * products + squared_lengths
+    return distances
 
 
 def _nearest(distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -264,18 +269,22 @@ def _nearest(distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return clusters.astype(np.int32), np.maximum(distances[np.arange(len(distances)), clusters], 0.0)
 
 
-def _term_sums(block: Block, amounts: np.ndarray, cluster: int, signs: np.ndarray) -> pa.RecordBatch:
+def _term_sums(block: Block, cluster: int, signs: np.ndarray, raw_counts: bool = False) -> pa.RecordBatch:
     """Rows of ``_SUMS`` for the terms of the documents that join (sign 1) or leave (-1) a cluster."""
-    entries = np.flatnonzero(signs[block.rows])
-    entries = entries[amounts[entries] != 0]
-    slots, place = np.unique_inverse(block.slots[entries])
-    sign = signs[block.rows[entries]]
+    totals, documents, is_touched = (np.zeros(len(block.terms), kind) for kind in (np.float64, np.int64, bool))
+    for piece in block.pieces(np.flatnonzero(signs)):
+        amounts = piece.counts.astype(np.float64) if raw_counts else piece.values
+        sign = np.repeat(signs[piece.documents].astype(np.int64), piece.lengths) * (amounts != 0)
+        np.add.at(totals, piece.slots, amounts * sign)
+        np.add.at(documents, piece.slots, sign)
+        is_touched[piece.slots[sign != 0]] = True
+    slots = np.flatnonzero(is_touched)
     return pa.record_batch(
         {
             "cluster": np.full(len(slots), cluster, dtype=np.int32),
             "term": block.terms.take(slots),
-            "total": np.bincount(place, amounts[entries] * sign).astype(np.float64),
-            "documents": np.bincount(place, sign).astype(np.int64),
+            "total": totals[slots],
+            "documents": documents[slots],
             "moved": np.zeros(len(slots), dtype=np.int64),
         }
     )

@@ -102,3 +102,19 @@ def test_votes_are_the_same_under_text_ids_and_codes_of_any_size(ratings):
     code = (F.substring("business_id", 2, 3).cast("int") - 20) * 7_000_003
     assert_same_rows(best(ratings.withColumn("business_id", code)), best(ratings).withColumn("business_id", code))
     assert_same_rows(jobs.recommendations(ratings, 5), best(ratings))
+
+
+def test_a_pass_over_a_full_block_of_documents_takes_little_memory(spark):
+    text = F.lit(" ".join(f"w{n}" for n in range(200)))
+    documents = spark.range(9000, numPartitions=1).select(F.col("id").alias("review_id"), text.alias("text"))
+    (record,) = document_blocks.pack_documents(documents, None).toArrow().to_batches()
+    tracemalloc.start()
+    try:
+        distances = document_kmeans._distances(
+            document_blocks.Block(record, unit_length=True), {"cluster": [0], "slot": [0], "weight": [0.0]}, np.zeros(1)
+        )
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert distances.shape == (9000, 1) and np.allclose(distances, 1)
+    assert peak < 12e6
