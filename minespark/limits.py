@@ -41,3 +41,5 @@ BUCKET_BYTES = Limit("spark.minespark.bucketBytes", 64 << 20)
 BLOCK_TOKENS = Limit("spark.minespark.blockTokens", 2_000_000)
 # Non-zero centroid coordinates that document k-means may broadcast.
 BROADCAST_COORDINATES = Limit("spark.minespark.broadcastCoordinates", 4_000_000)
+# Word rows that one task counts or weighs.
+TASK_WORDS = Limit("spark.minespark.taskWords", 1_000_000)

@@ -1,19 +1,25 @@
 """A fitted document clustering, with all that it takes to assign later texts."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from minespark import limits
 from minespark.functions.numbers import zero_below
 from minespark.functions.text import has_token, single_spaced
 from minespark.operators.centroids import Centroids
 from minespark.operators.document_kmeans import NEGLIGIBLE, TIE, DocumentVectors
 from minespark.operators.documents import Idf, hashed_terms
-from minespark.operators.skew import lookup
+from minespark.operators.skew import fan_out
+from minespark.session import full_width
 from minespark.sources.scratch import materialize
 from minespark.sources.store import Replace, TableStore
 
+# A common word is cut into shards this many times smaller than usual, since several may meet in one task.
+FINER_SHARDS = 4
+
 
 @dataclass(frozen=True)
 class TextModel:
@@ -46,8 +52,11 @@ class TextModel:
 
         A distance is a sum over words, so no review is ever gathered. Without centroids, the last two are null.
         """
+        # Word rows compress so well that tasks sized by their bytes would hold far too many of them.
+        width = max(full_width(words), math.ceil(words.count() / limits.TASK_WORDS.of(words)))
         words = hashed_terms(words, self.slots) if self.slots else words
-        counts = materialize(words.groupBy("review_id", "term").count(), "word-counts")
+        counts = words.repartition(width, "review_id", "term").groupBy("review_id", "term").count()
+        counts = materialize(counts, "word-counts")
         coordinates = F.map_from_entries(F.collect_list(F.struct("cluster", "weight"))).alias("coordinates")
         known, value = self.centroids.table.groupBy("term").agg(coordinates), F.col("count").cast("double")
         if self.idf:
@@ -59,7 +68,8 @@ class TextModel:
             products = [F.coalesce(F.try_divide(product, F.sqrt(squared)), F.lit(0.0)) for product in products]
             squared = F.sign(squared)
         distances = F.array(*(squared - 2 * product + length for product, length in zip(products, lengths)))
-        reviews = lookup(counts, known.withColumn("known", F.lit(True)), "term", "left").groupBy("review_id").agg(
+        weighed = fan_out(counts, known.withColumn("known", F.lit(True)), "term", FINER_SHARDS, width, "left")
+        reviews = weighed.groupBy("review_id").agg(
             F.sum("count").alias("word_count"),
             F.sum(F.when(F.col("known"), 0).otherwise(F.col("count"))).alias("unknown_words"),
             distances.cast("array<double>").alias("distances"),

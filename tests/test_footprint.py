@@ -118,3 +118,12 @@ def test_a_pass_over_a_full_block_of_documents_takes_little_memory(spark):
         tracemalloc.stop()
     assert distances.shape == (9000, 1) and np.allclose(distances, 1)
     assert peak < 12e6
+
+
+def test_word_rows_are_dealt_to_tasks_by_their_number(spark, configure):
+    configure("spark.minespark.taskWords", 100)
+    words = spark.range(3000).selectExpr("id % 1000 AS review_id", "if(id < 2000, 'tea', 'pot') AS term")
+    centroids = Centroids.of_table(small_table(spark, [(0, "tea", 1.0)], "cluster int, term string, weight double"), 1)
+    assigned = TextModel(centroids).assign_words(words)
+    assert sum("word-counts" in file for file in assigned.inputFiles()) >= 30
+    assert_same_rows(assigned, [(review, 3, 1, 0, 2.0) for review in range(1000)])
