@@ -104,6 +104,10 @@ def test_votes_are_the_same_under_text_ids_and_codes_of_any_size(ratings):
     assert_same_rows(jobs.recommendations(ratings, 5), best(ratings))
 
 
+def test_weights_are_summed_without_shuffling_pairs(ratings):
+    assert largest("shuffleRecordsWritten", itemcf.similarity(itemcf.user_histories(ratings))) <= 400
+
+
 def test_a_pass_over_a_full_block_of_documents_takes_little_memory(spark):
     text = F.lit(" ".join(f"w{n}" for n in range(200)))
     documents = spark.range(9000, numPartitions=1).select(F.col("id").alias("review_id"), text.alias("text"))
