@@ -16,7 +16,8 @@ from minespark.sources.store import TableStore, Upsert
 def initial_ratings(ratings: DataFrame) -> Upsert:
     """The change that fills the table with ratings that are older than any event."""
     event_id, rated_at = F.lit(None).cast("bigint"), F.lit(None).cast("timestamp")
-    return Upsert(ratings.select(*PAIR, event_id.alias("event_id"), "stars", rated_at.alias("rated_at")), PAIR)
+    rows = ratings.select(*PAIR, event_id.alias("event_id"), "stars", rated_at.alias("rated_at"))
+    return Upsert(rows, PAIR, is_copy=True)
 
 
 class Revision:

@@ -10,6 +10,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,10 +28,14 @@ MAX_PARTS = 16
 
 @dataclass(frozen=True)
 class Replace:
-    """The rows become the whole table, which will be looked up ``by`` the named column, if at all."""
+    """The rows become the whole table, which will be looked up ``by`` the named column, if at all.
+
+    ``is_copy``, here and below, says that the rows are about as large as the files that they are read from.
+    """
 
     rows: DataFrame
     by: str | None = None
+    is_copy: bool = False
 
 
 @dataclass(frozen=True)
@@ -39,6 +44,7 @@ class Append:
 
     rows: DataFrame
     by: str | None = None
+    is_copy: bool = False
 
 
 @dataclass(frozen=True)
@@ -47,6 +53,7 @@ class Upsert:
 
     rows: DataFrame
     keys: Sequence[str]
+    is_copy: bool = False
 
     @property
     def by(self) -> str:
@@ -109,7 +116,7 @@ class TableStore:
             "schema": change.rows.schema.jsonValue(),
             "keys": list(change.keys) if isinstance(change, Upsert) else [],
             "by": change.by,
-            "parts": [*earlier, self._write(name, change.rows, change.by)],
+            "parts": [*earlier, self._write(name, change.rows, change.by, change.is_copy)],
         }
         return self._compact(name, table) if len(table["parts"]) > MAX_PARTS else table
 
@@ -121,16 +128,30 @@ class TableStore:
         first = next(outweighed, len(parts) - 2)
         return table | {"parts": [*parts[:first], self._write(name, self._combine(table, parts[first:]), table["by"])]}
 
-    def _write(self, name: str, rows: DataFrame, by: str | None) -> str:
-        """A new part. One that turns out large is written again in buckets, whose number then ends its name."""
+    def _write(self, name: str, rows: DataFrame, by: str | None, is_copy: bool = False) -> str:
+        """A new part. A large one is divided into buckets, whose number then ends its name.
+
+        Unless the rows are a copy, they are first written undivided to learn their size.
+        """
         part = f"{name}/v{self.version + 1}-{uuid4().hex[:12]}"
         folder = f"{self.path}/{part}"
+
+        def buckets_for(*paths: str) -> int:
+            size = sum(filesystem.folder_bytes(self.spark, path) for path in paths) if by else 0
+            return 1 << (size // limits.BUCKET_BYTES.of(rows)).bit_length()
+
+        def divide(source: DataFrame, buckets: int) -> None:
+            divided = source.withColumn("bucket_", _bucket(by, buckets)).hint("rebalance", "bucket_")
+            # Equal keys side by side take little room, here and in the shuffles of later lookups.
+            divided.sortWithinPartitions("bucket_", by).write.parquet(f"{folder}.{buckets}", partitionBy="bucket_")
+
+        if is_copy and (buckets := buckets_for(*map(unquote, rows.inputFiles()))) > 1:
+            divide(rows, buckets)
+            return f"{part}.{buckets}"
         written = write_table(rows, folder)
-        buckets = 1 << (filesystem.folder_bytes(self.spark, folder) // limits.BUCKET_BYTES.of(rows)).bit_length()
-        if by is None or buckets == 1:
+        if (buckets := buckets_for(folder)) == 1:
             return part
-        divided = written.withColumn("bucket_", _bucket(by, buckets)).hint("rebalance", "bucket_")
-        divided.write.parquet(f"{folder}.{buckets}", partitionBy="bucket_")
+        divide(written, buckets)
         files, undivided = filesystem.locate(self.spark, folder)
         files.delete(undivided, True)
         return f"{part}.{buckets}"

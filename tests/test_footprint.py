@@ -108,6 +108,15 @@ def test_weights_are_summed_without_shuffling_pairs(ratings):
     assert largest("shuffleRecordsWritten", itemcf.similarity(itemcf.user_histories(ratings))) <= 400
 
 
+def test_initial_ratings_go_straight_into_buckets(spark, ratings, tmp_path, configure, monkeypatch):
+    configure(limits.BUCKET_BYTES, 2000)
+    monkeypatch.setattr(store, "write_table", lambda *_: pytest.fail("the rows were written undivided"))
+    tables = store.TableStore(spark, tmp_path)
+    tables.commit(ratings=rating_updates.initial_ratings(ratings))
+    found = tables.read("ratings", matching=small_table(spark, [["u3"]], "user_id string"))
+    assert_same_rows(found.select(ratings.columns), ratings.where("user_id = 'u3'"))
+
+
 def test_a_pass_over_a_full_block_of_documents_takes_little_memory(spark):
     text = F.lit(" ".join(f"w{n}" for n in range(200)))
     documents = spark.range(9000, numPartitions=1).select(F.col("id").alias("review_id"), text.alias("text"))
