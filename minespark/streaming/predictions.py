@@ -18,7 +18,10 @@ from minespark.streaming.runner import maintain, settled
 
 def seed_model(ratings: DataFrame, store: TableStore) -> None:
     """Store the ratings twice, divided by each of the two keys that a batch looks them up with."""
-    store.commit(histories=Replace(ratings, "user_id"), raters=Replace(ratings.select(*PAIR), "business_id"))
+    store.commit(
+        histories=Replace(ratings, "user_id", is_copy=True),
+        raters=Replace(ratings.select(*PAIR), "business_id", is_copy=True),
+    )
 
 
 def maintain_prediction_errors(feed: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:

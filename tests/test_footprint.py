@@ -117,6 +117,15 @@ def test_initial_ratings_go_straight_into_buckets(spark, ratings, tmp_path, conf
     assert_same_rows(found.select(ratings.columns), ratings.where("user_id = 'u3'"))
 
 
+def test_a_served_model_goes_straight_into_buckets(spark, ratings, tmp_path, configure, monkeypatch):
+    configure(limits.BUCKET_BYTES, 2000)
+    monkeypatch.setattr(store, "write_table", lambda *_: pytest.fail("the rows were written undivided"))
+    tables = store.TableStore(spark, tmp_path)
+    predictions.seed_model(ratings, tables)
+    assert_same_rows(tables.read("histories"), ratings)
+    assert_same_rows(tables.read("raters"), ratings.drop("stars"))
+
+
 def test_a_pass_over_a_full_block_of_documents_takes_little_memory(spark):
     text = F.lit(" ".join(f"w{n}" for n in range(200)))
     documents = spark.range(9000, numPartitions=1).select(F.col("id").alias("review_id"), text.alias("text"))
