@@ -108,6 +108,10 @@ def test_weights_are_summed_without_shuffling_pairs(ratings):
     assert largest("shuffleRecordsWritten", itemcf.similarity(itemcf.user_histories(ratings))) <= 400
 
 
+def test_neighbours_are_ranked_without_shuffling_pairs(ratings):
+    assert largest("shuffleRecordsWritten", itemcf.top_neighbours(itemcf.user_histories(ratings))) <= 400
+
+
 def test_initial_ratings_go_straight_into_buckets(spark, ratings, tmp_path, configure, monkeypatch):
     configure(limits.BUCKET_BYTES, 2000)
     monkeypatch.setattr(store, "write_table", lambda *_: pytest.fail("the rows were written undivided"))
