@@ -21,19 +21,33 @@ def initial_ratings(ratings: DataFrame) -> Upsert:
 
 
 class Revision:
-    """What a feed does to the stored ratings. Only the buckets of its users are read."""
+    """What a feed does to the stored ratings. Only the buckets of its users are read.
 
-    def __init__(self, store: TableStore, feed: DataFrame):
-        self._store = store
+    ``by_user`` merges their whole histories at once, which spares ``histories`` a second pass over the table.
+    """
+
+    def __init__(self, store: TableStore, feed: DataFrame, by_user: bool = False):
+        self._store, self._merged = store, None
         events = materialize(newest_events(feed), "events")
         version = F.struct("rated_at", "event_id", "stars")
-        stored = store.read("ratings", matching=events.select(*PAIR)).select(*PAIR, version.alias("stored"))
+        keys = events.select("user_id").distinct() if by_user else events.select(*PAIR)
+        stored = store.read("ratings", matching=keys).select(*PAIR, version.alias("stored"))
+        arrived = events.select(*PAIR, version.alias("event"))
+        if by_user:
+            both = arrived.unionByName(stored, allowMissingColumns=True).repartition("user_id")
+            merged = both.groupBy(*PAIR).agg(F.max("event").alias("event"), F.max("stored").alias("stored"))
+        else:
+            merged = arrived.join(stored, PAIR, "left")
         # An initial rating has a null time, which sorts before every event's.
-        merged = events.join(stored, PAIR, "left").withColumn("newest", F.greatest(version, "stored"))
+        merged = merged.withColumn("newest", F.greatest("event", "stored"))
         previous = F.col("stored.stars").alias("previous_stars")
-        revised = merged.select(*PAIR, "newest.event_id", "newest.stars", "newest.rated_at", previous)
+        revised = [*PAIR, "newest.event_id", "newest.stars", "newest.rated_at", previous]
         # For each pair with a valid event: its row from now on, and its ``previous_stars`` if it had any.
-        self.ratings = materialize(revised, "revised-ratings")
+        if by_user:
+            self._merged = materialize(merged.select(*revised, F.isnotnull("event").alias("touched")), "histories")
+            self.ratings = self._merged.where("touched").drop("touched")
+        else:
+            self.ratings = materialize(merged.select(*revised), "revised-ratings")
 
     @property
     def change(self) -> Upsert:
@@ -41,6 +55,8 @@ class Revision:
 
     def histories(self) -> DataFrame:
         """All ratings of the users with an event, stored: (user_id, business_id, old, new, touched)."""
+        if self._merged is not None:
+            return self._merged.selectExpr(*PAIR, "previous_stars AS old", "stars AS new", "touched")
         stored = self._store.read("ratings", matching=self.ratings.select("user_id").distinct())
         both = stored.select(*PAIR, F.col("stars").alias("old")).join(self.ratings, PAIR, "full")
         new, touched = F.coalesce("stars", "old").alias("new"), F.isnotnull("stars").alias("touched")

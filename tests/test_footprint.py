@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -112,6 +113,55 @@ def test_neighbours_are_ranked_without_shuffling_pairs(ratings):
     assert largest("shuffleRecordsWritten", itemcf.top_neighbours(itemcf.user_histories(ratings))) <= 400
 
 
+def write_ratings_and_feed(folder) -> None:
+    """Users who all rate one business, one of them with a long history, and events that revise or add ratings."""
+    draw = random.Random(6)
+    pairs = [(f"u{user}", f"b{n}") for user in range(60) for n in (50, *draw.sample(range(100), user % 5))]
+    pairs += [("u0", f"b{n}") for n in range(0, 100, 7)]
+    write_rows(folder, "ratings_train", [(line, *pair, float(draw.randint(1, 5))) for line, pair in enumerate(pairs)])
+    pairs = draw.sample(pairs, 20) + [(f"u{draw.randrange(70)}", f"b{draw.randrange(120)}") for _ in range(30)]
+    write_rows(folder, "rating_feed", [(n, *pair, draw.randint(2, 10) / 2, moment(n)) for n, pair in enumerate(pairs)])
+
+
+def test_refreshed_weights_are_written_once_and_straight_into_buckets(spark, tmp_path, configure, monkeypatch):
+    configure("spark.minespark.taskPairs", 100)
+    configure(limits.HOT_KEY_ROWS, 100)
+    configure(limits.SHORT_GROUP_ROWS, 10)
+    write_ratings_and_feed(tmp_path)
+    revised_similarity, joined_types = itemcf.revised_similarity, set()
+
+    def write_no_pairs(frame: DataFrame, path: str) -> DataFrame:
+        assert "business_b" not in frame.columns, "the pairs were written an extra time"
+        return write_table(frame, path)
+
+    def watched_join(stored: DataFrame, changes: DataFrame, *options) -> DataFrame:
+        joined_types.update(kind for _, kind in stored.dtypes + changes.dtypes)
+        return revised_similarity(stored, changes, *options)
+
+    monkeypatch.setattr(store, "write_table", write_no_pairs)
+    monkeypatch.setattr(scratch, "write_table", write_no_pairs)
+    monkeypatch.setattr(itemcf, "revised_similarity", watched_join)
+    touched = jobs.item_similarity_refresh(spark, str(tmp_path), f"{tmp_path}/store")
+    assert_matches_sql(touched, tmp_path, itemcf_sql.TOUCHED_WEIGHTS)
+    assert joined_types == {"int", "bigint", "double"}
+    written_by_other_tasks = set()
+    for file in tmp_path.glob("store/weights/*/*/*.parquet"):
+        task, buckets = int(file.name.split("-")[1]), int(file.parents[1].suffix[1:])
+        if file.parent.name != f"bucket_={task % buckets}":
+            written_by_other_tasks.update(pq.ParquetFile(file).read()["business_a"].to_pylist())
+    assert written_by_other_tasks == {"b50"}
+    pair = small_table(spark, [touched.first()[:2]], "business_a string, business_b string")
+    found = store.TableStore(spark, tmp_path / "store").read("weights", matching=pair)
+    assert "previous_weight" not in found.columns
+    assert [row.weight for row in found.collect()] == [touched.first().weight]
+
+
+def test_weights_are_refreshed_alike_when_the_ids_are_too_many_to_broadcast(spark, tmp_path, configure):
+    configure("spark.minespark.broadcastIdBytes", 100)
+    write_ratings_and_feed(tmp_path)
+    assert_matches_sql(jobs.item_similarity_refresh(spark, str(tmp_path)), tmp_path, itemcf_sql.TOUCHED_WEIGHTS)
+
+
 def test_initial_ratings_go_straight_into_buckets(spark, ratings, tmp_path, configure, monkeypatch):
     configure(limits.BUCKET_BYTES, 2000)
     monkeypatch.setattr(store, "write_table", lambda *_: pytest.fail("the rows were written undivided"))
